@@ -1,0 +1,81 @@
+"""Small file operations through Spark's Hadoop client, so that paths mean what they mean to ``spark.read``."""
+
+import uuid
+
+from pyspark.sql import SparkSession
+
+
+def exists(spark: SparkSession, path: str) -> bool:
+    """Whether a file or folder is there."""
+    system, target = _resolve(spark, path)
+    return system.exists(target)
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path made absolute, with its file system's scheme in front."""
+    system, target = _resolve(spark, path)
+    return system.makeQualified(target).toString()
+
+
+def make_folder(spark: SparkSession, path: str) -> None:
+    """Create a folder and its parents if they are absent."""
+    system, target = _resolve(spark, path)
+    system.mkdirs(target)
+
+
+def list_names(spark: SparkSession, folder: str) -> list[str]:
+    """The sorted names in a folder, without hidden ones; none if the folder is absent."""
+    system, target = _resolve(spark, folder)
+    if not system.exists(target):
+        return []
+    names = (status.getPath().getName() for status in system.listStatus(target))
+    return sorted(name for name in names if not name.startswith((".", "_")))
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small UTF-8 file."""
+    system, target = _resolve(spark, path)
+    stream = system.open(target)
+    try:
+        return bytes(stream.readAllBytes()).decode()
+    finally:
+        stream.close()
+
+
+def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Make a small file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
+    system, target = _resolve(spark, path)
+    _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
+    stream = system.create(draft, False)
+    try:
+        stream.write(text.encode())
+    finally:
+        stream.close()
+    if system.exists(target) or not system.rename(draft, target):
+        raise FileExistsError(path)
+
+
+class OwnFolder:
+    """A folder under a new random name. It is the only kind of path that the library ever removes."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent.rstrip('/')}/{self.name}"
+
+    def remove(self, subfolder: str = "") -> None:
+        """Delete the folder, or one of its subfolders, with everything in it."""
+        system, target = _resolve(self._spark, f"{self.path}/{subfolder}")
+        if not system.delete(target, True) and system.exists(target):
+            raise OSError(f"could not remove {target.toString()}")
+
+    def remove_on_exit(self) -> None:
+        """Create the folder and have it deleted when the application ends."""
+        system, target = _resolve(self._spark, self.path)
+        system.mkdirs(target)
+        system.deleteOnExit(target)
+
+
+def _resolve(spark: SparkSession, path: str):
+    target = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()), target

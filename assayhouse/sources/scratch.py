@@ -1,0 +1,64 @@
+"""Intermediate results in the cluster's shared folder, where they outlive any executor."""
+
+import re
+import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
+
+from pyspark.sql import DataFrame, SparkSession
+
+from assayhouse.sources.filesystem import OwnFolder
+
+SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
+
+_application_folders: dict[tuple[str, str], OwnFolder] = {}
+_scoped_folders: ContextVar[list[OwnFolder] | None] = ContextVar("scoped_folders", default=None)
+
+
+def shared_folder(spark: SparkSession) -> str:
+    """The folder named by ``spark.checkpoint.dir``. Only a session on a single machine may leave it unset."""
+    configured = spark.conf.get(SHARED_FOLDER_SETTING, None) or spark.sparkContext.getCheckpointDir()
+    if configured:
+        return configured
+    if not re.fullmatch(r"local(-cluster)?(\[.*])?", spark.sparkContext.master):
+        raise RuntimeError(f"set {SHARED_FOLDER_SETTING} to a folder that all executors can reach")
+    return tempfile.gettempdir()
+
+
+def new_folder(spark: SparkSession, label: str) -> str:
+    """An unused path that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+    shared = shared_folder(spark)
+    key = (spark.sparkContext.applicationId, shared)
+    if key not in _application_folders:
+        _application_folders[key] = OwnFolder(spark, shared, "assayhouse")
+        _application_folders[key].remove_on_exit()
+    folder = OwnFolder(spark, _application_folders[key].path, label)
+    if (scope := _scoped_folders.get()) is not None:
+        scope.append(folder)
+    return folder.path
+
+
+def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+    """Compute the rows once, store them as Parquet and read them back.
+
+    This cuts the lineage like a reliable checkpoint. In addition, later steps read only the columns they
+    need, and Spark plans joins from the true size instead of an estimate.
+    """
+    spark = reader or rows.sparkSession
+    path = new_folder(spark, "rows")
+    rows.write.parquet(path)
+    return spark.read.schema(rows.schema).parquet(path)
+
+
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove the scratch folders made inside the block when it ends. Also works as a decorator."""
+    folders: list[OwnFolder] = []
+    token = _scoped_folders.set(folders)
+    try:
+        yield
+    finally:
+        _scoped_folders.reset(token)
+        for folder in folders:
+            folder.remove()

@@ -1,0 +1,237 @@
+"""Parquet tables that change all at once.
+
+Spark's own overwrite empties a folder before it writes, so a failed job would lose the table. Here every
+write goes to a new folder, and a small numbered JSON file then names the folders that make up the table.
+Until that file exists readers see the earlier contents. It also carries the job's notes, such as the last
+key issued, so that data and progress can never disagree.
+"""
+
+import json
+from collections.abc import Collection
+from dataclasses import dataclass
+from datetime import date, datetime, time
+from typing import Any
+
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from assayhouse.functions.times import day_of, moment, month_of
+from assayhouse.sources import filesystem, scratch
+from assayhouse.sources.filesystem import OwnFolder
+
+_MONTH = "stored_month"
+
+
+class TableNotFound(LookupError):
+    """A job needs a table that nobody has written yet."""
+
+
+class ConcurrentChange(RuntimeError):
+    """Another writer changed the table first. Nothing was published, and the job can be run again."""
+
+
+@dataclass(frozen=True)
+class Files:
+    """Written Parquet folders. They belong to no table until one publishes them."""
+
+    schema: StructType
+    folders: list[str]
+
+
+class Table:
+    """One stored table, as it stood when it was opened, refreshed or last written through this object.
+
+    A table ``dated_by`` a timestamp column keeps one folder per month with its rows in time order, so that
+    a few days can be read, or a few months rewritten, without touching the rest.
+    """
+
+    def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None):
+        self.spark = spark
+        self.path = filesystem.qualified(spark, path)
+        self.dated_by = dated_by
+        self.notes: dict[str, Any] = {}
+        self._version = 0
+        self._files = Files(StructType(), [])
+        self._written: dict[str, OwnFolder] = {}
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Catch up with changes made by other writers."""
+        names = filesystem.list_names(self.spark, f"{self.path}/versions")
+        if names:
+            latest = json.loads(filesystem.read_text(self.spark, f"{self.path}/versions/{names[-1]}"))
+            self._version, self.notes, self.dated_by = latest["version"], latest["notes"], latest["dated_by"]
+            self._files = Files(StructType.fromJson(latest["schema"]), latest["folders"])
+
+    def exists(self) -> bool:
+        """Whether the table has been created."""
+        return self._version > 0
+
+    def has_files(self) -> bool:
+        """Whether anything has been written to the table. One without files has no rows."""
+        return bool(self._files.folders)
+
+    def read(self) -> DataFrame:
+        """The current rows. Later writes do not change what the returned DataFrame holds."""
+        return self._scan(self._files.folders)
+
+    def read_months(self, months: Collection[date]) -> DataFrame:
+        """The rows of a dated table in the months of the given days."""
+        return self._scan(self._folders_of(months))
+
+    def read_days(self, days: Collection[date]) -> DataFrame:
+        """The rows of a dated table on the given days."""
+        rows = self.read_months(days)
+        if not days:
+            return rows
+        first, last = datetime.combine(min(days), time.min), datetime.combine(max(days), time.max)
+        stamp = F.col(self.dated_by)
+        return rows.where(stamp.between(moment(first), moment(last)) & day_of(stamp).isin(*days))
+
+    def create(self, schema: StructType | str) -> None:
+        """Create the table, empty, unless it exists."""
+        if not self.exists():
+            self.replace(Files(StructType.fromDDL(schema) if isinstance(schema, str) else schema, []))
+
+    def adopt(self, parquet_path: str) -> "Table":
+        """Start the table from existing Parquet data, which is neither copied nor ever changed."""
+        if not self.exists():
+            path = filesystem.qualified(self.spark, parquet_path)
+            self.replace(Files(self.spark.read.parquet(path).schema, [path]), adopted=path)
+        return self
+
+    def replace(self, rows: DataFrame | Files, **notes: Any) -> DataFrame:
+        """Make the rows the table's whole contents and return them as stored."""
+        return self._publish(rows, [], notes)
+
+    def append(self, rows: DataFrame | Files, **notes: Any) -> DataFrame:
+        """Add the rows and return them as stored. Columns that either side lacks read as null."""
+        return self._publish(rows, self._files.folders, notes)
+
+    def note(self, **notes: Any) -> None:
+        """Record progress without changing any row."""
+        self.append(Files(self._files.schema, []), **notes)
+
+    def replace_months(self, rows: DataFrame, months: Collection[date]) -> DataFrame:
+        """Put the rows in place of some months of a dated table; the other months' files stay as they are."""
+        outdated = set(self._folders_of(months))
+        return self._publish(rows, [folder for folder in self._files.folders if folder not in outdated], {})
+
+    def write_parts(self, rows: DataFrame, column: str) -> tuple[DataFrame, dict[int, Files]]:
+        """Write several future changes in one Spark job, one for each value of an integer column.
+
+        Returns all the rows as written, and per value the files to hand to ``replace`` or ``append``.
+        """
+        folder = self._new_folder()
+        rows.write.partitionBy(column).parquet(folder)
+        schema = rows.drop(column).schema
+        names = filesystem.list_names(self.spark, folder)
+        parts = {int(name.partition("=")[2]): Files(schema, [f"{folder}/{name}"]) for name in names}
+        return self.spark.read.schema(rows.schema).parquet(folder), parts
+
+    def discard_superseded(self) -> list[str]:
+        """Remove the folders that this object wrote and the table no longer uses.
+
+        Unused folders of other runs, and adopted data, are never removed. Their paths are returned, for
+        whoever owns the storage to dispose of.
+        """
+        self.refresh()
+        remaining = []
+        for name in filesystem.list_names(self.spark, f"{self.path}/data"):
+            folder = f"{self.path}/data/{name}"
+            for part in self._unused_parts(folder):
+                if name in self._written:
+                    self._written[name].remove(part)
+                else:
+                    remaining.append(f"{folder}/{part}".rstrip("/"))
+        adopted = self.notes.get("adopted")
+        if adopted and adopted not in self._files.folders and filesystem.exists(self.spark, adopted):
+            remaining.append(adopted)
+        return remaining
+
+    def _unused_parts(self, folder: str) -> list[str]:
+        """The subfolders that the table does not use, or the empty name if it uses nothing of the folder."""
+        used = {path.removeprefix(folder).lstrip("/") for path in self._files.folders if path.startswith(folder)}
+        if not used:
+            return [""]
+        return [] if "" in used else [name for name in filesystem.list_names(self.spark, folder) if name not in used]
+
+    def _scan(self, folders: list[str]) -> DataFrame:
+        if not self.exists():
+            raise TableNotFound(self.path)
+        return self.spark.read.schema(self._files.schema).parquet(*folders)
+
+    def _folders_of(self, months: Collection[date]) -> list[str]:
+        if not self.dated_by or any(f"/{_MONTH}=" not in folder for folder in self._files.folders):
+            raise ValueError(f"{self.path} is not laid out by date")
+        endings = tuple({f"/{_MONTH}={month.replace(day=1)}" for month in months})
+        return [folder for folder in self._files.folders if folder.endswith(endings)]
+
+    def _new_folder(self) -> str:
+        folder = OwnFolder(self.spark, f"{self.path}/data", "write")
+        self._written[folder.name] = folder
+        return folder.path
+
+    def _write(self, rows: DataFrame) -> Files:
+        folder = self._new_folder()
+        if not self.dated_by:
+            rows.write.parquet(folder)
+            return Files(rows.schema, [folder])
+        # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
+        stamp = F.col(self.dated_by)
+        by_day = rows.withColumn("_day", day_of(stamp)).hint("rebalance", "_day").drop("_day")
+        in_order = by_day.withColumn(_MONTH, month_of(stamp)).sortWithinPartitions(_MONTH, stamp)
+        in_order.write.partitionBy(_MONTH).parquet(folder)
+        return Files(rows.schema, [f"{folder}/{name}" for name in filesystem.list_names(self.spark, folder)])
+
+    def _publish(self, rows: DataFrame | Files, kept: list[str], notes: dict[str, Any]) -> DataFrame:
+        earlier = self._files.schema if kept else StructType()
+        schema = _widen(earlier, rows.schema)
+        added = rows if isinstance(rows, Files) else self._write(rows)
+        entry = {
+            "version": self._version + 1,
+            "folders": kept + added.folders,
+            "notes": self.notes | notes,
+            "dated_by": self.dated_by,
+            "schema": schema.jsonValue(),
+        }
+        try:
+            path = f"{self.path}/versions/{entry['version']:012d}.json"
+            filesystem.write_new_text(self.spark, path, json.dumps(entry))
+        except FileExistsError as error:
+            raise ConcurrentChange(self.path) from error
+        self._version, self._files, self.notes = entry["version"], Files(schema, entry["folders"]), entry["notes"]
+        return self._scan(added.folders)
+
+
+class Warehouse:
+    """A folder of layers, each a folder of tables. A layer comes into being with its first table."""
+
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
+        self._tables: dict[str, Table] = {}
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> "Warehouse":
+        """An empty warehouse in the shared scratch folder, which lasts as long as the application."""
+        return cls(spark, scratch.new_folder(spark, "warehouse"))
+
+    def path(self, name: str) -> str:
+        """The folder of ``layer.table``."""
+        return f"{self.root}/{name.replace('.', '/')}"
+
+    def table(self, name: str, dated_by: str | None = None) -> Table:
+        """The table ``layer.table``, whether or not it exists yet."""
+        if name not in self._tables:
+            self._tables[name] = Table(self.spark, self.path(name), dated_by)
+        return self._tables[name]
+
+
+def _widen(schema: StructType, other: StructType) -> StructType:
+    """The schema with the other's new columns added. Files that disagree on a type could not be read together."""
+    for field in other:
+        if field.name in schema.names and schema[field.name].dataType.simpleString() != field.dataType.simpleString():
+            raise TypeError(f"cannot store {field.simpleString()} in {schema[field.name].simpleString()}")
+    return StructType(schema.fields + [field for field in other if field.name not in schema.names])
