@@ -1,0 +1,42 @@
+"""The suppression list, which keeps erased subjects from coming back with the next export.
+
+It holds digests of their emails, so that it is not itself a readable list of those people.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from assayhouse.functions.hashing import sha256
+from assayhouse.functions.text import match_key
+from assayhouse.operators.joins import salted_join
+from assayhouse.operators.merge import append_absent
+from assayhouse.sources.tables import Table
+
+SUPPRESSION_TABLE = "governance.suppressed_subjects"
+
+
+def suppress(requests: DataFrame, suppression: Table) -> None:
+    """Put the subjects of the requests on the list, each once."""
+    subjects = requests.select(_digest("email").alias("subject_digest")).dropna().distinct()
+    append_absent(suppression, subjects, ["subject_digest"])
+
+
+def without_suppressed(rows: DataFrame, email: str, row_id: str, suppression: Table | None) -> DataFrame:
+    """The rows whose subject is not on the list; all rows if there is no list."""
+    if suppression is None or not suppression.exists():
+        return rows
+    return _match(rows, email, row_id, suppression, "left_anti")
+
+
+def only_suppressed(rows: DataFrame, email: str, row_id: str, suppression: Table) -> DataFrame:
+    """The rows whose subject is on the list."""
+    return _match(rows, email, row_id, suppression, "left_semi")
+
+
+def _digest(email: str) -> Column:
+    return sha256(match_key(F.col(email)))
+
+
+def _match(rows: DataFrame, email: str, row_id: str, suppression: Table, how: str) -> DataFrame:
+    digested = rows.withColumn("subject_digest", _digest(email))
+    return salted_join(digested, suppression.read(), ["subject_digest"], how, spread_by=[row_id]).drop("subject_digest")
