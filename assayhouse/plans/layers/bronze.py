@@ -15,6 +15,7 @@ from assayhouse.operators.dedup import keep_first
 from assayhouse.operators.joins import broadcast_if_small
 from assayhouse.operators.merge import last_key
 from assayhouse.operators.ordering import number_rows
+from assayhouse.sources import filesystem
 from assayhouse.sources.inputs import SCHEMAS
 from assayhouse.sources.landing import read_csv
 from assayhouse.sources.scratch import scratch_scope
@@ -46,13 +47,14 @@ def stamp(rows: DataFrame, column: str, run_time: datetime) -> DataFrame:
     return rows.withColumn(column, moment(run_time))
 
 
-@scratch_scope()
 def load_bronze(source_folder: str, bronze: Table, run_time: datetime, seed: Seed = ()) -> int:
     """Replace bronze with the CSV files of a landing folder, in order of file id, and return the rows inserted.
 
-    If there is no record, or no folder, the ``seed`` customers are loaded. Without a seed that is an error,
-    so that a mistyped path cannot empty the table.
+    If there is no record, or no folder, the ``seed`` customers are loaded. Without a seed a missing folder is
+    an error, so that a mistyped path cannot empty the table.
     """
+    if not seed and not filesystem.exists(bronze.spark, source_folder):
+        raise FileNotFoundError(source_folder)
     records = read_csv(bronze.spark, source_folder, CUSTOMER_FIELDS).drop("landed_at")
     return replace_bronze(records, ["file_id", "path", "position"], bronze, run_time, seed)
 
@@ -66,9 +68,7 @@ def replace_bronze(records: DataFrame, order: Sequence[str], bronze: Table, run_
     used = last_key(bronze, "id")
     numbered = number_rows(records.select(*order, *CUSTOMER_FIELDS), order, "id", after=used).drop(*order)
     offered = numbered.count()
-    if not offered:
-        if not seed:
-            raise ValueError("the source holds no customer records and no seed was given")
+    if seed and not offered:
         seeded = [(name, email, used + place) for place, (name, email) in enumerate(seed, start=1)]
         numbered, offered = bronze.spark.createDataFrame(seeded, numbered.schema), len(seed)
     kept = keep_first(numbered.select("id", *CUSTOMER_FIELDS), "email", ["id"])

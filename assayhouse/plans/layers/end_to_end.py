@@ -8,7 +8,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.times import moment
-from assayhouse.operators.dedup import first_per_key
 from assayhouse.operators.merge import absent_from, append_absent, last_key
 from assayhouse.plans.layers.bronze import BRONZE_TABLE, Seed, load_bronze, publish_snapshot, write_snapshots
 from assayhouse.plans.layers.silver import (
@@ -99,7 +98,7 @@ def load_governed(feed: DataFrame, requests: DataFrame, warehouse: Warehouse) ->
     allowed = without_suppressed(of_passing_loads(records, "load_id", status), "email", "record_id", suppression)
     append_absent(warehouse.table(FEED_QUARANTINE_TABLE), allowed.where(F.col("reason").isNotNull()), ["record_id"])
     offered = as_customers(allowed.where(F.col("reason").isNull()), "record_id", F.col("received_at"), "load_id")
-    return insert_if_absent(first_per_key(offered, ["customer_email"], ["load_id", "customer_id"]), silver)
+    return insert_if_absent(first_per_email(offered), silver)
 
 
 def _drop_suppressed(silver: Table, suppression: Table) -> None:

@@ -39,13 +39,14 @@ def as_customers(rows: DataFrame, id_column: str, created_at: Column, *extra: st
 
 
 def first_per_email(customers: DataFrame) -> DataFrame:
-    """Of customers that lower-casing has given the same email, the one with the lowest id."""
-    return first_per_key(customers, ["customer_email"], ["customer_id"])
+    """Of customers that lower-casing has given the same email, the one that came first."""
+    return first_per_key(customers, ["customer_email"], _arrival_order(customers))
 
 
 def with_new_keys(customers: DataFrame, after: int) -> DataFrame:
-    """The customers with consecutive keys above ``after``, in the order of their ids."""
-    return number_rows(customers, ["customer_id"], "customer_key", after).select("customer_key", *customers.columns)
+    """The customers with consecutive keys above ``after``, in the order they came."""
+    keyed = number_rows(customers, _arrival_order(customers), "customer_key", after)
+    return keyed.select("customer_key", *customers.columns)
 
 
 @scratch_scope()
@@ -142,6 +143,11 @@ def merge_latest(feed: DataFrame, silver: Table, run_time: datetime) -> DataFram
     )
 
 
+def _arrival_order(customers: DataFrame) -> list[str]:
+    """Customers come in the order of their ids, and load by load where they carry a ``load_id``."""
+    return [name for name in ("load_id", "customer_id") if name in customers.columns]
+
+
 def _append_customers(customers: DataFrame, silver: Table) -> int:
     issued = last_key(silver, "customer_key")
     keyed = with_new_keys(customers, issued)

@@ -66,7 +66,7 @@ def erase_from_files(requests: DataFrame, source_folder: str, target_folder: str
         .agg(F.count_if("erased").alias("erased_records"), F.count_if(is_record & ~F.col("erased")).alias("kept_records"))
         .where(F.col("erased_records") > 0)
     )
-    landing.copy_files(landing.list_files(spark, source_folder).join(affected, "path", "left_anti"), source_folder, target_folder)
+    landing.copy_files(landing.list_paths(spark, source_folder).join(affected, "path", "left_anti"), source_folder, target_folder)
 
     # One file has one writer; its records stream through in order and are never gathered in memory.
     kept = salted_join(marked.where(~F.col("erased")), affected.select("path"), ["path"], "left_semi", spread_by=["position"], salts=1)

@@ -119,9 +119,10 @@ def copy_files(paths: DataFrame, source_folder: str, target_folder: str) -> None
     spread.mapInArrow(copy, "path string").write.format("noop").mode("append").save()
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per file, without reading any."""
-    return spark.read.load(folder, "binaryFile", recursiveFileLookup=True).select(*_describe_file(spark, folder))
+def list_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file, taken from Spark's own listing because a scan skips the empty ones."""
+    uris = pa.table({"uri": pa.array(spark.read.text(folder, recursiveFileLookup=True).inputFiles(), pa.string())})
+    return spark.createDataFrame(uris).select(_path_below(spark, folder, _decoded("uri")))
 
 
 def _contents(whole_files: DataFrame, folder: str) -> DataFrame:
@@ -134,17 +135,25 @@ def _lines(lines: DataFrame, folder: str) -> DataFrame:
 
 
 def _describe_file(spark: SparkSession, folder: str) -> list[Column]:
-    full_path = F.url_decode(F.replace("_metadata.file_path", F.lit("+"), F.lit("%2B")))
+    full_path = _decoded("_metadata.file_path")
     stamp = F.regexp_extract(full_path, _STAMP_PATTERN, 1)
     iso_stamp = F.regexp_replace(stamp, r"(\d{4})(\d\d)(\d\dT\d\d)(\d\d)", "$1-$2-$3:$4:")
     modified = from_epoch(F.unix_micros("_metadata.file_modification_time"), timedelta(microseconds=1))
     return [
-        F.substr(full_path, F.lit(len(filesystem.qualified(spark, folder).rstrip("/")) + 2)).alias("path"),
+        _path_below(spark, folder, full_path),
         F.regexp_extract(full_path, _FILE_ID_PATTERN, 1).try_cast("bigint").alias("file_id"),
         F.coalesce(iso_stamp.try_cast("timestamp_ntz"), modified).alias("landed_at"),
     ]
 
 
+def _decoded(uri: str) -> Column:
+    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+
+
+def _path_below(spark: SparkSession, folder: str, full_path: Column) -> Column:
+    return F.substr(full_path, F.lit(len(filesystem.qualified(spark, folder).rstrip("/")) + 2)).alias("path")
+
+
 def _claim(spark: SparkSession, folder: str) -> None:
     if filesystem.exists(spark, folder):
         raise FileExistsError(folder)
