@@ -147,7 +147,8 @@ def _describe_file(spark: SparkSession, folder: str) -> list[Column]:
 
 
 def _decoded(uri: str) -> Column:
-    return F.url_decode(F.replace(uri, F.lit("+"), F.lit("%2B")))
+    """A file's URI as a Hadoop path: without escapes, and with one slash where there is no host."""
+    return F.url_decode(F.replace(F.regexp_replace(uri, r"\A(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
 
 
 def _path_below(spark: SparkSession, folder: str, full_path: Column) -> Column:
