@@ -13,7 +13,7 @@ from assayhouse.queries import all_queries
 from assayhouse.session import build_session
 from assayhouse.sources import jdbc
 from assayhouse.sources.inputs import read_input
-from assayhouse.sources.tables import Warehouse
+from assayhouse.storage.tables import Warehouse
 
 _PERSONAL_TABLES = {
     bronze.BRONZE_TABLE: personal_tables.BRONZE,
@@ -29,6 +29,7 @@ _ARGUMENTS = {
     "name": {"help": "a query, as shown by the list command"},
     "--seed": {"action": "store_true", "help": "load the sample customers if the source has no records"},
     "--quarantine": {"action": "store_true", "help": "set rows with a null name or email aside instead of failing"},
+    "--warehouse": {"help": "where the query keeps the tables and files it stores; by default they are temporary"},
     "--output": {"help": "a new folder for the result as Parquet; without it the first rows are printed"},
     "--now": {"type": datetime.fromisoformat, "help": "the run time in UTC; by default the clock's"},
 }
@@ -51,7 +52,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     add("gold", _gold, "warehouse")
     add("publish", _publish, "warehouse")
     add("erase", _erase, "inputs", "warehouse")
-    add("query", _query, "name", "inputs", "--output", "--now")
+    add("query", _query, "name", "inputs", "--warehouse", "--output", "--now")
     add("list", _list)
 
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
@@ -62,8 +63,9 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _bronze(options: argparse.Namespace) -> None:
     """Replace bronze with the customers of CSV files."""
-    table = _warehouse(options).table(bronze.BRONZE_TABLE)
-    print(f"bronze: {bronze.load_bronze(options.source, table, options.now, _seed(options))} rows inserted")
+    target, suppression = map(_warehouse(options).table, (bronze.BRONZE_TABLE, SUPPRESSION_TABLE))
+    inserted = bronze.load_bronze(options.source, target, options.now, _seed(options), suppression)
+    print(f"bronze: {inserted} rows inserted")
 
 
 def _silver(options: argparse.Namespace) -> None:
@@ -115,8 +117,9 @@ def _query(options: argparse.Namespace) -> None:
     query = all_queries().get(options.name)
     if query is None:
         raise SystemExit(f"there is no query named {options.name}")
-    timing = {"now": options.now} if "now" in inspect.signature(query).parameters else {}
-    result = query(build_session(), options.inputs, **timing)
+    given = {"now": options.now, "warehouse": options.warehouse and _warehouse(options)}
+    accepted = {name: value for name, value in given.items() if name in inspect.signature(query).parameters}
+    result = query(build_session(), options.inputs, **accepted)
     if options.output:
         result.write.parquet(options.output)
     else:

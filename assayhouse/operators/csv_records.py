@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.csv_text import csv_fields, csv_records, ends_in_quotes, field_number
 from assayhouse.operators.joins import salted_join
-from assayhouse.sources.scratch import materialize
+from assayhouse.storage.scratch import materialize
 
 # Whether a quoted field is open after a stretch of text is tracked for both ways the stretch can begin.
 _BEGINS_IN_QUOTES = {"if_outside": False, "if_inside": True}
@@ -29,31 +29,29 @@ def split_contents(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     )
 
 
-def join_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Form records from physical lines (``path``, ``block``, ``line_order``, ``line``) of files of any size.
+def join_lines(lines: DataFrame, columns: Sequence[str], per_file: Sequence[Column]) -> DataFrame:
+    """Form records from the physical lines (``file``, ``block``, ``line_order``, ``line``) of files of any size.
 
     A block may begin inside a quoted field. Each block is therefore traced for both cases, the per-block
     results are chained along the file to learn which case holds, and every line then picks its answer.
+    The ``per_file`` columns, which describe a ``file``, are computed once from its header's row.
     """
-    described = [name for name in lines.columns if name not in ("block", "line_order", "line")]
     traced = materialize(_trace_blocks(lines))
     trace = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
     placed = (
-        traced.join(_chain_blocks(traced), ["path", "block"])
+        traced.join(_chain_blocks(traced), ["file", "block"])
         .where(trace["open_before"] | ~_is_blank(F.col("line")))
         .withColumn("position", F.col("earlier_records") + trace["records"] - 1)
         .withColumn("partial", trace["open_before"] | trace["open_after"])
     )
-    lines_of_record = F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))["line"]
-    joined = placed.where("partial").groupBy(*described, "position").agg(F.array_join(lines_of_record, "\n").alias("line"))
-    records = (
-        placed.where(~F.col("partial"))
-        .select(*joined.columns)
-        .union(joined)
-        .select(*described, "position", F.regexp_replace("line", r"\r\z", "").alias("record"))
-    )
-    layouts = records.where(F.col("position") == 0).select("path", _layout(F.col("record"), columns).alias("layout"))
-    return salted_join(records, layouts, ["path"], spread_by=["position"])
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))["line"], "\n")
+    of_many_lines = placed.where("partial").groupBy("file", "position").agg(rejoined.alias("line"))
+    of_one_line = placed.where(~F.col("partial")).select(*of_many_lines.columns)
+    records = of_one_line.union(of_many_lines).withColumn("record", F.regexp_replace("line", r"\r\z", "")).drop("line")
+
+    headers = records.where(F.col("position") == 0)
+    files = headers.select("file", *per_file, _layout(F.col("record"), columns).alias("layout"))
+    return salted_join(records, files, ["file"], spread_by=["position"]).drop("file")
 
 
 def with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -100,7 +98,7 @@ def _accumulate_quoting(rows: DataFrame, window: WindowSpec) -> DataFrame:
 
 def _trace_blocks(lines: DataFrame) -> DataFrame:
     """Per line and case: whether a quote is open before and after it, and the records its block has begun."""
-    in_block = Window.partitionBy("path", "block").orderBy("line_order")
+    in_block = Window.partitionBy("file", "block").orderBy("line_order")
     line = F.col("line")
     effects = lines.withColumns({case: ends_in_quotes(line, start) for case, start in _BEGINS_IN_QUOTES.items()})
     states = _accumulate_quoting(effects, in_block).withColumns(
@@ -117,8 +115,8 @@ def _trace_blocks(lines: DataFrame) -> DataFrame:
 
 def _chain_blocks(traced: DataFrame) -> DataFrame:
     """Per block: whether it begins inside quotes, and how many records its file began before it."""
-    in_file = Window.partitionBy("path").orderBy("block")
-    ends = traced.groupBy("path", "block").agg(
+    in_file = Window.partitionBy("file").orderBy("block")
+    ends = traced.groupBy("file", "block").agg(
         *(F.max_by(F.col(case)["open_after"], "line_order").alias(case) for case in _BEGINS_IN_QUOTES),
         *(F.max(F.col(case)["records"]).alias(f"records_{case}") for case in _BEGINS_IN_QUOTES),
     )
@@ -127,5 +125,5 @@ def _chain_blocks(traced: DataFrame) -> DataFrame:
     return (
         _accumulate_quoting(ends, in_file)
         .withColumn("begins_inside", F.lag("if_outside", 1, False).over(in_file))
-        .select("path", "block", "begins_inside", earlier.alias("earlier_records"))
+        .select("file", "block", "begins_inside", earlier.alias("earlier_records"))
     )

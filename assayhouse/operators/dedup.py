@@ -35,7 +35,9 @@ def keep_latest(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) ->
     return last_per_key(rows, keys, [F.col(time).isNull(), time, F.bitwise_not(row_id)])
 
 
-def top_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str) -> DataFrame:
+def top_per_key(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, name: str
+) -> DataFrame:
     """Per key, the first ``count`` rows by ``order``, with their place from 1 in the column ``name``.
 
     Spark cuts each task's rows to the top ones before the shuffle, but only for small counts. For larger

@@ -1,29 +1,34 @@
 """Reachability and connected components as repeated joins. Both run to the end, with no limit on depth."""
 
+from functools import cache
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.operators.joins import salted_join
-from assayhouse.sources.scratch import materialize
+from assayhouse.storage.scratch import materialize
 
-_PATHS_PER_LINK = 16
-_MIN_PATH_BUDGET = 2_000_000
+_SMALL_JOIN_ROWS = 2_000_000
+_JOIN_ROWS_PER_LINK = 16
 
 
-def shortest_hops(links: DataFrame, origins: DataFrame | None = None, path_budget: int | None = None) -> DataFrame:
+def shortest_hops(links: DataFrame, origins: DataFrame | None = None) -> DataFrame:
     """The fewest ``hops`` from each ``origin`` to every ``node`` it reaches over ``links`` (origin, node).
 
     ``origins`` limits where paths start. A node on a cycle reaches itself.
 
     Known paths are first joined to each other, which doubles the distance covered in each pass. The size of
-    every such join is computed beforehand. Once it exceeds the budget, as it does around a hub, only the
+    every such join is computed beforehand. Once it far exceeds the links, as it can around a hub, only the
     paths from the wanted origins are continued, in strides of the distance covered so far.
     """
     paths = materialize(links.select("origin", "node").distinct().withColumn("hops", F.lit(1)))
-    if path_budget is None:
-        path_budget = max(_MIN_PATH_BUDGET, _PATHS_PER_LINK * paths.count())
+    count_links = cache(paths.count)
+
+    def affordable(join_rows: float) -> bool:
+        return join_rows <= _SMALL_JOIN_ROWS or join_rows <= _JOIN_ROWS_PER_LINK * count_links()
+
     covered = 1
-    while 0 < (pending := _count_extensions(paths, covered, paths)) <= path_budget:
+    while (pending := _count_extensions(paths, covered, paths)) and affordable(pending):
         paths = _extend(paths, covered, paths)
         covered *= 2
 
@@ -64,7 +69,7 @@ def _extend(paths: DataFrame, length: int, strides: DataFrame) -> DataFrame:
     """Continue the longest known paths. Every longer shortest path begins with one of them."""
     frontier = paths.where(F.col("hops") == length).select("origin", F.col("node").alias("via"))
     onward = strides.select(F.col("origin").alias("via"), "node", (F.col("hops") + length).alias("hops"))
-    longer = frontier.join(onward, "via").drop("via")
+    longer = salted_join(frontier, onward, ["via"], spread_by=["origin"], salts=1).drop("via")
     return materialize(paths.unionByName(longer).groupBy("origin", "node").agg(F.min("hops").alias("hops")))
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.times import day_of
-from assayhouse.sources.tables import Table
+from assayhouse.storage.tables import Table
 
 
 def days_touched(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> list[date]:

@@ -12,7 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from assayhouse.sources.scratch import materialize
+from assayhouse.storage.scratch import materialize
 
 # monotonically_increasing_id() keeps the partition above this many bits and the row's index below them.
 _INDEX_BITS = 33

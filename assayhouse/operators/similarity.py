@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.operators.joins import salted_join
-from assayhouse.sources.scratch import materialize
+from assayhouse.storage.scratch import materialize
 
 
 def one_edit_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
@@ -14,17 +14,14 @@ def one_edit_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
     one edit apart exactly when they share such a pattern, so a join on the patterns meets only true pairs,
     however large the group. Only hashes of the patterns are shuffled; a last comparison removes collisions.
     """
-    entries = rows.select(group, text).dropna().distinct()
-    shared = entries.groupBy(group).count().where(F.col("count") > 1).select(group)
-    in_company = salted_join(entries, shared, [group], "left_semi", spread_by=[text])
-    entries = materialize(in_company.withColumn("entry", F.monotonically_increasing_id()))
-
-    cut = F.col("cut")
-    before = F.left(text, F.shiftright(cut, 1))
-    after = F.substr(text, F.shiftright(cut + 1, 1) + 1)
-    patterns = entries.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text)))).select(
-        F.xxhash64(group, before, after).alias("pattern"), "entry"
-    )
+    entries = _with_possible_partner(rows.select(group, text).dropna().distinct(), group, text)
+    entries = materialize(entries.withColumn("entry", F.monotonically_increasing_id()))
+
+    # An even cut lies in a gap, and an odd one on a character.
+    cuts = entries.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
+    before = F.left(text, F.shiftright("cut", 1))
+    after = F.substr(text, F.shiftright(F.col("cut") + 1, 1) + 1)
+    patterns = cuts.select(F.xxhash64(group, before, after).alias("pattern"), "entry")
     # Spark estimates exploded rows at their size before the explosion, and would broadcast far too many.
     candidates = (
         patterns.toDF("pattern", "one")
@@ -41,3 +38,12 @@ def one_edit_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
         .where(F.levenshtein("one_text", "other_text", 1) == 1)
         .select(group, F.least("one_text", "other_text").alias("a"), F.greatest("one_text", "other_text").alias("b"))
     )
+
+
+def _with_possible_partner(entries: DataFrame, group: str, text: str) -> DataFrame:
+    """The entries whose group has another text that is at most one character longer or shorter."""
+    length = F.length(text)
+    nearby = entries.select(group, F.explode(F.sequence(length - 1, length + 1)).alias("_length"))
+    crowded = nearby.groupBy(group, "_length").count().where(F.col("count") > 1)
+    measured = entries.withColumn("_length", length)
+    return salted_join(measured, crowded, [group, "_length"], "left_semi", spread_by=[text]).drop("_length")

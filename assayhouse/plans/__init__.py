@@ -1,8 +1,9 @@
 """The jobs, by subject.
 
 In each package the job functions take DataFrames or stored tables. Its ``queries`` module binds them to an
-input folder as functions of ``(spark, folder)``; a query that stores tables does so in a temporary
-warehouse. Where plain SQL can state a query's result, ``sql/<query>.sql`` does, and the tests compare the two.
+input folder as functions of ``(spark, folder)``. A query that stores something takes a ``warehouse`` as well,
+and uses a temporary one if it gets none. Where plain SQL can state a query's result, ``sql/<query>.sql`` does,
+and the tests compare the two.
 """
 
 import inspect

@@ -42,7 +42,12 @@ def check_exceptions(grants: DataFrame, log: DataFrame, now: datetime) -> DataFr
     relevant = salted_join(uses, ends.select(*pair).distinct(), pair, "left_semi", spread_by=["request_id"])
     # Both sides have at most one row per pair and calendar day, whatever the number of requests and grants.
     daily = each_once(relevant, *pair, day_of(F.col("ts")).alias("day")).groupBy(*pair, "day").count()
-    late_uses = daily.join(ends, pair).where(F.col("day") > F.col("exception_end")).groupBy(*ending).agg(F.sum("count").alias("uses"))
+    late_uses = (
+        daily.join(ends, pair)
+        .where(F.col("day") > F.col("exception_end"))
+        .groupBy(*ending)
+        .agg(F.sum("count").alias("uses"))
+    )
 
     length = F.datediff("exception_end", "exception_start")
     approvals = (F.array_contains("exception_approvers", approver) for approver in policy.EXCEPTION_APPROVERS)
@@ -61,7 +66,7 @@ def leaver_access(principals: DataFrame, grants: DataFrame, log: DataFrame, now:
     leavers = principals.where(is_account() & (F.col("disabled_at") <= moment(now)))
     held = grants.where(is_live(now)).groupBy("principal_id").agg(F.count("*").alias("live_grants"))
     admitted = log.where(allowed()).withColumnRenamed("user_id", "principal_id")
-    of_leavers = salted_join(admitted, leavers.select("principal_id", "disabled_at"), ["principal_id"], spread_by=["request_id"])
+    of_leavers = salted_join(admitted, leavers, ["principal_id"], spread_by=["request_id"])
     later = (
         each_once(of_leavers.where(F.col("ts") > F.col("disabled_at")), "principal_id", "ts")
         .groupBy("principal_id")

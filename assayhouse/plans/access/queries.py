@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 from assayhouse.plans import REPORT_TIME
 from assayhouse.plans.access import grants, reviews, roles
 from assayhouse.sources.inputs import input_path, read_inputs
-from assayhouse.sources.tables import Warehouse
+from assayhouse.storage.tables import Warehouse
 
 
-def access_review(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+def access_review(
+    spark: SparkSession, folder: str, now: datetime = REPORT_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The stored access report: every live grant with its last use and its next quarterly or annual review."""
-    warehouse = Warehouse.temporary(spark)
-    schedule = reviews.review_schedule(*read_inputs(spark, folder, "access_grants", "audit_log", "dataset_catalog"), now)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    inputs = read_inputs(spark, folder, "access_grants", "audit_log", "dataset_catalog")
+    schedule = reviews.review_schedule(*inputs, now)
     stored = warehouse.table("governance.access_report").replace(schedule)
     reviews.publish_due_reviews(stored, warehouse.table("governance.due_reviews"))
     return stored
@@ -25,15 +28,18 @@ def access_review_response(spark: SparkSession, folder: str, now: datetime = REP
     return reviews.response_times(*read_inputs(spark, folder, "access_grants", "dataset_catalog"), now)
 
 
-def access_review_apply(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+def access_review_apply(
+    spark: SparkSession, folder: str, now: datetime = REPORT_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The grants as stored after the outstanding decisions to revoke have been carried out."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     table = warehouse.table("governance.access_grants").adopt(input_path(folder, "access_grants"))
     revocations = reviews.apply_revocations(table, warehouse.table("audit.revocations"), now)
     ruling = reviews.ruling(now)
     return (
         table.read()
-        .select("grant_id", "principal_id", "dataset", "revoked_at", *(ruling[name].alias(name) for name in ("decision", "decided_at")))
+        .withColumns({"decision": ruling["decision"], "decided_at": ruling["decided_at"]})
+        .select("grant_id", "principal_id", "dataset", "revoked_at", "decision", "decided_at")
         .join(revocations.select("grant_id", F.lit(True).alias("applied")), "grant_id", "left")
         .fillna({"applied": False})
     )

@@ -11,8 +11,8 @@ from assayhouse.functions.times import day_of, moment, not_ended, quarter_of
 from assayhouse.operators.joins import salted_join
 from assayhouse.operators.merge import append_absent
 from assayhouse.plans.access.grants import is_live, last_uses
-from assayhouse.sources.scratch import materialize
-from assayhouse.sources.tables import Table
+from assayhouse.storage.scratch import materialize
+from assayhouse.storage.tables import Table
 
 
 def review_schedule(grants: DataFrame, log: DataFrame, catalog: DataFrame, now: datetime) -> DataFrame:
@@ -25,14 +25,12 @@ def review_schedule(grants: DataFrame, log: DataFrame, catalog: DataFrame, now:
         .when(due_on <= day_of(moment(now + policy.REVIEW_NOTICE)), "due")
         .otherwise("current")
     )
-    live = grants.where(is_live(now)).select(
-        "grant_id", "principal_id", "dataset", last_reviewed.alias("last_reviewed"), due_on.alias("due_on"), state.alias("state")
-    )
+    live = grants.where(is_live(now)).withColumns({"last_reviewed": last_reviewed, "due_on": due_on, "state": state})
     owners = catalog.select("dataset", F.col("owner_id").alias("reviewer_id"))
+    pair = ["principal_id", "dataset"]
     owned = salted_join(live, owners, ["dataset"], "left", spread_by=["grant_id"])
-    return salted_join(owned, last_uses(log, now), ["principal_id", "dataset"], "left", spread_by=["grant_id"], salts=1).select(
-        "grant_id", "principal_id", "dataset", "reviewer_id", "last_reviewed", "due_on", "state", "last_used_at"
-    )
+    used = salted_join(owned, last_uses(log, now), pair, "left", spread_by=["grant_id"], salts=1)
+    return used.select("grant_id", *pair, "reviewer_id", "last_reviewed", "due_on", "state", "last_used_at")
 
 
 def publish_due_reviews(schedule: DataFrame, report: Table) -> DataFrame:

@@ -11,7 +11,7 @@ from assayhouse.operators.graph import shortest_hops
 from assayhouse.operators.joins import asof_join, salted_join
 from assayhouse.plans.access.grants import is_account, is_live, last_uses
 from assayhouse.plans.audit.requests import allowed, dataset_uses, each_once
-from assayhouse.sources.scratch import materialize
+from assayhouse.storage.scratch import materialize
 
 
 def held_roles(principals: DataFrame) -> DataFrame:
@@ -23,7 +23,7 @@ def held_roles(principals: DataFrame) -> DataFrame:
     roles = _roles(principals)
     listed = principals.select("principal_id", "kind", F.explode(F.array_distinct("member_of")).alias("role"))
     direct = salted_join(listed, roles, ["role"], spread_by=["principal_id"])
-    nested = shortest_hops(direct.where(~is_account()).select(F.col("principal_id").alias("origin"), F.col("role_id").alias("node")))
+    nested = shortest_hops(direct.where(~is_account()).select("principal_id", "role_id").toDF("origin", "node"))
     itself = roles.select(F.col("role_id").alias("origin"), F.col("role_id").alias("node"), F.lit(0).alias("hops"))
     memberships = direct.select("principal_id", F.col("role_id").alias("origin"))
     return (
@@ -36,19 +36,21 @@ def held_roles(principals: DataFrame) -> DataFrame:
 def effective_access(principals: DataFrame, grants: DataFrame, now: datetime) -> DataFrame:
     """Per enabled account and dataset it can reach: the live grants that allow it, and whether with privilege."""
     accounts = principals.where(is_account() & not_ended(F.col("disabled_at"), now)).select("principal_id")
-    identities = (
-        held_roles(principals)
-        .join(accounts, "principal_id", "left_semi")
-        .withColumnRenamed("role_id", "grantee")
-        .unionByName(accounts.withColumns({"grantee": F.col("principal_id"), "hops": F.lit(0)}))
-    )
     granted = (
         grants.where(is_live(now))
-        .groupBy(F.col("principal_id").alias("grantee"), "dataset")
+        .groupBy("principal_id", "dataset")
         .agg(F.count("*").alias("grants"), F.some(is_true(F.col("privileged"))).alias("privileged"))
     )
+
+    def granted_to(grantees: DataFrame) -> DataFrame:
+        return salted_join(granted, grantees, ["principal_id"], "left_semi", spread_by=["dataset"], salts=1)
+
+    to_roles = granted_to(principals.where(~is_account())).withColumnRenamed("principal_id", "role_id")
+    holdings = held_roles(principals).join(accounts, "principal_id", "left_semi")
     return (
-        identities.join(granted, "grantee")
+        salted_join(holdings, to_roles, ["role_id"], spread_by=["principal_id"])
+        .drop("role_id")
+        .unionByName(granted_to(accounts).withColumn("hops", F.lit(0)))
         .groupBy("principal_id", "dataset")
         .agg(F.sum("grants").alias("grants"), F.some("privileged").alias("privileged"), F.min("hops").alias("hops"))
     )
@@ -63,11 +65,11 @@ def ungranted_requests(log: DataFrame, grants: DataFrame, principals: DataFrame)
     pair = ["principal_id", "dataset"]
     uses = dataset_uses(log).withColumnRenamed("user_id", "principal_id")
     spans = uses.groupBy(*pair).agg(F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
-    terms = grants.select(
-        F.col("principal_id").alias("grantee"), "dataset", "granted_at", F.coalesce("revoked_at", moment(datetime.max)).alias("ends_at")
-    )
+    ends_at = F.coalesce("revoked_at", moment(datetime.max)).alias("ends_at")
+    terms = grants.select(F.col("principal_id").alias("grantee"), "dataset", "granted_at", ends_at)
+    claims = _under_each_identity(spans, held_roles(principals))
     candidates = materialize(
-        salted_join(_under_each_identity(spans, held_roles(principals)), terms, ["grantee", "dataset"], "left", spread_by=["principal_id"], salts=1)
+        salted_join(claims, terms, ["grantee", "dataset"], "left", spread_by=["principal_id"], salts=1)
     )
     spans_all = is_true((F.col("granted_at") <= F.col("first_at")) & (F.col("ends_at") > F.col("last_at")))
     doubtful = candidates.groupBy(*pair).agg(F.some(spans_all).alias("cleared")).where(~F.col("cleared")).select(*pair)
@@ -94,7 +96,8 @@ def role_mismatches(principals: DataFrame, log: DataFrame) -> DataFrame:
         .join(principals.select("principal_id", "kind"), "principal_id")
         .select(F.col("principal_id").alias("user_id"), "role", (is_account() & (F.col("hops") == 1)).alias("member"))
     )
-    finding = F.when(F.col("member").isNull(), "used_not_held").when(F.col("member") & F.col("uses").isNull(), "held_not_used")
+    member = F.col("member")
+    finding = F.when(member.isNull(), "used_not_held").when(member & F.col("uses").isNull(), "held_not_used")
     return (
         used.join(held, pair, "full")
         .select(*pair, finding.alias("finding"), or_zero("uses").alias("uses"), "last_used_at")
@@ -102,7 +105,9 @@ def role_mismatches(principals: DataFrame, log: DataFrame) -> DataFrame:
     )
 
 
-def unused_grants(grants: DataFrame, principals: DataFrame, log: DataFrame, now: datetime, idle_months: int = 3) -> DataFrame:
+def unused_grants(
+    grants: DataFrame, principals: DataFrame, log: DataFrame, now: datetime, idle_months: int = 3
+) -> DataFrame:
     """Live grants, older than ``idle_months``, that nobody entitled through them has used in that time."""
     idle_since = moment(now) - F.make_ym_interval(months=F.lit(idle_months))
     holdings = held_roles(principals)

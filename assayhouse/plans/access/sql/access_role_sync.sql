@@ -15,4 +15,5 @@ WITH RECURSIVE memberships AS (
 )
 SELECT user_id, role, 'used_not_held' AS finding, uses, last_used_at FROM used ANTI JOIN held USING (user_id, role)
 UNION ALL
-SELECT user_id, role, 'held_not_used', 0, NULL FROM memberships ANTI JOIN used USING (user_id, role) WHERE kind <> 'role'
+SELECT user_id, role, 'held_not_used', 0, NULL FROM memberships ANTI JOIN used USING (user_id, role)
+WHERE kind <> 'role'

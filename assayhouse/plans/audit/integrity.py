@@ -7,7 +7,7 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.hashing import sha256
@@ -24,8 +24,8 @@ def verify_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
         .when(F.col("digest").isNull(), "added")
         .when(~F.col("found").eqNullSafe(F.col("digest")), "changed")
     )
-    compared = hashed.join(manifest, "line_id", "full").select("line_id", finding.alias("finding"), "source", "sealed_at")
-    return compared.where(F.col("finding").isNotNull())
+    compared = hashed.join(manifest, "line_id", "full").withColumn("finding", finding)
+    return compared.where(F.col("finding").isNotNull()).select("line_id", "finding", "source", "sealed_at")
 
 
 def seal_chain(lines: DataFrame) -> DataFrame:
@@ -43,18 +43,30 @@ def seal_chain(lines: DataFrame) -> DataFrame:
         "line_id",
         F.unhex(sha256(F.concat_ws(":", "line_id", "line"))).alias("digest"),
     )
-    # A day has 1,440 minutes, and the calendar bounds the list of days.
+    # A day has at most 1,440 minutes.
     minutes_in_order = F.sort_array(F.collect_list(F.struct("minute", "digest")))["digest"]
     days = (
         _minute_digests(line_digests)
         .groupBy(day_of(from_epoch(F.col("minute"), _MINUTE)).alias("log_date"))
         .agg(F.sum("lines").alias("line_count"), sha256(F.array_join(minutes_in_order, "")).alias("day_digest"))
     )
-    chain = F.aggregate(
-        "days", F.array(F.lit("")), lambda links, day: F.array_append(links, sha256(F.concat(F.element_at(links, -1), day["day_digest"])))
+    return _chained(days)
+
+
+def _chained(days: DataFrame) -> DataFrame:
+    """Each link needs the one before, so the days are folded as one list, which the calendar keeps short."""
+
+    def add_link(chain: Column, day: Column) -> Column:
+        return F.array_append(chain, sha256(F.concat(F.element_at(chain, -1), day["day_digest"])))
+
+    def with_link(day: Column, index: Column) -> Column:
+        return day.withField("chain_digest", F.get("chain", index + 1))
+
+    return (
+        days.agg(F.sort_array(F.collect_list(F.struct(*days.columns))).alias("days"))
+        .withColumn("chain", F.aggregate("days", F.lit([""]), add_link))
+        .select(F.inline(F.transform("days", with_link)))
     )
-    linked = F.transform("days", lambda day, index: day.withField("chain_digest", F.get("chain", index + 1)))
-    return days.agg(F.sort_array(F.collect_list(F.struct(*days.columns))).alias("days")).withColumn("chain", chain).select(F.inline(linked))
 
 
 def _minute_digests(line_digests: DataFrame) -> DataFrame:

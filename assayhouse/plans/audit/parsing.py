@@ -9,8 +9,8 @@ from assayhouse.functions.logic import all_of
 from assayhouse.functions.text import empty_to_null, matches_whole
 from assayhouse.functions.times import from_epoch
 from assayhouse.operators.merge import append_absent
-from assayhouse.sources.scratch import materialize, scratch_scope
-from assayhouse.sources.tables import Table
+from assayhouse.storage.scratch import materialize, scratch_scope
+from assayhouse.storage.tables import Table
 
 TEXT_FIELDS = ("user_name", "role", "dataset", "action", "source_ip", "request_ref")
 
@@ -22,7 +22,11 @@ _IAM_SCHEMA = """
     entry struct<time variant, actor struct<user variant, role variant>, resource variant, event variant,
                  ip variant, request_id variant>,
     complete boolean, malformed string"""
-_STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "malformed"}
+_STRICT_JSON = {
+    "allowSingleQuotes": "false",
+    "allowNonNumericNumbers": "false",
+    "columnNameOfCorruptRecord": "malformed",
+}
 _DAY = r"(?!0000)\d{4}-\d\d-\d\d"
 _ISO_TIME = rf"{_DAY}T\d\d:\d\d:\d\d(\.\d+)?(Z|[+-]\d\d(:?\d\d)?)"
 _DATABASE_TIME = rf"{_DAY} \d\d:\d\d:\d\d"
@@ -78,8 +82,9 @@ def _database_values(line: Column) -> Column:
 
 
 def _gateway_values(line: Column) -> Column:
-    # The greedy start makes each pattern find the last piece with its key.
-    return F.array(*(F.regexp_extract(line, rf"(?s)\A(?:.* )?{key}=([^ ]*)", 1) for key in _GATEWAY_KEYS))
+    # Take what follows a key's last occurrence, up to a space. Without the key that is the empty first piece.
+    padded = F.concat(F.lit(" "), line)
+    return F.array(*(F.substring_index(F.substring_index(padded, f" {key}=", -1), " ", 1) for key in _GATEWAY_KEYS))
 
 
 def _parse_time(source: Column, text: Column) -> Column:

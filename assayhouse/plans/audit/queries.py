@@ -7,28 +7,34 @@ from pyspark.sql import functions as F
 
 from assayhouse.plans import REPORT_TIME
 from assayhouse.plans.audit import activity, integrity, parsing, reports, retention, search
-from assayhouse.sources import scratch
 from assayhouse.sources.inputs import read_input, read_inputs
-from assayhouse.sources.tables import Warehouse
+from assayhouse.storage.tables import Warehouse
 
 CUSTOMER_DATA_CASE = search.AuditFilter(
     since=datetime(2024, 10, 1), until=REPORT_TIME, datasets=("silver.customers_clean",), actions=("read", "export")
 )
 
 
-def audit_centralize(spark: SparkSession, folder: str) -> DataFrame:
+def audit_centralize(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every raw log line as stored: parsed into the central log if accepted, and otherwise quarantined."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     central, quarantine = warehouse.table("audit.central_log", dated_by="ts"), warehouse.table("quarantine.log_lines")
     parsing.centralize(read_input(spark, folder, "log_lines"), central, quarantine)
     accepted = central.read().select("line_id", F.lit(True).alias("accepted"), "ts", *parsing.TEXT_FIELDS)
-    return accepted.unionByName(quarantine.read().select("line_id", F.lit(False).alias("accepted")), allowMissingColumns=True)
+    rejected = quarantine.read().select("line_id", F.lit(False).alias("accepted"))
+    return accepted.unionByName(rejected, allowMissingColumns=True)
 
 
-def audit_search(spark: SparkSession, folder: str, criteria: search.AuditFilter = CUSTOMER_DATA_CASE) -> DataFrame:
+def audit_search(
+    spark: SparkSession,
+    folder: str,
+    criteria: search.AuditFilter = CUSTOMER_DATA_CASE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
     """The exported hits of a forensic search; by default, half a year's reads of the customer dimension."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     hits = search.search(read_input(spark, folder, "audit_log"), criteria)
-    return search.export_hits(hits, scratch.new_folder(spark, "audit-export"))
+    return search.export_hits(hits, warehouse.new_folder("exports.audit"))
 
 
 def audit_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,24 +42,30 @@ def audit_integrity(spark: SparkSession, folder: str) -> DataFrame:
     return integrity.verify_lines(*read_inputs(spark, folder, "log_lines", "log_manifest"))
 
 
-def audit_seal_chain(spark: SparkSession, folder: str) -> DataFrame:
+def audit_seal_chain(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored chain of daily digests by which an outside auditor can verify the raw log."""
-    seals = Warehouse.temporary(spark).table("seals.daily_digests")
+    warehouse = warehouse or Warehouse.temporary(spark)
+    seals = warehouse.table("seals.daily_digests")
     return seals.replace(integrity.seal_chain(read_input(spark, folder, "log_lines")))
 
 
-def audit_text_masking(spark: SparkSession, folder: str) -> DataFrame:
+def audit_text_masking(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The logged query texts as stored in a copy of the log in which quoted emails are masked."""
-    copy = Warehouse.temporary(spark).table("audit.masked_log")
+    warehouse = warehouse or Warehouse.temporary(spark)
+    copy = warehouse.table("audit.masked_log")
     stored = copy.replace(retention.masked_log(read_input(spark, folder, "audit_log")))
     return stored.where(F.col("masked_text").isNotNull()).select("request_id", "masked_text", "masked_literals")
 
 
-def apply_retention(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+def apply_retention(
+    spark: SparkSession, folder: str, now: datetime = REPORT_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Per day, the requests that a purge of a stored copy of the log removed and retained."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     log, catalog = read_inputs(spark, folder, "audit_log", "dataset_catalog")
-    store = Warehouse.temporary(spark).table("audit.requests", dated_by="ts")
-    store.replace(log.distinct())
+    store = warehouse.table("audit.requests", dated_by="ts")
+    if not store.exists():
+        store.replace(log.distinct())
     return retention.purge_expired(store, catalog, now)
 
 
@@ -77,6 +89,11 @@ def audit_quarterly_report(spark: SparkSession, folder: str) -> DataFrame:
     return reports.quarterly_summary(*read_inputs(spark, folder, "audit_log", "dataset_catalog"))
 
 
+def audit_metadata_gaps(spark: SparkSession, folder: str) -> DataFrame:
+    """Per month and action, the audit records that lack their user, role, dataset or source address."""
+    return reports.metadata_gaps(read_input(spark, folder, "audit_log"))
+
+
 def audit_review_sample(spark: SparkSession, folder: str, size: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable random sample of requests per quarter and action, to be audited by hand."""
     return reports.review_sample(read_input(spark, folder, "audit_log"), size, seed)

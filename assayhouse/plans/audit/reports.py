@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse import policy
-from assayhouse.functions.logic import is_true, or_zero
+from assayhouse.functions.logic import any_of, is_true, or_zero
 from assayhouse.functions.times import month_of, quarter_of
 from assayhouse.operators.dedup import top_per_key
 from assayhouse.operators.joins import salted_join
@@ -13,13 +13,15 @@ from assayhouse.plans.audit.requests import allowed, denied, each_once, reads_da
 
 def quarterly_summary(log: DataFrame, catalog: DataFrame) -> DataFrame:
     """Access per quarter (``level`` 0), per classification within it (1) and per action within that (2)."""
-    requests = each_once(
-        log, quarter_of(F.col("ts")).alias("quarter"), "dataset", "action", "user_id", denied().alias("denied"), "row_count"
-    )
+    quarter = quarter_of(F.col("ts")).alias("quarter")
+    requests = each_once(log, quarter, "dataset", "action", "user_id", denied().alias("denied"), "row_count")
     usage = requests.groupBy("quarter", "dataset", "action", "user_id").agg(
-        F.count("*").alias("requests"), F.count_if("denied").alias("denied"), F.sum(or_zero("row_count")).alias("total_rows")
+        F.count("*").alias("requests"),
+        F.count_if("denied").alias("denied"),
+        F.sum(or_zero("row_count")).alias("total_rows"),
     )
-    classified = salted_join(usage, catalog.select("dataset", "classification"), ["dataset"], "left", spread_by=["user_id"])
+    classes = catalog.select("dataset", "classification")
+    classified = salted_join(usage, classes, ["dataset"], "left", spread_by=["user_id"])
     levels = ["quarter", "classification", "action"]
     return (
         classified.fillna({"classification": "(none)"})
@@ -37,6 +39,27 @@ def quarterly_summary(log: DataFrame, catalog: DataFrame) -> DataFrame:
     )
 
 
+def metadata_gaps(log: DataFrame) -> DataFrame:
+    """Per month and action, the requests that lack what an audit record must name. Logins need no role or dataset."""
+    beyond_login = F.col("action") != "login"
+    gaps = {
+        "no_user": F.isnull("user_id"),
+        "no_role": beyond_login & F.isnull("role"),
+        "no_dataset": beyond_login & F.isnull("dataset"),
+        "no_source_ip": F.isnull("source_ip"),
+    }
+    flags = (gap.alias(name) for name, gap in gaps.items())
+    return (
+        each_once(log, month_of(F.col("ts")).alias("month"), "action", *flags)
+        .groupBy("month", "action")
+        .agg(
+            F.count("*").alias("requests"),
+            *(F.count_if(name).alias(name) for name in gaps),
+            F.count_if(any_of(map(F.col, gaps))).alias("incomplete"),
+        )
+    )
+
+
 def review_sample(log: DataFrame, size: int, seed: int) -> DataFrame:
     """A simple random sample of ``size`` requests per quarter and action.
 
@@ -74,7 +97,9 @@ def top_pii_readers(log: DataFrame, catalog: DataFrame, places: int = 10) -> Dat
 def cross_border_transfers(log: DataFrame, principals: DataFrame, catalog: DataFrame) -> DataFrame:
     """Reads of personal data from another region, and whether an approved transfer mechanism covers them."""
     covered = is_true(F.col("transfer_mechanism").isin(*policy.APPROVED_TRANSFER_MECHANISMS))
-    personal = catalog.where(F.col("classification") == "pii").select("dataset", F.col("region").alias("from_region"), covered.alias("covered"))
+    personal = catalog.where(F.col("classification") == "pii").select(
+        "dataset", F.col("region").alias("from_region"), covered.alias("covered")
+    )
     regions = principals.select(F.col("principal_id").alias("user_id"), F.col("region").alias("to_region"))
     return (
         salted_join(_usage(log.where(reads_data()), personal), regions, ["user_id"], spread_by=["dataset"])
@@ -131,7 +156,8 @@ def _classified_periods(catalog: DataFrame, classification: str) -> DataFrame:
 
     def ending(change: Column, listed: Column) -> Column:
         counts = (change["field"] == "classification") & change["changed_at"].isNotNull()
-        return F.when(counts, F.struct(change["changed_at"].alias("until"), listed.alias("listed"), change["old_value"].alias("value")))
+        until, value = change["changed_at"].alias("until"), change["old_value"].alias("value")
+        return F.when(counts, F.struct(until, listed.alias("listed"), value))
 
     endings = F.sort_array(F.array_compact(F.transform(F.coalesce("changes", F.array()), ending)))
     this, previous = F.get("endings", F.col("period")), F.get("endings", F.col("period") - 1)

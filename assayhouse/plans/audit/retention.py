@@ -9,10 +9,10 @@ from pyspark.sql import functions as F
 from assayhouse import policy
 from assayhouse.functions.logic import or_zero
 from assayhouse.functions.text import count_quoted_emails, mask_quoted_emails
-from assayhouse.functions.times import day_of, moment, month_of
+from assayhouse.functions.times import day_of, moment
 from assayhouse.operators.joins import salted_join
-from assayhouse.sources.scratch import materialize
-from assayhouse.sources.tables import Table
+from assayhouse.storage.scratch import materialize
+from assayhouse.storage.tables import Table
 
 logger = logging.getLogger(__name__)
 
@@ -35,9 +35,11 @@ def purge_expired(store: Table, catalog: DataFrame, now: datetime) -> DataFrame:
         return salted_join(requests, longer, ["dataset"], "left", spread_by=["request_id"])
 
     before = materialize(
-        with_retention(store.read()).groupBy(log_date).agg(F.count("*").alias("requests"), F.count_if(expired).alias("expired"))
+        with_retention(store.read())
+        .groupBy(log_date)
+        .agg(F.count("*").alias("requests"), F.count_if(expired).alias("expired"))
     )
-    months = [row[0] for row in before.where(F.col("expired") > 0).select(month_of(F.col("log_date"))).distinct().collect()]
+    months = {day.log_date.replace(day=1) for day in before.where(F.col("expired") > 0).collect()}
     if months:
         store.replace_months(with_retention(store.read_months(months)).where(~expired).drop("retention_days"), months)
     if still_stored := store.discard_superseded():

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayhouse.plans import REPORT_TIME
 from assayhouse.plans.catalog import lineage, stewardship
 from assayhouse.sources.inputs import input_path, read_input, read_inputs
-from assayhouse.sources.tables import Warehouse
+from assayhouse.storage.tables import Warehouse
 
 
 def catalog_compliance(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
@@ -22,14 +22,21 @@ def governance_scorecard(spark: SparkSession, folder: str, now: datetime = REPOR
     return stewardship.owner_scorecard(catalog, runs, grants, now)
 
 
-def dq_failed_tags(spark: SparkSession, folder: str) -> DataFrame:
+def policy_escalations(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+    """The unresolved or recurring policy violations that go to the governance council, with each dataset's owner."""
+    catalog, runs, grants = read_inputs(spark, folder, "dataset_catalog", "dataset_runs", "access_grants")
+    return stewardship.escalations(catalog, runs, grants, now)
+
+
+def dq_failed_tags(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Each dataset's tags as stored after the latest quality verdicts have been merged into the catalog."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     catalog = warehouse.table("governance.dataset_catalog").adopt(input_path(folder, "dataset_catalog"))
     runs = read_input(spark, folder, "dataset_runs")
     changes = stewardship.sync_failed_tags(catalog, runs, warehouse.table("governance.quality_notifications"))
     tag_list = F.concat_ws(",", F.sort_array(F.array_distinct("tags")))
-    return catalog.read().join(changes, "dataset").select("dataset", "deciding_run_id", tag_list.alias("tag_list"), "change")
+    tagged = catalog.read().join(changes, "dataset")
+    return tagged.select("dataset", "deciding_run_id", tag_list.alias("tag_list"), "change")
 
 
 def lineage_failure_impact(spark: SparkSession, folder: str) -> DataFrame:

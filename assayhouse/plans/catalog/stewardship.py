@@ -1,20 +1,20 @@
 """Whether every dataset is looked after, and how each owner's datasets are doing."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse import policy
 from assayhouse.functions.logic import is_true, or_zero
-from assayhouse.functions.times import moment, not_ended
+from assayhouse.functions.times import day_of, moment, not_ended
 from assayhouse.operators.joins import salted_join
 from assayhouse.operators.merge import append_absent
 from assayhouse.plans.access.grants import has_lapsed
-from assayhouse.plans.quality.runs import latest_verdicts
+from assayhouse.plans.quality.runs import incidents, latest_verdicts
 from assayhouse.plans.quality.timeliness import freshness
-from assayhouse.sources.scratch import materialize
-from assayhouse.sources.tables import Table
+from assayhouse.storage.scratch import materialize
+from assayhouse.storage.tables import Table
 
 
 def compliance_findings(catalog: DataFrame, principals: DataFrame, now: datetime) -> DataFrame:
@@ -62,6 +62,36 @@ def owner_scorecard(catalog: DataFrame, runs: DataFrame, grants: DataFrame, now:
     )
 
 
+def escalations(
+    catalog: DataFrame,
+    runs: DataFrame,
+    grants: DataFrame,
+    now: datetime,
+    recurring: int = 3,
+    period: timedelta = timedelta(days=90),
+) -> DataFrame:
+    """The violations that go to the governance council, per dataset and ``reason``, and ``since`` which day.
+
+    They are a quality incident still open after its deadline, ``recurring`` or more incidents opened within
+    the last ``period``, and access exceptions that have ended without their grants being revoked.
+    """
+    opened = F.col("opened_at")
+    reasons = F.array(
+        F.when(F.col("breached") & F.col("resolved_at").isNull(), "unresolved_incident"),
+        F.when(opened >= moment(now - period), "recurring_incidents"),
+    )
+    of_quality = incidents(runs, now).select("dataset", F.explode(F.array_compact(reasons)), day_of(opened))
+    of_access = grants.where(has_lapsed(now)).select("dataset", F.lit("lapsed_exception"), "exception_end")
+    return (
+        of_quality.union(of_access)
+        .toDF("dataset", "reason", "day")
+        .groupBy("dataset", "reason")
+        .agg(F.count("*").alias("violations"), F.min("day").alias("since"))
+        .where((F.col("reason") != "recurring_incidents") | (F.col("violations") >= recurring))
+        .join(catalog.select("dataset", "owner_id"), "dataset", "left")
+    )
+
+
 def sync_failed_tags(catalog: Table, runs: DataFrame, notifications: Table) -> DataFrame:
     """Set or clear each dataset's DQ-failed tag by its last checked run. A second run changes nothing.
 

@@ -15,11 +15,12 @@ from assayhouse.operators.dedup import keep_first
 from assayhouse.operators.joins import broadcast_if_small
 from assayhouse.operators.merge import last_key
 from assayhouse.operators.ordering import number_rows
-from assayhouse.sources import filesystem
+from assayhouse.plans.privacy.suppression import without_suppressed
 from assayhouse.sources.inputs import SCHEMAS
 from assayhouse.sources.landing import read_csv
-from assayhouse.sources.scratch import scratch_scope
-from assayhouse.sources.tables import Files, Table
+from assayhouse.storage import filesystem
+from assayhouse.storage.scratch import scratch_scope
+from assayhouse.storage.tables import Files, Table
 
 log = logging.getLogger(__name__)
 
@@ -47,7 +48,9 @@ def stamp(rows: DataFrame, column: str, run_time: datetime) -> DataFrame:
     return rows.withColumn(column, moment(run_time))
 
 
-def load_bronze(source_folder: str, bronze: Table, run_time: datetime, seed: Seed = ()) -> int:
+def load_bronze(
+    source_folder: str, bronze: Table, run_time: datetime, seed: Seed = (), suppression: Table | None = None
+) -> int:
     """Replace bronze with the CSV files of a landing folder, in order of file id, and return the rows inserted.
 
     If there is no record, or no folder, the ``seed`` customers are loaded. Without a seed a missing folder is
@@ -55,27 +58,35 @@ def load_bronze(source_folder: str, bronze: Table, run_time: datetime, seed: See
     """
     if not seed and not filesystem.exists(bronze.spark, source_folder):
         raise FileNotFoundError(source_folder)
-    records = read_csv(bronze.spark, source_folder, CUSTOMER_FIELDS).drop("landed_at")
-    return replace_bronze(records, ["file_id", "path", "position"], bronze, run_time, seed)
+    with scratch_scope():
+        records = read_csv(bronze.spark, source_folder, CUSTOMER_FIELDS)
+        return replace_bronze(records, ["file_id", "path", "position"], bronze, run_time, seed, suppression)
 
 
 @scratch_scope()
-def replace_bronze(records: DataFrame, order: Sequence[str], bronze: Table, run_time: datetime, seed: Seed = ()) -> int:
-    """Replace bronze with records from any source, keeping the first per email, and return the rows inserted.
-
-    Every record takes an id, kept or not, and ids go on from the last load's.
+def replace_bronze(
+    records: DataFrame,
+    order: Sequence[str],
+    bronze: Table,
+    run_time: datetime,
+    seed: Seed = (),
+    suppression: Table | None = None,
+) -> int:
+    """Replace bronze with records from any source, and return the rows inserted.
+
+    The first record per email is kept, unless its subject is on the ``suppression`` list. Every record takes
+    an id, kept or not, and ids go on from the last load's.
     """
     used = last_key(bronze, "id")
-    numbered = number_rows(records.select(*order, *CUSTOMER_FIELDS), order, "id", after=used).drop(*order)
+    numbered = number_rows(records.select(*order, *CUSTOMER_FIELDS), order, "id", after=used)
+    numbered = numbered.select("id", *CUSTOMER_FIELDS)
     offered = numbered.count()
     if seed and not offered:
-        seeded = [(name, email, used + place) for place, (name, email) in enumerate(seed, start=1)]
+        seeded = [(row_id, *customer) for row_id, customer in enumerate(seed, start=used + 1)]
         numbered, offered = bronze.spark.createDataFrame(seeded, numbered.schema), len(seed)
-    kept = keep_first(numbered.select("id", *CUSTOMER_FIELDS), "email", ["id"])
-    stored = bronze.replace(
-        stamp(kept, "ingestion_timestamp", run_time), last_key=used + offered, run_time=run_time.isoformat()
-    )
-    inserted = stored.count()
+    kept = without_suppressed(keep_first(numbered, "email", ["id"]), "email", "id", suppression)
+    progress = {"last_key": used + offered, "run_time": run_time.isoformat()}
+    inserted = bronze.replace(stamp(kept, "ingestion_timestamp", run_time), **progress).count()
     log.info("bronze now holds %d of the %d records offered", inserted, offered)
     return inserted
 
@@ -103,7 +114,8 @@ def write_snapshots(
     kept = keep_first(numbered.select("load_id", "id", *CUSTOMER_FIELDS), "email", ["id"], within=["load_id"])
     rows, parts = bronze.write_parts(kept.join(loads.drop("records"), "load_id"), "load_id")
 
-    sizes = rows.groupBy("load_id").agg(F.count("*").alias("rows"), F.count_if(any_null(CUSTOMER_FIELDS)).alias("nulls"))
+    nulls = F.count_if(any_null(CUSTOMER_FIELDS))
+    sizes = rows.groupBy("load_id").agg(F.count("*").alias("rows"), nulls.alias("nulls"))
     snapshots = []
     for load in sorted(sizes.join(loads, "load_id").collect()):
         after_id += load.records

@@ -23,8 +23,8 @@ from assayhouse.plans.layers.silver import (
 )
 from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE, only_suppressed, suppress, without_suppressed
 from assayhouse.plans.quality.gate import STATUS_TABLE, broken_rule, customer_rules, of_passing_loads, record_verdicts
-from assayhouse.sources.scratch import scratch_scope
-from assayhouse.sources.tables import Table, Warehouse
+from assayhouse.storage.scratch import scratch_scope
+from assayhouse.storage.tables import Table, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -41,10 +41,10 @@ def load_files(source_folder: str, warehouse: Warehouse, run_time: datetime, see
 
     ``run_time`` identifies the run. Restarted with the same one, it keeps the bronze it has already loaded.
     """
-    bronze = warehouse.table(BRONZE_TABLE)
+    bronze, suppression = warehouse.table(BRONZE_TABLE), warehouse.table(SUPPRESSION_TABLE)
     already_loaded = bronze.notes.get("run_time") == run_time.isoformat()
-    into_bronze = 0 if already_loaded else load_bronze(source_folder, bronze, run_time, seed)
-    allowed = without_suppressed(bronze.read(), "email", "id", warehouse.table(SUPPRESSION_TABLE))
+    into_bronze = 0 if already_loaded else load_bronze(source_folder, bronze, run_time, seed, suppression)
+    allowed = without_suppressed(bronze.read(), "email", "id", suppression)
     usable = set_aside_nulls(allowed, warehouse.table(QUARANTINE_TABLE), "id")
     customers = first_per_email(as_customers(usable, "id", moment(run_time)))
     return Inserted(into_bronze, insert_if_absent(customers, warehouse.table(SILVER_TABLE)))
@@ -65,7 +65,8 @@ def replay_exports(feed: DataFrame, bronze: Table, silver: Table) -> dict[int, i
 
     accepted = rows.where(F.col("load_id").isin([snapshot.load_id for snapshot in snapshots if not snapshot.null_rows]))
     offered = first_per_email(as_customers(accepted, "id", F.col("ingestion_timestamp"), "load_id"))
-    added, parts = silver.write_parts(with_new_keys(absent_from(silver, offered, ["customer_email"]), issued), "load_id")
+    keyed = with_new_keys(absent_from(silver, offered, ["customer_email"]), issued)
+    added, parts = silver.write_parts(keyed, "load_id")
     sizes = dict(added.groupBy("load_id").count().collect())
 
     for snapshot in snapshots:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.text import match_key
 from assayhouse.functions.times import month_of
-from assayhouse.sources.tables import Table
+from assayhouse.storage.tables import Table
 
 GROWTH_TABLE = "gold.customer_growth"
 

@@ -14,6 +14,7 @@ from assayhouse.operators.joins import broadcast_if_small
 
 def load_sequence(feed: DataFrame) -> DataFrame:
     """One row per ``load_id`` with its number of ``records`` and the ``previous_load`` and ``next_load``."""
+    # The window holds one row per export.
     in_order = Window.orderBy("load_id")
     loads = feed.groupBy("load_id").agg(F.count("*").alias("records"))
     neighbours = {"previous_load": F.lag("load_id").over(in_order), "next_load": F.lead("load_id").over(in_order)}
@@ -34,7 +35,11 @@ def snapshot_changes(feed: DataFrame) -> DataFrame:
 
     def change(load: str, kind: str, old: Column, new: Column) -> Column:
         return F.struct(
-            F.col(load).alias("load_id"), "email", F.lit(kind).alias("change"), old.alias("old_name"), new.alias("new_name")
+            F.col(load).alias("load_id"),
+            "email",
+            F.lit(kind).alias("change"),
+            old.alias("old_name"),
+            new.alias("new_name"),
         )
 
     name, earlier, absent = F.col("name"), F.col("earlier_name"), F.lit(None).cast("string")
@@ -69,11 +74,13 @@ def stale_customers(customers: DataFrame, feed: DataFrame) -> DataFrame:
     state = F.when(F.col("email").isNull(), "gone").when(F.col("name") != F.col("customer_name"), "renamed")
     return (
         customers.join(source, F.col("customer_email") == F.col("email"), "left")
-        .select("customer_key", "customer_email", "customer_name", state.alias("state"), F.col("name").alias("source_name"))
+        .withColumns({"state": state, "source_name": F.col("name")})
+        .select("customer_key", "customer_email", "customer_name", "state", "source_name")
         .where(F.col("state").isNotNull())
     )
 
 
 def _first_names(feed: DataFrame, email: Column, name: Column) -> DataFrame:
-    records = feed.where(F.col("email").isNotNull()).select("load_id", "record_id", email.alias("email"), name.alias("name"))
+    addressed = feed.where(F.col("email").isNotNull())
+    records = addressed.select("load_id", "record_id", email.alias("email"), name.alias("name"))
     return first_per_key(records, ["email", "load_id"], ["record_id"]).drop("record_id")

@@ -16,12 +16,13 @@ from assayhouse.plans.layers.bronze import BRONZE_TABLE, CUSTOMER_FIELDS, SEED_C
 from assayhouse.plans.layers.silver import QUARANTINE_TABLE, SILVER_TABLE
 from assayhouse.sources import jdbc, landing
 from assayhouse.sources.inputs import input_path, landing_folder, read_input, read_inputs
-from assayhouse.sources.tables import Table, Warehouse
+from assayhouse.storage.tables import Table, Warehouse
 
 
-def csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def csv_ingest(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every record of the landed CSV files with its file and position, each file read by its own header."""
-    records = landing.read_csv(spark, landing_folder(spark, folder), CUSTOMER_FIELDS)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    records = landing.read_csv(spark, landing_folder(warehouse, folder), CUSTOMER_FIELDS)
     return records.select("file_id", "position", *CUSTOMER_FIELDS)
 
 
@@ -48,10 +49,11 @@ def dedup_first_wins(spark: SparkSession, folder: str) -> DataFrame:
     return keep_first(records, "email", ["record_id"], within=["load_id"])
 
 
-def surrogate_keys(spark: SparkSession, folder: str) -> DataFrame:
+def surrogate_keys(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The id that each source record gets when numbering goes on from bronze's highest."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     order = ["load_id", "record_id"]
-    used = last_key(_bronze(Warehouse.temporary(spark), folder), "id")
+    used = last_key(_bronze(warehouse, folder), "id")
     return number_rows(read_input(spark, folder, "customer_feed").select(*order), order, "id", after=used)
 
 
@@ -65,9 +67,12 @@ def normalize_columns(spark: SparkSession, folder: str, now: datetime = REPORT_T
     return silver.as_customers(read_input(spark, folder, "customers_raw"), "id", moment(now))
 
 
-def insert_if_absent(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+def insert_if_absent(
+    spark: SparkSession, folder: str, now: datetime = REPORT_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Silver after it is offered every complete source record: new emails get in once, known ones change nothing."""
-    target = _silver(Warehouse.temporary(spark), folder)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    target = _silver(warehouse, folder)
     complete = read_input(spark, folder, "customer_feed").dropna(subset=CUSTOMER_FIELDS)
     silver.insert_if_absent(silver.first_per_email(silver.as_customers(complete, "record_id", moment(now))), target)
     return target.read()
@@ -78,16 +83,20 @@ def enforce_not_null(spark: SparkSession, folder: str) -> DataFrame:
     return reconciliation.null_verdicts(read_input(spark, folder, "customer_feed"))
 
 
-def bronze_load(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+def bronze_load(
+    spark: SparkSession, folder: str, now: datetime = REPORT_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Bronze after the landed files have replaced its contents."""
-    target = _bronze(Warehouse.temporary(spark), folder)
-    bronze.load_bronze(landing_folder(spark, folder), target, now, SEED_CUSTOMERS)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    target = _bronze(warehouse, folder)
+    bronze.load_bronze(landing_folder(warehouse, folder), target, now, SEED_CUSTOMERS)
     return target.read()
 
 
-def bronze_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
+def bronze_full_refresh(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bronze after every export has replaced it in turn, with ids that never restart."""
-    target = Warehouse.temporary(spark).table(BRONZE_TABLE)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    target = warehouse.table(BRONZE_TABLE)
     bronze.refresh_per_export(read_input(spark, folder, "customer_feed"), target)
     return target.read()
 
@@ -97,49 +106,59 @@ def jdbc_roundtrip(spark: SparkSession, folder: str, database: jdbc.Database | N
     database = database or jdbc.Database.from_environment() or jdbc.Database.in_process(spark)
     rows = read_input(spark, folder, "customers_raw")
     jdbc.replace_table(rows, database, BRONZE_TABLE, "id")
-    return jdbc.read_table(spark, database, BRONZE_TABLE, "id", jdbc.balanced_cuts(rows, "id", database.max_connections))
+    cuts = jdbc.balanced_cuts(rows, "id", database.max_connections)
+    return jdbc.read_table(spark, database, BRONZE_TABLE, "id", cuts)
 
 
-def silver_incremental(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+def silver_incremental(
+    spark: SparkSession, folder: str, now: datetime = REPORT_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Silver after bronze's new customers have been added and its null candidates quarantined."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     target = _silver(warehouse, folder)
     silver.load_silver(_bronze(warehouse, folder), target, now, warehouse.table(QUARANTINE_TABLE))
     return target.read()
 
 
-def silver_validated_load(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+def silver_validated_load(
+    spark: SparkSession, folder: str, now: datetime = REPORT_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
     """The outcome of every bronze row in a silver load that also checks emails."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     source, target = _bronze(warehouse, folder), _silver(warehouse, folder)
     return silver.load_validated(source, target, warehouse.table(QUARANTINE_TABLE), now)
 
 
-def silver_upsert(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+def silver_upsert(
+    spark: SparkSession, folder: str, now: datetime = REPORT_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Silver after the source's latest names have been merged in, with what happened to each row."""
-    target = _silver(Warehouse.temporary(spark), folder)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    target = _silver(warehouse, folder)
     changes = silver.merge_latest(read_input(spark, folder, "customer_feed"), target, now)
     return target.read().drop("customer_id").join(changes, "customer_key", "left").fillna({"change": "unchanged"})
 
 
-def customer_files_to_silver(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+def customer_files_to_silver(
+    spark: SparkSession, folder: str, now: datetime = REPORT_TIME, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Silver on a new platform, after the landed files have gone through both stages."""
-    warehouse = Warehouse.temporary(spark)
-    end_to_end.load_files(landing_folder(spark, folder), warehouse, now)
+    warehouse = warehouse or Warehouse.temporary(spark)
+    end_to_end.load_files(landing_folder(warehouse, folder), warehouse, now)
     return warehouse.table(SILVER_TABLE).read()
 
 
-def silver_load_replay(spark: SparkSession, folder: str) -> DataFrame:
+def silver_load_replay(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Silver after a backfill of every export, in which one null rejects a whole load."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     target = _silver(warehouse, folder)
     end_to_end.replay_exports(read_input(spark, folder, "customer_feed"), warehouse.table(BRONZE_TABLE), target)
     return target.read()
 
 
-def silver_governed_load(spark: SparkSession, folder: str) -> DataFrame:
+def silver_governed_load(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Silver with only the exports that pass the quality gate, and nobody who asked to be erased."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     target = _silver(warehouse, folder)
     end_to_end.load_governed(*read_inputs(spark, folder, "customer_feed", "subject_requests"), warehouse)
     return target.read().select("customer_key", "customer_name", "customer_email", "load_id")
@@ -165,15 +184,16 @@ def silver_stale_rows(spark: SparkSession, folder: str) -> DataFrame:
     return history.stale_customers(*read_inputs(spark, folder, "customers_clean", "customer_feed"))
 
 
-def customer_name_history(spark: SparkSession, folder: str) -> DataFrame:
+def customer_name_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored history of which name each customer had during which loads."""
-    target = Warehouse.temporary(spark).table("silver.customer_name_history")
+    warehouse = warehouse or Warehouse.temporary(spark)
+    target = warehouse.table("silver.customer_name_history")
     return target.replace(history.name_history(read_input(spark, folder, "customer_feed")))
 
 
-def gold_customer_growth(spark: SparkSession, folder: str) -> DataFrame:
+def gold_customer_growth(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored gold table of new and cumulative customers per month and email domain."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     return gold.publish_growth(_silver(warehouse, folder), warehouse.table(gold.GROWTH_TABLE))
 
 

@@ -16,8 +16,8 @@ from assayhouse.operators.ordering import number_rows
 from assayhouse.plans.layers.bronze import CUSTOMER_FIELDS
 from assayhouse.plans.privacy.suppression import without_suppressed
 from assayhouse.sources.inputs import SCHEMAS
-from assayhouse.sources.scratch import materialize, scratch_scope
-from assayhouse.sources.tables import Files, Table
+from assayhouse.storage.scratch import materialize, scratch_scope
+from assayhouse.storage.tables import Files, Table
 
 log = logging.getLogger(__name__)
 
@@ -132,8 +132,9 @@ def merge_latest(feed: DataFrame, silver: Table, run_time: datetime) -> DataFram
     updates = changes.where(F.col("customer_key").isNotNull())
     inserts = with_new_keys(changes.where(F.col("customer_key").isNull()).drop("customer_key"), issued)
     if not changes.isEmpty():
+        new_names = updates.select("customer_key", F.col("customer_name").alias("new_name"))
         renamed = (
-            stored.join(updates.select("customer_key", F.col("customer_name").alias("new_name")), "customer_key", "left")
+            stored.join(new_names, "customer_key", "left")
             .withColumn("customer_name", F.coalesce("new_name", "customer_name"))
             .select(*stored.columns)
         )

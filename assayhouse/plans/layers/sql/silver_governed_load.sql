@@ -5,7 +5,8 @@ WITH judged AS (
 ), fresh AS (
     SELECT * FROM judged
     WHERE good
-      AND load_id IN (SELECT load_id FROM judged GROUP BY load_id HAVING 1000 * count(*) FILTER (good) >= 995 * count(*))
+      AND load_id IN (SELECT load_id FROM judged GROUP BY load_id
+                      HAVING 1000 * count(*) FILTER (good) >= 995 * count(*))
       AND lower(trim(email, ' ')) NOT IN (SELECT subject FROM suppressed)
       AND lower(email) NOT IN (SELECT customer_email FROM customers_clean)
     QUALIFY row_number() OVER (PARTITION BY lower(email) ORDER BY load_id, record_id) = 1

@@ -12,7 +12,7 @@ from assayhouse.functions.times import day_of, moment
 from assayhouse.operators.joins import salted_join
 from assayhouse.plans.audit.requests import denied, each_once
 from assayhouse.plans.models import PARAMETER_DECIMALS
-from assayhouse.sources.scratch import materialize
+from assayhouse.storage.scratch import materialize
 
 OFFICE_NETWORK = "10."
 OFFICE_HOURS = (7, 19)
@@ -64,11 +64,9 @@ def unusual_days(log: DataFrame) -> DataFrame:
             (1 / F.min("address_days")).alias("address_rarity"),
         )
     )
-    days = materialize(days.withColumn("busyness", F.ln(F.col("requests") / F.avg("requests").over(Window.partitionBy("user_id")))))
-    measures = [*_COUNTED_TRAITS, "size", "address_rarity", "busyness"]
-    normal = days.agg(*(F.array(*(F.round(moment_of(name), PARAMETER_DECIMALS) for moment_of in (F.avg, F.stddev_pop))) for name in measures)).first()
-    excesses = [F.greatest((F.col(name) - mean) / spread, F.lit(0.0)) for name, (mean, spread) in zip(measures, normal) if spread]
-    score = F.sqrt(sum((excess * excess for excess in excesses), F.lit(0.0)))
+    usual_requests = F.avg("requests").over(Window.partitionBy("user_id"))
+    days = materialize(days.withColumn("busyness", F.ln(F.col("requests") / usual_requests)))
+    score = _fit_excess(days, [*_COUNTED_TRAITS, "size", "address_rarity", "busyness"])
     return days.select("user_id", "log_date", "requests", score.alias("score"))
 
 
@@ -119,6 +117,18 @@ def _fit_probability(examples: DataFrame, features: list[str]) -> Column:
         return F.lit((positive + 1) / (total + 2))
     vectors = VectorAssembler(inputCols=features, outputCol="features").transform(examples)
     model = GeneralizedLinearRegression(family="binomial", regParam=0.01, tol=1e-4).fit(vectors)
-    weights = [round(float(weight), PARAMETER_DECIMALS) for weight in model.coefficients]
-    margin = sum((F.col(name) * weight for name, weight in zip(features, weights)), F.lit(round(model.intercept, PARAMETER_DECIMALS)))
+    margin = F.lit(round(model.intercept, PARAMETER_DECIMALS))
+    for name, weight in zip(features, model.coefficients):
+        margin += F.col(name) * round(float(weight), PARAMETER_DECIMALS)
     return 1 / (1 + F.exp(-margin))
+
+
+def _fit_excess(rows: DataFrame, measures: list[str]) -> Column:
+    """A column that gives how far a row lies above the means of the measures, in their standard deviations."""
+    normal = rows.agg(*(F.array(F.avg(name), F.stddev_pop(name)) for name in measures)).first()
+    squares = F.lit(0.0)
+    for name, moments in zip(measures, normal):
+        mean, spread = (round(value or 0.0, PARAMETER_DECIMALS) for value in moments)
+        if spread:
+            squares += F.greatest((F.col(name) - mean) / spread, F.lit(0.0)) ** 2
+    return F.sqrt(squares)

@@ -10,7 +10,7 @@ from assayhouse.operators.dedup import first_per_key
 from assayhouse.operators.joins import salted_join
 from assayhouse.plans.access.grants import is_account, is_live
 from assayhouse.plans.audit.requests import dataset_uses
-from assayhouse.sources.scratch import materialize
+from assayhouse.storage.scratch import materialize
 
 MIN_PEERS = 2
 
@@ -28,7 +28,8 @@ def peer_groups(usage: DataFrame, passes: int = 3) -> DataFrame:
     # A dataset that only one account uses says nothing about peers.
     telling = F.log1p(accounts / F.col("audience")) * (1 - 1 / F.col("audience"))
     weight = F.ceil(1000 * F.log1p("days") * telling).alias("weight")
-    ties = materialize(salted_join(usage, audiences, ["dataset"], spread_by=["principal_id"]).select("principal_id", "dataset", weight))
+    weighted = salted_join(usage, audiences, ["dataset"], spread_by=["principal_id"])
+    ties = materialize(weighted.select("principal_id", "dataset", weight))
 
     def vote(labelled_ties: DataFrame, voter: str) -> DataFrame:
         votes = labelled_ties.groupBy(voter, "peer_group").agg(F.sum("weight").alias("weight"))
@@ -37,7 +38,8 @@ def peer_groups(usage: DataFrame, passes: int = 3) -> DataFrame:
     groups = vote(ties.withColumn("peer_group", F.col("dataset")), "principal_id")
     for _ in range(passes):
         of_datasets = vote(salted_join(ties, groups, ["principal_id"], spread_by=["dataset"], salts=1), "dataset")
-        groups = materialize(vote(salted_join(ties, of_datasets, ["dataset"], spread_by=["principal_id"]), "principal_id"))
+        offers = salted_join(ties, of_datasets, ["dataset"], spread_by=["principal_id"])
+        groups = materialize(vote(offers, "principal_id"))
     return groups
 
 
@@ -61,7 +63,9 @@ def compare_with_peers(log: DataFrame, grants: DataFrame, principals: DataFrame,
 
     groups = peer_groups(usage)
     placed = salted_join(access, groups, ["principal_id"], "left", spread_by=["dataset"], salts=1)
-    shared = placed.groupBy("peer_group", "dataset").agg(F.count_if("used").alias("using"), F.count_if("granted").alias("holding"))
+    shared = placed.groupBy("peer_group", "dataset").agg(
+        F.count_if("used").alias("using"), F.count_if("granted").alias("holding")
+    )
     sizes = groups.groupBy("peer_group").agg(F.count("*").alias("group_size"))
     profiles = salted_join(shared, sizes, ["peer_group"], spread_by=["dataset"])
 

@@ -9,7 +9,7 @@ from assayhouse.operators.dedup import top_per_key
 from assayhouse.operators.joins import salted_join
 from assayhouse.plans.models import PARAMETER_DECIMALS
 from assayhouse.plans.quality.runs import RUN_ORDER, finished_runs
-from assayhouse.sources.scratch import materialize
+from assayhouse.storage.scratch import materialize
 
 # Runs this far from their dataset's median, in log size, are spikes or outages and are not learned from.
 _OUTLIER_DISTANCE = 0.7
@@ -23,7 +23,8 @@ def forecast_newest_runs(runs: DataFrame, held_out: int = 3, min_history: int =
     Per dataset, a ridge regression explains the log size by a trend and a weekend effect. It is solved from
     sums, so a long history is never gathered in one place.
     """
-    sized = finished_runs(runs).where(F.col("rows_written") >= 0).select("dataset", *RUN_ORDER, "started_at", "rows_written")
+    sized = finished_runs(runs).where(F.col("rows_written") >= 0)
+    sized = sized.select("dataset", *RUN_ORDER, "started_at", "rows_written")
     newest = materialize(top_per_key(sized, ["dataset"], [F.desc(name) for name in RUN_ORDER], held_out, "recency"))
     cutoffs = newest.groupBy("dataset").agg(F.min(F.struct(*RUN_ORDER)).alias("cutoff"))
     history = (
@@ -53,7 +54,8 @@ def forecast_newest_runs(runs: DataFrame, held_out: int = 3, min_history: int =
         .groupBy("dataset")
         .agg(*_ridge_fit())
     )
-    expected = F.col("typical") + or_zero(F.col("level") + F.col("trend") * progress + F.col("weekend_effect") * weekend)
+    fitted = F.col("level") + F.col("trend") * progress + F.col("weekend_effect") * weekend
+    expected = F.col("typical") + or_zero(fitted)
     return (
         newest.join(frames, "dataset")
         .join(models, "dataset", "left")

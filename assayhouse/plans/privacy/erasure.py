@@ -15,32 +15,37 @@ from assayhouse.plans.privacy.personal_tables import PersonalTable
 from assayhouse.plans.privacy.subjects import with_subject
 from assayhouse.plans.privacy.suppression import suppress
 from assayhouse.sources import landing
-from assayhouse.sources.scratch import materialize
-from assayhouse.sources.tables import Table
+from assayhouse.storage import filesystem
+from assayhouse.storage.scratch import materialize, scratch_scope
+from assayhouse.storage.tables import Table
 
 log = logging.getLogger(__name__)
 
 ERASURE_REPORT_TABLE = "governance.erasure_report"
 
 
-def erase_subjects(requests: DataFrame, tables: Mapping[PersonalTable, Table], suppression: Table, report: Table) -> list[str]:
+@scratch_scope()
+def erase_subjects(
+    requests: DataFrame, tables: Mapping[PersonalTable, Table], suppression: Table, report: Table
+) -> list[str]:
     """Delete the requests' subjects from the stored tables. A restart finishes the tables still to do.
 
-    The subjects go on the suppression list first. Then, table by table, the rows to be deleted per request
-    are added to ``report`` and the table is replaced. Superseded folders written in this run are removed.
+    First the subjects go on the suppression list, and the rows to be deleted per request and table into
+    ``report``. Then each table that holds any is replaced. Superseded folders written in this run are removed.
     Any others are returned: the erasure is complete only once the storage's owner has disposed of them.
     """
     suppress(requests, suppression)
+    if not tables:
+        return []
     cases = with_subject(requests).select("case_id", "subject")
+    entries = materialize(_count_matches(cases, {source: table.read() for source, table in tables.items()}))
+    append_absent(report, entries, ["case_id", "source_table"])
+    to_delete = dict(entries.groupBy("source_table").sum("deleted_rows").collect())
+
     still_stored = []
     for source, table in tables.items():
-        rows = with_subject(table.read(), source.email)
-        doomed = _of_subjects(rows, cases, source.key, "left_semi")
-        deleted = salted_join(cases, doomed.groupBy("subject").count(), ["subject"], "left", spread_by=["case_id"], salts=1)
-        entries = deleted.select("case_id", F.lit(source.table).alias("source_table"), or_zero("count").alias("deleted_rows"))
-        append_absent(report, entries, ["case_id", "source_table"])
-        if not doomed.isEmpty():
-            remaining = _of_subjects(rows, cases, source.key, "left_anti").drop("subject")
+        if to_delete.get(source.table):
+            remaining = _of_subjects(source, table.read(), cases, "left_anti").drop("subject")
             table.replace(remaining, last_key=last_key(table, source.key))
         still_stored += table.discard_superseded()
     if still_stored:
@@ -49,29 +54,31 @@ def erase_subjects(requests: DataFrame, tables: Mapping[PersonalTable, Table], s
 
 
 def erase_from_files(requests: DataFrame, source_folder: str, target_folder: str) -> DataFrame:
-    """Make a copy of a landing folder without the records of the requests' subjects.
+    """Make a copy of a landing folder, in a new folder, without the records of the requests' subjects.
 
     Files with no such record are copied byte for byte. In the others the header and the remaining records
     keep their exact text. Returns those files with their ``erased_records`` and ``kept_records``.
     """
     spark = requests.sparkSession
+    if filesystem.exists(spark, target_folder):
+        raise FileExistsError(target_folder)
     records = with_subject(with_fields(landing.read_records(spark, source_folder, ["email"]), ["email"]))
     subjects = with_subject(requests).select("subject", F.lit(True).alias("listed")).distinct()
+    marked = salted_join(records, subjects, ["subject"], "left", spread_by=["path", "position"])
     is_record = F.col("position") > 0
-    marked = salted_join(records, subjects, ["subject"], "left", spread_by=["path", "position"]).withColumn(
-        "erased", is_record & F.col("listed").isNotNull()
-    )
+    erased = is_record & F.col("listed").isNotNull()
     affected = materialize(
         marked.groupBy("path", "file_id")
-        .agg(F.count_if("erased").alias("erased_records"), F.count_if(is_record & ~F.col("erased")).alias("kept_records"))
+        .agg(F.count_if(erased).alias("erased_records"), F.count_if(is_record & ~erased).alias("kept_records"))
         .where(F.col("erased_records") > 0)
     )
-    landing.copy_files(landing.list_paths(spark, source_folder).join(affected, "path", "left_anti"), source_folder, target_folder)
 
+    untouched = landing.list_paths(spark, source_folder).join(affected, "path", "left_anti")
+    landing.copy_files(untouched, source_folder, target_folder)
+    kept = marked.where(~erased).select("path", "position", F.concat("record", F.lit("\r\n")).alias("text"))
+    to_write = salted_join(kept, affected, ["path"], "left_semi", spread_by=["position"], salts=1)
     # One file has one writer; its records stream through in order and are never gathered in memory.
-    kept = salted_join(marked.where(~F.col("erased")), affected.select("path"), ["path"], "left_semi", spread_by=["position"], salts=1)
-    in_order = kept.select("path", "position", "record").repartition("path").sortWithinPartitions("path", "position")
-    landing.write_files(in_order.withColumn("text", F.concat("record", F.lit("\r\n"))), target_folder)
+    landing.write_files(to_write.repartition("path").sortWithinPartitions("path", "position"), target_folder)
     return affected
 
 
@@ -80,13 +87,7 @@ def verify_erasures(requests: DataFrame, tables: Mapping[PersonalTable, DataFram
     closed = requests.where((F.col("kind") == "erase") & F.col("closed_at").isNotNull())
     cases = with_subject(closed).select("subject", "case_id", F.col("closed_at").alias("time"))
     keys = ["subject", "source_table"]
-    found = union_all(
-        _of_subjects(with_subject(rows, source.email), cases, source.key, "left_semi").select(
-            "subject", F.lit(source.table).alias("source_table"), F.col(source.loaded_at).alias("time")
-        )
-        for source, rows in tables.items()
-    )
-    arrivals = materialize(found.groupBy(*keys, "time").count())
+    arrivals = materialize(_find_rows(cases, tables).groupBy(*keys, "time").count())
     totals = arrivals.groupBy(*keys).agg(F.sum("count").alias("total"), F.max("time").alias("latest_at"))
     closings = salted_join(cases, totals, ["subject"], spread_by=["case_id"], salts=1)
 
@@ -100,5 +101,24 @@ def verify_erasures(requests: DataFrame, tables: Mapping[PersonalTable, DataFram
     )
 
 
-def _of_subjects(rows: DataFrame, cases: DataFrame, row_id: str, how: str) -> DataFrame:
-    return salted_join(rows, cases.select("subject").distinct(), ["subject"], how, spread_by=[row_id])
+def _of_subjects(source: PersonalTable, rows: DataFrame, cases: DataFrame, how: str) -> DataFrame:
+    subjects = cases.select("subject").distinct()
+    return salted_join(with_subject(rows, source.email), subjects, ["subject"], how, spread_by=[source.key])
+
+
+def _find_rows(cases: DataFrame, tables: Mapping[PersonalTable, DataFrame]) -> DataFrame:
+    """The ``subject``, ``source_table`` and arrival ``time`` of every row that the cases concern."""
+    return union_all(
+        _of_subjects(source, rows, cases, "left_semi").select(
+            "subject", F.lit(source.table).alias("source_table"), F.col(source.loaded_at).alias("time")
+        )
+        for source, rows in tables.items()
+    )
+
+
+def _count_matches(cases: DataFrame, tables: Mapping[PersonalTable, DataFrame]) -> DataFrame:
+    keys = ["subject", "source_table"]
+    matches = _find_rows(cases, tables).groupBy(*keys).count()
+    searches = cases.withColumn("source_table", F.explode(F.lit([source.table for source in tables])))
+    counted = salted_join(searches, matches, keys, "left", spread_by=["case_id"], salts=1)
+    return counted.select("case_id", "source_table", or_zero("count").alias("deleted_rows"))

@@ -13,7 +13,7 @@ from assayhouse.functions.logic import or_zero
 from assayhouse.functions.text import match_key
 from assayhouse.operators.dedup import last_per_key
 from assayhouse.operators.joins import salted_join, union_all
-from assayhouse.sources.scratch import materialize
+from assayhouse.storage.scratch import materialize
 
 
 class Release(NamedTuple):
@@ -29,7 +29,7 @@ def tokenize(rows: DataFrame, tokens: Mapping[str, str], secret: str) -> DataFra
     Equal values get equal tokens in every table and run, so the copies still join.
     """
     token_of = keyed_hasher(rows.sparkSession, secret)
-    return rows.select(*(token_of(F.lower(name)).alias(tokens[name]) if name in tokens else name for name in rows.columns))
+    return rows.withColumns({name: token_of(F.lower(name)) for name in tokens}).withColumnsRenamed(dict(tokens))
 
 
 def latest_per_subject(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -39,7 +39,11 @@ def latest_per_subject(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 
 def k_anonymous(
-    subjects: DataFrame, row_id: str, quasi_ids: Mapping[str, Column], kept: Sequence[str], k: int = policy.MIN_GROUP_SIZE
+    subjects: DataFrame,
+    row_id: str,
+    quasi_ids: Mapping[str, Column],
+    kept: Sequence[str],
+    k: int = policy.MIN_GROUP_SIZE,
 ) -> Release:
     """Release the coarsened ``quasi_ids`` and ``kept`` columns of subjects who share them with ``k - 1`` others."""
     group = F.struct(*(value.alias(name) for name, value in quasi_ids.items()))
@@ -51,7 +55,9 @@ def k_anonymous(
     return Release(released.select("group.*", *kept, "group_size"), suppressed)
 
 
-def generalize_stepwise(subjects: DataFrame, steps: Sequence[Sequence[int]], k: int = policy.MIN_GROUP_SIZE) -> DataFrame:
+def generalize_stepwise(
+    subjects: DataFrame, steps: Sequence[Sequence[int]], k: int = policy.MIN_GROUP_SIZE
+) -> DataFrame:
     """Shorten the subjects' text columns step by step, releasing each group as soon as it has ``k`` members.
 
     A step gives the leading characters to keep of each column. Each works on the undersized groups that the
@@ -62,7 +68,7 @@ def generalize_stepwise(subjects: DataFrame, steps: Sequence[Sequence[int]], k:
     waiting = subjects.fillna("").withColumn("subjects", F.lit(1))
     released = []
     for step, lengths in enumerate(steps):
-        shortened = [F.substring(name, 1, length).alias(name) for name, length in zip(subjects.columns, lengths, strict=True)]
+        shortened = [F.substring(name, 1, length).alias(name) for name, length in zip(subjects.columns, lengths)]
         groups = waiting.groupBy(*shortened).agg(F.sum("subjects").alias("subjects"))
         released.append(groups.where(F.col("subjects") >= k).select(F.lit(step).alias("step"), "*"))
         waiting = groups.where(F.col("subjects") < k)
@@ -80,8 +86,10 @@ def singling_out(subjects: DataFrame, quasi_ids: Sequence[str], k: int = policy.
         for subset in subsets
     ]
     size = F.col("size")
-    classes = subjects.select(F.inline(F.array(*views))).groupBy("quasi_ids", *quasi_ids).agg(F.count("*").alias("size"))
-    even_if_empty = subjects.sparkSession.range(1).select(F.explode(F.lit(["+".join(subset) for subset in subsets])), F.lit(0))
+    viewed = subjects.select(F.inline(F.array(*views)))
+    classes = viewed.groupBy("quasi_ids", *quasi_ids).agg(F.count("*").alias("size"))
+    labels = F.lit(["+".join(subset) for subset in subsets])
+    even_if_empty = subjects.sparkSession.range(1).select(F.explode(labels), F.lit(0))
     return (
         classes.select("quasi_ids", size)
         .union(even_if_empty)

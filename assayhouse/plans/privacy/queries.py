@@ -12,9 +12,9 @@ from assayhouse.plans import REPORT_TIME
 from assayhouse.plans.privacy import erasure, minimization, subjects
 from assayhouse.plans.privacy.personal_tables import BRONZE, PERSONAL_TABLES, SILVER
 from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE
-from assayhouse.sources import landing, scratch
+from assayhouse.sources import landing
 from assayhouse.sources.inputs import landing_folder, read_as_stored, read_input
-from assayhouse.sources.tables import Warehouse
+from assayhouse.storage.tables import Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -25,12 +25,14 @@ QUASI_IDENTIFIERS = ("birth_date", "country", "postal_code")
 GENERALIZATION_STEPS = ((7, 5, 2), (4, 3, 2), (4, 2, 2), (3, 2, 2), (3, 0, 2), (3, 0, 0))
 
 
-def pseudonymize(spark: SparkSession, folder: str, secret: str | None = None) -> DataFrame:
+def pseudonymize(
+    spark: SparkSession, folder: str, secret: str | None = None, warehouse: Warehouse | None = None
+) -> DataFrame:
     """Stored copies of bronze and silver in which secret-keyed tokens stand for names and emails."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     secret = secret or os.environ.get(SECRET_VARIABLE)
     if not secret:
         raise ValueError(f"pass a secret or set {SECRET_VARIABLE}")
-    warehouse = Warehouse.temporary(spark)
     copies = []
     for source in (BRONZE, SILVER):
         tokens = {source.name: "name_token", source.email: "email_token"}
@@ -49,7 +51,8 @@ def pseudonymize(spark: SparkSession, folder: str, secret: str | None = None) ->
 
 def anonymize(spark: SparkSession, folder: str) -> DataFrame:
     """Customer attributes without identifiers, coarsened and suppressed so that each row is one of at least five."""
-    people = minimization.latest_per_subject(read_input(spark, folder, "customer_feed"), [*QUASI_IDENTIFIERS, "consent"])
+    feed = read_input(spark, folder, "customer_feed")
+    people = minimization.latest_per_subject(feed, [*QUASI_IDENTIFIERS, "consent"])
     coarsened = {
         "birth_decade": F.regexp_extract("birth_date", r"\A(\d{3})\d-", 1).try_cast("int") * 10,
         "country": F.upper("country"),
@@ -82,11 +85,12 @@ def subject_request_deadlines(spark: SparkSession, folder: str, now: datetime =
     return subjects.request_deadlines(read_input(spark, folder, "subject_requests"), now)
 
 
-def subject_export(spark: SparkSession, folder: str) -> DataFrame:
+def subject_export(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The exported records of all subjects with an open export request, from the feed, bronze and silver."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     requests = subjects.open_requests(read_input(spark, folder, "subject_requests"), "export")
     tables = {source: read_as_stored(spark, folder, source.table) for source in PERSONAL_TABLES}
-    return subjects.export_records(requests, tables, scratch.new_folder(spark, "subject-export"))
+    return subjects.export_records(requests, tables, warehouse.new_folder("exports.subjects"))
 
 
 def subject_access_trail(spark: SparkSession, folder: str) -> DataFrame:
@@ -100,22 +104,25 @@ def subject_identity_links(spark: SparkSession, folder: str) -> DataFrame:
     return subjects.linked_identities(read_input(spark, folder, "customer_feed"))
 
 
-def subject_erase(spark: SparkSession, folder: str) -> DataFrame:
+def subject_erase(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """What stored copies of the feed, bronze and silver hold once the open erasure requests are carried out."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     tables = {source: warehouse.table(f"copies.{source.table}") for source in PERSONAL_TABLES}
     for source, table in tables.items():
-        table.replace(read_as_stored(spark, folder, source.table))
+        if not table.exists():
+            table.replace(read_as_stored(spark, folder, source.table))
     requests = subjects.open_requests(read_input(spark, folder, "subject_requests"), "erase")
-    erasure.erase_subjects(requests, tables, warehouse.table(SUPPRESSION_TABLE), warehouse.table(erasure.ERASURE_REPORT_TABLE))
+    suppression, report = warehouse.table(SUPPRESSION_TABLE), warehouse.table(erasure.ERASURE_REPORT_TABLE)
+    erasure.erase_subjects(requests, tables, suppression, report)
     return union_all(table.read().select(*subjects.identifying_columns(source)) for source, table in tables.items())
 
 
-def subject_erase_files(spark: SparkSession, folder: str) -> DataFrame:
+def subject_erase_files(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The landed files that held erased subjects, as rewritten in a cleaned copy of the landing folder."""
+    warehouse = warehouse or Warehouse.temporary(spark)
     requests = read_input(spark, folder, "subject_requests").where(F.col("kind") == "erase")
-    cleaned = scratch.new_folder(spark, "cleaned-landing")
-    rewritten = erasure.erase_from_files(requests, landing_folder(spark, folder), cleaned)
+    cleaned = warehouse.new_folder("landing.cleaned_customers")
+    rewritten = erasure.erase_from_files(requests, landing_folder(warehouse, folder), cleaned)
     return rewritten.join(landing.read_contents(spark, cleaned).select("path", "content"), "path").drop("path")
 
 

@@ -5,7 +5,8 @@ WITH RECURSIVE steps (step, birth, postal, country) AS (
     WHERE trim(email, ' ') <> ''
     QUALIFY record_id = max(record_id) OVER (PARTITION BY lower(trim(email, ' ')))
 ), grouped (step, birth_prefix, postal_prefix, country_prefix, subjects) AS (
-    SELECT -1, coalesce(birth_date, ''), coalesce(postal_code, ''), coalesce(upper(country), ''), 1::BIGINT FROM subjects
+    SELECT -1, coalesce(birth_date, ''), coalesce(postal_code, ''), coalesce(upper(country), ''), 1::BIGINT
+    FROM subjects
     UNION ALL
     SELECT s.step, left(birth_prefix, birth), left(postal_prefix, postal), left(country_prefix, country),
            sum(subjects)::BIGINT

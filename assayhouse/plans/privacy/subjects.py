@@ -13,7 +13,7 @@ from assayhouse.operators.graph import connected_components
 from assayhouse.operators.joins import salted_join, union_all
 from assayhouse.plans.audit.requests import each_once
 from assayhouse.plans.privacy.personal_tables import PersonalTable
-from assayhouse.sources.scratch import materialize
+from assayhouse.storage.scratch import materialize
 
 
 def open_requests(requests: DataFrame, kind: str) -> DataFrame:
@@ -40,13 +40,14 @@ def request_deadlines(requests: DataFrame, now: datetime) -> DataFrame:
     """Each request against its deadline: ``in_time``, late but ``justified`` by a logged reason, or ``breached``."""
     due = F.col("received_at") + F.lit(policy.SUBJECT_REQUEST_DEADLINE)
     end = F.least("closed_at", moment(now))
+    state = F.when(end <= due, "in_time").when(F.trim("delay_reason") != "", "justified").otherwise("breached")
     return requests.select(
         "case_id",
         "kind",
         due.alias("due_at"),
         not_ended(F.col("closed_at"), now).alias("is_open"),
         F.greatest(whole_seconds(end - due), F.lit(0)).alias("overdue_seconds"),
-        F.when(end <= due, "in_time").when(F.trim("delay_reason") != "", "justified").otherwise("breached").alias("state"),
+        state.alias("state"),
     )
 
 
@@ -56,9 +57,9 @@ def locate_records(requests: DataFrame, tables: Mapping[PersonalTable, DataFrame
 
     def search(source: PersonalTable, rows: DataFrame) -> DataFrame:
         records = with_subject(rows.select(*identifying_columns(source), F.struct(*rows.columns).alias("record")))
-        return salted_join(records, cases, ["subject"], spread_by=["row_key"]).select(
-            "case_id", "source_table", "row_key", "name", "email", F.to_json("record", JSON_OPTIONS).alias("record_json")
-        )
+        matches = salted_join(records, cases, ["subject"], spread_by=["row_key"])
+        record_json = F.to_json("record", JSON_OPTIONS).alias("record_json")
+        return matches.select("case_id", "source_table", "row_key", "name", "email", record_json)
 
     return union_all(search(*table) for table in tables.items())
 
@@ -69,8 +70,13 @@ def export_records(requests: DataFrame, tables: Mapping[PersonalTable, DataFrame
     The requests for which nothing was found are listed in ``nothing_found``.
     """
     found = materialize(locate_records(requests, tables))
-    found.hint("rebalance", "case_id").write.options(**JSON_OPTIONS).partitionBy("case_id").json(f"{folder}/cases")
-    requests.select("case_id").join(found.select("case_id").distinct(), "case_id", "left_anti").write.json(f"{folder}/nothing_found")
+    # Ranges keep a small case in one file, and spread a very large one over several.
+    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    found.repartitionByRange(tasks, "case_id", "row_key").write.partitionBy("case_id").json(
+        f"{folder}/cases", ignoreNullFields=False
+    )
+    unanswered = requests.select("case_id").join(found.select("case_id").distinct(), "case_id", "left_anti")
+    unanswered.write.json(f"{folder}/nothing_found")
     return found
 
 
@@ -106,5 +112,9 @@ def linked_identities(feed: DataFrame, placeholder_above: int = 10) -> DataFrame
         contacts.select("email")
         .distinct()
         .join(sized, "email", "left")
-        .select("email", F.coalesce("component", "email").alias("subject_email"), F.coalesce("count", F.lit(1)).alias("subject_size"))
+        .select(
+            "email",
+            F.coalesce("component", "email").alias("subject_email"),
+            F.coalesce("count", F.lit(1)).alias("subject_size"),
+        )
     )

@@ -10,7 +10,7 @@ from assayhouse.functions.hashing import sha256
 from assayhouse.functions.text import match_key
 from assayhouse.operators.joins import salted_join
 from assayhouse.operators.merge import append_absent
-from assayhouse.sources.tables import Table
+from assayhouse.storage.tables import Table
 
 SUPPRESSION_TABLE = "governance.suppressed_subjects"
 

@@ -11,7 +11,7 @@ from assayhouse.functions.csv_text import csv_fields
 from assayhouse.functions.logic import all_of, exceeds_share, or_zero
 from assayhouse.functions.text import fits_type
 from assayhouse.operators.csv_records import split_contents
-from assayhouse.operators.joins import union_all
+from assayhouse.operators.joins import salted_join, union_all
 
 
 def schema_fit(rows: DataFrame, by: str, declared: Mapping[str, str]) -> DataFrame:
@@ -31,7 +31,9 @@ def schema_fit(rows: DataFrame, by: str, declared: Mapping[str, str]) -> DataFra
     return measured.withColumn("misfit_rate", F.try_divide("misfits", "checked"))
 
 
-def completeness(rows: DataFrame, by: str, columns: Sequence[str], max_null_rate: Decimal = policy.MAX_NULL_RATE) -> DataFrame:
+def completeness(
+    rows: DataFrame, by: str, columns: Sequence[str], max_null_rate: Decimal = policy.MAX_NULL_RATE
+) -> DataFrame:
     """Per load and column: the null rate, and whether it is high enough for a ``p1`` ticket."""
     return rate_nulls(_per_column(rows, by, map(count_nulls, columns)), max_null_rate)
 
@@ -39,7 +41,9 @@ def completeness(rows: DataFrame, by: str, columns: Sequence[str], max_null_rate
 def count_nulls(column: str) -> Column:
     """An aggregate of a column's ``records`` and ``null_count``."""
     return F.struct(
-        F.lit(column).alias("column_name"), F.count("*").alias("records"), F.count_if(F.isnull(column)).alias("null_count")
+        F.lit(column).alias("column_name"),
+        F.count("*").alias("records"),
+        F.count_if(F.isnull(column)).alias("null_count"),
     )
 
 
@@ -49,11 +53,14 @@ def rate_nulls(counts: DataFrame, max_null_rate: Decimal) -> DataFrame:
     return counts.withColumns({"null_rate": nulls / records, "p1": exceeds_share(nulls, records, max_null_rate)})
 
 
-def repeated_keys(rows: DataFrame, keys: Sequence[str], *details: Column) -> DataFrame:
-    """The keys held by several rows, with ``copies``, ``surplus`` and any further aggregates. Nulls never conflict."""
-    copies = F.count("*")
-    counted = rows.dropna(subset=list(keys)).groupBy(*keys).agg(copies.alias("copies"), (copies - 1).alias("surplus"), *details)
-    return counted.where(F.col("copies") > 1)
+def repeated_keys(rows: DataFrame, keys: Sequence[str], row_id: str, *details: Column) -> DataFrame:
+    """The keys held by several rows, with ``copies``, ``surplus`` and further aggregates. Nulls never conflict.
+
+    Most keys are unique, so the ``details`` are computed only after a plain count has found the others.
+    """
+    repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
+    copies = salted_join(rows, repeated, keys, "left_semi", spread_by=[row_id])
+    return copies.groupBy(*keys).agg(F.count("*").alias("copies"), (F.count("*") - 1).alias("surplus"), *details)
 
 
 def orphans(tables: Mapping[str, DataFrame], foreign_keys: Mapping[str, str]) -> DataFrame:

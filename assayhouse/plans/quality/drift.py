@@ -36,7 +36,8 @@ def population_stability(
 
 def category_shift(feed: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per export and column: categories that appeared or vanished since the last, and the total variation distance."""
-    counts = feed.unpivot("load_id", list(columns), "column_name", "category").groupBy("load_id", "column_name", "category").count()
+    cells = feed.unpivot("load_id", list(columns), "column_name", "category")
+    counts = cells.groupBy("load_id", "column_name", "category").count()
     share, unknown = F.col("count") / F.col("records"), F.lit(None).cast("double")
     # A category's share counts as "now" for its own load and as "before" for the next.
     own_load = F.when(F.col("previous_load").isNotNull(), F.col("load_id"))

@@ -11,7 +11,7 @@ from assayhouse.functions.logic import all_of, is_true, or_zero
 from assayhouse.functions.text import is_valid_email
 from assayhouse.operators.joins import broadcast_if_small
 from assayhouse.operators.merge import append_absent
-from assayhouse.sources.tables import Table
+from assayhouse.storage.tables import Table
 
 STATUS_TABLE = "governance.load_status"
 
@@ -57,7 +57,12 @@ def of_passing_loads(rows: DataFrame, by: str, status: Table) -> DataFrame:
 
 
 def run_gate(
-    rows: DataFrame, by: str, rules: Rules, status: Table, published: Table, min_pass_rate: Decimal = policy.MIN_PASS_RATE
+    rows: DataFrame,
+    by: str,
+    rules: Rules,
+    status: Table,
+    published: Table,
+    min_pass_rate: Decimal = policy.MIN_PASS_RATE,
 ) -> DataFrame:
     """Record each load's verdict, then publish the good records of the passing loads. A retry adds nothing twice.
 

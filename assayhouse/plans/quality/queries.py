@@ -9,7 +9,7 @@ from assayhouse.plans import REPORT_TIME
 from assayhouse.plans.layers.bronze import CUSTOMER_FIELDS
 from assayhouse.plans.quality import checks, drift, gate, runs, timeliness
 from assayhouse.sources.inputs import read_as_stored, read_input, read_inputs
-from assayhouse.sources.tables import Warehouse
+from assayhouse.storage.tables import Warehouse
 
 FEED_TEXT_COLUMNS = ("name", "email", "phone", "birth_date", "country", "postal_code", "annual_spend", "consent")
 FEED_DECLARED_TYPES = {"birth_date": "date", "annual_spend": "decimal", "consent": "boolean", "loyalty_tier": "text"}
@@ -36,7 +36,8 @@ def dq_file_layout(spark: SparkSession, folder: str) -> DataFrame:
 
 def dq_completeness(spark: SparkSession, folder: str) -> DataFrame:
     """The null rate of every source column per export, with a P1 flag above 5%."""
-    return checks.completeness(read_input(spark, folder, "customer_feed"), "load_id", [*FEED_TEXT_COLUMNS, "updated_at"])
+    feed = read_input(spark, folder, "customer_feed")
+    return checks.completeness(feed, "load_id", [*FEED_TEXT_COLUMNS, "updated_at"])
 
 
 def dq_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
@@ -44,6 +45,7 @@ def dq_uniqueness(spark: SparkSession, folder: str) -> DataFrame:
     return checks.repeated_keys(
         read_input(spark, folder, "customer_feed").withColumn("email_key", F.lower("email")),
         ["load_id", "email_key"],
+        "record_id",
         F.count_distinct("email").alias("spellings"),
         F.count_distinct("name").alias("names"),
         F.min("record_id").alias("first_record_id"),
@@ -72,11 +74,12 @@ def dq_drift_categories(spark: SparkSession, folder: str) -> DataFrame:
     return drift.category_shift(read_input(spark, folder, "customer_feed"), ["source", "country", "consent"])
 
 
-def dq_gate(spark: SparkSession, folder: str) -> DataFrame:
+def dq_gate(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The status table after every export has been published or tagged DQ-failed."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     status, published = warehouse.table(gate.STATUS_TABLE), warehouse.table("published.customer_feed")
-    return gate.run_gate(read_input(spark, folder, "customer_feed"), "load_id", gate.customer_rules(), status, published)
+    feed = read_input(spark, folder, "customer_feed")
+    return gate.run_gate(feed, "load_id", gate.customer_rules(), status, published)
 
 
 def dq_freshness(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
@@ -105,6 +108,11 @@ def dq_incidents(spark: SparkSession, folder: str, now: datetime = REPORT_TIME)
     return runs.incidents(read_input(spark, folder, "dataset_runs"), now)
 
 
+def dq_retry_outcomes(spark: SparkSession, folder: str) -> DataFrame:
+    """Streaks of crashed loads: whether a retry recovered them and how late, or an incident is needed."""
+    return runs.recoveries(read_input(spark, folder, "dataset_runs"))
+
+
 def dq_failed_reads(spark: SparkSession, folder: str) -> DataFrame:
     """The consumers who read a dataset while its latest load had failed the quality threshold."""
     return runs.reads_of_failed_loads(*read_inputs(spark, folder, "audit_log", "dataset_runs"))

@@ -1,5 +1,6 @@
 """What the history of load runs says about quality: targets, incidents, exposure and sudden changes."""
 
+from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import Column, DataFrame
@@ -7,7 +8,7 @@ from pyspark.sql import functions as F
 
 from assayhouse import policy
 from assayhouse.functions.logic import exceeds_share
-from assayhouse.functions.times import moment, month_of
+from assayhouse.functions.times import moment, month_of, whole_seconds
 from assayhouse.operators.dedup import last_per_key
 from assayhouse.operators.joins import asof_join, salted_join
 from assayhouse.operators.ordering import preceding, running
@@ -24,11 +25,9 @@ def finished_runs(runs: DataFrame) -> DataFrame:
 def checked_runs(runs: DataFrame) -> DataFrame:
     """The finished runs whose rows were checked, with whether they ``failed`` the policy's pass rate."""
     written, bad = F.col("rows_written"), F.col("rows_failed")
-    return (
-        finished_runs(runs)
-        .where((written > 0) & bad.isNotNull())
-        .select("dataset", *RUN_ORDER, written, bad, exceeds_share(bad, written, 1 - policy.MIN_PASS_RATE).alias("failed"))
-    )
+    failed = exceeds_share(bad, written, 1 - policy.MIN_PASS_RATE).alias("failed")
+    checked = finished_runs(runs).where((written > 0) & bad.isNotNull())
+    return checked.select("dataset", *RUN_ORDER, written, bad, failed)
 
 
 def latest_verdicts(runs: DataFrame) -> DataFrame:
@@ -52,15 +51,9 @@ def sla_report(runs: DataFrame, catalog: DataFrame) -> DataFrame:
 
 
 def incidents(runs: DataFrame, now: datetime) -> DataFrame:
-    """One incident per streak of failing runs, with whether it stayed open longer than the policy allows.
-
-    The failing runs of one streak are those that share the same next passing run.
-    """
-    checked = checked_runs(runs).where(F.col("finished_at") <= moment(now)).select("dataset", *RUN_ORDER, "failed")
-    run = F.struct(*RUN_ORDER)
-    newest_first = [F.desc(name) for name in RUN_ORDER]
-    followed = running(checked, ["dataset"], newest_first, F.min, F.when(~F.col("failed"), run), "next_pass")
-    streaks = followed.where("failed").groupBy("dataset", "next_pass").agg(F.min(run).alias("first"), F.count("*").alias("failing_runs"))
+    """One incident per streak of failing runs, with whether it stayed open longer than the policy allows."""
+    checked = checked_runs(runs).where(F.col("finished_at") <= moment(now))
+    streaks = _streaks(checked.select("dataset", *RUN_ORDER, "failed"), RUN_ORDER)
     opened, resolved = F.col("first.finished_at"), F.col("next_pass.finished_at")
     return streaks.select(
         F.col("first.run_id").alias("first_run_id"),
@@ -72,14 +65,30 @@ def incidents(runs: DataFrame, now: datetime) -> DataFrame:
     )
 
 
+def recoveries(runs: DataFrame) -> DataFrame:
+    """One row per streak of crashed runs, with the retry that ended it. One that none has ended needs an incident."""
+    order = ("started_at", "run_id")
+    ended = runs.where(F.col("status").isin("failed", "succeeded"))
+    streaks = _streaks(ended.select("dataset", *order, (F.col("status") == "failed").alias("failed")), order)
+    return streaks.select(
+        F.col("first.run_id").alias("first_run_id"),
+        "dataset",
+        F.col("first.started_at").alias("first_started_at"),
+        F.col("failing_runs").alias("attempts"),
+        F.col("next_pass.run_id").alias("retry_run_id"),
+        whole_seconds(F.col("next_pass.started_at") - F.col("first.started_at")).alias("delay_seconds"),
+        F.col("next_pass").isNull().alias("needs_incident"),
+    )
+
+
 def reads_of_failed_loads(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per failing run and user: the reads made while that run was the dataset's latest."""
     checked = checked_runs(runs)
     first_failures = checked.where("failed").groupBy("dataset").agg(F.min("finished_at").alias("first_failure"))
     reads = log.where(reads_data() & F.col("user_id").isNotNull())
-    at_risk = salted_join(reads, first_failures, ["dataset"], spread_by=["request_id"]).where(F.col("ts") >= F.col("first_failure"))
+    at_risk = salted_join(reads, first_failures, ["dataset"], spread_by=["request_id"])
     seen = asof_join(
-        each_once(at_risk, "dataset", "user_id", "ts"),
+        each_once(at_risk.where(F.col("ts") >= F.col("first_failure")), "dataset", "user_id", "ts"),
         checked,
         ["dataset"],
         at="ts",
@@ -102,15 +111,15 @@ def volume_regressions(runs: DataFrame, history: int = 7, factor: int = 2) -> Da
     return (
         preceding(sized, ["dataset"], RUN_ORDER, "rows_written", history, "earlier")
         .where(F.size("earlier") == history)
-        .select("run_id", "dataset", "rows_written", F.get(F.sort_array("earlier"), history // 2).alias("baseline_rows"))
-        .withColumn("direction", direction)
+        .withColumn("baseline_rows", F.get(F.sort_array("earlier"), history // 2))
+        .select("run_id", "dataset", "rows_written", "baseline_rows", direction.alias("direction"))
         .where(F.col("direction").isNotNull())
     )
 
 
 def schema_changes(runs: DataFrame) -> DataFrame:
     """The columns that each run ``added``, ``dropped`` or ``retyped`` compared with the dataset's run before."""
-    described = finished_runs(runs).where(F.col("schema_fields").isNotNull()).select("dataset", *RUN_ORDER, "schema_fields")
+    described = finished_runs(runs).select("dataset", *RUN_ORDER, "schema_fields").dropna()
     pairs = preceding(described, ["dataset"], RUN_ORDER, "schema_fields", 1, "earlier").select(
         "run_id", "dataset", F.get("earlier", 0).alias("old_fields"), F.col("schema_fields").alias("new_fields")
     )
@@ -138,3 +147,15 @@ def schema_changes(runs: DataFrame) -> DataFrame:
         )
         .where(F.col("change").isNotNull())
     )
+
+
+def _streaks(runs: DataFrame, order: Sequence[str]) -> DataFrame:
+    """Per streak of ``failed`` runs: its ``first`` run, its length and the ``next_pass``, which they all share."""
+    run = F.struct(*order)
+    newest_first = [F.desc(name) for name in order]
+    return (
+        running(runs, ["dataset"], newest_first, F.min, F.when(~F.col("failed"), run), "next_pass")
+        .where("failed")
+        .groupBy("dataset", "next_pass")
+        .agg(F.min(run).alias("first"), F.count("*").alias("failing_runs"))
+    )

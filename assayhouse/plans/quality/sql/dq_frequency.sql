@@ -1,5 +1,6 @@
 WITH served AS (
-    SELECT DISTINCT dataset, period_minutes::BIGINT * 60 AS seconds, floor(epoch(finished_at) / seconds)::BIGINT AS period
+    SELECT DISTINCT dataset, period_minutes::BIGINT * 60 AS seconds,
+                    floor(epoch(finished_at) / seconds)::BIGINT AS period
     FROM dataset_runs JOIN dataset_catalog USING (dataset)
     WHERE status = 'succeeded' AND finished_at IS NOT NULL AND period_minutes > 0
 ), gaps AS (

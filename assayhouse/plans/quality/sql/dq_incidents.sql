@@ -2,7 +2,8 @@ WITH checked AS (
     SELECT dataset, run_id, finished_at, 200 * rows_failed > rows_written AS failed,
            count(*) FILTER (NOT failed) OVER (PARTITION BY dataset ORDER BY finished_at, run_id) AS passes
     FROM dataset_runs
-    WHERE status = 'succeeded' AND rows_written > 0 AND rows_failed IS NOT NULL AND finished_at <= TIMESTAMP '2025-04-01'
+    WHERE status = 'succeeded' AND rows_written > 0 AND rows_failed IS NOT NULL
+      AND finished_at <= TIMESTAMP '2025-04-01'
 ), streaks AS (
     SELECT dataset, passes, first(run_id ORDER BY finished_at, run_id) AS first_run_id,
            min(finished_at) AS opened_at, count(*) AS failing_runs

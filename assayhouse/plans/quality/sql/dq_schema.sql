@@ -1,6 +1,7 @@
 WITH cells AS (
     SELECT load_id, 'birth_date' AS column_name, birth_date AS value,
-           regexp_full_match(value, '\d{4}-\d\d-\d\d') AND value >= '0001' AND try_cast(value AS DATE) IS NOT NULL AS fits
+           regexp_full_match(value, '\d{4}-\d\d-\d\d') AND value >= '0001'
+               AND try_cast(value AS DATE) IS NOT NULL AS fits
     FROM customer_feed
     UNION ALL
     SELECT load_id, 'annual_spend', annual_spend, regexp_full_match(annual_spend, '-?\d{1,10}(\.\d\d?)?')

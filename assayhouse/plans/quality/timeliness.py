@@ -16,10 +16,16 @@ def freshness(catalog: DataFrame, runs: DataFrame, now: datetime) -> DataFrame:
     loaded = finished_runs(runs).where(F.col("finished_at") <= moment(now))
     latest = loaded.groupBy("dataset").agg(F.max("finished_at").alias("last_loaded_at"))
     age, limit = F.col("age_seconds"), F.col("limit_seconds")
-    state = F.when(age.isNull(), "never_loaded").when(limit.isNull(), "no_limit").when(age < limit, "fresh").otherwise("stale")
+    state = (
+        F.when(age.isNull(), "never_loaded")
+        .when(limit.isNull(), "no_limit")
+        .when(age < limit, "fresh")
+        .otherwise("stale")
+    )
     return (
         catalog.join(latest, "dataset", "left")
-        .withColumns({"age_seconds": whole_seconds(moment(now) - F.col("last_loaded_at")), "limit_seconds": _limit_seconds()})
+        .withColumn("age_seconds", whole_seconds(moment(now) - F.col("last_loaded_at")))
+        .withColumn("limit_seconds", _limit_seconds())
         .withColumn("state", state)
     )
 

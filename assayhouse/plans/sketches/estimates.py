@@ -16,7 +16,9 @@ _QUANTILE_ACCURACY = 10_000
 
 def feed_cardinality(feed: DataFrame) -> DataFrame:
     """Per export, the estimated distinct emails in it and in all exports up to it."""
-    loads = feed.groupBy("load_id").agg(F.count("email").alias("email_count"), _sketch(F.lower("email")).alias("emails"))
+    emails = _sketch(F.lower("email")).alias("emails")
+    loads = feed.groupBy("load_id").agg(F.count("email").alias("email_count"), emails)
+    # The window holds one sketch per export.
     return loads.select(
         "load_id",
         "email_count",
@@ -30,7 +32,11 @@ def dataset_audience(log: DataFrame) -> DataFrame:
     months = (
         log.where(allowed() & F.col("dataset").isNotNull())
         .groupBy("dataset", month_of(F.col("ts")).alias("month"))
-        .agg(_sketch(F.col("user_id")).alias("users"), _sketch(F.col("source_ip")).alias("addresses"), F.max("ts").alias("last_at"))
+        .agg(
+            _sketch(F.col("user_id")).alias("users"),
+            _sketch(F.col("source_ip")).alias("addresses"),
+            F.max("ts").alias("last_at"),
+        )
     )
     periods = F.create_map(F.lit("month"), F.col("month"), F.lit("quarter"), quarter_of(F.col("month")))
     return (

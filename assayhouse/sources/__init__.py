@@ -1 +1 @@
-"""Where data is read from and written to: inputs, landing folders, stored tables and databases."""
+"""Where data comes from and goes to: input tables, landing folders and relational databases."""

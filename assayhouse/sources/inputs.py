@@ -2,7 +2,8 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayhouse.sources import landing, scratch
+from assayhouse.sources import landing
+from assayhouse.storage.tables import Warehouse
 
 SCHEMAS = {
     "customer_files": "file_id bigint, path string, landed_at timestamp_ntz, content string",
@@ -63,9 +64,11 @@ def read_as_stored(spark: SparkSession, folder: str, table: str) -> DataFrame:
     return spark.read.parquet(input_path(folder, table))
 
 
-def landing_folder(spark: SparkSession, folder: str) -> str:
-    """The ``customer_files`` table unpacked, byte for byte, into a landing folder in the shared scratch space."""
-    return landing.unpack_files(read_input(spark, folder, "customer_files"), scratch.new_folder(spark, "landing"))
+def landing_folder(warehouse: Warehouse, folder: str) -> str:
+    """The warehouse's landing folder, after the ``customer_files`` that it lacks have been unpacked into it."""
+    target = warehouse.path("landing.customers")
+    landing.unpack_files(read_input(warehouse.spark, folder, "customer_files"), target)
+    return target
 
 
 def stream_input(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:

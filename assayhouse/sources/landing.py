@@ -6,6 +6,7 @@ modification time).
 """
 
 import shutil
+import uuid
 from collections.abc import Iterator, Sequence
 from datetime import timedelta
 from itertools import groupby
@@ -18,7 +19,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.times import from_epoch
 from assayhouse.operators.csv_records import data_records, join_lines, split_contents
-from assayhouse.sources import filesystem
+from assayhouse.storage import filesystem
 
 # Files up to this size are parsed whole, with no shuffle. Larger ones are read in blocks by many tasks.
 MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
@@ -43,12 +44,10 @@ def read_records(
     if not filesystem.exists(spark, folder):
         return split_contents(spark.createDataFrame([], _NO_FILES), columns)
     is_large = F.col("_metadata.file_size") > max_whole_bytes
-    whole_files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True)
-    records = split_contents(_contents(whole_files.where(~is_large), folder), columns)
-    if whole_files.where(is_large).isEmpty():
-        return records
+    whole_files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(~is_large)
     lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    return records.unionByName(records_of_lines(_lines(lines, folder), columns))
+    records = split_contents(_contents(whole_files, folder), columns)
+    return records if lines.isEmpty() else records.unionByName(records_of_lines(_lines(lines), folder, columns))
 
 
 def read_contents(spark: SparkSession, folder: str) -> DataFrame:
@@ -56,31 +55,37 @@ def read_contents(spark: SparkSession, folder: str) -> DataFrame:
     return _contents(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
 
 
+def list_paths(spark: SparkSession, folder: str) -> DataFrame:
+    """The ``path`` of every file, taken from Spark's own listing because a scan skips the empty ones."""
+    uris = pa.array(spark.read.text(folder, recursiveFileLookup=True).inputFiles(), pa.string())
+    return spark.createDataFrame(pa.table({"uri": uris})).select(_path_below(spark, folder, "uri"))
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of files as they land. A micro-batch holds whole files; pass it to ``records_of_lines``."""
     reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return _lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True), folder)
+    return _lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
-def records_of_lines(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
+def records_of_lines(lines: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
     """Records from lines that come straight from the scan, and so are still in the order of their blocks."""
-    return join_lines(lines.withColumn("line_order", F.monotonically_increasing_id()), columns)
+    ordered = lines.withColumn("line_order", F.monotonically_increasing_id())
+    return join_lines(ordered, columns, _describe_file(lines.sparkSession, folder))
 
 
-def unpack_files(files: DataFrame, folder: str) -> str:
-    """Write a table of files (``file_id``, ``landed_at``, ``content``) to a new landing folder and return it."""
+def unpack_files(files: DataFrame, folder: str) -> None:
+    """Write a table of files (``file_id``, ``landed_at``, ``content``) to a landing folder, byte for byte."""
     stamp = F.to_csv(F.struct("landed_at"), {"timestampNTZFormat": _STAMP_FORMAT})
     name = F.format_string("customers_%s_%d.csv", stamp, "file_id")
-    _claim(files.sparkSession, folder)
-    write_files(files.where(F.col("content").isNotNull()).select(name.alias("path"), F.col("content").alias("text")), folder)
-    return folder
+    present = files.where(F.col("content").isNotNull())
+    write_files(present.select(name.alias("path"), F.col("content").alias("text")), folder)
 
 
 def write_files(pieces: DataFrame, folder: str) -> None:
-    """Write each ``path`` from its pieces of ``text``, which must follow each other within one partition.
+    """Write each ``path`` that the folder lacks from its pieces of ``text``, which must be adjacent rows.
 
-    Spark's writers choose their own file names, so the tasks write through Arrow. A retried task starts its
-    files afresh.
+    Spark's writers choose their own file names, so the tasks write through Arrow. A file gets its name only
+    when it is complete, so a retried task can pass over those it finds.
     """
     uri = _arrow_uri(pieces.sparkSession, folder)
 
@@ -88,19 +93,24 @@ def write_files(pieces: DataFrame, folder: str) -> None:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
         rows = (row for batch in batches for row in zip(batch["path"].to_pylist(), batch["text"].to_pylist()))
         for path, texts in groupby(rows, itemgetter(0)):
-            system.create_dir(f"{root}/{path}".rpartition("/")[0])
-            with system.open_output_stream(f"{root}/{path}", buffer_size=1 << 20) as file:
+            if system.get_file_info(f"{root}/{path}").is_file:
+                continue
+            parent, _, name = f"{root}/{path}".rpartition("/")
+            draft = f"{parent}/.{uuid.uuid4().hex}-{name}"
+            system.create_dir(parent)
+            with system.open_output_stream(draft, buffer_size=1 << 16) as file:
                 for _, text in texts:
                     file.write(text.encode())
+            system.move(draft, f"{root}/{path}")
         yield from ()
 
+    filesystem.make_folder(pieces.sparkSession, folder)
     pieces.select("path", "text").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 def copy_files(paths: DataFrame, source_folder: str, target_folder: str) -> None:
-    """Copy each ``path`` byte for byte into a new folder."""
+    """Copy each ``path`` byte for byte."""
     spark = paths.sparkSession
-    _claim(spark, target_folder)
     uris = [_arrow_uri(spark, source_folder), _arrow_uri(spark, target_folder)]
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -114,51 +124,42 @@ def copy_files(paths: DataFrame, source_folder: str, target_folder: str) -> None
                 shutil.copyfileobj(original, duplicate)
         yield from ()
 
+    filesystem.make_folder(spark, target_folder)
     # The list is tiny next to the files, so adaptive execution would hand all of it to one task.
     spread = paths.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
     spread.mapInArrow(copy, "path string").write.format("noop").mode("append").save()
 
 
-def list_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file, taken from Spark's own listing because a scan skips the empty ones."""
-    uris = pa.table({"uri": pa.array(spark.read.text(folder, recursiveFileLookup=True).inputFiles(), pa.string())})
-    return spark.createDataFrame(uris).select(_path_below(spark, folder, _decoded("uri")))
+def _scanned_file() -> Column:
+    uri, modified = F.col("_metadata.file_path"), F.col("_metadata.file_modification_time")
+    return F.struct(uri.alias("uri"), modified.alias("modified")).alias("file")
 
 
 def _contents(whole_files: DataFrame, folder: str) -> DataFrame:
-    return whole_files.select(*_describe_file(whole_files.sparkSession, folder), F.col("value").alias("content"))
+    files = whole_files.select(_scanned_file(), F.col("value").alias("content"))
+    return files.select(*_describe_file(files.sparkSession, folder), "content")
 
 
-def _lines(lines: DataFrame, folder: str) -> DataFrame:
+def _lines(lines: DataFrame) -> DataFrame:
     block = F.col("_metadata.file_block_start").alias("block")
-    return lines.select(*_describe_file(lines.sparkSession, folder), block, F.col("value").alias("line"))
+    return lines.select(_scanned_file(), block, F.col("value").alias("line"))
 
 
 def _describe_file(spark: SparkSession, folder: str) -> list[Column]:
-    full_path = _decoded("_metadata.file_path")
-    stamp = F.regexp_extract(full_path, _STAMP_PATTERN, 1)
+    stamp = F.regexp_extract("file.uri", _STAMP_PATTERN, 1)
     iso_stamp = F.regexp_replace(stamp, r"(\d{4})(\d\d)(\d\dT\d\d)(\d\d)", "$1-$2-$3:$4:")
-    modified = from_epoch(F.unix_micros("_metadata.file_modification_time"), timedelta(microseconds=1))
+    modified = from_epoch(F.unix_micros("file.modified"), timedelta(microseconds=1))
     return [
-        _path_below(spark, folder, full_path),
-        F.regexp_extract(full_path, _FILE_ID_PATTERN, 1).try_cast("bigint").alias("file_id"),
+        _path_below(spark, folder, "file.uri"),
+        F.regexp_extract("file.uri", _FILE_ID_PATTERN, 1).try_cast("bigint").alias("file_id"),
         F.coalesce(iso_stamp.try_cast("timestamp_ntz"), modified).alias("landed_at"),
     ]
 
 
-def _decoded(uri: str) -> Column:
-    """A file's URI as a Hadoop path: without escapes, and with one slash where there is no host."""
-    return F.url_decode(F.replace(F.regexp_replace(uri, r"\A(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
-
-
-def _path_below(spark: SparkSession, folder: str, full_path: Column) -> Column:
-    return F.substr(full_path, F.lit(len(filesystem.qualified(spark, folder).rstrip("/")) + 2)).alias("path")
-
-
-def _claim(spark: SparkSession, folder: str) -> None:
-    if filesystem.exists(spark, folder):
-        raise FileExistsError(folder)
-    filesystem.make_folder(spark, folder)
+def _path_below(spark: SparkSession, folder: str, uri: str) -> Column:
+    # Unlike a URI, a Hadoop path has no escapes, and one slash where there is no host.
+    path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
+    return F.substr(path, F.lit(len(filesystem.qualified(spark, folder).rstrip("/")) + 2)).alias("path")
 
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:

@@ -7,9 +7,10 @@ key issued, so that data and progress can never disagree.
 """
 
 import json
+import uuid
 from collections.abc import Collection
 from dataclasses import dataclass
-from datetime import date, datetime, time
+from datetime import date, datetime, time, timezone
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +18,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayhouse.functions.times import day_of, moment, month_of
-from assayhouse.sources import filesystem, scratch
-from assayhouse.sources.filesystem import OwnFolder
+from assayhouse.storage import filesystem, scratch
+from assayhouse.storage.filesystem import OwnFolder
 
 _MONTH = "stored_month"
 
@@ -62,7 +63,8 @@ class Table:
         if names:
             latest = json.loads(filesystem.read_text(self.spark, f"{self.path}/versions/{names[-1]}"))
             self._version, self.notes, self.dated_by = latest["version"], latest["notes"], latest["dated_by"]
-            self._files = Files(StructType.fromJson(latest["schema"]), latest["folders"])
+            folders = [folder if ":/" in folder else f"{self.path}/{folder}" for folder in latest["folders"]]
+            self._files = Files(StructType.fromJson(latest["schema"]), folders)
 
     def exists(self) -> bool:
         """Whether the table has been created."""
@@ -189,9 +191,10 @@ class Table:
         earlier = self._files.schema if kept else StructType()
         schema = _widen(earlier, rows.schema)
         added = rows if isinstance(rows, Files) else self._write(rows)
+        contents = Files(schema, kept + added.folders)
         entry = {
             "version": self._version + 1,
-            "folders": kept + added.folders,
+            "folders": [folder.removeprefix(f"{self.path}/") for folder in contents.folders],
             "notes": self.notes | notes,
             "dated_by": self.dated_by,
             "schema": schema.jsonValue(),
@@ -201,7 +204,7 @@ class Table:
             filesystem.write_new_text(self.spark, path, json.dumps(entry))
         except FileExistsError as error:
             raise ConcurrentChange(self.path) from error
-        self._version, self._files, self.notes = entry["version"], Files(schema, entry["folders"]), entry["notes"]
+        self._version, self._files, self.notes = entry["version"], contents, entry["notes"]
         return self._scan(added.folders)
 
 
@@ -222,6 +225,10 @@ class Warehouse:
         """The folder of ``layer.table``."""
         return f"{self.root}/{name.replace('.', '/')}"
 
+    def new_folder(self, name: str) -> str:
+        """An unused folder below that of ``layer.name``, for output that is files rather than a table."""
+        return f"{self.path(name)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+
     def table(self, name: str, dated_by: str | None = None) -> Table:
         """The table ``layer.table``, whether or not it exists yet."""
         if name not in self._tables:

@@ -7,8 +7,8 @@ from datetime import timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from assayhouse.sources.scratch import scratch_scope
-from assayhouse.sources.tables import Table
+from assayhouse.storage.scratch import scratch_scope
+from assayhouse.storage.tables import Table
 
 
 @dataclass(frozen=True)
@@ -37,7 +37,8 @@ def for_each_batch(
         with scratch_scope():
             handle(batch)
 
-    writer = stream.writeStream.outputMode(output_mode).option("checkpointLocation", settings.checkpoint).foreachBatch(run)
+    writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
+    writer = writer.option("checkpointLocation", settings.checkpoint)
     if settings.interval is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{settings.interval.total_seconds()} seconds").start()

@@ -7,16 +7,25 @@ from pyspark.sql.streaming import StreamingQuery
 from assayhouse.operators.csv_records import data_records
 from assayhouse.operators.dedup import keep_first
 from assayhouse.plans.layers.bronze import CUSTOMER_FIELDS
-from assayhouse.plans.layers.silver import SILVER_SCHEMA, as_customers, first_per_email, insert_if_absent, set_aside_nulls
+from assayhouse.plans.layers.silver import (
+    SILVER_SCHEMA,
+    as_customers,
+    first_per_email,
+    insert_if_absent,
+    set_aside_nulls,
+)
 from assayhouse.plans.privacy.suppression import without_suppressed
 from assayhouse.sources import landing
-from assayhouse.sources.tables import Table
+from assayhouse.storage.tables import Table
 from assayhouse.streaming.batches import StreamSettings, for_each_batch
 
-LANDED_SCHEMA = "path string, file_id bigint, position bigint, name string, email string, ingestion_timestamp timestamp_ntz"
+LANDED_SCHEMA = """
+    path string, file_id bigint, position bigint, name string, email string, ingestion_timestamp timestamp_ntz"""
 
 
-def ingest_landed_files(folder: str, bronze: Table, settings: StreamSettings, files_per_batch: int | None = None) -> StreamingQuery:
+def ingest_landed_files(
+    folder: str, bronze: Table, settings: StreamSettings, files_per_batch: int | None = None
+) -> StreamingQuery:
     """Append the records of CSV files as they land: the first per email ever seen, and all without an email."""
     bronze.create(LANDED_SCHEMA)
 
@@ -25,7 +34,7 @@ def ingest_landed_files(folder: str, bronze: Table, settings: StreamSettings, fi
         return rows.withColumn("identity", F.struct("email", place.alias("place")))
 
     def ingest(lines: DataFrame) -> None:
-        records = data_records(landing.records_of_lines(lines, CUSTOMER_FIELDS), CUSTOMER_FIELDS)
+        records = data_records(landing.records_of_lines(lines, folder, CUSTOMER_FIELDS), CUSTOMER_FIELDS)
         first = keep_first(records, "email", ["landed_at", "file_id", "path", "position"])
         stored = bronze.read()
         new = with_identity(first).join(with_identity(stored).select("identity"), "identity", "left_anti")
@@ -41,7 +50,8 @@ def insert_customers(
     silver.create(SILVER_SCHEMA)
 
     def insert(records: DataFrame) -> None:
-        usable = set_aside_nulls(without_suppressed(records, "email", "record_id", suppression), quarantine, "record_id")
+        allowed = without_suppressed(records, "email", "record_id", suppression)
+        usable = set_aside_nulls(allowed, quarantine, "record_id")
         insert_if_absent(first_per_email(as_customers(usable, "record_id", F.col("received_at"))), silver)
 
     records = feed.select("record_id", "load_id", "received_at", *CUSTOMER_FIELDS)

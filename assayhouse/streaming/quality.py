@@ -13,15 +13,19 @@ from assayhouse.functions.times import from_epoch, slot_of
 from assayhouse.operators.merge import upsert
 from assayhouse.plans.quality.checks import count_nulls, rate_nulls
 from assayhouse.plans.quality.runs import RUN_ORDER, checked_runs
-from assayhouse.sources.scratch import materialize
-from assayhouse.sources.tables import Table
+from assayhouse.storage.scratch import materialize
+from assayhouse.storage.tables import Table
 from assayhouse.streaming.batches import StreamSettings, for_each_batch
 
 _HOUR = timedelta(hours=1)
 
 
 def alert_on_nulls(
-    feed: DataFrame, columns: Sequence[str], alerts: Table, settings: StreamSettings, max_null_rate: Decimal = policy.MAX_NULL_RATE
+    feed: DataFrame,
+    columns: Sequence[str],
+    alerts: Table,
+    settings: StreamSettings,
+    max_null_rate: Decimal = policy.MAX_NULL_RATE,
 ) -> StreamingQuery:
     """Keep one alert per hour, source and column with too many nulls. Late records can raise or withdraw one."""
     hour = from_epoch(slot_of(F.col("received_at"), _HOUR), _HOUR).alias("hour_start")

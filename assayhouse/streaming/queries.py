@@ -1,73 +1,83 @@
-"""The streaming jobs, each run until it has worked off a table of an input folder."""
+"""The streaming jobs, each run until it has worked off a table of an input folder.
+
+Run again with the same warehouse, a query goes on from where it stopped.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 
-from assayhouse.plans.layers.bronze import BRONZE_TABLE
 from assayhouse.plans.layers.silver import FEED_QUARANTINE_TABLE, SILVER_TABLE
-from assayhouse.sources import scratch
+from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE
 from assayhouse.sources.inputs import input_path, landing_folder, stream_input
-from assayhouse.sources.tables import Warehouse
+from assayhouse.storage.tables import Table, Warehouse
 from assayhouse.streaming import layers, quality, security
 from assayhouse.streaming.batches import StreamSettings
 
 
-def stream_bronze_ingest(spark: SparkSession, folder: str) -> DataFrame:
+def stream_bronze_ingest(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bronze after the CSV files have been ingested as they landed, the first record per email winning."""
-    bronze = Warehouse.temporary(spark).table(BRONZE_TABLE)
-    layers.ingest_landed_files(landing_folder(spark, folder), bronze, _from_start(spark)).awaitTermination()
+    warehouse = warehouse or Warehouse.temporary(spark)
+    bronze = warehouse.table("bronze.customers_landed")
+    layers.ingest_landed_files(landing_folder(warehouse, folder), bronze, _progress_of(bronze)).awaitTermination()
     return bronze.read().drop("path")
 
 
-def stream_silver_insert(spark: SparkSession, folder: str) -> DataFrame:
+def stream_silver_insert(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Silver after new customers have been inserted as their source records arrived."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     silver = warehouse.table(SILVER_TABLE).adopt(input_path(folder, "customers_clean"))
+    quarantine, suppression = warehouse.table(FEED_QUARANTINE_TABLE), warehouse.table(SUPPRESSION_TABLE)
     feed = stream_input(spark, folder, "customer_feed")
-    layers.insert_customers(feed, silver, warehouse.table(FEED_QUARANTINE_TABLE), _from_start(spark)).awaitTermination()
+    layers.insert_customers(feed, silver, quarantine, _progress_of(silver), suppression).awaitTermination()
     return silver.read()
 
 
-def stream_null_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_null_alerts(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The P1 alerts for hours in which a source sent over 5% null names, emails or phones."""
-    alerts = Warehouse.temporary(spark).table("alerts.null_rates", dated_by="hour_start")
+    warehouse = warehouse or Warehouse.temporary(spark)
+    alerts = warehouse.table("alerts.null_rates", dated_by="hour_start")
     feed = stream_input(spark, folder, "customer_feed")
-    quality.alert_on_nulls(feed, ["name", "email", "phone"], alerts, _from_start(spark)).awaitTermination()
+    quality.alert_on_nulls(feed, ["name", "email", "phone"], alerts, _progress_of(alerts)).awaitTermination()
     return alerts.read()
 
 
-def stream_dataset_status(spark: SparkSession, folder: str) -> DataFrame:
+def stream_dataset_status(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The live status table: whether each dataset's latest load passed its quality gate."""
-    status = Warehouse.temporary(spark).table("governance.dataset_status")
-    quality.track_dataset_status(stream_input(spark, folder, "dataset_runs"), status, _from_start(spark)).awaitTermination()
+    warehouse = warehouse or Warehouse.temporary(spark)
+    status = warehouse.table("governance.dataset_status")
+    runs = stream_input(spark, folder, "dataset_runs")
+    quality.track_dataset_status(runs, status, _progress_of(status)).awaitTermination()
     return status.read()
 
 
-def stream_audit_archive(spark: SparkSession, folder: str) -> DataFrame:
+def stream_audit_archive(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The append-only archive that holds every request of the audit stream exactly once."""
-    archive = Warehouse.temporary(spark).table("audit.archive", dated_by="ts")
+    warehouse = warehouse or Warehouse.temporary(spark)
+    archive = warehouse.table("audit.archive", dated_by="ts")
     details = ["ts", "received_at", "user_id", "role", "dataset", "action", "outcome", "source_ip"]
     log = stream_input(spark, folder, "audit_log").select("request_id", *details)
-    security.archive_requests(log, archive, _from_start(spark)).awaitTermination()
+    security.archive_requests(log, archive, _progress_of(archive)).awaitTermination()
     return archive.read().select("request_id", "log_date", *details)
 
 
-def stream_denial_alerts(spark: SparkSession, folder: str) -> DataFrame:
+def stream_denial_alerts(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The alerts for users who were denied five times within ten minutes."""
-    warehouse = Warehouse.temporary(spark)
-    seen, alerts = warehouse.table("audit.denials", dated_by="ts"), warehouse.table("alerts.denials", dated_by="window_start")
-    security.alert_on_denials(stream_input(spark, folder, "audit_log"), seen, alerts, _from_start(spark)).awaitTermination()
+    warehouse = warehouse or Warehouse.temporary(spark)
+    seen = warehouse.table("audit.denials", dated_by="ts")
+    alerts = warehouse.table("alerts.denials", dated_by="window_start")
+    log = stream_input(spark, folder, "audit_log")
+    security.alert_on_denials(log, seen, alerts, _progress_of(alerts)).awaitTermination()
     return alerts.read()
 
 
-def stream_admin_then_export(spark: SparkSession, folder: str) -> DataFrame:
+def stream_admin_then_export(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The alerts for users who exported a dataset within an hour of an admin action on it."""
-    warehouse = Warehouse.temporary(spark)
+    warehouse = warehouse or Warehouse.temporary(spark)
     seen = warehouse.table("audit.privileged_requests", dated_by="ts")
     alerts = warehouse.table("alerts.admin_then_export", dated_by="admin_at")
     log = stream_input(spark, folder, "audit_log")
-    security.alert_on_admin_then_export(log, seen, alerts, _from_start(spark)).awaitTermination()
+    security.alert_on_admin_then_export(log, seen, alerts, _progress_of(alerts)).awaitTermination()
     return alerts.read()
 
 
-def _from_start(spark: SparkSession) -> StreamSettings:
-    return StreamSettings(scratch.new_folder(spark, "stream-progress"))
+def _progress_of(table: Table) -> StreamSettings:
+    return StreamSettings(f"{table.path}/stream")

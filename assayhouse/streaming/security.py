@@ -1,4 +1,4 @@
-"""The audit archive and the security alerts. All tables here must be dated: requests by ``ts``, alerts by their time."""
+"""The audit archive and the security alerts. The tables of requests must be dated by ``ts``."""
 
 from datetime import timedelta
 
@@ -10,8 +10,8 @@ from assayhouse.functions.times import day_of, slot_of
 from assayhouse.operators.joins import salted_join
 from assayhouse.operators.merge import append_absent, days_touched, upsert
 from assayhouse.plans.audit.requests import dataset_uses, denied
-from assayhouse.sources.scratch import materialize
-from assayhouse.sources.tables import Table
+from assayhouse.storage.scratch import materialize
+from assayhouse.storage.tables import Table
 from assayhouse.streaming.batches import StreamSettings, for_each_batch
 
 

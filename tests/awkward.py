@@ -17,6 +17,9 @@ CLOCKS_GO_FORWARD = datetime(2024, 3, 10, 2, 30)
 EDGES = [NOW, datetime(2025, 1, 1), datetime(2024, 10, 1), NOW - timedelta(days=365), CLOCKS_GO_FORWARD]
 
 NAMES = ["Ann", "ann", " Ann ", "Bo", "Éa", "éa", "", " ", 'Cy "C", Jr', "Di\nDi", "NULL", "😀 Ed", "Ж" * 3000]
+BAD_EMAILS = ["", " ", "a@b", "@x.io", "a@@x.io", "a@", "a@ Y.io@"]
+BIRTH_DATES = ["1984-02-29", "1984-02-29", "1985-02-29", "1984-2-3", "0000-01-01", "1990-01-01\n", ""]
+AMOUNTS = ["0", "-0", "-0.01", "99.99", "100", "1000.00", "1e3", "٣", "5.123"]
 DATASETS = ["silver.customers_clean", "Silver.customers_clean", *(f"d{number}" for number in range(14))]
 ROLES = [f"role{number}" for number in range(8)]
 USERS = list(range(1, 13))
@@ -65,7 +68,7 @@ class _Draw(random.Random):
         return self.one(str, str, str, str.upper, " {} ".format)(f"{local}@x.io")
 
     def email(self):
-        return self.good_email() if self.random() < 0.8 else self.one("", " ", "a@b", "@x.io", "a@@x.io", "a@", "a@ Y.io@")
+        return self.good_email() if self.random() < 0.8 else self.choice(BAD_EMAILS)
 
     def dataset(self):
         return self.choice(self.one(DATASETS[:3], [*DATASETS, "unlisted"]))
@@ -73,7 +76,7 @@ class _Draw(random.Random):
 
 def _customer_files(draw):
     def content():
-        header = draw.one(["name", "email"], ["email", "name"], ["x", "email", "name", "y"], ["Name", "email"], ["name"])
+        header = draw.one("name,email", "email,name", "x,email,name,y", "Name,email", "name").split(",")
         text = io.StringIO()
         ending = draw.one("\n", "\r\n")
         writer = csv.writer(text, lineterminator=ending, quoting=draw.one(csv.QUOTE_ALL, csv.QUOTE_MINIMAL))
@@ -83,7 +86,8 @@ def _customer_files(draw):
             writer.writerow(draw.one(record, record, record, record[:1], [*record, "# a\\"], []))
         return draw.one("", "", "\ufeff", ending) + text.getvalue().removesuffix(draw.one("", ending))
 
-    contents = [None, "", "\ufeff", "\r\n\n", "email,name,email\nx@x.io,Ann,a@x.io\nb@x.io,Bo", *(content() for _ in range(25))]
+    contents = [None, "", "\ufeff", "\r\n\n", "email,name,email\nx@x.io,Ann,a@x.io\nb@x.io,Bo"]
+    contents += [content() for _ in range(25)]
     return [(3 * number - 7, "landing/same.csv", draw.time(), text) for number, text in enumerate(contents)]
 
 
@@ -99,10 +103,10 @@ def _customer_feed(draw):
             draw.choice(NAMES[:6]) if clean else draw.maybe(draw.choice(NAMES)),
             draw.good_email() if clean else draw.maybe(draw.email()),
             draw.maybe(draw.one("000", "n/a", "", f"+9 {draw.randrange(400)}", f"9-{draw.randrange(400)}"), 0.3),
-            draw.maybe(draw.one("1984-02-29", "1984-02-29", "1985-02-29", "1984-2-3", "0000-01-01", "1990-01-01\n", "")),
+            draw.maybe(draw.choice(BIRTH_DATES)),
             draw.maybe(draw.one("de", "DE", "DE", "fr", f"x{load}"), 0.1),
             None if load == 7 else draw.one("10115", "10117", "10", "2"),
-            None if load == 4 else draw.maybe(draw.one("0", "-0", "-0.01", "99.99", "100", "1000.00", "1e3", "٣", "5.123")),
+            None if load == 4 else draw.maybe(draw.choice(AMOUNTS)),
             draw.maybe(draw.one("true", "FALSE", "yes", "", "true ")),
             draw.maybe(draw.choice(EDGES)),
         )

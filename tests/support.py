@@ -4,7 +4,7 @@ import csv
 import io
 from collections import Counter
 from contextlib import contextmanager
-from itertools import count
+from itertools import count, zip_longest
 from pathlib import Path
 from unittest.mock import patch
 from urllib.parse import unquote, urlparse
@@ -17,8 +17,8 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from assayhouse import Warehouse
-from assayhouse.sources import filesystem
 from assayhouse.sources.inputs import SCHEMAS, input_path
+from assayhouse.storage import filesystem
 
 
 class Stopped(Exception):
@@ -28,7 +28,8 @@ class Stopped(Exception):
 def arrow_table(schema, rows):
     """Rows, as tuples or as dicts whose absent columns are null, under a DDL schema or an input table's."""
     fields = to_arrow_schema(StructType.fromDDL(SCHEMAS.get(schema, schema)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows], fields)
+    records = [row if isinstance(row, dict) else dict(zip(fields.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, fields)
 
 
 def frame(spark, schema, rows):
@@ -82,11 +83,8 @@ def parse_csv(content):
 def customers_in(content):
     """The name and email of a file's records."""
     header, *records = parse_csv(content) or [[]]
-    places = {name: place for place, name in enumerate(header)}
-    return [
-        tuple(record[places[name]] if places.get(name, len(record)) < len(record) else None for name in ("name", "email"))
-        for record in records
-    ]
+    bound = (dict(zip_longest(header, record)) for record in records)
+    return [(fields.get("name"), fields.get("email")) for fields in bound]
 
 
 def reopened(warehouse):
@@ -134,3 +132,8 @@ def _stop(table, after, published):
 def local_files(result):
     """The files that a DataFrame reads."""
     return [Path(unquote(urlparse(uri).path)) for uri in result.inputFiles()]
+
+
+def plan_of(result):
+    """The physical plan; for a result that has been collected, the one that really ran."""
+    return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

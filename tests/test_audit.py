@@ -52,15 +52,18 @@ def test_audit_centralize(spark, inputs):
 def test_no_damaged_line_stops_the_job_or_slips_through(spark, tmp_path):
     # These lines, intact and damaged, are made up for the test.
     iam = '{"time": "2024-03-10T02:30:00.5-05:00", "event": "Login"%s}'
+    extras = ['"actor": null', '"actor": "ann"', '"actor": {"role": "\\u00e9"}', '"ip": 7', '"ip": ""', ""]
+    extras += ['"ip": "7"', '"ip": true', '"event": "read"', '"other": {"a": [1]}']
+    changes = [("-05:00", ""), (":00.5", ""), ("03-10", "02-30"), ('"', "'")]
+    times = ["2024-03-10 02:30:00", "2024-3-1 2:30:00", "2024-01-01 24:00:00"]
     lines = {
         "iam": [
-            *(iam % extra for extra in ("", ', "actor": null', ', "actor": "ann"', ', "ip": 7', ', "ip": ""', ",")),
-            *(iam % extra for extra in (', "event": "read"', ', "other": {"a": [1]}', ', "actor": {"role": "\\u00e9"}')),
-            *(form % (iam % "") for form in ("%s junk", "[%s]", " %s\n", "%s}", "%.40s")),
-            *((iam % "").replace(*change) for change in (("-05:00", ""), (":00.5", ""), ("03-10", "02-30"), ('"', "'"))),
+            *(iam % f", {extra}" for extra in extras),
+            *(form % (iam % "") for form in ("%s", "%s junk", "[%s]", " %s\n", "%s}", "%.40s")),
+            *((iam % "").replace(*change) for change in changes),
             "null",
         ],
-        "database": [f"{time}|a|||READ|ip|r{tail}" for time in ("2024-03-10 02:30:00", "2024-3-1 2:30:00", "2024-01-01 24:00:00") for tail in ("", "|")],
+        "database": [f"{time}|a|||READ|ip|r{tail}" for time in times for tail in ("", "|")],
         "gateway": [
             "ts=1710037800123 action=Read req=a=b junk  xuser=no user=a user=",
             "action=read ts=1710037800123 ts=17100378001",
@@ -79,7 +82,8 @@ def test_centralizing_again_adds_no_line_twice(spark, warehouse, awkward_inputs)
         parsing.centralize(lines.where("line_id < 50"), central, quarantine)
     for _ in range(2):
         parsing.centralize(lines, central, quarantine)
-    assert bag(rows_of(central.read(), "line_id") + rows_of(quarantine.read(), "line_id")) == bag(rows_of(lines, "line_id"))
+    stored = rows_of(central.read(), "line_id") + rows_of(quarantine.read(), "line_id")
+    assert bag(stored) == bag(rows_of(lines, "line_id"))
     assert set(rows_of(quarantine.read())) < set(rows_of(lines))
 
 
@@ -147,7 +151,8 @@ def test_the_sample_depends_on_the_seed_alone_and_favours_no_request(spark):
     log = [{"request_id": number, "ts": NOW, "action": "read"} for number in range(4000)]
 
     def drawn(rows, seed):
-        return sorted(request for (request,) in rows_of(reports.review_sample(frame(spark, "audit_log", rows), 400, seed), "request_id"))
+        chosen = reports.review_sample(frame(spark, "audit_log", rows), 400, seed)
+        return sorted(request for (request,) in rows_of(chosen, "request_id"))
 
     sample = drawn(log, seed=1)
     assert sample == drawn(log[::-1] + log[:1000] * 3, seed=1) != drawn(log, seed=2)
@@ -157,8 +162,9 @@ def test_the_sample_depends_on_the_seed_alone_and_favours_no_request(spark):
 def test_a_stopped_purge_loses_nothing_and_a_finished_one_leaves_other_months_alone(spark, warehouse):
     year_ago = NOW - timedelta(days=365)
     times = [year_ago - timedelta(microseconds=1), year_ago - timedelta(days=5), year_ago]
-    log = [(n, time, time, 7, "role", dataset, "read") for n, (time, dataset) in enumerate(zip(times, ["short", "long", None]))]
-    catalog = frame(spark, "dataset_catalog", [{"dataset": "short", "retention_days": 30}, {"dataset": "long", "retention_days": 370}])
+    datasets = ["short", "long", None]
+    log = [(number, time, time, 7, "role", datasets[number], "read") for number, time in enumerate(times)]
+    catalog = frame(spark, "dataset string, retention_days int", [("short", 30), ("long", 370)])
     store = warehouse.table("audit.requests", dated_by="ts")
     before = rows_of(store.replace(frame(spark, "audit_log", log)))
     purged, untouched = (local_files(store.read_months([time.date()])) for time in times[1:])
@@ -166,7 +172,7 @@ def test_a_stopped_purge_loses_nothing_and_a_finished_one_leaves_other_months_al
         retention.purge_expired(store, catalog, NOW)
     assert bag(rows_of(store.read())) == bag(before)
 
-    expired = [sum(count for (count,) in rows_of(retention.purge_expired(store, catalog, NOW), "expired")) for _ in range(2)]
+    expired = [retention.purge_expired(store, catalog, NOW).agg({"expired": "sum"}).first()[0] for _ in range(2)]
     assert expired == [1, 0] and sorted(rows_of(store.read())) == sorted(before)[1:]
     assert set(untouched) < set(local_files(store.read())) and not any(file.exists() for file in purged)
 

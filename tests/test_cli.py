@@ -20,7 +20,7 @@ def test_a_platforms_week(spark, tmp_path, capsys, monkeypatch):
     inputs = write_inputs(tmp_path / "inputs", subject_requests=[(1, "gone@x.io", "erase", NOW)])
     assert [line.split(":")[0] for line in run("erase", inputs, warehouse)] == ["still to be disposed of"] * 2
     write_files(source, {"web_2.csv": "email,name\nb@x.io,B\n"})
-    assert run("load", source, warehouse)[-1] == "silver: 1 rows inserted"
+    assert run("load", source, warehouse) == ["bronze: 2 rows inserted", "silver: 1 rows inserted"]
     assert run("gold", warehouse) == ["gold: 1 rows"]
 
     database = jdbc.Database.in_process(spark, "command_line")

@@ -84,8 +84,8 @@ def test_very_long_fields_and_records_are_read_whole(spark, tmp_path, max_whole_
     assert rows_of(records, *FIELDS) == [('x"' * 200_000, "a@x.io")]
 
 
-def test_unpacked_files_keep_their_id_time_and_bytes(spark, awkward_inputs):
-    found = landing.read_contents(spark, landing_folder(spark, awkward_inputs))
+def test_unpacked_files_keep_their_id_time_and_bytes(spark, warehouse, awkward_inputs):
+    found = landing.read_contents(spark, landing_folder(warehouse, awkward_inputs))
     assert bag(rows_of(found, "file_id", "landed_at", "content")) == bag(
         (file["file_id"], file["landed_at"], file["content"]) for file in files_of(awkward_inputs) if file["content"]
     )
@@ -161,11 +161,13 @@ def test_subject_erase_files(spark, inputs):
     def subject(email):
         return (email or "").strip(" ").lower()
 
-    erased = {subject(case["email"]) for case in input_rows(inputs, "subject_requests") if case["kind"] == "erase"} - {""}
+    cases = input_rows(inputs, "subject_requests")
+    erased = {subject(case["email"]) for case in cases if case["kind"] == "erase"} - {""}
     expected = {}
     for file in files_of(inputs):
         header, *records = parse_csv(file["content"]) or [[]]
-        kept = [record for record, (_, email) in zip(records, customers_in(file["content"])) if subject(email) not in erased]
+        customers = customers_in(file["content"])
+        kept = [record for record, (_, email) in zip(records, customers) if subject(email) not in erased]
         if kept != records:
             expected[file["file_id"]] = (len(records) - len(kept), len(kept), [header, *kept])
     found = rows_of(subject_erase_files(spark, inputs))

@@ -12,13 +12,13 @@ from tests.support import frame, rows_of
 
 
 def apply(spark, function, values, data_type="string"):
-    return dict(rows_of(frame(spark, f"value {data_type}", zip(values)), "value", function(F.col("value")).alias("result")))
+    return dict(rows_of(frame(spark, f"value {data_type}", zip(values)).withColumn("result", function(F.col("value")))))
 
 
 def test_an_email_is_judged_by_how_it_begins(spark):
     valid = ["a@b.c", "a b@c d.e f", "a@b.c@d", "a@b..", "é\n@\n.\n"]
     invalid = [None, "", "a@b", "@b.c", "a@.c", "a@b.", "a@@b.c", "x@a@b.c", "x@\na@b.c"]
-    assert apply(spark, text.is_valid_email, valid + invalid) == dict.fromkeys(valid, True) | dict.fromkeys(invalid, False)
+    assert apply(spark, text.is_valid_email, valid + invalid) == {email: email in valid for email in valid + invalid}
 
 
 @pytest.mark.parametrize(
@@ -65,7 +65,8 @@ def test_clock_slots_round_down_before_1970_and_ignore_daylight_saving(spark):
         datetime(2024, 3, 10, 2, 30): datetime(2024, 3, 10, 2),
         datetime(2024, 11, 3, 1): datetime(2024, 11, 3, 1),
     }
-    assert apply(spark, lambda time: times.from_epoch(times.slot_of(time, hour), hour), starts, "timestamp_ntz") == starts
+    found = apply(spark, lambda time: times.from_epoch(times.slot_of(time, hour), hour), starts, "timestamp_ntz")
+    assert found == starts
 
 
 def test_a_time_with_a_zone_becomes_utc(spark):

@@ -13,7 +13,8 @@ EARLIER = NOW - timedelta(days=10)
 
 def test_the_gate_publishes_at_exactly_the_pass_rate_and_only_once(spark, warehouse):
     good, bad = ("A", "a@x.io"), (None, "a@x.io")
-    rows = frame(spark, "day int, name string, email string", [(1, *bad), (2, *bad), *[(1, *good)] * 199, *[(2, *good)] * 198])
+    records = [(1, *bad), *[(1, *good)] * 199, (2, *bad), *[(2, *good)] * 198]
+    rows = frame(spark, "day int, name string, email string", records)
     names = ("governance.status", "published.customers")
     status, published = map(warehouse.table, names)
     with stop_before_publishing(published):
@@ -23,7 +24,8 @@ def test_the_gate_publishes_at_exactly_the_pass_rate_and_only_once(spark, wareho
     for _ in range(2):
         status, published = map(reopened(warehouse).table, names)
         report = run_gate(rows, "day", customer_rules(), status, published)
-        assert sorted(rows_of(report, "day", "status", "published_rows")) == [(1, "published", 199), (2, "DQ-failed", 0)]
+        verdicts = sorted(rows_of(report, "day", "status", "published_rows"))
+        assert verdicts == [(1, "published", 199), (2, "DQ-failed", 0)]
     assert bag(rows_of(published.read())) == {(1, *good): 199}
 
 
@@ -32,7 +34,8 @@ def test_tagging_keeps_other_columns_and_notifies_once(spark, warehouse):
         {"dataset": "failing", "layer": "gold", "owner_id": 7, "stewards": ["ann"], "tags": ["z", None, "a"]},
         {"dataset": "mended", "layer": "gold", "tags": ["DQ-failed", "b", "DQ-failed"]},
     ]
-    runs = frame(spark, "dataset_runs", [(1, "failing", NOW, NOW, "succeeded", 100, 1), (2, "mended", NOW, NOW, "succeeded", 200, 1)])
+    history = [(1, "failing", NOW, NOW, "succeeded", 100, 1), (2, "mended", NOW, NOW, "succeeded", 200, 1)]
+    runs = frame(spark, "dataset_runs", history)
     catalog, notifications = warehouse.table("governance.catalog"), warehouse.table("governance.notifications")
     before = catalog.replace(frame(spark, "dataset_catalog", records))
     with stop_before_publishing(catalog):
@@ -40,14 +43,15 @@ def test_tagging_keeps_other_columns_and_notifies_once(spark, warehouse):
 
     changes = [dict(rows_of(sync_failed_tags(catalog, runs, notifications), "dataset", "change")) for _ in range(2)]
     assert changes == [{"failing": "tagged", "mended": "cleared"}, {"failing": "none", "mended": "none"}]
-    assert dict(rows_of(catalog.read(), "dataset", "tags")) == {"failing": ["z", None, "a", "DQ-failed"], "mended": ["b"]}
+    tags = dict(rows_of(catalog.read(), "dataset", "tags"))
+    assert tags == {"failing": ["z", None, "a", "DQ-failed"], "mended": ["b"]}
     assert sorted(rows_of(catalog.read().drop("tags"))) == sorted(rows_of(before.drop("tags")))
     assert rows_of(notifications.read()) == [("failing", 1, 7, ["ann"])]
 
 
 def test_revocations_are_applied_and_logged_once(spark, warehouse):
     records = [
-        {"grant_id": number, "principal_id": 5, "dataset": "d", "granted_at": EARLIER, "reviews": [(EARLIER, EARLIER, decision)]}
+        {"grant_id": number, "principal_id": 5, "dataset": "d", "reviews": [(EARLIER, EARLIER, decision)]}
         for number, decision in enumerate(["revoke", "reauthorize"])
     ]
     grants, evidence = warehouse.table("governance.grants"), warehouse.table("audit.revocations")
@@ -63,7 +67,8 @@ def test_the_review_report_lists_due_and_overdue_grants_with_their_owner(spark,
     granted = [datetime(2024, 11, 30), datetime(2025, 1, 8), datetime(2025, 1, 9)]
     grants = frame(spark, "access_grants", [(number, 5, "d", True, time) for number, time in enumerate(granted)])
     catalog = frame(spark, "dataset_catalog", [{"dataset": "d", "owner_id": 7}])
-    report = publish_due_reviews(review_schedule(grants, frame(spark, "audit_log", []), catalog, NOW), warehouse.table("governance.due"))
+    schedule = review_schedule(grants, frame(spark, "audit_log", []), catalog, NOW)
+    report = publish_due_reviews(schedule, warehouse.table("governance.due"))
     assert sorted(rows_of(report.selectExpr("reviewer_id", "string(due_on)", "state"))) == [
         (7, "2025-02-28", "overdue"),
         (7, "2025-04-08", "due"),

@@ -19,7 +19,7 @@ from assayhouse.plans.layers.silver import (
 )
 from assayhouse.plans.quality.gate import STATUS_TABLE
 from assayhouse.sources.inputs import input_path, read_input
-from assayhouse.sources.tables import TableNotFound
+from assayhouse.storage.tables import TableNotFound
 from tests.support import bag, frame, reopened, rows_of, run_sql, stop_before_publishing, write_files
 
 MONDAY, TUESDAY = datetime(2025, 3, 3), datetime(2025, 3, 4)
@@ -47,7 +47,8 @@ def customers(silver):
 
 def feed_of(spark, records):
     """A feed from tuples of load, name and email."""
-    return frame(spark, "customer_feed", [(n, load, MONDAY, "web", *rest) for n, (load, *rest) in enumerate(records, 1)])
+    rows = [(record_id, load, MONDAY, "web", name, email) for record_id, (load, name, email) in enumerate(records, 1)]
+    return frame(spark, "customer_feed", rows)
 
 
 @pytest.mark.parametrize(
@@ -138,7 +139,7 @@ def test_a_replay_reports_rejected_loads_and_resumes_after_a_stop(spark, warehou
         replay_exports(feed, bronze, silver)
     bronze, silver = map(reopened(warehouse).table, (BRONZE_TABLE, SILVER_TABLE))
     outcomes = replay_exports(feed, bronze, silver)
-    assert {load: inserted is not None for load, inserted in outcomes.items()} == {4: False, 7: False, 8: True, 20: False}
+    assert outcomes.pop(8) > 0 and outcomes == {4: None, 7: None, 20: None}
     assert bag(rows_of(silver.read())) == bag(run_sql(awkward_inputs, expected_sql(queries.silver_load_replay))[1])
 
 

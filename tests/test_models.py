@@ -24,15 +24,18 @@ HELD_OUT_RUNS = """
     SELECT run_id, dataset, rows_written, median(rows_written) FILTER (recency > 3) OVER (PARTITION BY dataset)
     FROM ranked QUALIFY recency <= 3 AND count(*) OVER (PARTITION BY dataset) >= 13"""
 USER_DAYS = """
-    SELECT user_id, ts::DATE, count(DISTINCT request_id), min(verdict) FROM audit_log WHERE user_id IS NOT NULL GROUP BY ALL"""
+    SELECT user_id, ts::DATE, count(DISTINCT request_id), min(verdict)
+    FROM audit_log WHERE user_id IS NOT NULL GROUP BY ALL"""
 NEW_REQUESTS = "SELECT DISTINCT request_id, user_id, ts, verdict FROM audit_log WHERE ts >= '2025-01-01'"
 
 
 def area_under_curve(scored, judged):
     """Both lists hold the same rows, ending in a score and in a verdict."""
     scores = {row[:-1]: row[-1] for row in scored}
-    abusive, benign = (sorted(scores[row[:-1]] for row in judged if row[-1] == verdict) for verdict in ("abuse", "benign"))
-    return sum(bisect_left(benign, score) + bisect_right(benign, score) for score in abusive) / (2 * len(abusive) * len(benign))
+    abusive = [scores[row[:-1]] for row in judged if row[-1] == "abuse"]
+    benign = sorted(scores[row[:-1]] for row in judged if row[-1] == "benign")
+    wins = sum(bisect_left(benign, score) + bisect_right(benign, score) for score in abusive) / 2
+    return wins / (len(abusive) * len(benign))
 
 
 @pytest.mark.parametrize(
@@ -97,8 +100,9 @@ def test_peer_groups_recover_teams_and_expose_a_stray_grant(spark):
         for account, team in teams.items()
         for dataset in ["everyone", f"team{team}.core", *(f"team{team}.{n}" for n in draw.sample(range(8), 4))]
     ]
-    log = frame(spark, "audit_log", [(n, NOW, NOW, user, None, dataset, "read", "allowed") for n, (user, dataset) in enumerate(uses)])
-    grants = frame(spark, "access_grants", [(1, 0, "team5.core", False, NOW), (2, 0, "team0.core", False, NOW), (3, 99, "everyone", False, NOW)])
+    requests = [(n, NOW, NOW, user, None, dataset, "read", "allowed") for n, (user, dataset) in enumerate(uses)]
+    held = [(1, 0, "team5.core", False, NOW), (2, 0, "team0.core", False, NOW), (3, 99, "everyone", False, NOW)]
+    log, grants = frame(spark, "audit_log", requests), frame(spark, "access_grants", held)
     principals = frame(spark, "iam_principals", [(account, f"user{account}", "person") for account in [*teams, 99]])
     compared = peers.compare_with_peers(log, grants, principals, NOW).collect()
 

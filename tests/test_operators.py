@@ -131,19 +131,21 @@ def breadth_first(links, origin):
     return hops
 
 
-@pytest.mark.parametrize("path_budget", [None, 70, 0])
-def test_shortest_hops_with_cycles_whether_or_not_paths_may_double(spark, path_budget):
+@pytest.mark.parametrize("affordable_rows", [10**6, 70, 0])
+def test_shortest_hops_with_cycles_whether_or_not_paths_may_double(spark, monkeypatch, affordable_rows):
+    monkeypatch.setattr("assayhouse.operators.graph._SMALL_JOIN_ROWS", affordable_rows)
+    monkeypatch.setattr("assayhouse.operators.graph._JOIN_ROWS_PER_LINK", 0)
     draw = random.Random(8)
     links = [(draw.randrange(30), draw.randrange(30)) for _ in range(45)] + [(0, 0), (1, 2), (1, 2)]
     origins = [0, 1, 5, 9, 99]
-    paths = shortest_hops(
-        frame(spark, "origin int, node int", links), frame(spark, "origin int", zip(origins)), path_budget
-    )
-    assert bag(rows_of(paths)) == bag((origin, *path) for origin in origins for path in breadth_first(links, origin).items())
+    paths = shortest_hops(frame(spark, "origin int, node int", links), frame(spark, "origin int", zip(origins)))
+    expected = [(origin, *path) for origin in origins for path in breadth_first(links, origin).items()]
+    assert bag(rows_of(paths)) == bag(expected)
 
 
 def test_shortest_hops_follows_a_long_chain(spark):
-    paths = shortest_hops(frame(spark, "origin int, node int", pairwise(range(301))), frame(spark, "origin int", [(0,)]))
+    chain = frame(spark, "origin int, node int", pairwise(range(301)))
+    paths = shortest_hops(chain, frame(spark, "origin int", [(0,)]))
     assert sorted(rows_of(paths)) == [(0, node, node) for node in range(1, 301)]
 
 

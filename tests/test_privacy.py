@@ -50,7 +50,8 @@ def test_anonymization_reports_the_suppressed_and_takes_null_as_a_value(spark):
 
 
 def test_subject_export(spark, inputs):
-    cases = [case for case in input_rows(inputs, "subject_requests") if case["kind"] == "export" and not case["closed_at"]]
+    requests = input_rows(inputs, "subject_requests")
+    cases = [case for case in requests if case["kind"] == "export" and not case["closed_at"]]
     expected = {
         (case["case_id"], source.table, row[source.key], row[source.name], row[source.email]): {
             name: value.isoformat(timespec="microseconds") if isinstance(value, datetime) else value
@@ -71,7 +72,8 @@ def test_an_export_has_a_folder_per_case_and_lists_the_cases_without_records(spa
     subjects.export_records(requests_for(spark, "export", " A@x.io", "b@x.io", "", None), {BRONZE: rows}, str(tmp_path))
 
     def values(folder, name):
-        return sorted(json.loads(line)[name] for file in (tmp_path / folder).glob("*.json") for line in file.read_text().splitlines())
+        lines = (line for file in (tmp_path / folder).glob("*.json") for line in file.read_text().splitlines())
+        return sorted(json.loads(line)[name] for line in lines)
 
     assert [values(f"cases/case_id={case}", "name") for case in (1, 2)] == [["A"], ["B"]]
     assert values("nothing_found", "case_id") == [3, 4]
@@ -86,16 +88,19 @@ class Platform:
         self.suppression, self.report = warehouse.table("governance.list"), warehouse.table("governance.report")
 
     def fill(self):
-        self.bronze.replace(frame(self.spark, "customers_raw", [(1, "A", "a@x.io"), (2, "G", "Gone@x.io "), (3, "G", "gone@x.io")]))
+        raw = [(1, "A", "a@x.io"), (2, "G", "Gone@x.io "), (3, "G", "gone@x.io")]
+        self.bronze.replace(frame(self.spark, "customers_raw", raw))
         self.silver.replace(frame(self.spark, "customers_clean", [(1, 1, "a", "a@x.io"), (2, 2, "g", "gone@x.io")]))
         return self
 
     def erase(self):
         requests = requests_for(self.spark, "erase", "GONE@x.io", "unknown@x.io")
-        return erasure.erase_subjects(requests, {BRONZE: self.bronze, SILVER: self.silver}, self.suppression, self.report)
+        tables = {BRONZE: self.bronze, SILVER: self.silver}
+        return erasure.erase_subjects(requests, tables, self.suppression, self.report)
 
     def folders_that_mention(self, text):
-        return {file.parent for file in self.root.rglob("*.parquet") if text in str(pq.read_table(file).to_pylist()).lower()}
+        files = self.root.rglob("*.parquet")
+        return {file.parent for file in files if text in str(pq.read_table(file).to_pylist()).lower()}
 
 
 DELETED = [(1, "customers_clean", 1), (1, "customers_raw", 2), (2, "customers_clean", 0), (2, "customers_raw", 0)]
@@ -118,7 +123,8 @@ def test_a_restarted_erasure_finishes_and_names_the_copies_it_may_not_remove(war
         platform.erase()
     restarted = Platform(reopened(warehouse))
     still_stored = {Path(folder.removeprefix("file:")) for folder in restarted.erase()}
-    assert rows_of(restarted.silver.read(), "customer_email") == rows_of(restarted.bronze.read(), "email") == [("a@x.io",)]
+    assert rows_of(restarted.bronze.read(), "email") == [("a@x.io",)]
+    assert rows_of(restarted.silver.read(), "customer_email") == [("a@x.io",)]
     assert sorted(rows_of(restarted.report.read())) == DELETED
     [with_erased_rows] = restarted.folders_that_mention("gone@")
     [never_published] = still_stored - {with_erased_rows}
@@ -127,7 +133,11 @@ def test_a_restarted_erasure_finishes_and_names_the_copies_it_may_not_remove(war
 
 
 def test_erasing_from_files_copies_the_other_files_untouched(spark, tmp_path):
-    files = {"web/a.csv": 'email,name\ngone@x.io,G\n"k@x.io","K\nK",surplus', "b.csv": "\ufeffname,email\n\nB,b@x.io", "empty.csv": ""}
+    files = {
+        "web/a.csv": 'email,name\ngone@x.io,G\n"k@x.io","K\nK",surplus',
+        "b.csv": "\ufeffname,email\n\nB,b@x.io",
+        "empty.csv": "",
+    }
     source = write_files(tmp_path / "landing", files)
     erasure.erase_from_files(requests_for(spark, "erase", "Gone@x.io", "email"), source, str(tmp_path / "cleaned"))
 

@@ -1,47 +1,77 @@
-"""Every query against its plain SQL statement, on realistic, awkward and empty inputs."""
+"""Every query against its plain SQL statement on realistic, awkward and empty inputs, and run twice."""
 
+import inspect
 from concurrent.futures import ThreadPoolExecutor
+from pathlib import Path
 
 import pytest
 
+from assayhouse import Table, Warehouse
 from assayhouse.plans import expected_sql
 from assayhouse.queries import all_queries
-from tests.support import bag, rows_of, run_sql
+from tests.support import bag, plan_of, rows_of, run_sql
 
 QUERIES = all_queries()
 WITH_SQL = [name for name, query in QUERIES.items() if expected_sql(query)]
-FOLDERS = ["sample_inputs", "awkward_inputs", "empty_inputs"]
+STORING = [name for name, query in QUERIES.items() if "warehouse" in inspect.signature(query).parameters]
+UNSCALABLE_STEPS = ["CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython"]
+
+
+def run_ahead(request, run):
+    """Run a fixture's selected cases a few at a time: on small inputs most of a query's time goes into planning."""
+    cases = [item.callspec.params for item in request.session.items if request.fixturename in item.fixturenames]
+    pool = ThreadPoolExecutor(max_workers=5)
+    yield {
+        (case["name"], case["folder"]): pool.submit(run, QUERIES[case["name"]], request.getfixturevalue(case["folder"]))
+        for case in cases
+    }
+    pool.shutdown(cancel_futures=True)
 
 
 @pytest.fixture(scope="module")
 def results(request, spark):
-    """The selected cases, run a few at a time: on small inputs most of a query's time goes into planning."""
+    def run(query, folder):
+        result = query(spark, folder)
+        return result.columns, rows_of(result), plan_of(result)
 
-    def run(name, folder):
-        result = QUERIES[name](spark, folder)
-        return result.columns, rows_of(result)
+    yield from run_ahead(request, run)
 
-    selected = [item.callspec.params for item in request.session.items if "results" in item.fixturenames]
-    pool = ThreadPoolExecutor(max_workers=4)
-    yield {
-        (case["name"], case["folder"]): pool.submit(run, case["name"], request.getfixturevalue(case["folder"]))
-        for case in selected
-    }
-    pool.shutdown(cancel_futures=True)
+
+@pytest.fixture(scope="module")
+def stored_after_each_run(request, spark):
+    def run_once(query, folder, root):
+        query(spark, folder, warehouse=Warehouse(spark, root))
+        tables = (versions.parent for versions in Path(root).glob("*/*/versions"))
+        return {table: sorted(map(repr, rows_of(Table(spark, str(table)).read()))) for table in tables}
+
+    def run_twice(query, folder):
+        root = Warehouse.temporary(spark).root
+        return [run_once(query, folder, root) for _ in range(2)]
+
+    yield from run_ahead(request, run_twice)
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
-@pytest.mark.parametrize("folder", FOLDERS)
+@pytest.mark.parametrize("folder", ["sample_inputs", "awkward_inputs", "empty_inputs"])
 def test_query_agrees_with_its_sql(request, results, name, folder):
-    columns, rows = results[name, folder].result()
+    columns, rows, plan = results[name, folder].result()
     expected_columns, expected_rows = run_sql(request.getfixturevalue(folder), expected_sql(QUERIES[name]))
     assert columns == expected_columns
     assert bag(rows) == bag(expected_rows)
     assert rows or folder == "empty_inputs"
+    assert not [step for step in UNSCALABLE_STEPS if step in plan]
 
 
 @pytest.mark.parametrize("name", [name for name in QUERIES if name not in WITH_SQL])
 @pytest.mark.parametrize("folder", ["empty_inputs"])
 def test_empty_inputs_give_nothing_but_the_seed(results, name, folder):
-    _, rows = results[name, folder].result()
+    _, rows, _ = results[name, folder].result()
     assert len(rows) == (2 if name == "bronze_load" else 0)
+
+
+@pytest.mark.parametrize("name", [name for name in STORING if name != "bronze_load"])
+@pytest.mark.parametrize("folder", ["awkward_inputs"])
+def test_a_second_run_changes_no_stored_table(stored_after_each_run, name, folder):
+    """The exception is a bronze load: every one is a new load, whose records get new ids."""
+    first, second = stored_after_each_run[name, folder].result()
+    assert first == second

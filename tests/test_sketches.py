@@ -37,7 +37,8 @@ def test_cardinality_of_large_empty_and_blank_exports(spark):
 def test_approx_dataset_audience(spark, inputs):
     _, exact = run_sql(
         inputs,
-        """SELECT dataset, grain, date_trunc(grain, ts)::DATE, count(DISTINCT user_id), count(DISTINCT source_ip), max(ts)
+        """SELECT dataset, grain, date_trunc(grain, ts)::DATE,
+                  count(DISTINCT user_id), count(DISTINCT source_ip), max(ts)
            FROM (SELECT *, unnest(['month', 'quarter']) AS grain FROM audit_log)
            WHERE outcome = 'allowed' AND dataset IS NOT NULL GROUP BY ALL""",
     )
@@ -71,6 +72,7 @@ def test_approx_heavy_hitters(spark, inputs):
 
 
 def test_a_value_on_the_threshold_is_found_among_many_rare_ones(spark):
-    rows = spark.range(0, 50_000, 1, 7).selectExpr("if(id < 500, -1, id) AS early", "if(id % 100 = 0, -1, id) AS spread")
+    numbers = spark.range(0, 50_000, 1, 7)
+    rows = numbers.selectExpr("if(id < 500, -1, id) AS early", "if(id % 100 = 0, -1, id) AS spread")
     found = estimates.heavy_hitters(rows, ["early", "spread"])
     assert sorted(rows_of(found)) == [("early", "-1", 500, 50_000), ("spread", "-1", 500, 50_000)]

@@ -3,6 +3,7 @@
 import os
 import random
 from datetime import timedelta
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
@@ -12,7 +13,16 @@ from assayhouse.plans import expected_sql
 from assayhouse.sources.inputs import input_path, stream_input
 from assayhouse.streaming import layers, quality, queries, security
 from assayhouse.streaming.batches import StreamSettings
-from tests.support import arrow_table, bag, input_rows, rows_of, run_sql, stop_after_publishing, stop_before_publishing, write_files
+from tests.support import (
+    arrow_table,
+    bag,
+    input_rows,
+    rows_of,
+    run_sql,
+    stop_after_publishing,
+    stop_before_publishing,
+    write_files,
+)
 
 
 @pytest.fixture
@@ -65,45 +75,49 @@ def test_silver_insert(warehouse, settings, in_three_batches, assert_survives_st
     feed = in_three_batches("customer_feed", order="record_id")
     silver = warehouse.table("silver.clean").adopt(input_path(awkward_inputs, "customers_clean"))
     quarantine = warehouse.table("quarantine.feed")
-    assert_survives_stops(lambda: layers.insert_customers(feed, silver, quarantine, settings), silver, queries.stream_silver_insert)
+    start = partial(layers.insert_customers, feed, silver, quarantine, settings)
+    assert_survives_stops(start, silver, queries.stream_silver_insert)
     _, incomplete = run_sql(awkward_inputs, "SELECT record_id FROM customer_feed WHERE name IS NULL OR email IS NULL")
     assert bag(rows_of(quarantine.read(), "record_id")) == bag(incomplete)
 
 
 def test_null_alerts(warehouse, settings, in_three_batches, assert_survives_stops):
     feed, alerts = in_three_batches("customer_feed"), warehouse.table("alerts.nulls", dated_by="hour_start")
-    columns = ["name", "email", "phone"]
-    assert_survives_stops(lambda: quality.alert_on_nulls(feed, columns, alerts, settings), alerts, queries.stream_null_alerts)
+    start = partial(quality.alert_on_nulls, feed, ["name", "email", "phone"], alerts, settings)
+    assert_survives_stops(start, alerts, queries.stream_null_alerts)
 
 
 def test_dataset_status(warehouse, settings, in_three_batches, assert_survives_stops):
     runs, status = in_three_batches("dataset_runs"), warehouse.table("governance.status")
-    assert_survives_stops(lambda: quality.track_dataset_status(runs, status, settings), status, queries.stream_dataset_status)
+    start = partial(quality.track_dataset_status, runs, status, settings)
+    assert_survives_stops(start, status, queries.stream_dataset_status)
 
 
 def test_audit_archive(warehouse, settings, in_three_batches, assert_survives_stops):
     log, archive = in_three_batches("audit_log"), warehouse.table("audit.archive", dated_by="ts")
-    assert_survives_stops(lambda: security.archive_requests(log, archive, settings), archive, queries.stream_audit_archive)
+    start = partial(security.archive_requests, log, archive, settings)
+    assert_survives_stops(start, archive, queries.stream_audit_archive)
 
 
 def test_denial_alerts(warehouse, settings, in_three_batches, assert_survives_stops):
     log, seen = in_three_batches("audit_log"), warehouse.table("audit.seen", dated_by="ts")
     alerts = warehouse.table("alerts.denials", dated_by="window_start")
-    assert_survives_stops(lambda: security.alert_on_denials(log, seen, alerts, settings), alerts, queries.stream_denial_alerts)
+    start = partial(security.alert_on_denials, log, seen, alerts, settings)
+    assert_survives_stops(start, alerts, queries.stream_denial_alerts)
 
 
 def test_admin_then_export(warehouse, settings, in_three_batches, assert_survives_stops):
     log, seen = in_three_batches("audit_log"), warehouse.table("audit.seen", dated_by="ts")
     alerts = warehouse.table("alerts.exports", dated_by="admin_at")
-    assert_survives_stops(
-        lambda: security.alert_on_admin_then_export(log, seen, alerts, settings), alerts, queries.stream_admin_then_export
-    )
+    start = partial(security.alert_on_admin_then_export, log, seen, alerts, settings)
+    assert_survives_stops(start, alerts, queries.stream_admin_then_export)
 
 
 def test_a_running_monitor_withdraws_an_alert_when_late_records_dilute_the_nulls(warehouse, deliver, tmp_path):
     alerts = warehouse.table("alerts.nulls", dated_by="hour_start")
     feed = deliver("customer_feed", [(0, 1, NOW, "web", None)])
-    monitor = quality.alert_on_nulls(feed, ["name"], alerts, StreamSettings(str(tmp_path / "progress"), timedelta(seconds=0.2)))
+    continuously = StreamSettings(str(tmp_path / "progress"), timedelta(seconds=0.2))
+    monitor = quality.alert_on_nulls(feed, ["name"], alerts, continuously)
     try:
         monitor.processAllAvailable()
         assert rows_of(alerts.read()) == [(NOW, "web", "name", 1, 1, 1.0)]
@@ -119,7 +133,8 @@ def test_landed_files_are_ingested_once_across_restarts(warehouse, settings, tmp
     write_files(folder, {"web_9.csv": 'name,email\n"A\nA",a@x.io\nShort\nEmpty,\n'})
     with stop_after_publishing(bronze, after=1):
         layers.ingest_landed_files(str(folder), bronze, settings).awaitTermination()
-    write_files(folder, {"app/app_1.csv": "email,name\na@x.io,Late\n,Empty again\nA@x.io,Variant\n", "app_2.csv": "name\nShort"})
+    write_files(folder, {"app/app_1.csv": "email,name\na@x.io,Late\n,Empty again\nA@x.io,Variant\n"})
+    write_files(folder, {"app_2.csv": "name\nShort"})
     layers.ingest_landed_files(str(folder), bronze, settings, files_per_batch=1).awaitTermination()
     assert sorted(rows_of(bronze.read(), "file_id", "position", "name", "email")) == [
         (1, 3, "Variant", "A@x.io"),

@@ -8,8 +8,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayhouse.operators.merge import append_absent, upsert
-from assayhouse.sources import scratch
-from assayhouse.sources.tables import ConcurrentChange, TableNotFound
+from assayhouse.storage import scratch
+from assayhouse.storage.tables import ConcurrentChange, TableNotFound
 from tests.support import frame, local_files, reopened, rows_of
 
 JANUARY, FEBRUARY, MARCH = datetime(2024, 1, 31, 23, 59, 59, 999999), datetime(2024, 2, 1), datetime(2024, 3, 10, 2, 30)
@@ -32,7 +32,7 @@ def test_a_table_that_was_never_written_cannot_be_read(warehouse):
 def test_a_write_that_fails_halfway_changes_neither_rows_nor_notes(spark, warehouse, change):
     table = warehouse.table("bronze.numbers")
     table.replace(spark.range(3), step=1)
-    failing = spark.range(0, 100, 1, 4).select(F.when(F.col("id") < 99, F.col("id")).otherwise(F.raise_error("boom")).alias("id"))
+    failing = spark.range(0, 100, 1, 4).selectExpr("if(id < 99, id, raise_error('boom')) AS id")
     with pytest.raises(Exception, match="boom"):
         getattr(table, change)(failing, step=2)
     found = reopened(warehouse).table("bronze.numbers")
