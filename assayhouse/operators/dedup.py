@@ -27,7 +27,7 @@ def keep_first(rows: DataFrame, key: str, order: Sequence[str], within: Sequence
     ``order`` must tell all rows apart. The constraint applies separately to each group of ``within``.
     """
     own_group = F.when(F.col(key).isNull(), F.struct(*order))
-    return first_per_key(rows.withColumn("_own", own_group), [*within, key, "_own"], order).drop("_own")
+    return first_per_key(rows.withColumn("_own", own_group), [key, *within, "_own"], order).drop("_own")
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:

@@ -10,6 +10,7 @@ from assayhouse.operators.ordering import running
 
 DEFAULT_SALTS = 8
 MAX_BROADCAST_ROWS = 100_000
+MAX_BATCH_KEYS = 1_000_000
 
 
 def salted_join(
@@ -40,10 +41,18 @@ def salted_join(
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow summary for broadcast once it has proved small. A larger one is left to a shuffle join."""
-    head = summary.limit(max_rows + 1).toArrow()
-    if head.num_rows > max_rows:
-        return summary
-    return F.broadcast(summary.sparkSession.createDataFrame(head, summary.schema))
+    small = _as_broadcast(summary, max_rows)
+    return summary if small is None else small
+
+
+def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], max_keys: int = MAX_BATCH_KEYS) -> DataFrame:
+    """Cut a large table down, without a shuffle, to the rows whose keys may occur in a small batch.
+
+    Only hashes of the keys are broadcast, so other rows may remain. If the batch proves large, all of them do.
+    """
+    key_hash = F.xxhash64(*keys)
+    hashes = _as_broadcast(batch.select(key_hash.alias("_key_hash")).distinct(), max_keys)
+    return table if hashes is None else table.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
 
 
 def asof_join(
@@ -64,3 +73,8 @@ def asof_join(
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)
+
+
+def _as_broadcast(rows: DataFrame, max_rows: int) -> DataFrame | None:
+    head = rows.limit(max_rows + 1).toArrow()
+    return F.broadcast(rows.sparkSession.createDataFrame(head, rows.schema)) if head.num_rows <= max_rows else None

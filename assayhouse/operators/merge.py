@@ -2,12 +2,12 @@
 
 from collections.abc import Sequence
 from datetime import date, timedelta
-from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.times import day_of
+from assayhouse.operators.joins import narrow_to
 from assayhouse.storage.tables import Table
 
 
@@ -17,17 +17,21 @@ def days_touched(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -
     return [row.day for row in rows.select(F.explode(F.sequence(first, last)).alias("day")).distinct().collect()]
 
 
-def absent_from(table: Table, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose keys the table lacks. In a dated table a key must fix the time: only those days are read."""
+def absent_from(table: Table, rows: DataFrame, keys: Sequence[str], micro_batch: bool = False) -> DataFrame:
+    """The rows whose keys the table lacks. In a dated table a key must fix the time: only those days are read.
+
+    For a ``micro_batch``, which is usually tiny next to the table, the table is narrowed before it is shuffled.
+    """
     if not table.has_files():
         return rows
     stored = table.read_days(days_touched(rows, table.dated_by)) if table.dated_by else table.read()
-    return rows.join(stored.select(*keys), list(keys), "left_anti").select(*rows.columns)
+    known = narrow_to(stored, rows, keys) if micro_batch else stored
+    return rows.join(known.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
 
-def append_absent(table: Table, rows: DataFrame, keys: Sequence[str], **notes: Any) -> DataFrame:
+def append_absent(table: Table, rows: DataFrame, keys: Sequence[str], micro_batch: bool = False) -> DataFrame:
     """Append the rows whose keys the table lacks, and return those as stored."""
-    return table.append(absent_from(table, rows, keys), **notes)
+    return table.append(absent_from(table, rows, keys, micro_batch))
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], keep_if: str | None = None) -> None:

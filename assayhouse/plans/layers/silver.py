@@ -50,9 +50,9 @@ def with_new_keys(customers: DataFrame, after: int) -> DataFrame:
 
 
 @scratch_scope()
-def insert_if_absent(customers: DataFrame, silver: Table) -> int:
+def insert_if_absent(customers: DataFrame, silver: Table, micro_batch: bool = False) -> int:
     """Add the customers, one row per email, that silver does not have yet, and return their number."""
-    return _append_customers(absent_from(silver, customers, ["customer_email"]), silver)
+    return _append_customers(absent_from(silver, customers, ["customer_email"], micro_batch), silver)
 
 
 @scratch_scope()

@@ -15,21 +15,23 @@ from assayhouse.storage.scratch import materialize
 MIN_PEERS = 2
 
 
-def peer_groups(usage: DataFrame, passes: int = 3) -> DataFrame:
+def peer_groups(usage: DataFrame, passes: int = 4) -> DataFrame:
     """Cluster the accounts of ``usage`` (principal_id, dataset, days) into a ``peer_group`` each.
 
     Label propagation on the graph of accounts and datasets: every dataset starts as its own group, then
     accounts and datasets take turns at joining the group that most of their ties lead to. The number of groups
     grows with the organization, and no two accounts are ever compared. A group is named after one of its
-    datasets. Ties to a dataset that nearly everyone uses weigh little.
+    datasets. A tie is divided by the root of both its ends' numbers of ties, so that neither a dataset that
+    everyone uses nor a service that uses everything pulls the groups together.
     """
-    accounts = usage.agg(F.count_distinct("principal_id")).scalar()
-    audiences = usage.groupBy("dataset").agg(F.count("*").alias("audience"))
-    # A dataset that only one account uses says nothing about peers.
-    telling = F.log1p(accounts / F.col("audience")) * (1 - 1 / F.col("audience"))
-    weight = F.ceil(1000 * F.log1p("days") * telling).alias("weight")
-    weighted = salted_join(usage, audiences, ["dataset"], spread_by=["principal_id"])
-    ties = materialize(weighted.select("principal_id", "dataset", weight))
+    weighted = usage
+    for end, other in (("principal_id", "dataset"), ("dataset", "principal_id")):
+        degrees = usage.groupBy(end).agg(F.count("*").alias(f"{end}_ties"))
+        weighted = salted_join(weighted, degrees, [end], spread_by=[other])
+    audience = F.col("dataset_ties")
+    # A dataset that only one account uses says nothing about peers. Whole numbers make the votes repeatable.
+    strength = F.log1p("days") * (1 - 1 / audience) / F.sqrt(audience) / F.sqrt("principal_id_ties")
+    ties = materialize(weighted.select("principal_id", "dataset", F.ceil(1e6 * strength).alias("weight")))
 
     def vote(labelled_ties: DataFrame, voter: str) -> DataFrame:
         votes = labelled_ties.groupBy(voter, "peer_group").agg(F.sum("weight").alias("weight"))

@@ -6,6 +6,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayhouse.operators.csv_records import data_records
 from assayhouse.operators.dedup import keep_first
+from assayhouse.operators.joins import narrow_to
 from assayhouse.plans.layers.bronze import CUSTOMER_FIELDS
 from assayhouse.plans.layers.silver import (
     SILVER_SCHEMA,
@@ -16,6 +17,7 @@ from assayhouse.plans.layers.silver import (
 )
 from assayhouse.plans.privacy.suppression import without_suppressed
 from assayhouse.sources import landing
+from assayhouse.storage.scratch import materialize
 from assayhouse.storage.tables import Table
 from assayhouse.streaming.batches import StreamSettings, for_each_batch
 
@@ -30,14 +32,17 @@ def ingest_landed_files(
     bronze.create(LANDED_SCHEMA)
 
     def with_identity(rows: DataFrame) -> DataFrame:
+        """A record is known by its email, and one without an email by its place in its file."""
         place = F.when(F.col("email").isNull(), F.struct("path", "position"))
         return rows.withColumn("identity", F.struct("email", place.alias("place")))
 
     def ingest(lines: DataFrame) -> None:
         records = data_records(landing.records_of_lines(lines, folder, CUSTOMER_FIELDS), CUSTOMER_FIELDS)
-        first = keep_first(records, "email", ["landed_at", "file_id", "path", "position"])
+        new = with_identity(keep_first(records, "email", ["landed_at", "file_id", "path", "position"]))
         stored = bronze.read()
-        new = with_identity(first).join(with_identity(stored).select("identity"), "identity", "left_anti")
+        if bronze.has_files():
+            new = materialize(new)
+            new = new.join(narrow_to(with_identity(stored), new, ["identity"]), "identity", "left_anti")
         bronze.append(new.withColumnRenamed("landed_at", "ingestion_timestamp").select(*stored.columns))
 
     return for_each_batch(landing.stream_lines(bronze.spark, folder, files_per_batch), ingest, [bronze], settings)
@@ -52,7 +57,8 @@ def insert_customers(
     def insert(records: DataFrame) -> None:
         allowed = without_suppressed(records, "email", "record_id", suppression)
         usable = set_aside_nulls(allowed, quarantine, "record_id")
-        insert_if_absent(first_per_email(as_customers(usable, "record_id", F.col("received_at"))), silver)
+        customers = first_per_email(as_customers(usable, "record_id", F.col("received_at")))
+        insert_if_absent(customers, silver, micro_batch=True)
 
     records = feed.select("record_id", "load_id", "received_at", *CUSTOMER_FIELDS)
     return for_each_batch(records, insert, [silver, quarantine, suppression], settings)

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from assayhouse.functions.times import day_of, slot_of
-from assayhouse.operators.joins import salted_join
+from assayhouse.operators.joins import narrow_to, salted_join
 from assayhouse.operators.merge import append_absent, days_touched, upsert
 from assayhouse.plans.audit.requests import dataset_uses, denied
 from assayhouse.storage.scratch import materialize
@@ -48,8 +48,8 @@ def alert_on_denials(
 
     def recount(batch: DataFrame) -> None:
         _remember(batch, seen)
-        nearby = per_window(seen.read_days(days_touched(batch, "ts", length))).where(F.col("denials") >= min_denials)
-        upsert(alerts, materialize(nearby.join(per_window(batch), keys, "left_semi")), keys)
+        busy = per_window(_around(batch, seen, ["user_id"], length)).where(F.col("denials") >= min_denials)
+        upsert(alerts, materialize(busy.join(per_window(batch), keys, "left_semi")), keys)
 
     denials = log.where(denied() & F.col("user_id").isNotNull()).select("request_id", "ts", "user_id", "action")
     alerts.create(per_window(denials).schema)
@@ -67,7 +67,7 @@ def alert_on_admin_then_export(
     def match(batch: DataFrame) -> None:
         _remember(batch, seen)
         arrived = batch.select("request_id", F.lit(True).alias("arrived")).distinct()
-        nearby = seen.read_days(days_touched(batch, "ts", within)).join(arrived, "request_id", "left")
+        nearby = _around(batch, seen, ["user_id", "dataset"], within).join(arrived, "request_id", "left")
         append_absent(alerts, materialize(_new_pairs(nearby, within)), ["admin_request_id", "export_request_id"])
 
     relevant = dataset_uses(log).where(F.col("action").isin("admin", "export"))
@@ -77,7 +77,12 @@ def alert_on_admin_then_export(
 
 
 def _remember(batch: DataFrame, requests: Table) -> None:
-    append_absent(requests, batch.distinct(), ["request_id"])
+    append_absent(requests, batch.distinct(), ["request_id"], micro_batch=True)
+
+
+def _around(batch: DataFrame, seen: Table, keys: list[str], margin: timedelta) -> DataFrame:
+    """Stored requests, among them all that share their keys with a request of the batch and are near it in time."""
+    return narrow_to(seen.read_days(days_touched(batch, "ts", margin)), batch, keys)
 
 
 def _new_pairs(requests: DataFrame, within: timedelta) -> DataFrame:

@@ -113,6 +113,14 @@ def test_peer_groups_recover_teams_and_expose_a_stray_grant(spark):
     assert [row.peer_group for row in compared if row.principal_id == 99] == [None]
 
 
+def test_a_service_that_uses_everything_does_not_merge_the_teams(spark):
+    draw = random.Random(9)
+    members = [(account, f"{account // 8}.{n}", 2) for account in range(240) for n in draw.sample(range(6), 3)]
+    service = [(-1, dataset, 300) for dataset in {dataset for _, dataset, _ in members}]
+    groups = rows_of(peers.peer_groups(frame(spark, "principal_id int, dataset string, days int", members + service)))
+    assert all(group.startswith(f"{account // 8}.") for account, group in groups if account >= 0)
+
+
 def test_learned_peer_groups_cover_every_used_or_granted_dataset(spark, inputs):
     _, expected = run_sql(
         inputs,

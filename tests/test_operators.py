@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from assayhouse.operators.constraints import NullViolation, require_not_null
 from assayhouse.operators.dedup import keep_first, keep_latest, top_per_key
 from assayhouse.operators.graph import connected_components, shortest_hops
-from assayhouse.operators.joins import asof_join, broadcast_if_small, salted_join
+from assayhouse.operators.joins import asof_join, broadcast_if_small, narrow_to, salted_join
 from assayhouse.operators.ordering import number_rows, preceding, running
 from assayhouse.operators.similarity import one_edit_pairs
 from tests.support import bag, frame, rows_of, spark_settings
@@ -122,6 +122,12 @@ def test_only_a_summary_of_proven_size_is_broadcast(spark, events, shuffled, cap
     assert bag(rows_of(summary)) == bag(events)
 
 
+@pytest.mark.parametrize("max_keys, kept", [(2, {"a", "z"}), (1, {"a", "z", "hot", None})])
+def test_a_table_is_narrowed_only_by_a_batch_of_proven_size(spark, events, shuffled, max_keys, kept):
+    narrowed = narrow_to(shuffled, frame(spark, "key string", zip("aza")), ["key"], max_keys)
+    assert bag(rows_of(narrowed)) == bag(event for event in events if event[0] in kept)
+
+
 def breadth_first(links, origin):
     hops, frontier, distance = {}, {origin}, 0
     while frontier:
