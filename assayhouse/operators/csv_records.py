@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from assayhouse.functions.csv_text import csv_fields, csv_records, ends_in_quotes, field_number
-from assayhouse.operators.joins import salted_join
+from assayhouse.operators.joins import broadcast_if_small, salted_join
 from assayhouse.storage.scratch import materialize
 
 # Whether a quoted field is open after a stretch of text is tracked for both ways the stretch can begin.
@@ -37,21 +37,11 @@ def join_lines(lines: DataFrame, columns: Sequence[str], per_file: Sequence[Colu
     The ``per_file`` columns, which describe a ``file``, are computed once from its header's row.
     """
     traced = materialize(_trace_blocks(lines))
-    trace = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    placed = (
-        traced.join(_chain_blocks(traced), ["file", "block"])
-        .where(trace["open_before"] | ~_is_blank(F.col("line")))
-        .withColumn("position", F.col("earlier_records") + trace["records"] - 1)
-        .withColumn("partial", trace["open_before"] | trace["open_after"])
-    )
-    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))["line"], "\n")
-    of_many_lines = placed.where("partial").groupBy("file", "position").agg(rejoined.alias("line"))
-    of_one_line = placed.where(~F.col("partial")).select(*of_many_lines.columns)
-    records = of_one_line.union(of_many_lines).withColumn("record", F.regexp_replace("line", r"\r\z", "")).drop("line")
-
-    headers = records.where(F.col("position") == 0)
+    blocks = broadcast_if_small(_chain_blocks(traced))
+    leading_blocks = blocks.where(F.col("earlier_records") <= 1)
+    headers = _assemble(traced, leading_blocks).where(F.col("position") == 0)
     files = headers.select("file", *per_file, _layout(F.col("record"), columns).alias("layout"))
-    return salted_join(records, files, ["file"], spread_by=["position"]).drop("file")
+    return salted_join(_assemble(traced, blocks), files, ["file"], spread_by=["position"]).drop("file")
 
 
 def with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -127,3 +117,18 @@ def _chain_blocks(traced: DataFrame) -> DataFrame:
         .withColumn("begins_inside", F.lag("if_outside", 1, False).over(in_file))
         .select("file", "block", "begins_inside", earlier.alias("earlier_records"))
     )
+
+
+def _assemble(traced: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The records of the given blocks. Only the lines of records that span several are brought together."""
+    trace = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    placed = (
+        traced.join(blocks, ["file", "block"])
+        .where(trace["open_before"] | ~_is_blank(F.col("line")))
+        .withColumn("position", F.col("earlier_records") + trace["records"] - 1)
+        .withColumn("partial", trace["open_before"] | trace["open_after"])
+    )
+    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))["line"], "\n")
+    of_many_lines = placed.where("partial").groupBy("file", "position").agg(rejoined.alias("line"))
+    of_one_line = placed.where(~F.col("partial")).select(*of_many_lines.columns)
+    return of_one_line.union(of_many_lines).withColumn("record", F.regexp_replace("line", r"\r\z", "")).drop("line")

@@ -21,11 +21,12 @@ def salted_join(
     *,
     spread_by: Sequence[str],
     salts: int = DEFAULT_SALTS,
+    where: Column | None = None,
 ) -> DataFrame:
     """An inner, left, semi or anti join that spreads the frequent keys of ``rows`` over several tasks.
 
     ``spread_by`` names columns that vary within a key. Their hash is the salt, so a retried task sends each
-    row where it went before. The lookup is repeated once per salt.
+    row where it went before. The lookup is repeated once per salt. ``where`` adds to the join condition.
 
     The salt also gives the join shuffles of its own. Adaptive execution can then split whatever is still too
     large, which it will not do for a join that shares its partitioning with an aggregation before or after
@@ -33,10 +34,14 @@ def salted_join(
     """
     if how not in ("inner", "left", "left_semi", "left_anti"):
         raise ValueError(f"a {how} join would return the repeated lookup rows")
-    salted = rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
-    repeated = lookup.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
-    added = [name for name in lookup.columns if name not in on] if how in ("inner", "left") else []
-    return salted.join(repeated, [*on, "_salt"], how).select(*rows.columns, *added)
+    lookup_keys = {key: f"_lookup_{key}" for key in on}
+    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
+    repeated = lookup.withColumnsRenamed(lookup_keys).withColumn("_salt", every_salt)
+    conditions = [F.col(key) == F.col(lookup_key) for key, lookup_key in lookup_keys.items()]
+    conditions.append(F.pmod(F.xxhash64(*spread_by), F.lit(salts)) == F.col("_salt"))
+    if where is not None:
+        conditions.append(where)
+    return rows.join(repeated, conditions, how).drop("_salt", *lookup_keys.values())
 
 
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
@@ -63,11 +68,15 @@ def asof_join(
     For the latest row, use a struct that begins with its time. Both sides are sorted into one timeline, so
     the work grows with their sum and not with their product.
     """
+
+    def marked(side: DataFrame, is_event: bool) -> DataFrame:
+        # On equal times history sorts first. The hash lets a mass of simultaneous rows span several slices.
+        return side.withColumns({"_is_event": F.lit(is_event), "_spread": F.xxhash64(*side.columns)})
+
     changes = history.dropna(subset=[*keys, since]).select(*keys, F.col(since).alias(at), value.alias(name))
-    # History has no hash and so sorts first on equal times, while simultaneous events can span slices.
-    timeline = events.withColumn("_event", F.xxhash64(*events.columns)).unionByName(changes, allowMissingColumns=True)
-    matched = running(timeline, keys, [at, "_event"], F.max, F.col(name), name)
-    return matched.where(F.col("_event").isNotNull()).drop("_event")
+    timeline = marked(events, True).unionByName(marked(changes, False), allowMissingColumns=True)
+    matched = running(timeline, keys, [at, "_is_event", "_spread"], F.max, F.col(name), name)
+    return matched.where("_is_event").drop("_is_event", "_spread")
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

@@ -38,10 +38,11 @@ def check_exceptions(grants: DataFrame, log: DataFrame, now: datetime) -> DataFr
     exceptions = grants.where(F.col("exception_start").isNotNull() | F.col("exception_end").isNotNull())
     pair, ending = ["principal_id", "dataset"], ["principal_id", "dataset", "exception_end"]
     ends = exceptions.select(*ending).dropna().distinct()
-    uses = dataset_uses(log).withColumnRenamed("user_id", "principal_id")
+    user, day = F.col("user_id").alias("principal_id"), day_of(F.col("ts")).alias("day")
+    uses = each_once(dataset_uses(log), user, "dataset", day)
     relevant = salted_join(uses, ends.select(*pair).distinct(), pair, "left_semi", spread_by=["request_id"])
     # Both sides have at most one row per pair and calendar day, whatever the number of requests and grants.
-    daily = each_once(relevant, *pair, day_of(F.col("ts")).alias("day")).groupBy(*pair, "day").count()
+    daily = relevant.groupBy(*pair, "day").count()
     late_uses = (
         daily.join(ends, pair)
         .where(F.col("day") > F.col("exception_end"))
@@ -65,10 +66,10 @@ def leaver_access(principals: DataFrame, grants: DataFrame, log: DataFrame, now:
     """Disabled accounts that still hold grants or roles, or that were let in after they were disabled."""
     leavers = principals.where(is_account() & (F.col("disabled_at") <= moment(now)))
     held = grants.where(is_live(now)).groupBy("principal_id").agg(F.count("*").alias("live_grants"))
-    admitted = log.where(allowed()).withColumnRenamed("user_id", "principal_id")
-    of_leavers = salted_join(admitted, leavers, ["principal_id"], spread_by=["request_id"])
+    admitted = each_once(log.where(allowed()), F.col("user_id").alias("principal_id"), "ts")
+    too_late = F.col("ts") > F.col("disabled_at")
     later = (
-        each_once(of_leavers.where(F.col("ts") > F.col("disabled_at")), "principal_id", "ts")
+        salted_join(admitted, leavers, ["principal_id"], "left_semi", spread_by=["request_id"], where=too_late)
         .groupBy("principal_id")
         .agg(F.count("*").alias("later_requests"), F.max("ts").alias("last_request_at"))
     )

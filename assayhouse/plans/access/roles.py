@@ -59,24 +59,29 @@ def effective_access(principals: DataFrame, grants: DataFrame, now: datetime) ->
 def ungranted_requests(log: DataFrame, grants: DataFrame, principals: DataFrame) -> DataFrame:
     """Per user and dataset: the allowed requests made while no grant, direct or through a role, was in force.
 
-    Most pairs of user and dataset are cleared at once, by one grant that spans all their requests. Only the
-    others are checked request by request, against the latest end of the grants made by then.
+    Most pairs of user and dataset are cleared at once, by a grant that predates their first request and was
+    never revoked. Only the others are checked request by request, on the timeline of each grantee's grants.
+    A role's grants are never multiplied by its holders.
     """
-    pair = ["principal_id", "dataset"]
+    pair, grant_key = ["principal_id", "dataset"], ["grantee", "dataset"]
     uses = dataset_uses(log).withColumnRenamed("user_id", "principal_id")
-    spans = uses.groupBy(*pair).agg(F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))
-    ends_at = F.coalesce("revoked_at", moment(datetime.max)).alias("ends_at")
-    terms = grants.select(F.col("principal_id").alias("grantee"), "dataset", "granted_at", ends_at)
-    claims = _under_each_identity(spans, held_roles(principals))
-    candidates = materialize(
-        salted_join(claims, terms, ["grantee", "dataset"], "left", spread_by=["principal_id"], salts=1)
-    )
-    spans_all = is_true((F.col("granted_at") <= F.col("first_at")) & (F.col("ends_at") > F.col("last_at")))
-    doubtful = candidates.groupBy(*pair).agg(F.some(spans_all).alias("cleared")).where(~F.col("cleared")).select(*pair)
-    requests = each_once(salted_join(uses, doubtful, pair, "left_semi", spread_by=["request_id"]), *pair, "ts")
-    history = salted_join(candidates, doubtful, pair, "left_semi", spread_by=["granted_at"])
+    first_uses = materialize(uses.groupBy(*pair).agg(F.min("ts").alias("first_at")))
+    terms = grants.withColumnRenamed("principal_id", "grantee")
+    open_since = F.min(F.when(F.col("revoked_at").isNull(), F.col("granted_at")))
+    granted = terms.groupBy(*grant_key).agg(open_since.alias("open_since"))
+
+    claims = _under_each_identity(first_uses, held_roles(principals))
+    backed = materialize(salted_join(claims, granted, grant_key, spread_by=["principal_id"], salts=1))
+    doubtful = first_uses.join(backed.where(F.col("open_since") <= F.col("first_at")), pair, "left_anti")
+    requests = salted_join(each_once(uses, *pair, "ts"), doubtful, pair, "left_semi", spread_by=["request_id"])
+    grantees = backed.select(*pair, "grantee")
+    per_grantee = salted_join(requests, grantees, pair, "left", spread_by=["request_id"], salts=1)
+
+    ends_at = F.coalesce("revoked_at", moment(datetime.max))
     return (
-        asof_join(requests, history, pair, at="ts", since="granted_at", value=F.col("ends_at"), name="covered_until")
+        asof_join(per_grantee, terms, grant_key, at="ts", since="granted_at", value=ends_at, name="covered_until")
+        .groupBy("request_id", *pair, "ts")
+        .agg(F.max("covered_until").alias("covered_until"))
         .where(~is_true(F.col("covered_until") > F.col("ts")))
         .groupBy(F.col("principal_id").alias("user_id"), "dataset")
         .agg(F.count("*").alias("requests"), F.min("ts").alias("first_at"), F.max("ts").alias("last_at"))

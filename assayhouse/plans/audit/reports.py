@@ -76,13 +76,12 @@ def review_sample(log: DataFrame, size: int, seed: int) -> DataFrame:
 
 def top_pii_readers(log: DataFrame, catalog: DataFrame, places: int = 10) -> DataFrame:
     """Each month's heaviest readers of data that was classified as personal at the time they read it."""
-    reads = log.where(reads_data() & F.col("user_id").isNotNull())
+    reads = each_once(log.where(reads_data() & F.col("user_id").isNotNull()), "ts", "user_id", "dataset", "row_count")
+    personal = _classified_periods(catalog, "pii")
     time = F.col("ts")
     in_period = ~is_true(time < F.col("since")) & ~is_true(time >= F.col("until"))
-    requests = each_once(reads, "ts", "user_id", "dataset", "row_count")
     readers = (
-        salted_join(requests, _classified_periods(catalog, "pii"), ["dataset"], spread_by=["request_id"])
-        .where(in_period)
+        salted_join(reads, personal, ["dataset"], "left_semi", spread_by=["request_id"], where=in_period)
         .groupBy(month_of(time).alias("month"), "user_id")
         .agg(
             F.sum(or_zero("row_count")).alias("rows_read"),
@@ -103,9 +102,10 @@ def cross_border_transfers(log: DataFrame, principals: DataFrame, catalog: DataF
     regions = principals.select(F.col("principal_id").alias("user_id"), F.col("region").alias("to_region"))
     return (
         salted_join(_usage(log.where(reads_data()), personal), regions, ["user_id"], spread_by=["dataset"])
-        .where(F.col("to_region") != F.col("from_region"))
-        .groupBy("dataset", "to_region", "from_region", "covered")
+        .groupBy("dataset", "to_region")
         .agg(F.sum("requests").alias("requests"), F.count("*").alias("users"), F.sum("rows").alias("rows_moved"))
+        .join(personal, "dataset")
+        .where(F.col("to_region") != F.col("from_region"))
         .select("dataset", "to_region", "from_region", "requests", "users", "rows_moved", "covered")
     )
 
@@ -113,7 +113,7 @@ def cross_border_transfers(log: DataFrame, principals: DataFrame, catalog: DataF
 def consumer_register(log: DataFrame, principals: DataFrame, catalog: DataFrame) -> DataFrame:
     """The record of processing: which departments use each restricted dataset, and whether they are approved to."""
     restricted = catalog.where(F.col("classification").isin(*policy.RESTRICTED_CLASSIFICATIONS))
-    usage = _usage(log.where(allowed() & F.col("action").isin("read", "write", "export")), restricted.select("dataset"))
+    usage = _usage(log.where(allowed() & F.col("action").isin("read", "write", "export")), restricted)
     departments = principals.select(F.col("principal_id").alias("user_id"), "department")
     register = (
         salted_join(usage, departments, ["user_id"], "left", spread_by=["dataset"])
@@ -133,11 +133,11 @@ def consumer_register(log: DataFrame, principals: DataFrame, catalog: DataFrame)
 
 
 def _usage(log: DataFrame, datasets: DataFrame) -> DataFrame:
-    """The given datasets' rows once per user, with the totals of that user's requests."""
-    relevant = salted_join(log, datasets, ["dataset"], spread_by=["request_id"])
+    """The totals of each user's requests on each of the given datasets."""
+    requests = each_once(log, "dataset", "user_id", "ts", "row_count")
     return (
-        each_once(relevant, *datasets.columns, "user_id", "ts", "row_count")
-        .groupBy(*datasets.columns, "user_id")
+        salted_join(requests, datasets, ["dataset"], "left_semi", spread_by=["request_id"])
+        .groupBy("dataset", "user_id")
         .agg(
             F.count("*").alias("requests"),
             F.sum(or_zero("row_count")).alias("rows"),

@@ -9,6 +9,9 @@ def each_once(log: DataFrame, *columns: Column | str) -> DataFrame:
 
     A request can be delivered any number of times, always equal in all columns. So only the columns asked
     for need to be shuffled, and each task drops its own repeats first.
+
+    Call this before a join, because no salt can tell copies apart. Nothing is lost by that: when a semi join
+    can be broadcast, Spark moves it back in front of the shuffle.
     """
     return log.select("request_id", *columns).distinct()
 

@@ -85,10 +85,10 @@ def reads_of_failed_loads(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per failing run and user: the reads made while that run was the dataset's latest."""
     checked = checked_runs(runs)
     first_failures = checked.where("failed").groupBy("dataset").agg(F.min("finished_at").alias("first_failure"))
-    reads = log.where(reads_data() & F.col("user_id").isNotNull())
-    at_risk = salted_join(reads, first_failures, ["dataset"], spread_by=["request_id"])
+    reads = each_once(log.where(reads_data() & F.col("user_id").isNotNull()), "dataset", "user_id", "ts")
+    at_risk = F.col("ts") >= F.col("first_failure")
     seen = asof_join(
-        each_once(at_risk.where(F.col("ts") >= F.col("first_failure")), "dataset", "user_id", "ts"),
+        salted_join(reads, first_failures, ["dataset"], "left_semi", spread_by=["request_id"], where=at_risk),
         checked,
         ["dataset"],
         at="ts",

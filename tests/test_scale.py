@@ -41,6 +41,13 @@ def test_the_abnormal_access_scan_reads_three_columns(spark, sample_inputs):
     assert schemas == ["struct<request_id:bigint,ts:timestamp_ntz,user_id:bigint>"]
 
 
+@pytest.mark.parametrize("broadcast_bytes, first_step", [("10m", "BroadcastHashJoin"), ("-1", "HashAggregate")])
+def test_copies_of_a_request_never_enter_a_shuffle_join(spark, sample_inputs, broadcast_bytes, first_step):
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": broadcast_bytes}):
+        plan = plan_of(queries.access_consumer_register(spark, sample_inputs))
+    assert re.search(r"(?m)^\(\d+\) (\w+Join|HashAggregate)", plan)[1] == first_step
+
+
 @pytest.mark.parametrize(
     "operator",
     [
