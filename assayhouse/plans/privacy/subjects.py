@@ -70,11 +70,9 @@ def export_records(requests: DataFrame, tables: Mapping[PersonalTable, DataFrame
     The requests for which nothing was found are listed in ``nothing_found``.
     """
     found = materialize(locate_records(requests, tables))
-    # Ranges keep a small case in one file, and spread a very large one over several.
-    tasks = int(found.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    found.repartitionByRange(tasks, "case_id", "row_key").write.partitionBy("case_id").json(
-        f"{folder}/cases", ignoreNullFields=False
-    )
+    # Ranges keep a small case's rows together, and spread a very large case over several tasks.
+    by_case = found.repartitionByRange(found.sparkSession.sparkContext.defaultParallelism, "case_id", "row_key")
+    by_case.write.partitionBy("case_id").json(f"{folder}/cases", ignoreNullFields=False)
     unanswered = requests.select("case_id").join(found.select("case_id").distinct(), "case_id", "left_anti")
     unanswered.write.json(f"{folder}/nothing_found")
     return found

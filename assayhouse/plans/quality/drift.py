@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from assayhouse.functions.logic import or_zero
 from assayhouse.functions.text import fits_type
 from assayhouse.plans.layers.history import load_sequence
+from assayhouse.storage.scratch import materialize
 
 
 def population_stability(
@@ -22,7 +23,7 @@ def population_stability(
     binned = rows.select(by, F.width_bucket(amount, F.lit(low), F.lit(high), bins).alias("bin"))
     numbers = range(bins + 2)
     shares = [(F.count_if(F.col("bin") == number) + 0.5) / (F.count("bin") + len(numbers) / 2) for number in numbers]
-    loads = binned.groupBy(by).agg(F.count("bin").alias("value_count"), F.array(*shares).alias("shares"))
+    loads = materialize(binned.groupBy(by).agg(F.count("bin").alias("value_count"), F.array(*shares).alias("shares")))
 
     baseline = loads.agg(F.min(F.struct(by, "shares"))).scalar()
     terms = F.zip_with("shares", F.col("baseline")["shares"], lambda new, old: (new - old) * F.ln(new / old))

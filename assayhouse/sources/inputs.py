@@ -73,8 +73,6 @@ def landing_folder(warehouse: Warehouse, folder: str) -> str:
 
 def stream_input(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
     """An input table as a stream under its declared schema, oldest files first."""
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
+    reader = landing.file_stream(spark, files_per_batch).schema(SCHEMAS[table])
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(input_path(folder, "{" + table + "}"))

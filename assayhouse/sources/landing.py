@@ -1,4 +1,4 @@
-"""Landing folders: trees of UTF-8 CSV files, each with its own header.
+"""Landing folders: trees of UTF-8 CSV files, plain or compressed with gzip or bzip2, each with its own header.
 
 A file is described by its ``path`` below the folder, its ``file_id`` (the number after the last underscore
 of its name, if any) and ``landed_at`` (a stamp such as ``20250331T133059.000000`` in its name, or else its
@@ -16,6 +16,7 @@ import pyarrow as pa
 import pyarrow.fs
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 
 from assayhouse.functions.times import from_epoch
 from assayhouse.operators.csv_records import data_records, join_lines, split_contents
@@ -27,6 +28,7 @@ MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _STAMP_PATTERN = r"(\d{8}T\d{6}\.\d{6})[^/]*\z"
 _FILE_ID_PATTERN = r"_(-?\d+)\.[^/_]*\z"
+_COMPRESSED_PATTERN = r"\.(gz|bz2)\z"
 _NO_FILES = "path string, file_id bigint, landed_at timestamp_ntz, content string"
 
 
@@ -43,16 +45,16 @@ def read_records(
     """Headers and records as written; see ``operators.csv_records``. A missing folder holds no files."""
     if not filesystem.exists(spark, folder):
         return split_contents(spark.createDataFrame([], _NO_FILES), columns)
-    is_large = F.col("_metadata.file_size") > max_whole_bytes
-    whole_files = spark.read.text(folder, wholetext=True, recursiveFileLookup=True).where(~is_large)
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(is_large)
-    records = split_contents(_contents(whole_files, folder), columns)
+    compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_PATTERN)
+    by_line = (F.col("_metadata.file_size") > max_whole_bytes) | compressed
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(by_line)
+    records = split_contents(_contents(spark, folder, ~by_line), columns)
     return records if lines.isEmpty() else records.unionByName(records_of_lines(_lines(lines), folder, columns))
 
 
 def read_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file, with its whole ``content``."""
-    return _contents(spark.read.text(folder, wholetext=True, recursiveFileLookup=True), folder)
+    """One row per non-empty file, with its whole ``content`` as stored."""
+    return _contents(spark, folder, F.lit(True))
 
 
 def list_paths(spark: SparkSession, folder: str) -> DataFrame:
@@ -61,10 +63,15 @@ def list_paths(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(pa.table({"uri": uris})).select(_path_below(spark, folder, "uri"))
 
 
+def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would pass over one that is a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+
+
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of files as they land. A micro-batch holds whole files; pass it to ``records_of_lines``."""
-    reader = spark.readStream.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else spark.readStream
-    return _lines(reader.text(folder, lineSep="\n", recursiveFileLookup=True))
+    return _lines(file_stream(spark, files_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True))
 
 
 def records_of_lines(lines: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
@@ -87,6 +94,7 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     Spark's writers choose their own file names, so the tasks write through Arrow. A file gets its name only
     when it is complete, so a retried task can pass over those it finds.
     """
+    filesystem.make_folder(pieces.sparkSession, folder)
     uri = _arrow_uri(pieces.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -104,13 +112,13 @@ def write_files(pieces: DataFrame, folder: str) -> None:
             system.move(draft, f"{root}/{path}")
         yield from ()
 
-    filesystem.make_folder(pieces.sparkSession, folder)
     pieces.select("path", "text").mapInArrow(write, "path string").write.format("noop").mode("append").save()
 
 
 def copy_files(paths: DataFrame, source_folder: str, target_folder: str) -> None:
     """Copy each ``path`` byte for byte."""
     spark = paths.sparkSession
+    filesystem.make_folder(spark, target_folder)
     uris = [_arrow_uri(spark, source_folder), _arrow_uri(spark, target_folder)]
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -124,7 +132,6 @@ def copy_files(paths: DataFrame, source_folder: str, target_folder: str) -> None
                 shutil.copyfileobj(original, duplicate)
         yield from ()
 
-    filesystem.make_folder(spark, target_folder)
     # The list is tiny next to the files, so adaptive execution would hand all of it to one task.
     spread = paths.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
     spread.mapInArrow(copy, "path string").write.format("noop").mode("append").save()
@@ -135,9 +142,10 @@ def _scanned_file() -> Column:
     return F.struct(uri.alias("uri"), modified.alias("modified")).alias("file")
 
 
-def _contents(whole_files: DataFrame, folder: str) -> DataFrame:
-    files = whole_files.select(_scanned_file(), F.col("value").alias("content"))
-    return files.select(*_describe_file(files.sparkSession, folder), "content")
+def _contents(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(wanted)
+    texts = files.select(_scanned_file(), F.col("content").cast("string"))
+    return texts.select(*_describe_file(spark, folder), "content")
 
 
 def _lines(lines: DataFrame) -> DataFrame:
@@ -164,4 +172,4 @@ def _path_below(spark: SparkSession, folder: str, uri: str) -> Column:
 
 def _arrow_uri(spark: SparkSession, folder: str) -> str:
     """A folder as Arrow names it: a local one by its plain path, and S3 without Hadoop's connector letter."""
-    return filesystem.qualified(spark, folder).removeprefix("file:").replace("s3a://", "s3://", 1)
+    return filesystem.physical(spark, folder).removeprefix("file:").replace("s3a://", "s3://", 1)

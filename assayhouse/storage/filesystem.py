@@ -17,6 +17,12 @@ def qualified(spark: SparkSession, path: str) -> str:
     return system.makeQualified(target).toString()
 
 
+def physical(spark: SparkSession, path: str) -> str:
+    """Where an existing path really lies, behind any mount points and links."""
+    system, target = _resolve(spark, path)
+    return system.resolvePath(target).toString()
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are absent."""
     system, target = _resolve(spark, path)

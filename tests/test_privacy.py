@@ -1,5 +1,6 @@
 """Tokens, anonymization, exports and erasure. All people here are made up."""
 
+import gzip
 import hmac
 import json
 import os
@@ -132,6 +133,14 @@ def test_a_restarted_erasure_finishes_and_names_the_copies_it_may_not_remove(war
     assert never_published not in {file.parent for file in local_files(restarted.silver.read())}
 
 
+def test_a_compressed_file_is_read_and_rewritten_compressed(spark, tmp_path):
+    (tmp_path / "landing").mkdir()
+    (tmp_path / "landing/a.csv.gz").write_bytes(gzip.compress(b"email\ngone@x.io\nk@x.io\n"))
+    requests = requests_for(spark, "erase", "gone@x.io")
+    erasure.erase_from_files(requests, str(tmp_path / "landing"), str(tmp_path / "cleaned"))
+    assert gzip.decompress((tmp_path / "cleaned/a.csv.gz").read_bytes()) == b"email\r\nk@x.io\r\n"
+
+
 def test_erasing_from_files_copies_the_other_files_untouched(spark, tmp_path):
     files = {
         "web/a.csv": 'email,name\ngone@x.io,G\n"k@x.io","K\nK",surplus',

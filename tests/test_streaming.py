@@ -128,13 +128,14 @@ def test_a_running_monitor_withdraws_an_alert_when_late_records_dilute_the_nulls
         monitor.stop()
 
 
-def test_landed_files_are_ingested_once_across_restarts(warehouse, settings, tmp_path):
+def test_landed_files_are_ingested_once_across_restarts_however_old(warehouse, settings, tmp_path):
     bronze, folder = warehouse.table("bronze.landed"), tmp_path / "landing"
     write_files(folder, {"web_9.csv": 'name,email\n"A\nA",a@x.io\nShort\nEmpty,\n'})
     with stop_after_publishing(bronze, after=1):
         layers.ingest_landed_files(str(folder), bronze, settings).awaitTermination()
     write_files(folder, {"app/app_1.csv": "email,name\na@x.io,Late\n,Empty again\nA@x.io,Variant\n"})
     write_files(folder, {"app_2.csv": "name\nShort"})
+    os.utime(folder / "app_2.csv", (1, 1))
     layers.ingest_landed_files(str(folder), bronze, settings, files_per_batch=1).awaitTermination()
     assert sorted(rows_of(bronze.read(), "file_id", "position", "name", "email")) == [
         (1, 3, "Variant", "A@x.io"),
