@@ -67,9 +67,9 @@ def leaver_access(principals: DataFrame, grants: DataFrame, log: DataFrame, now:
     leavers = principals.where(is_account() & (F.col("disabled_at") <= moment(now)))
     held = grants.where(is_live(now)).groupBy("principal_id").agg(F.count("*").alias("live_grants"))
     admitted = each_once(log.where(allowed()), F.col("user_id").alias("principal_id"), "ts")
-    too_late = F.col("ts") > F.col("disabled_at")
+    departures, too_late = leavers.select("principal_id", "disabled_at"), F.col("ts") > F.col("disabled_at")
     later = (
-        salted_join(admitted, leavers, ["principal_id"], "left_semi", spread_by=["request_id"], where=too_late)
+        salted_join(admitted, departures, ["principal_id"], "left_semi", spread_by=["request_id"], where=too_late)
         .groupBy("principal_id")
         .agg(F.count("*").alias("later_requests"), F.max("ts").alias("last_request_at"))
     )

@@ -7,7 +7,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse import policy
-from assayhouse.functions.logic import or_zero
 from assayhouse.functions.text import count_quoted_emails, mask_quoted_emails
 from assayhouse.functions.times import day_of, moment
 from assayhouse.operators.joins import salted_join
@@ -29,24 +28,23 @@ def purge_expired(store: Table, catalog: DataFrame, now: datetime) -> DataFrame:
     longer = catalog.where(F.col("retention_days") > policy.MIN_LOG_RETENTION_DAYS).select("dataset", "retention_days")
     days = F.least(F.coalesce("retention_days", F.lit(policy.MIN_LOG_RETENTION_DAYS)), F.lit(_FOREVER_DAYS))
     expired = F.col("ts") < moment(now) - F.lit(timedelta(days=1)) * days
-    log_date = day_of(F.col("ts")).alias("log_date")
 
     def with_retention(requests: DataFrame) -> DataFrame:
         return salted_join(requests, longer, ["dataset"], "left", spread_by=["request_id"])
 
-    before = materialize(
-        with_retention(store.read())
-        .groupBy(log_date)
-        .agg(F.count("*").alias("requests"), F.count_if(expired).alias("expired"))
-    )
+    def per_day(requests: DataFrame, name: str) -> DataFrame:
+        return requests.groupBy(day_of(F.col("ts")).alias("log_date")).agg(F.count("*").alias(name))
+
+    stored = store.read()
+    old_enough = stored.where(F.col("ts") < moment(now - timedelta(days=policy.MIN_LOG_RETENTION_DAYS)))
+    expiring = per_day(with_retention(old_enough).where(expired), "expired")
+    before = materialize(per_day(stored, "requests").join(expiring, "log_date", "left"))
     months = {day.log_date.replace(day=1) for day in before.where(F.col("expired") > 0).collect()}
     if months:
         store.replace_months(with_retention(store.read_months(months)).where(~expired).drop("retention_days"), months)
     if still_stored := store.discard_superseded():
         logger.warning("expired requests may remain in folders that this run did not write: %s", still_stored)
-
-    after = store.read().groupBy(log_date).agg(F.count("*").alias("retained"))
-    return before.join(after, "log_date", "left").withColumn("retained", or_zero("retained"))
+    return before.join(per_day(store.read(), "retained"), "log_date", "left").fillna(0)
 
 
 def masked_log(log: DataFrame) -> DataFrame:

@@ -22,7 +22,7 @@ from assayhouse.storage import filesystem
 from assayhouse.storage.scratch import scratch_scope
 from assayhouse.storage.tables import Files, Table
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 BRONZE_TABLE = "bronze.customers_raw"
 CUSTOMER_FIELDS = ("name", "email")
@@ -87,7 +87,7 @@ def replace_bronze(
     kept = without_suppressed(keep_first(numbered, "email", ["id"]), "email", "id", suppression)
     progress = {"last_key": used + offered, "run_time": run_time.isoformat()}
     inserted = bronze.replace(stamp(kept, "ingestion_timestamp", run_time), **progress).count()
-    log.info("bronze now holds %d of the %d records offered", inserted, offered)
+    logger.info("bronze now holds %d of the %d records offered", inserted, offered)
     return inserted
 
 
@@ -126,7 +126,7 @@ def write_snapshots(
 def publish_snapshot(bronze: Table, snapshot: Snapshot) -> None:
     """Make one export bronze's contents, and note how far the loads have come."""
     bronze.replace(snapshot.files, load_id=snapshot.load_id, last_key=snapshot.last_id)
-    log.info("load %d put %d rows into bronze", snapshot.load_id, snapshot.rows)
+    logger.info("load %d put %d rows into bronze", snapshot.load_id, snapshot.rows)
 
 
 def preview_file_loads(files: DataFrame, seed: Seed) -> DataFrame:

@@ -26,7 +26,7 @@ from assayhouse.plans.quality.gate import STATUS_TABLE, broken_rule, customer_ru
 from assayhouse.storage.scratch import scratch_scope
 from assayhouse.storage.tables import Table, Warehouse
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 
 class Inserted(NamedTuple):
@@ -78,7 +78,7 @@ def replay_exports(feed: DataFrame, bronze: Table, silver: Table) -> dict[int, i
         else:
             silver.note(**progress)
         if snapshot.null_rows:
-            log.warning("silver rejected load %d: %d rows lack a name or email", snapshot.load_id, snapshot.null_rows)
+            logger.warning("silver rejected load %d: %d rows hold nulls", snapshot.load_id, snapshot.null_rows)
     return {snapshot.load_id: None if snapshot.null_rows else sizes.get(snapshot.load_id, 0) for snapshot in snapshots}
 
 

@@ -19,7 +19,7 @@ from assayhouse.sources.inputs import SCHEMAS
 from assayhouse.storage.scratch import materialize, scratch_scope
 from assayhouse.storage.tables import Files, Table
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 SILVER_TABLE = "silver.customers_clean"
 QUARANTINE_TABLE = "quarantine.customers_raw"
@@ -77,7 +77,7 @@ def load_silver(
     except NullViolation as violation:
         if quarantine is None:
             raise
-        log.info("repeating the rejected silver load without the offending rows: %s", violation)
+        logger.info("repeating the rejected silver load without the offending rows: %s", violation)
     return run(set_aside_nulls(candidates, quarantine, "id"))
 
 
@@ -154,5 +154,5 @@ def _append_customers(customers: DataFrame, silver: Table) -> int:
     keyed = with_new_keys(customers, issued)
     inserted = keyed.count()
     silver.append(keyed if inserted else Files(keyed.schema, []), last_key=issued + inserted)
-    log.info("silver gained %d customers", inserted)
+    logger.info("silver gained %d customers", inserted)
     return inserted

@@ -2,7 +2,7 @@
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.times import day_of
@@ -18,31 +18,22 @@ MIN_PEERS = 2
 def peer_groups(usage: DataFrame, passes: int = 4) -> DataFrame:
     """Cluster the accounts of ``usage`` (principal_id, dataset, days) into a ``peer_group`` each.
 
-    Label propagation on the graph of accounts and datasets: every dataset starts as its own group, then
-    accounts and datasets take turns at joining the group that most of their ties lead to. The number of groups
-    grows with the organization, and no two accounts are ever compared. A group is named after one of its
-    datasets. A tie is divided by the root of both its ends' numbers of ties, so that neither a dataset that
-    everyone uses nor a service that uses everything pulls the groups together.
+    Label propagation on the graph of accounts and datasets. An account starts in the group named after its
+    strongest dataset. In each pass every dataset goes to the group that uses it most, and every account then
+    joins the group in which others share most of its datasets. The number of groups grows with the
+    organization, and no two accounts are ever compared.
     """
-    weighted = usage
-    for end, other in (("principal_id", "dataset"), ("dataset", "principal_id")):
-        degrees = usage.groupBy(end).agg(F.count("*").alias(f"{end}_ties"))
-        weighted = salted_join(weighted, degrees, [end], spread_by=[other])
-    audience = F.col("dataset_ties")
-    # A dataset that only one account uses says nothing about peers. Whole numbers make the votes repeatable.
-    strength = F.log1p("days") * (1 - 1 / audience) / F.sqrt(audience) / F.sqrt("principal_id_ties")
-    ties = materialize(weighted.select("principal_id", "dataset", F.ceil(1e6 * strength).alias("weight")))
-
-    def vote(labelled_ties: DataFrame, voter: str) -> DataFrame:
-        votes = labelled_ties.groupBy(voter, "peer_group").agg(F.sum("weight").alias("weight"))
-        return first_per_key(votes, [voter], [-F.col("weight"), "peer_group"]).drop("weight")
-
-    groups = vote(ties.withColumn("peer_group", F.col("dataset")), "principal_id")
+    ties = materialize(_weighted_ties(usage))
+    weight = F.col("weight")
+    groups = _strongest(ties.withColumn("peer_group", F.col("dataset")), "principal_id", "peer_group", weight)
     for _ in range(passes):
-        of_datasets = vote(salted_join(ties, groups, ["principal_id"], spread_by=["dataset"], salts=1), "dataset")
-        offers = salted_join(ties, of_datasets, ["dataset"], spread_by=["principal_id"])
-        groups = materialize(vote(offers, "principal_id"))
-    return groups
+        placed = salted_join(ties, groups.drop("votes"), ["principal_id"], spread_by=["dataset"], salts=1)
+        leaders = _strongest(placed, "dataset", "peer_group", weight).withColumnRenamed("peer_group", "leader")
+        offers = salted_join(placed, leaders, ["dataset"], spread_by=["principal_id"])
+        votes_of_others = F.col("votes") - F.when(F.col("leader") == F.col("peer_group"), weight).otherwise(0)
+        pull = F.ceil(weight / F.sqrt("audience") * votes_of_others)
+        groups = materialize(_strongest(offers, "principal_id", "leader", pull))
+    return groups.drop("votes")
 
 
 def compare_with_peers(log: DataFrame, grants: DataFrame, principals: DataFrame, now: datetime) -> DataFrame:
@@ -89,3 +80,20 @@ def compare_with_peers(log: DataFrame, grants: DataFrame, principals: DataFrame,
             (has_peers & F.col("granted") & (peers_using + peers_granted == 0)).alias("unusual_grant"),
         )
     )
+
+
+def _weighted_ties(usage: DataFrame) -> DataFrame:
+    """Weigh each tie so that neither a dataset everyone uses nor a service that uses everything merges groups."""
+    audiences = usage.groupBy("dataset").agg(F.count("*").alias("audience"))
+    breadths = usage.groupBy("principal_id").agg(F.count("*").alias("breadth"))
+    ties = salted_join(usage, audiences, ["dataset"], spread_by=["principal_id"])
+    ties = salted_join(ties, breadths, ["principal_id"], spread_by=["dataset"])
+    # A dataset that only one account uses says nothing about peers. Whole numbers make the votes repeatable.
+    strength = F.log1p("days") * (1 - 1 / F.col("audience")) / F.sqrt("audience") / F.sqrt("breadth")
+    return ties.select("principal_id", "dataset", "audience", F.ceil(100_000 * strength).alias("weight"))
+
+
+def _strongest(ties: DataFrame, voter: str, group: str, weight: Column) -> DataFrame:
+    """Per voter, the ``peer_group`` with the most ``votes``."""
+    votes = ties.groupBy(voter, F.col(group).alias("peer_group")).agg(F.sum(weight).alias("votes"))
+    return first_per_key(votes, [voter], [-F.col("votes"), "peer_group"])

@@ -13,6 +13,8 @@ from assayhouse.storage.scratch import materialize
 
 # Runs this far from their dataset's median, in log size, are spikes or outages and are not learned from.
 _OUTLIER_DISTANCE = 0.7
+# A history runs from progress 0 to 1. Its trend is not followed further than this.
+_MAX_PROGRESS = 1.5
 _TREND_PENALTY = 0.1
 _WEEKEND_PENALTY = 0.5
 
@@ -44,7 +46,7 @@ def forecast_newest_runs(runs: DataFrame, held_out: int = 3, min_history: int =
         .where(F.col("runs") >= min_history)
     )
     elapsed, span = (exact_seconds(F.col(name) - F.col("first_at")) for name in ("finished_at", "last_at"))
-    progress = F.least(or_zero(F.try_divide(elapsed, span)), F.lit(1.5))
+    progress = F.least(or_zero(F.try_divide(elapsed, span)), F.lit(_MAX_PROGRESS))
     weekend = (F.weekday(day_of(F.col("started_at"))) >= 5).cast("double")
     deviation = F.col("size") - F.col("typical")
     models = (

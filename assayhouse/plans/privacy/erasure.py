@@ -19,7 +19,7 @@ from assayhouse.storage import filesystem
 from assayhouse.storage.scratch import materialize, scratch_scope
 from assayhouse.storage.tables import Table
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 ERASURE_REPORT_TABLE = "governance.erasure_report"
 
@@ -49,7 +49,7 @@ def erase_subjects(
             table.replace(remaining, last_key=last_key(table, source.key))
         still_stored += table.discard_superseded()
     if still_stored:
-        log.warning("erased rows may remain in folders that this run did not write: %s", still_stored)
+        logger.warning("erased rows may remain in folders that this run did not write: %s", still_stored)
     return still_stored
 
 

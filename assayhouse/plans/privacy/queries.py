@@ -16,7 +16,7 @@ from assayhouse.sources import landing
 from assayhouse.sources.inputs import landing_folder, read_as_stored, read_input
 from assayhouse.storage.tables import Warehouse
 
-log = logging.getLogger(__name__)
+logger = logging.getLogger(__name__)
 
 SECRET_VARIABLE = "ASSAYHOUSE_TOKEN_SECRET"
 QUASI_IDENTIFIERS = ("birth_date", "country", "postal_code")
@@ -59,7 +59,7 @@ def anonymize(spark: SparkSession, folder: str) -> DataFrame:
         "postal_area": F.substring("postal_code", 1, 2),
     }
     release = minimization.k_anonymous(people, "record_id", coarsened, ["consent"])
-    log.info("anonymization suppressed %d subjects", release.suppressed)
+    logger.info("anonymization suppressed %d subjects", release.suppressed)
     return release.rows
 
 

@@ -19,7 +19,11 @@ def archive_requests(log: DataFrame, archive: Table, settings: StreamSettings) -
     """Append every request to the archive exactly once, however late or often it is delivered."""
     dated = log.withColumn("log_date", day_of(F.col("ts")))
     archive.create(dated.schema)
-    return for_each_batch(dated, lambda batch: _remember(batch, archive), [archive], settings)
+
+    def append(batch: DataFrame) -> None:
+        append_absent(archive, batch.distinct(), ["request_id"], micro_batch=True)
+
+    return for_each_batch(dated, append, [archive], settings)
 
 
 def alert_on_denials(
@@ -47,9 +51,9 @@ def alert_on_denials(
         )
 
     def recount(batch: DataFrame) -> None:
-        _remember(batch, seen)
-        busy = per_window(_around(batch, seen, ["user_id"], length)).where(F.col("denials") >= min_denials)
-        upsert(alerts, materialize(busy.join(per_window(batch), keys, "left_semi")), keys)
+        delivered = _remember(batch, seen)
+        busy = per_window(_around(delivered, seen, ["user_id"], length)).where(F.col("denials") >= min_denials)
+        upsert(alerts, materialize(busy.join(per_window(delivered), keys, "left_semi")), keys)
 
     denials = log.where(denied() & F.col("user_id").isNotNull()).select("request_id", "ts", "user_id", "action")
     alerts.create(per_window(denials).schema)
@@ -65,9 +69,9 @@ def alert_on_admin_then_export(
     """
 
     def match(batch: DataFrame) -> None:
-        _remember(batch, seen)
-        arrived = batch.select("request_id", F.lit(True).alias("arrived")).distinct()
-        nearby = _around(batch, seen, ["user_id", "dataset"], within).join(arrived, "request_id", "left")
+        delivered = _remember(batch, seen)
+        arrived = delivered.select("request_id", F.lit(True).alias("arrived"))
+        nearby = _around(delivered, seen, ["user_id", "dataset"], within).join(arrived, "request_id", "left")
         append_absent(alerts, materialize(_new_pairs(nearby, within)), ["admin_request_id", "export_request_id"])
 
     relevant = dataset_uses(log).where(F.col("action").isin("admin", "export"))
@@ -76,8 +80,11 @@ def alert_on_admin_then_export(
     return for_each_batch(requests, match, [seen, alerts], settings)
 
 
-def _remember(batch: DataFrame, requests: Table) -> None:
-    append_absent(requests, batch.distinct(), ["request_id"], micro_batch=True)
+def _remember(batch: DataFrame, seen: Table) -> DataFrame:
+    """Store the batch's unseen requests. Returns all its requests, so that a replay redoes their alerts too."""
+    delivered = materialize(batch.distinct(), seen.spark)
+    append_absent(seen, delivered, ["request_id"], micro_batch=True)
+    return delivered
 
 
 def _around(batch: DataFrame, seen: Table, keys: list[str], margin: timedelta) -> DataFrame:

@@ -29,9 +29,15 @@ def run_ahead(request, run):
 
 
 @pytest.fixture(scope="module")
-def results(request, spark):
+def results(request, spark, awkward_inputs):
+    # The awkward tables take the plans of large data: shuffle joins, and keys spread over several partitions.
+    unmerged = spark.newSession()
+    unmerged.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    unmerged.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    unmerged.conf.set("spark.sql.shuffle.partitions", "3")
+
     def run(query, folder):
-        result = query(spark, folder)
+        result = query(unmerged if folder == awkward_inputs else spark, folder)
         return result.columns, rows_of(result), plan_of(result)
 
     yield from run_ahead(request, run)
