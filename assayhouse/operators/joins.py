@@ -26,8 +26,7 @@ def salted_join(
     """An inner, left, semi or anti join that spreads the frequent keys of ``rows`` over several tasks.
 
     ``spread_by`` names columns that vary within a key. Their hash is the salt, so a retried task sends each
-    row where it went before. The lookup is repeated once per salt, unless it is small enough for Spark to
-    broadcast, in which case no key is gathered anywhere. ``where`` adds to the join condition.
+    row where it went before. The lookup is repeated once per salt. ``where`` adds to the join condition.
 
     The salt also gives the join shuffles of its own. Adaptive execution can then split whatever is still too
     large, which it will not do for a join that shares its partitioning with an aggregation before or after
@@ -37,11 +36,8 @@ def salted_join(
         raise ValueError(f"a {how} join would return the repeated lookup rows")
     if how in ("left_semi", "left_anti") and where is None:
         lookup = lookup.select(*on)
-    if salts > 1 and _within_broadcast_limit(lookup):
-        salts = 1
     lookup_keys = {key: f"_lookup_{key}" for key in on}
-    every_salt = F.explode(F.sequence(F.lit(0), F.lit(salts - 1)))
-    repeated = lookup.withColumnsRenamed(lookup_keys).withColumn("_salt", every_salt)
+    repeated = _once_per_salt(lookup.withColumnsRenamed(lookup_keys), salts)
     conditions = [F.col(key) == F.col(lookup_key) for key, lookup_key in lookup_keys.items()]
     conditions.append(F.pmod(F.xxhash64(*spread_by), F.lit(salts)) == F.col("_salt"))
     if where is not None:
@@ -89,10 +85,10 @@ def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-def _within_broadcast_limit(rows: DataFrame) -> bool:
-    """Spark's own test for an automatic broadcast. PySpark has no public way to ask for a size estimate."""
-    estimated_bytes = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    return estimated_bytes <= rows.sparkSession._jconf.autoBroadcastJoinThreshold()
+def _once_per_salt(lookup: DataFrame, salts: int) -> DataFrame:
+    """Spark counts unpivoted copies, unlike exploded ones, when it checks whether a side is small enough to broadcast."""
+    numbers = [F.lit(salt).alias(f"_salt_{salt}") for salt in range(salts)]
+    return lookup.unpivot(lookup.columns, numbers, "_salt_name", "_salt").drop("_salt_name")
 
 
 def _as_broadcast(rows: DataFrame, max_rows: int) -> DataFrame | None:
