@@ -5,42 +5,69 @@ loads depend on both differences, so they cut the text with these expressions. A
 the start of a field; a stray one elsewhere is an ordinary character and cannot swallow later records.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from assayhouse.functions.logic import is_true
+
 # All repetitions are possessive, so matching takes linear time and no stack however long a field is.
 _ENCLOSED = r'(?:[^"]++|"")*+'
 _QUOTED = rf'(?:"{_ENCLOSED}"?+)?+'
 _LINE_END = r"\r?(?:\n|\z)"
 _FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_RECORD = rf"(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
+_PLAIN_RECORD = rf'[^"\r\n]++(?={_LINE_END})'
+_RECORD = rf"{_PLAIN_RECORD}|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_PARTS = rf'(?s)\A"({_ENCLOSED})"?+(.*)'
 _ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}[^,]*+,)*+"{_ENCLOSED}\z'
 
 
-def csv_records(content: Column) -> Column:
-    """A file's records as written, header first, without byte-order mark, line ends and empty lines."""
-    return F.regexp_extract_all(F.regexp_replace(content, "\\A\ufeff", ""), F.lit(_RECORD), 0)
+def without_byte_order_mark(content: Column) -> Column:
+    """A file's text without the mark that some programs put in front."""
+    return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
 
 
-def csv_fields(record: Column) -> Column:
-    """A record's field values, unquoted and untrimmed."""
-    written = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"), 1)
-    return F.when(record.contains('"'), F.transform(written, _unquote)).otherwise(F.split(record, ","))
+def csv_records(text: Column) -> Column:
+    """The records as written, without line ends and empty lines."""
+    return F.regexp_extract_all(text, F.lit(_RECORD), 0)
 
 
-def field_number(header: Column, name: str) -> Column:
-    """The 1-based place of the last header field with exactly this name; null if there is none."""
-    from_end = F.nullif(F.array_position(F.reverse(header), name), F.lit(0))
-    return (F.size(header) + 1 - from_end).cast("int")
+def first_record(text: Column) -> Column:
+    """The first of the ``csv_records``; null if there is none."""
+    return F.regexp_substr(text, F.lit(_RECORD))
 
 
-def ends_in_quotes(line: Column, starts_in_quotes: bool) -> Column:
-    """Whether a quoted field is still open at the end of a physical line."""
-    text = F.concat(F.lit('"'), line) if starts_in_quotes else line
-    return F.when(line.contains('"'), text.rlike(_ENDS_IN_QUOTES)).otherwise(starts_in_quotes)
+def csv_fields(record: Column) -> Column:
+    """A record's fields as written. ``unquote`` gives the value of one."""
+    around_quotes = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_QUOTED}[^,]*+)"), 1)
+    return F.when(record.contains('"'), around_quotes).otherwise(F.split(record, ","))
 
 
-def _unquote(field: Column) -> Column:
+def unquote(field: Column) -> Column:
+    """The value of a field. Nothing is trimmed."""
     enclosed, rest = (F.regexp_extract(field, _QUOTED_PARTS, group) for group in (1, 2))
     return F.when(field.startswith('"'), F.concat(F.replace(enclosed, F.lit('""'), F.lit('"')), rest)).otherwise(field)
+
+
+def header_layout(header: Column, columns: Sequence[str]) -> Column:
+    """A header's ``width``, its number of ``unwanted`` fields and the ``places`` of the wanted columns.
+
+    A place counts from 1 and is that of the last field with exactly the column's name, or null without one.
+    """
+    names = F.transform(csv_fields(header), unquote)
+
+    def place(column: str) -> Column:
+        from_end = F.nullif(F.array_position(F.reverse(names), column), F.lit(0))
+        return (F.size(names) + 1 - from_end).cast("int").alias(column)
+
+    return F.struct(
+        F.array_size(names).alias("width"),
+        F.array_size(F.filter(names, lambda name: ~name.isin(*columns))).alias("unwanted"),
+        F.struct(*map(place, columns)).alias("places"),
+    )
+
+
+def ends_in_quotes(record: Column) -> Column:
+    """Whether a record breaks off inside a quoted field. Never null."""
+    return is_true(record.rlike(_ENDS_IN_QUOTES))

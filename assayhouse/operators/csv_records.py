@@ -1,52 +1,31 @@
-"""CSV files as rows of records, each file read by its own header.
-
-Both ``split_contents`` and ``join_lines`` keep the columns that describe the file and add ``position`` (0 for
-the header, then from 1), ``record`` (the text as written) and ``layout`` (the header's ``width``, its number
-of ``unwanted`` fields and, under ``places``, the field number of each wanted column).
-"""
+"""CSV files as rows of records, each file read by its own header."""
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.functions.csv_text import csv_fields, csv_records, ends_in_quotes, field_number
-from assayhouse.operators.joins import broadcast_if_small, salted_join
-from assayhouse.storage.scratch import materialize
-
-# Whether a quoted field is open after a stretch of text is tracked for both ways the stretch can begin.
-_BEGINS_IN_QUOTES = {"if_outside": False, "if_inside": True}
+from assayhouse.functions.csv_text import csv_fields, csv_records, header_layout, unquote, without_byte_order_mark
 
 
 def split_contents(files: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """Cut each file's ``content`` into records, without a shuffle. An empty file gives one row of nulls."""
+    """Cut each file's ``content`` into records, without a shuffle. An empty file gives one row of nulls.
+
+    The columns that describe the file stay. They are joined by the header's ``layout``, the ``position`` (0 for
+    the header, then from 1) and the ``record`` as written.
+    """
     records = F.col("records")
     described = [name for name in files.columns if name != "content"]
     return (
-        files.withColumn("records", csv_records(F.col("content")))
-        .withColumn("layout", _layout(F.get(records, 0), columns))
+        files.withColumn("records", csv_records(without_byte_order_mark(F.col("content"))))
+        .withColumn("layout", header_layout(F.get(records, 0), columns))
         .select(*described, "layout", F.posexplode_outer(records).alias("position", "record"))
     )
 
 
-def join_lines(lines: DataFrame, columns: Sequence[str], per_file: Sequence[Column]) -> DataFrame:
-    """Form records from the physical lines (``file``, ``block``, ``line_order``, ``line``) of files of any size.
-
-    A block may begin inside a quoted field. Each block is therefore traced for both cases, the per-block
-    results are chained along the file to learn which case holds, and every line then picks its answer.
-    The ``per_file`` columns, which describe a ``file``, are computed once from its header's row.
-    """
-    traced = materialize(_trace_blocks(lines))
-    blocks = broadcast_if_small(_chain_blocks(traced))
-    leading_blocks = blocks.where(F.col("earlier_records") <= 1)
-    headers = _assemble(traced, leading_blocks).where(F.col("position") == 0)
-    files = headers.select("file", *per_file, _layout(F.col("record"), columns).alias("layout"))
-    return salted_join(_assemble(traced, blocks), files, ["file"], spread_by=["position"]).drop("file")
-
-
 def with_fields(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Add the wanted columns. An empty field is ``''``; one that the header or the record lacks is null."""
-    values = {name: F.try_element_at("_fields", F.col("layout")["places"][name]) for name in columns}
+    values = {name: unquote(F.try_element_at("_fields", F.col("layout")["places"][name])) for name in columns}
     return records.withColumn("_fields", csv_fields(F.col("record"))).withColumns(values).drop("_fields")
 
 
@@ -54,81 +33,3 @@ def data_records(records: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The records below the headers, with the wanted columns in place of the raw text."""
     below_header = records.where(F.col("position") > 0).withColumn("position", F.col("position").cast("bigint"))
     return with_fields(below_header, columns).drop("layout", "record")
-
-
-def _layout(header: Column, columns: Sequence[str]) -> Column:
-    names = csv_fields(header)
-    places = F.struct(*(field_number(names, name).alias(name) for name in columns))
-    unwanted = F.array_size(F.filter(names, lambda name: ~name.isin(*columns)))
-    return F.struct(F.array_size(names).alias("width"), unwanted.alias("unwanted"), places.alias("places"))
-
-
-def _is_blank(line: Column) -> Column:
-    return line.isin("", "\r")
-
-
-def _so_far(window: WindowSpec) -> WindowSpec:
-    return window.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-
-
-def _accumulate_quoting(rows: DataFrame, window: WindowSpec) -> DataFrame:
-    """Turn ``if_outside`` and ``if_inside`` from the effect of one row into that of all rows up to it.
-
-    A row keeps the quoting state, flips it, or settles it whatever it was. So the state is the last settled
-    one, or else the initial one, flipped as often as has happened since.
-    """
-    outside, inside, flipped = F.col("if_outside"), F.col("if_inside"), F.col("flipped")
-    settled = F.last(F.when(outside == inside, outside != flipped), ignorenulls=True).over(_so_far(window))
-    return (
-        rows.withColumn("flipped", F.count_if(outside & ~inside).over(_so_far(window)) % 2 == 1)
-        .withColumns({case: F.coalesce(settled, F.lit(start)) != flipped for case, start in _BEGINS_IN_QUOTES.items()})
-        .drop("flipped")
-    )
-
-
-def _trace_blocks(lines: DataFrame) -> DataFrame:
-    """Per line and case: whether a quote is open before and after it, and the records its block has begun."""
-    in_block = Window.partitionBy("file", "block").orderBy("line_order")
-    line = F.col("line")
-    effects = lines.withColumns({case: ends_in_quotes(line, start) for case, start in _BEGINS_IN_QUOTES.items()})
-    states = _accumulate_quoting(effects, in_block).withColumns(
-        {f"{case}_before": F.lag(case, 1, start).over(in_block) for case, start in _BEGINS_IN_QUOTES.items()}
-    )
-
-    def trace(case: str) -> Column:
-        before = F.col(f"{case}_before")
-        records = F.count_if(~before & ~_is_blank(line)).over(_so_far(in_block))
-        return F.struct(before.alias("open_before"), F.col(case).alias("open_after"), records.alias("records"))
-
-    return states.select(*lines.columns, *(trace(case).alias(case) for case in _BEGINS_IN_QUOTES))
-
-
-def _chain_blocks(traced: DataFrame) -> DataFrame:
-    """Per block: whether it begins inside quotes, and how many records its file began before it."""
-    in_file = Window.partitionBy("file").orderBy("block")
-    ends = traced.groupBy("file", "block").agg(
-        *(F.max_by(F.col(case)["open_after"], "line_order").alias(case) for case in _BEGINS_IN_QUOTES),
-        *(F.max(F.col(case)["records"]).alias(f"records_{case}") for case in _BEGINS_IN_QUOTES),
-    )
-    records = F.when(F.col("begins_inside"), F.col("records_if_inside")).otherwise(F.col("records_if_outside"))
-    earlier = F.sum(records).over(_so_far(in_file)) - records
-    return (
-        _accumulate_quoting(ends, in_file)
-        .withColumn("begins_inside", F.lag("if_outside", 1, False).over(in_file))
-        .select("file", "block", "begins_inside", earlier.alias("earlier_records"))
-    )
-
-
-def _assemble(traced: DataFrame, blocks: DataFrame) -> DataFrame:
-    """The records of the given blocks. Only the lines of records that span several are brought together."""
-    trace = F.when(F.col("begins_inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    placed = (
-        traced.join(blocks, ["file", "block"])
-        .where(trace["open_before"] | ~_is_blank(F.col("line")))
-        .withColumn("position", F.col("earlier_records") + trace["records"] - 1)
-        .withColumn("partial", trace["open_before"] | trace["open_after"])
-    )
-    rejoined = F.array_join(F.sort_array(F.collect_list(F.struct("block", "line_order", "line")))["line"], "\n")
-    of_many_lines = placed.where("partial").groupBy("file", "position").agg(rejoined.alias("line"))
-    of_one_line = placed.where(~F.col("partial")).select(*of_many_lines.columns)
-    return of_one_line.union(of_many_lines).withColumn("record", F.regexp_replace("line", r"\r\z", "")).drop("line")

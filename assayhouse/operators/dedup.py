@@ -26,8 +26,9 @@ def keep_first(rows: DataFrame, key: str, order: Sequence[str], within: Sequence
 
     ``order`` must tell all rows apart. The constraint applies separately to each group of ``within``.
     """
-    own_group = F.when(F.col(key).isNull(), F.struct(*order))
-    return first_per_key(rows.withColumn("_own", own_group), [key, *within, "_own"], order).drop("_own")
+    # Spark sorts for this aggregation. A leading hash settles most comparisons, which texts that begin alike do not.
+    helpers = {"_hash": F.hash(key, *within), "_own": F.when(F.col(key).isNull(), F.struct(*order))}
+    return first_per_key(rows.withColumns(helpers), ["_hash", key, *within, "_own"], order).drop(*helpers)
 
 
 def keep_latest(rows: DataFrame, keys: Sequence[str], time: str, row_id: str) -> DataFrame:

@@ -6,8 +6,6 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.operators.ordering import running
-
 DEFAULT_SALTS = 8
 MAX_BROADCAST_ROWS = 100_000
 MAX_BATCH_KEYS = 1_000_000
@@ -61,32 +59,13 @@ def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], max_keys:
     return table if hashes is None else table.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
 
 
-def asof_join(
-    events: DataFrame, history: DataFrame, keys: Sequence[str], *, at: str, since: str, value: Column, name: str
-) -> DataFrame:
-    """Give each event the greatest ``value`` among its key's history rows with ``since`` at or before ``at``.
-
-    For the latest row, use a struct that begins with its time. Both sides are sorted into one timeline, so
-    the work grows with their sum and not with their product.
-    """
-
-    def marked(side: DataFrame, is_event: bool) -> DataFrame:
-        # On equal times history sorts first. The hash lets a mass of simultaneous rows span several slices.
-        return side.withColumns({"_is_event": F.lit(is_event), "_spread": F.xxhash64(*side.columns)})
-
-    changes = history.dropna(subset=[*keys, since]).select(*keys, F.col(since).alias(at), value.alias(name))
-    timeline = marked(events, True).unionByName(marked(changes, False), allowMissingColumns=True)
-    matched = running(timeline, keys, [at, "_is_event", "_spread"], F.max, F.col(name), name)
-    return matched.where("_is_event").drop("_is_event", "_spread")
-
-
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """The rows of all parts, matched by column name."""
     return reduce(DataFrame.unionByName, parts)
 
 
 def _once_per_salt(lookup: DataFrame, salts: int) -> DataFrame:
-    """Spark counts unpivoted copies, unlike exploded ones, when it checks whether a side is small enough to broadcast."""
+    """Unlike exploded copies, unpivoted ones count when Spark checks whether a side is small enough to broadcast."""
     numbers = [F.lit(salt).alias(f"_salt_{salt}") for salt in range(salts)]
     return lookup.unpivot(lookup.columns, numbers, "_salt_name", "_salt").drop("_salt_name")
 

@@ -1,4 +1,4 @@
-"""Row numbers, running totals and look-backs that stay parallel when one key holds most of the rows.
+"""Row numbers, running totals, look-backs and as-of joins that stay parallel when one key holds most of the rows.
 
 A plain window sorts each key in a single task. These operators cut the rows into evenly sized slices of
 the sort order instead, so a large key spans many slices, and pass a small summary from slice to slice.
@@ -12,6 +12,7 @@ from itertools import accumulate
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayhouse.operators.joins import salted_join
 from assayhouse.storage.scratch import materialize
 
 # monotonically_increasing_id() keeps the partition above this many bits and the row's index below them.
@@ -32,6 +33,22 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     return placed.withColumn(name, start + index).drop("_place")
 
 
+def number_across_groups(
+    rows: DataFrame, group: str, order: Sequence[str], position: str, name: str, after: int = 0
+) -> tuple[DataFrame, int]:
+    """Like ``number_rows``, for rows that already have a ``position`` from 1 within their ``group``.
+
+    The groups follow each other by ``order``, which must be the same for all rows of one, and then by name. Only
+    their sizes are sorted, never the rows. Returns the numbered rows and how many there are.
+    """
+    sizes = materialize(rows.groupBy(*order, group).agg(F.count("*").alias("_size")))
+    ends = running(sizes.withColumn("_after", F.lit(after)), ["_after"], [*order, group], F.sum, F.col("_size"), "_end")
+    offsets = ends.select(group, (F.col("_end") - F.col("_size") + F.col("_after")).alias("_offset"))
+    numbered = salted_join(rows, offsets, [group], spread_by=[position])
+    total = sizes.agg(F.sum("_size")).first()[0] or 0
+    return numbered.withColumn(name, F.col("_offset") + F.col(position)).drop("_offset"), total
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],
@@ -86,3 +103,22 @@ def preceding(
         .where(F.col("_block") == home)
         .drop("_number", "_block")
     )
+
+
+def asof_join(
+    events: DataFrame, history: DataFrame, keys: Sequence[str], *, at: str, since: str, value: Column, name: str
+) -> DataFrame:
+    """Give each event the greatest ``value`` among its key's history rows with ``since`` at or before ``at``.
+
+    For the latest row, use a struct that begins with its time. Both sides are sorted into one timeline, so
+    the work grows with their sum and not with their product.
+    """
+
+    def marked(side: DataFrame, is_event: bool) -> DataFrame:
+        # On equal times history sorts first. The hash lets a mass of simultaneous rows span several slices.
+        return side.withColumns({"_is_event": F.lit(is_event), "_spread": F.xxhash64(*side.columns)})
+
+    changes = history.dropna(subset=[*keys, since]).select(*keys, F.col(since).alias(at), value.alias(name))
+    timeline = marked(events, True).unionByName(marked(changes, False), allowMissingColumns=True)
+    matched = running(timeline, keys, [at, "_is_event", "_spread"], F.max, F.col(name), name)
+    return matched.where("_is_event").drop("_is_event", "_spread")

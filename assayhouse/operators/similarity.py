@@ -1,27 +1,45 @@
 """Finding texts one edit apart without comparing all pairs."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.operators.joins import salted_join
 from assayhouse.storage.scratch import materialize
 
+_STRETCH = 8
+
 
 def one_edit_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
     """Per ``group``, all pairs ``a < b`` of texts that differ by one inserted, deleted or replaced character.
 
-    Each text is written with a wildcard in place of each character and in each gap. Two different texts are
-    one edit apart exactly when they share such a pattern, so a join on the patterns meets only true pairs,
-    however large the group. Only hashes of the patterns are shuffled; a last comparison removes collisions.
+    Each text is written with a wildcard in place of a character or in a gap. Two different texts are one edit
+    apart exactly when they share such a pattern, so a join on the patterns meets only true pairs, however
+    large the group. Only hashes of the patterns are shuffled; a last comparison removes collisions.
+
+    Most patterns are never written: a whole stretch of the text is blanked out first, and the wildcard is tried
+    only in the stretches outside of which another text of the group is the same.
     """
-    entries = _with_possible_partner(rows.select(group, text).dropna().distinct(), group, text)
-    entries = materialize(entries.withColumn("entry", F.monotonically_increasing_id()))
-
-    # An even cut lies in a gap, and an odd one on a character.
-    cuts = entries.withColumn("cut", F.explode(F.sequence(F.lit(0), 2 * F.length(text))))
-    before = F.left(text, F.shiftright("cut", 1))
-    after = F.substr(text, F.shiftright(F.col("cut") + 1, 1) + 1)
-    patterns = cuts.select(F.xxhash64(group, before, after).alias("pattern"), "entry")
+    distinct = rows.select(group, text).dropna().distinct()
+    entries = materialize(distinct.withColumn("entry", F.monotonically_increasing_id()))
+    kept, first = F.col("kept"), F.col("first")
+    last = F.least(first + _STRETCH - 1, kept)
+
+    def pattern(start: Column, end: Column) -> Column:
+        """What all patterns of ``kept`` characters share whose wildcard follows ``start`` to ``end`` of them."""
+        return F.xxhash64(group, kept, F.left(text, start), F.right(text, kept - end))
+
+    stretches = (
+        entries.withColumn("kept", F.explode(F.sequence(F.greatest(F.length(text) - 1, F.lit(0)), F.length(text))))
+        .withColumn("first", F.explode(F.sequence(F.lit(0), kept, F.lit(_STRETCH))))
+        .select(pattern(first, last).alias("outline"), "entry", kept, first)
+    )
+    shared = stretches.groupBy("outline").count().where(F.col("count") > 1)
+    patterns = (
+        materialize(salted_join(stretches, shared, ["outline"], "left_semi", spread_by=["entry"], salts=1))
+        .join(entries, "entry")
+        .withColumn("cut", F.explode(F.sequence(first, last)))
+        .select(pattern(F.col("cut"), F.col("cut")), "entry")
+    )
     # Spark estimates exploded rows at their size before the explosion, and would broadcast far too many.
     candidates = (
         patterns.toDF("pattern", "one")
@@ -38,12 +56,3 @@ def one_edit_pairs(rows: DataFrame, group: str, text: str) -> DataFrame:
         .where(F.levenshtein("one_text", "other_text", 1) == 1)
         .select(group, F.least("one_text", "other_text").alias("a"), F.greatest("one_text", "other_text").alias("b"))
     )
-
-
-def _with_possible_partner(entries: DataFrame, group: str, text: str) -> DataFrame:
-    """The entries whose group has another text that is at most one character longer or shorter."""
-    length = F.length(text)
-    nearby = entries.select(group, F.explode(F.sequence(length - 1, length + 1)).alias("_length"))
-    crowded = nearby.groupBy(group, "_length").count().where(F.col("count") > 1)
-    measured = entries.withColumn("_length", length)
-    return salted_join(measured, crowded, [group, "_length"], "left_semi", spread_by=[text]).drop("_length")

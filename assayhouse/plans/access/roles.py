@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from assayhouse.functions.logic import is_true, or_zero
 from assayhouse.functions.times import moment, not_ended
 from assayhouse.operators.graph import shortest_hops
-from assayhouse.operators.joins import asof_join, salted_join
+from assayhouse.operators.joins import salted_join
+from assayhouse.operators.ordering import asof_join
 from assayhouse.plans.access.grants import is_account, is_live, last_uses
 from assayhouse.plans.audit.requests import allowed, dataset_uses, each_once
 from assayhouse.storage.scratch import materialize
@@ -99,7 +100,8 @@ def role_mismatches(principals: DataFrame, log: DataFrame) -> DataFrame:
     held = (
         salted_join(held_roles(principals), _roles(principals), ["role_id"], spread_by=["principal_id"])
         .join(principals.select("principal_id", "kind"), "principal_id")
-        .select(F.col("principal_id").alias("user_id"), "role", (is_account() & (F.col("hops") == 1)).alias("member"))
+        .groupBy(F.col("principal_id").alias("user_id"), "role")
+        .agg(F.some(is_account() & (F.col("hops") == 1)).alias("member"))
     )
     member = F.col("member")
     finding = F.when(member.isNull(), "used_not_held").when(member & F.col("uses").isNull(), "held_not_used")

@@ -2,20 +2,31 @@
 
 import hashlib
 from collections.abc import Iterator
-from datetime import timedelta
-from itertools import groupby
+from datetime import date, datetime, timedelta
+from itertools import chain, groupby
 from operator import itemgetter
 
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.hashing import sha256
-from assayhouse.functions.times import day_of, from_epoch, slot_of
+from assayhouse.functions.times import day_of, from_epoch, moment, slot_of
+from assayhouse.storage.tables import Table
 
 _MINUTE = timedelta(minutes=1)
 
 
+class BrokenSeal(RuntimeError):
+    """The log no longer matches the seals stored for these ``days``."""
+
+    def __init__(self, days: list[date]):
+        super().__init__(f"the log differs from its seals on {len(days)} days, first on {days[0]}")
+        self.days = days
+
+
 def verify_lines(lines: DataFrame, manifest: DataFrame) -> DataFrame:
     """The lines that were ``changed``, went ``missing`` or were ``added`` after the manifest sealed them."""
     hashed = lines.select("line_id", "source", sha256(F.col("line")).alias("found"), F.lit(True).alias("logged"))
@@ -53,11 +64,31 @@ def seal_chain(lines: DataFrame) -> DataFrame:
     return _chained(days)
 
 
+def extend_seals(lines: DataFrame, seals: Table) -> DataFrame:
+    """Bring the stored chain up to date and return it. Raises ``BrokenSeal`` rather than seal an altered log.
+
+    Lines keep arriving on the newest day, so the table notes up to which arrival time it has sealed.
+    """
+    if sealed_until := seals.notes.get("sealed_until"):
+        sealed = lines.where(F.col("received_at") <= moment(datetime.fromisoformat(sealed_until)))
+        # The calendar bounds the days.
+        if altered := sorted(day for (day,) in altered_days(sealed, seals.read()).collect()):
+            raise BrokenSeal(altered)
+    newest = lines.agg(F.max("received_at")).first()[0]
+    return seals.replace(seal_chain(lines), sealed_until=newest and newest.isoformat())
+
+
+def altered_days(lines: DataFrame, seals: DataFrame) -> DataFrame:
+    """Each ``log_date`` whose lines do not give the stored ``day_digest``, or that has only lines or only a seal."""
+    found = seal_chain(lines).select("log_date", F.col("day_digest").alias("found"))
+    return seals.join(found, "log_date", "full").where(~F.equal_null("found", "day_digest")).select("log_date")
+
+
 def _chained(days: DataFrame) -> DataFrame:
     """Each link needs the one before, so the days are folded as one list, which the calendar keeps short."""
 
-    def add_link(chain: Column, day: Column) -> Column:
-        return F.array_append(chain, sha256(F.concat(F.element_at(chain, -1), day["day_digest"])))
+    def add_link(links: Column, day: Column) -> Column:
+        return F.array_append(links, sha256(F.concat(F.element_at(links, -1), day["day_digest"])))
 
     def with_link(day: Column, index: Column) -> Column:
         return day.withField("chain_digest", F.get("chain", index + 1))
@@ -72,15 +103,21 @@ def _chained(days: DataFrame) -> DataFrame:
 def _minute_digests(line_digests: DataFrame) -> DataFrame:
     """SHA-256 cannot be computed in parts, so each minute's digests stream through it in constant memory."""
 
+    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
+        """Per minute in the batch: its number, its lines, and their hexadecimal digests as one text."""
+        minutes, starts, sizes = np.unique(batch["minute"], return_index=True, return_counts=True)
+        grouped = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["digest"])
+        joined = pc.binary_join(grouped, pa.scalar(b"", batch["digest"].type)).to_pylist()
+        return zip(minutes.tolist(), sizes.tolist(), (digests.hex().encode() for digests in joined))
+
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for row in zip(batch["minute"].to_pylist(), batch["digest"].to_pylist()))
         sealed = []
-        for minute, digests in groupby(rows, itemgetter(0)):
-            state, count = hashlib.sha256(), 0
-            for _, digest in digests:
-                state.update(digest.hex().encode())
-                count += 1
-            sealed.append({"minute": minute, "lines": count, "digest": state.hexdigest()})
+        for minute, parts in groupby(chain.from_iterable(map(stretches, batches)), itemgetter(0)):
+            state, lines = hashlib.sha256(), 0
+            for _, size, digests in parts:
+                state.update(digests)
+                lines += size
+            sealed.append({"minute": minute, "lines": lines, "digest": state.hexdigest()})
         if sealed:
             yield pa.RecordBatch.from_pylist(sealed)
 

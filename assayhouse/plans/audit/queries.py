@@ -45,8 +45,7 @@ def audit_integrity(spark: SparkSession, folder: str) -> DataFrame:
 def audit_seal_chain(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored chain of daily digests by which an outside auditor can verify the raw log."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    seals = warehouse.table("seals.daily_digests")
-    return seals.replace(integrity.seal_chain(read_input(spark, folder, "log_lines")))
+    return integrity.extend_seals(read_input(spark, folder, "log_lines"), warehouse.table("seals.daily_digests"))
 
 
 def audit_text_masking(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:

@@ -14,7 +14,7 @@ from assayhouse.operators.csv_records import split_contents, with_fields
 from assayhouse.operators.dedup import keep_first
 from assayhouse.operators.joins import broadcast_if_small
 from assayhouse.operators.merge import last_key
-from assayhouse.operators.ordering import number_rows
+from assayhouse.operators.ordering import number_across_groups, number_rows
 from assayhouse.plans.privacy.suppression import without_suppressed
 from assayhouse.sources.inputs import SCHEMAS
 from assayhouse.sources.landing import read_csv
@@ -48,39 +48,24 @@ def stamp(rows: DataFrame, column: str, run_time: datetime) -> DataFrame:
     return rows.withColumn(column, moment(run_time))
 
 
+@scratch_scope()
 def load_bronze(
     source_folder: str, bronze: Table, run_time: datetime, seed: Seed = (), suppression: Table | None = None
 ) -> int:
     """Replace bronze with the CSV files of a landing folder, in order of file id, and return the rows inserted.
 
+    The first record per email is kept, unless its subject is on the ``suppression`` list. Every record takes
+    an id, kept or not, and ids go on from the last load's.
+
     If there is no record, or no folder, the ``seed`` customers are loaded. Without a seed a missing folder is
     an error, so that a mistyped path cannot empty the table.
     """
     if not seed and not filesystem.exists(bronze.spark, source_folder):
         raise FileNotFoundError(source_folder)
-    with scratch_scope():
-        records = read_csv(bronze.spark, source_folder, CUSTOMER_FIELDS)
-        return replace_bronze(records, ["file_id", "path", "position"], bronze, run_time, seed, suppression)
-
-
-@scratch_scope()
-def replace_bronze(
-    records: DataFrame,
-    order: Sequence[str],
-    bronze: Table,
-    run_time: datetime,
-    seed: Seed = (),
-    suppression: Table | None = None,
-) -> int:
-    """Replace bronze with records from any source, and return the rows inserted.
-
-    The first record per email is kept, unless its subject is on the ``suppression`` list. Every record takes
-    an id, kept or not, and ids go on from the last load's.
-    """
     used = last_key(bronze, "id")
-    numbered = number_rows(records.select(*order, *CUSTOMER_FIELDS), order, "id", after=used)
+    records = read_csv(bronze.spark, source_folder, CUSTOMER_FIELDS)
+    numbered, offered = number_across_groups(records, "path", ["file_id"], "position", "id", after=used)
     numbered = numbered.select("id", *CUSTOMER_FIELDS)
-    offered = numbered.count()
     if seed and not offered:
         seeded = [(row_id, *customer) for row_id, customer in enumerate(seed, start=used + 1)]
         numbered, offered = bronze.spark.createDataFrame(seeded, numbered.schema), len(seed)

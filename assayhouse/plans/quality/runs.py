@@ -10,8 +10,8 @@ from assayhouse import policy
 from assayhouse.functions.logic import exceeds_share
 from assayhouse.functions.times import moment, month_of, whole_seconds
 from assayhouse.operators.dedup import last_per_key
-from assayhouse.operators.joins import asof_join, salted_join
-from assayhouse.operators.ordering import preceding, running
+from assayhouse.operators.joins import salted_join
+from assayhouse.operators.ordering import asof_join, preceding, running
 from assayhouse.plans.audit.requests import each_once, reads_data
 
 RUN_ORDER = ("finished_at", "run_id")

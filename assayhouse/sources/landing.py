@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
 from assayhouse.functions.times import from_epoch
-from assayhouse.operators.csv_records import data_records, join_lines, split_contents
+from assayhouse.operators.csv_blocks import join_lines
+from assayhouse.operators.csv_records import data_records, split_contents
 from assayhouse.storage import filesystem
 
 # Files up to this size are parsed whole, with no shuffle. Larger ones are read in blocks by many tasks.
@@ -42,7 +43,7 @@ def read_csv(
 def read_records(
     spark: SparkSession, folder: str, columns: Sequence[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
 ) -> DataFrame:
-    """Headers and records as written; see ``operators.csv_records``. A missing folder holds no files."""
+    """Headers and records as written; see ``split_contents``. A missing folder holds no files."""
     if not filesystem.exists(spark, folder):
         return split_contents(spark.createDataFrame([], _NO_FILES), columns)
     compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_PATTERN)
@@ -76,8 +77,7 @@ def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None =
 
 def records_of_lines(lines: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
     """Records from lines that come straight from the scan, and so are still in the order of their blocks."""
-    ordered = lines.withColumn("line_order", F.monotonically_increasing_id())
-    return join_lines(ordered, columns, _describe_file(lines.sparkSession, folder))
+    return join_lines(lines, columns, _describe_file(lines.sparkSession, folder))
 
 
 def unpack_files(files: DataFrame, folder: str) -> None:
@@ -149,8 +149,8 @@ def _contents(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
 
 
 def _lines(lines: DataFrame) -> DataFrame:
-    block = F.col("_metadata.file_block_start").alias("block")
-    return lines.select(_scanned_file(), block, F.col("value").alias("line"))
+    block_start = F.col("_metadata.file_block_start").alias("block_start")
+    return lines.select(_scanned_file(), block_start, F.col("value").alias("line"))
 
 
 def _describe_file(spark: SparkSession, folder: str) -> list[Column]:

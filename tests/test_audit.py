@@ -95,6 +95,19 @@ def test_altering_a_line_breaks_the_chain_from_its_day_on(spark):
     assert [one == other for one, other in zip(chain(""), chain(None))] == [True, False, False]
 
 
+def test_seals_grow_with_the_log_but_an_altered_log_is_never_sealed_anew(spark, warehouse):
+    lines = [(number, "iam", datetime(2024, 1, 1) + timedelta(hours=10 * number), "x") for number in range(8)]
+    seals = warehouse.table("seals.daily")
+    integrity.extend_seals(frame(spark, "log_lines", lines[:4]), seals)
+    whole = rows_of(integrity.seal_chain(frame(spark, "log_lines", lines)))
+    assert sorted(rows_of(integrity.extend_seals(frame(spark, "log_lines", lines), seals))) == whole
+
+    with pytest.raises(integrity.BrokenSeal) as raised:
+        integrity.extend_seals(frame(spark, "log_lines", [(*lines[0][:3], "edited"), *lines[1:-1]]), seals)
+    assert [day.day for day in raised.value.days] == [1, 3]
+    assert sorted(rows_of(seals.read())) == whole
+
+
 def test_a_minute_larger_than_an_arrow_batch_is_sealed_whole(spark):
     def digest(text):
         return hashlib.sha256(text.encode()).hexdigest()

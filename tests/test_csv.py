@@ -68,7 +68,8 @@ def test_random_text_is_read_like_pythons_reader_wherever_blocks_begin(spark, tm
     pieces = ["a", "é", ",", ",", '"', '""', ',"', "\n", "\n", "\r\n", " "]
     contents = [f'name,email\n{"".join(draw.choices(pieces, k=250))}x"' for _ in range(12)]
     folder = write_files(tmp_path, {f"part_{number}.csv": text for number, text in enumerate(contents)})
-    with spark_settings(spark, {"spark.sql.files.maxPartitionBytes": "48"}):
+    tiny_steps = {"spark.sql.files.maxPartitionBytes": "48", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
+    with spark_settings(spark, tiny_steps):
         records = rows_of(landing.read_csv(spark, folder, FIELDS, max_whole_bytes), "file_id", "position", *FIELDS)
     assert bag(records) == bag(
         (number, position, *customer)

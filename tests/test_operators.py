@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from assayhouse.operators.constraints import NullViolation, require_not_null
 from assayhouse.operators.dedup import keep_first, keep_latest, top_per_key
 from assayhouse.operators.graph import connected_components, shortest_hops
-from assayhouse.operators.joins import asof_join, broadcast_if_small, narrow_to, salted_join
-from assayhouse.operators.ordering import number_rows, preceding, running
+from assayhouse.operators.joins import broadcast_if_small, narrow_to, salted_join
+from assayhouse.operators.ordering import asof_join, number_across_groups, number_rows, preceding, running
 from assayhouse.operators.similarity import one_edit_pairs
 from tests.support import bag, frame, rows_of, spark_settings
 
@@ -68,6 +68,15 @@ def test_number_rows(events, shuffled):
     assert bag(rows_of(numbered)) == bag((*event, number) for number, event in enumerate(events, 2**40 + 1))
 
 
+def test_number_across_groups(spark):
+    sizes = {(None, "z"): 2, (1, "b"): 300, (1, "c"): 1, **{(rank, f"a{rank}"): rank % 3 + 1 for rank in range(2, 40)}}
+    rows = [(*group, position) for group, size in sizes.items() for position in range(1, size + 1)]
+    unordered = frame(spark, "rank int, file string, position bigint", rows[::-1])
+    numbered, total = number_across_groups(unordered, "file", ["rank"], "position", "number", after=2**40)
+    assert bag(rows_of(numbered)) == bag((*row, number) for number, row in enumerate(rows, 2**40 + 1))
+    assert total == len(rows)
+
+
 @pytest.mark.parametrize("total, combine", [(F.sum, sum), (F.min, min), (F.max, max)])
 def test_running(events, shuffled, total, combine):
     def step(so_far, value):
@@ -183,6 +192,14 @@ def test_one_edit_pairs(spark):
     )
 
 
+def test_one_edit_pairs_finds_an_edit_at_every_place(spark):
+    stem = "abcdefghijklmnopq"
+    edited = {stem[:cut] + new + stem[cut + old :] for cut in range(18) for old in (0, 1) for new in ("", "X")}
+    pairs = one_edit_pairs(frame(spark, "name string, text string", [("g", text) for text in edited]), "name", "text")
+    expected = [pair for pair in combinations(sorted(edited), 2) if edit_distance(*pair) == 1]
+    assert bag(rows_of(pairs, "a", "b")) == bag(expected)
+
+
 def test_one_edit_pairs_compares_long_texts_to_their_end(spark):
     stem = "ab" * 1500
     texts = [stem, stem + "c", stem + "cd", stem[:-2] + "ba", "x" + stem[1:]]
