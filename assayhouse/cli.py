@@ -1,32 +1,33 @@
-"""The command line: load the layers of a warehouse, carry out erasures, or run any query."""
+"""The command line: load and query the layers of a warehouse, check exports, and carry out erasures."""
 
 import argparse
 import inspect
 import logging
 from collections.abc import Callable, Sequence
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+
+from pyspark.sql import DataFrame
 
 from assayhouse.plans.layers import bronze, end_to_end, gold, silver
-from assayhouse.plans.privacy import erasure, personal_tables, subjects
+from assayhouse.plans.privacy import erasure, subjects
+from assayhouse.plans.privacy.personal_tables import personal_tables_in
 from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE
+from assayhouse.plans.quality import gate
 from assayhouse.queries import all_queries
 from assayhouse.session import build_session
-from assayhouse.sources import jdbc
+from assayhouse.sources import jdbc, landing
 from assayhouse.sources.inputs import read_input
 from assayhouse.storage.tables import Warehouse
-
-_PERSONAL_TABLES = {
-    bronze.BRONZE_TABLE: personal_tables.BRONZE,
-    silver.SILVER_TABLE: personal_tables.SILVER,
-    silver.QUARANTINE_TABLE: personal_tables.BRONZE,
-    silver.FEED_QUARANTINE_TABLE: personal_tables.FEED,
-}
+from assayhouse.streaming.batches import progress_of
+from assayhouse.streaming.layers import ingest_landed_files
 
 _ARGUMENTS = {
     "source": {"help": "a landing folder of CSV files, or one file"},
     "warehouse": {"help": "the folder that holds the layers"},
     "inputs": {"help": "the folder that holds the input tables"},
     "name": {"help": "a query, as shown by the list command"},
+    "statement": {"help": "Spark SQL, in which the table layer.name is called layer_name"},
+    "--every": {"type": float, "help": "keep running, and look for new files after this many seconds"},
     "--seed": {"action": "store_true", "help": "load the sample customers if the source has no records"},
     "--quarantine": {"action": "store_true", "help": "set rows with a null name or email aside instead of failing"},
     "--warehouse": {"help": "where the query keeps the tables and files it stores; by default they are temporary"},
@@ -46,12 +47,15 @@ def main(argv: Sequence[str] | None = None) -> None:
             command.add_argument(argument, **_ARGUMENTS[argument])
         command.set_defaults(run=run, now=datetime.now(timezone.utc).replace(tzinfo=None))
 
+    add("check", _check, "source")
     add("bronze", _bronze, "source", "warehouse", "--seed", "--now")
     add("silver", _silver, "warehouse", "--quarantine", "--now")
     add("load", _load, "source", "warehouse", "--seed", "--now")
+    add("ingest", _ingest, "source", "warehouse", "--every")
     add("gold", _gold, "warehouse")
     add("publish", _publish, "warehouse")
     add("erase", _erase, "inputs", "warehouse")
+    add("sql", _sql, "warehouse", "statement", "--output")
     add("query", _query, "name", "inputs", "--warehouse", "--output", "--now")
     add("list", _list)
 
@@ -61,6 +65,14 @@ def main(argv: Sequence[str] | None = None) -> None:
     options.run(options)
 
 
+def _check(options: argparse.Namespace) -> None:
+    """Hold CSV files against the quality thresholds without loading them, and fail if they miss one."""
+    records = landing.read_csv(build_session(), options.source, bronze.CUSTOMER_FIELDS)
+    if problems := gate.objections(records, gate.customer_rules(), bronze.CUSTOMER_FIELDS):
+        raise SystemExit("\n".join(problems))
+    print("passed")
+
+
 def _bronze(options: argparse.Namespace) -> None:
     """Replace bronze with the customers of CSV files."""
     target, suppression = map(_warehouse(options).table, (bronze.BRONZE_TABLE, SUPPRESSION_TABLE))
@@ -84,6 +96,14 @@ def _load(options: argparse.Namespace) -> None:
         print(f"{layer}: {count} rows inserted")
 
 
+def _ingest(options: argparse.Namespace) -> None:
+    """Append the CSV files that have landed since the last time to bronze's table of landed customers."""
+    target, suppression = map(_warehouse(options).table, (bronze.LANDED_TABLE, SUPPRESSION_TABLE))
+    settings = progress_of(target, None if options.every is None else timedelta(seconds=options.every))
+    ingest_landed_files(options.source, target, settings, suppression=suppression).awaitTermination()
+    print(f"{bronze.LANDED_TABLE}: {target.read().count()} rows")
+
+
 def _gold(options: argparse.Namespace) -> None:
     """Rebuild the gold growth table from silver."""
     table = _warehouse(options).table
@@ -96,22 +116,25 @@ def _publish(options: argparse.Namespace) -> None:
     if database is None:
         raise SystemExit(f"set {jdbc.URL_VARIABLE}")
     warehouse = _warehouse(options)
-    for name in (bronze.BRONZE_TABLE, silver.SILVER_TABLE):
-        jdbc.replace_table(warehouse.table(name).read(), database, name, _PERSONAL_TABLES[name].key)
+    for name, key in ((bronze.BRONZE_TABLE, "id"), (silver.SILVER_TABLE, "customer_key")):
+        jdbc.replace_table(warehouse.table(name).read(), database, name, key)
         print(f"{name}: published")
 
 
 def _erase(options: argparse.Namespace) -> None:
-    """Carry out the open erasure requests on bronze, silver and the quarantines."""
+    """Carry out the open erasure requests on every table of the warehouse that holds names or emails."""
     warehouse = _warehouse(options)
-    table = warehouse.table
     requests = subjects.open_requests(read_input(warehouse.spark, options.inputs, "subject_requests"), "erase")
-    tables = {kind._replace(table=name): table(name) for name, kind in _PERSONAL_TABLES.items() if table(name).exists()}
-    report = table(erasure.ERASURE_REPORT_TABLE)
-    for folder in erasure.erase_subjects(requests, tables, table(SUPPRESSION_TABLE), report):
+    suppression, report = map(warehouse.table, (SUPPRESSION_TABLE, erasure.ERASURE_REPORT_TABLE))
+    for folder in erasure.erase_subjects(requests, personal_tables_in(warehouse), suppression, report):
         print(f"still to be disposed of: {folder}")
 
 
+def _sql(options: argparse.Namespace) -> None:
+    """Run a SQL query on the tables of a warehouse."""
+    _deliver(_warehouse(options).sql(options.statement), options)
+
+
 def _query(options: argparse.Namespace) -> None:
     """Run a query on a folder of input tables."""
     query = all_queries().get(options.name)
@@ -119,17 +142,20 @@ def _query(options: argparse.Namespace) -> None:
         raise SystemExit(f"there is no query named {options.name}")
     given = {"now": options.now, "warehouse": options.warehouse and _warehouse(options)}
     accepted = {name: value for name, value in given.items() if name in inspect.signature(query).parameters}
-    result = query(build_session(), options.inputs, **accepted)
-    if options.output:
-        result.write.parquet(options.output)
-    else:
-        result.show(truncate=60)
+    _deliver(query(build_session(), options.inputs, **accepted), options)
 
 
 def _list(_options: argparse.Namespace) -> None:
     """Show the queries."""
     for name, query in all_queries().items():
-        print(f"{name:<27}{inspect.getdoc(query)}")
+        print(f"{name:<30}{inspect.getdoc(query)}")
+
+
+def _deliver(result: DataFrame, options: argparse.Namespace) -> None:
+    if options.output:
+        result.write.parquet(options.output)
+    else:
+        result.show(truncate=60)
 
 
 def _warehouse(options: argparse.Namespace) -> Warehouse:

@@ -41,11 +41,11 @@ def number_across_groups(
     The groups follow each other by ``order``, which must be the same for all rows of one, and then by name. Only
     their sizes are sorted, never the rows. Returns the numbered rows and how many there are.
     """
-    sizes = materialize(rows.groupBy(*order, group).agg(F.count("*").alias("_size")))
-    ends = running(sizes.withColumn("_after", F.lit(after)), ["_after"], [*order, group], F.sum, F.col("_size"), "_end")
-    offsets = ends.select(group, (F.col("_end") - F.col("_size") + F.col("_after")).alias("_offset"))
-    numbered = salted_join(rows, offsets, [group], spread_by=[position])
-    total = sizes.agg(F.sum("_size")).first()[0] or 0
+    sizes = rows.groupBy(F.lit(0).alias("_all"), *order, group).agg(F.count("*").alias("_size"))
+    ends = running(sizes, ["_all"], [*order, group], F.sum, F.col("_size"), "_end")
+    offsets = materialize(ends.select(group, "_end", (F.col("_end") - F.col("_size") + after).alias("_offset")))
+    numbered = salted_join(rows, offsets.drop("_end"), [group], spread_by=[position])
+    total = offsets.agg(F.max("_end")).first()[0] or 0
     return numbered.withColumn(name, F.col("_offset") + F.col(position)).drop("_offset"), total
 
 

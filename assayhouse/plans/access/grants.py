@@ -17,6 +17,11 @@ def is_live(now: datetime) -> Column:
     return (F.col("granted_at") <= moment(now)) & not_ended(F.col("revoked_at"), now)
 
 
+def is_exception() -> Column:
+    """Whether a grant was made as an exception to the policy."""
+    return F.col("exception_start").isNotNull() | F.col("exception_end").isNotNull()
+
+
 def has_lapsed(now: datetime) -> Column:
     """Whether a grant's exception is over while the grant has not been revoked."""
     return is_true(F.col("exception_end") < day_of(moment(now))) & not_ended(F.col("revoked_at"), now)
@@ -35,7 +40,7 @@ def last_uses(log: DataFrame, now: datetime) -> DataFrame:
 
 def check_exceptions(grants: DataFrame, log: DataFrame, now: datetime) -> DataFrame:
     """Per exception: whether it is time-bound, approved and lapsed, and how often it was used after its end."""
-    exceptions = grants.where(F.col("exception_start").isNotNull() | F.col("exception_end").isNotNull())
+    exceptions = grants.where(is_exception())
     pair, ending = ["principal_id", "dataset"], ["principal_id", "dataset", "exception_end"]
     ends = exceptions.select(*ending).dropna().distinct()
     user, day = F.col("user_id").alias("principal_id"), day_of(F.col("ts")).alias("day")

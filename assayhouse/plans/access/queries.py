@@ -65,6 +65,12 @@ def access_without_grant(spark: SparkSession, folder: str) -> DataFrame:
     return roles.ungranted_requests(*read_inputs(spark, folder, "audit_log", "access_grants", "iam_principals"))
 
 
+def access_without_privilege(spark: SparkSession, folder: str) -> DataFrame:
+    """Admin and DDL requests that were allowed although no privileged grant was in force at that moment."""
+    log, all_grants, principals = read_inputs(spark, folder, "audit_log", "access_grants", "iam_principals")
+    return roles.unprivileged_administration(log, all_grants, principals)
+
+
 def access_role_sync(spark: SparkSession, folder: str) -> DataFrame:
     """Roles used in the database but not held in the identity system, and memberships never used."""
     return roles.role_mismatches(*read_inputs(spark, folder, "iam_principals", "audit_log"))
@@ -73,3 +79,8 @@ def access_role_sync(spark: SparkSession, folder: str) -> DataFrame:
 def access_unused_grants(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Live grants that nobody entitled through them has used for a quarter."""
     return roles.unused_grants(*read_inputs(spark, folder, "access_grants", "iam_principals", "audit_log"), now)
+
+
+def access_redundant_grants(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
+    """Accounts' live grants that add nothing to another of their own or of a role they hold."""
+    return roles.redundant_grants(*read_inputs(spark, folder, "access_grants", "iam_principals"), now)

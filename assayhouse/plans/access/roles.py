@@ -5,12 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from assayhouse import policy
 from assayhouse.functions.logic import is_true, or_zero
 from assayhouse.functions.times import moment, not_ended
 from assayhouse.operators.graph import shortest_hops
 from assayhouse.operators.joins import salted_join
 from assayhouse.operators.ordering import asof_join
-from assayhouse.plans.access.grants import is_account, is_live, last_uses
+from assayhouse.plans.access.grants import is_account, is_exception, is_live, last_uses
 from assayhouse.plans.audit.requests import allowed, dataset_uses, each_once
 from assayhouse.storage.scratch import materialize
 
@@ -89,6 +90,12 @@ def ungranted_requests(log: DataFrame, grants: DataFrame, principals: DataFrame)
     )
 
 
+def unprivileged_administration(log: DataFrame, grants: DataFrame, principals: DataFrame) -> DataFrame:
+    """Per user and dataset: the admin and DDL requests allowed while no privileged grant was in force."""
+    administrative = log.where(F.col("action").isin(*policy.PRIVILEGED_ACTIONS))
+    return ungranted_requests(administrative, grants.where("privileged"), principals)
+
+
 def role_mismatches(principals: DataFrame, log: DataFrame) -> DataFrame:
     """Roles that a user was let in with but does not hold, and direct memberships that an account never used."""
     pair = ["user_id", "role"]
@@ -137,6 +144,35 @@ def unused_grants(
     )
 
 
+def redundant_grants(grants: DataFrame, principals: DataFrame, now: datetime) -> DataFrame:
+    """Accounts' live grants that could all be revoked without changing what anyone may do.
+
+    Each is ``covered_by`` the best live grant that its account has on the dataset: a privileged one before an
+    ordinary one, then a role's before its own, then the lowest id. Exceptions run out, so they cover nothing.
+    """
+    pair = ["principal_id", "dataset"]
+    accounts = principals.where(is_account())
+    live = grants.where(is_live(now)).withColumn("ordinary", ~is_true(F.col("privileged")))
+    own = salted_join(live, accounts, ["principal_id"], "left_semi", spread_by=["grant_id"], salts=1)
+    standing = (
+        live.where(~is_exception())
+        .groupBy(F.col("principal_id").alias("grantee"), "dataset")
+        .agg(F.min(F.struct("ordinary", "grant_id")).alias("offer"))
+    )
+    claims = _under_each_identity(own.select(*pair).distinct(), held_roles(principals))
+    direct = (F.col("grantee") == F.col("principal_id")).alias("direct")
+    best = (
+        salted_join(claims, standing, ["grantee", "dataset"], spread_by=["principal_id"], salts=1)
+        .groupBy(*pair)
+        .agg(F.min(F.struct("offer.ordinary", direct, "offer.grant_id")).alias("best"))
+    )
+    return (
+        salted_join(own, best, pair, spread_by=["grant_id"], salts=1)
+        .where((F.col("grant_id") != F.col("best.grant_id")) & (F.col("ordinary") | ~F.col("best.ordinary")))
+        .select("grant_id", *pair, F.col("best.grant_id").alias("covered_by"), (~F.col("best.direct")).alias("by_role"))
+    )
+
+
 def _roles(principals: DataFrame) -> DataFrame:
     return principals.where(~is_account()).select(F.col("login").alias("role"), F.col("principal_id").alias("role_id"))
 

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.plans import REPORT_TIME
-from assayhouse.plans.audit import activity, integrity, parsing, reports, retention, search
+from assayhouse.plans.audit import activity, integrity, migrations, parsing, reports, retention, search
 from assayhouse.sources.inputs import read_input, read_inputs
 from assayhouse.storage.tables import Warehouse
 
@@ -93,6 +93,11 @@ def audit_metadata_gaps(spark: SparkSession, folder: str) -> DataFrame:
     return reports.metadata_gaps(read_input(spark, folder, "audit_log"))
 
 
+def audit_schema_migrations(spark: SparkSession, folder: str) -> DataFrame:
+    """Every load run that changed its dataset's schema, and whether a DDL request was logged in the week before."""
+    return migrations.trace_migrations(*read_inputs(spark, folder, "dataset_runs", "audit_log"))
+
+
 def audit_review_sample(spark: SparkSession, folder: str, size: int = 25, seed: int = 0) -> DataFrame:
     """A repeatable random sample of requests per quarter and action, to be audited by hand."""
     return reports.review_sample(read_input(spark, folder, "audit_log"), size, seed)

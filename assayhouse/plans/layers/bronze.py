@@ -25,6 +25,7 @@ from assayhouse.storage.tables import Files, Table
 logger = logging.getLogger(__name__)
 
 BRONZE_TABLE = "bronze.customers_raw"
+LANDED_TABLE = "bronze.customers_landed"
 CUSTOMER_FIELDS = ("name", "email")
 
 # The sample customers of a development platform.

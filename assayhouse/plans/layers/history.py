@@ -11,6 +11,8 @@ from assayhouse.functions.logic import is_true
 from assayhouse.operators.dedup import first_per_key
 from assayhouse.operators.joins import broadcast_if_small
 
+NAME_HISTORY_TABLE = "silver.customer_name_history"
+
 
 def load_sequence(feed: DataFrame) -> DataFrame:
     """One row per ``load_id`` with its number of ``records`` and the ``previous_load`` and ``next_load``."""

@@ -187,7 +187,7 @@ def silver_stale_rows(spark: SparkSession, folder: str) -> DataFrame:
 def customer_name_history(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The stored history of which name each customer had during which loads."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    target = warehouse.table("silver.customer_name_history")
+    target = warehouse.table(history.NAME_HISTORY_TABLE)
     return target.replace(history.name_history(read_input(spark, folder, "customer_feed")))
 
 

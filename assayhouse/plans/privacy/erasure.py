@@ -108,12 +108,13 @@ def _of_subjects(source: PersonalTable, rows: DataFrame, cases: DataFrame, how:
 
 def _find_rows(cases: DataFrame, tables: Mapping[PersonalTable, DataFrame]) -> DataFrame:
     """The ``subject``, ``source_table`` and arrival ``time`` of every row that the cases concern."""
-    return union_all(
-        _of_subjects(source, rows, cases, "left_semi").select(
-            "subject", F.lit(source.table).alias("source_table"), F.col(source.loaded_at).alias("time")
-        )
-        for source, rows in tables.items()
-    )
+
+    def search(source: PersonalTable, rows: DataFrame) -> DataFrame:
+        time = F.col(source.loaded_at) if source.loaded_at else F.lit(None).cast("timestamp_ntz")
+        matches = _of_subjects(source, rows, cases, "left_semi")
+        return matches.select("subject", F.lit(source.table).alias("source_table"), time.alias("time"))
+
+    return union_all(search(*table) for table in tables.items())
 
 
 def _count_matches(cases: DataFrame, tables: Mapping[PersonalTable, DataFrame]) -> DataFrame:

@@ -2,6 +2,10 @@
 
 from typing import NamedTuple
 
+from assayhouse.plans.layers import bronze, history, silver
+from assayhouse.plans.quality import gate
+from assayhouse.storage.tables import Table, Warehouse
+
 
 class PersonalTable(NamedTuple):
     """A table of people, and its columns for the row's key, the name, the email and when the row arrived."""
@@ -10,10 +14,27 @@ class PersonalTable(NamedTuple):
     key: str
     name: str
     email: str
-    loaded_at: str
+    loaded_at: str | None = None
 
 
 FEED = PersonalTable("customer_feed", "record_id", "name", "email", "received_at")
 BRONZE = PersonalTable("customers_raw", "id", "name", "email", "ingestion_timestamp")
 SILVER = PersonalTable("customers_clean", "customer_key", "customer_name", "customer_email", "created_at")
 PERSONAL_TABLES = (FEED, BRONZE, SILVER)
+
+# Every table in which a job of this library stores clear names or emails.
+WAREHOUSE_TABLES = (
+    BRONZE._replace(table=bronze.BRONZE_TABLE),
+    BRONZE._replace(table=bronze.LANDED_TABLE, key="position"),
+    BRONZE._replace(table=silver.QUARANTINE_TABLE),
+    FEED._replace(table=silver.FEED_QUARANTINE_TABLE),
+    FEED._replace(table=gate.PUBLISHED_FEED_TABLE),
+    SILVER._replace(table=silver.SILVER_TABLE),
+    SILVER._replace(table=history.NAME_HISTORY_TABLE, key="version", loaded_at=None),
+)
+
+
+def personal_tables_in(warehouse: Warehouse) -> dict[PersonalTable, Table]:
+    """Those of the ``WAREHOUSE_TABLES`` that the warehouse has."""
+    tables = {source: warehouse.table(source.table) for source in WAREHOUSE_TABLES}
+    return {source: table for source, table in tables.items() if table.exists()}

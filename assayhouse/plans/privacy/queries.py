@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from assayhouse.operators.joins import union_all
 from assayhouse.plans import REPORT_TIME
-from assayhouse.plans.privacy import erasure, minimization, subjects
+from assayhouse.plans.privacy import assessments, erasure, minimization, subjects
 from assayhouse.plans.privacy.personal_tables import BRONZE, PERSONAL_TABLES, SILVER
 from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE
 from assayhouse.sources import landing
-from assayhouse.sources.inputs import landing_folder, read_as_stored, read_input
+from assayhouse.sources.inputs import input_path, landing_folder, read_as_stored, read_input, read_inputs
 from assayhouse.storage.tables import Warehouse
 
 logger = logging.getLogger(__name__)
@@ -80,6 +80,11 @@ def reidentification_risk(spark: SparkSession, folder: str) -> DataFrame:
     return minimization.singling_out(people, QUASI_IDENTIFIERS)
 
 
+def impact_assessment_screening(spark: SparkSession, folder: str) -> DataFrame:
+    """The datasets of personal data with their signs of risk, and whether they need an impact assessment."""
+    return assessments.screen_processing(*read_inputs(spark, folder, "dataset_catalog", "audit_log", "iam_principals"))
+
+
 def subject_request_deadlines(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
     """Every subject request against the 30-day deadline."""
     return subjects.request_deadlines(read_input(spark, folder, "subject_requests"), now)
@@ -109,8 +114,7 @@ def subject_erase(spark: SparkSession, folder: str, warehouse: Warehouse | None
     warehouse = warehouse or Warehouse.temporary(spark)
     tables = {source: warehouse.table(f"copies.{source.table}") for source in PERSONAL_TABLES}
     for source, table in tables.items():
-        if not table.exists():
-            table.replace(read_as_stored(spark, folder, source.table))
+        table.adopt(input_path(folder, source.table))
     requests = subjects.open_requests(read_input(spark, folder, "subject_requests"), "erase")
     suppression, report = warehouse.table(SUPPRESSION_TABLE), warehouse.table(erasure.ERASURE_REPORT_TABLE)
     erasure.erase_subjects(requests, tables, suppression, report)

@@ -1,6 +1,6 @@
 """The quality gate: consumers get a load only if enough of its records pass, and the verdict is on record."""
 
-from collections.abc import Mapping
+from collections.abc import Mapping, Sequence
 from decimal import Decimal
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from assayhouse.operators.merge import append_absent
 from assayhouse.storage.tables import Table
 
 STATUS_TABLE = "governance.load_status"
+PUBLISHED_FEED_TABLE = "published.customer_feed"
 
 Rules = Mapping[str, Column]
 
@@ -44,6 +45,25 @@ def verdicts(rows: DataFrame, by: str, rules: Rules, min_pass_rate: Decimal = po
     )
 
 
+def objections(
+    rows: DataFrame,
+    rules: Rules,
+    columns: Sequence[str],
+    min_pass_rate: Decimal = policy.MIN_PASS_RATE,
+    max_null_rate: Decimal = policy.MAX_NULL_RATE,
+) -> list[str]:
+    """Why one load should be held back, in words for a build log. Empty if it has records and meets both limits."""
+    null_counts = (F.count_if(F.isnull(name)) for name in columns)
+    records, passed, *nulls = rows.agg(F.count("*"), F.count_if(all_of(rules.values())), *null_counts).first()
+    if not records:
+        return ["there are no records"]
+    too_empty = ((name, count) for name, count in zip(columns, nulls) if count > records * max_null_rate)
+    found = [f"P1: {name} is null in {count} of {records} records" for name, count in too_empty]
+    if passed < records * min_pass_rate:
+        found.append(f"{policy.DQ_FAILED}: only {passed} of {records} records pass")
+    return found
+
+
 def record_verdicts(
     rows: DataFrame, by: str, rules: Rules, status: Table, min_pass_rate: Decimal = policy.MIN_PASS_RATE
 ) -> None:

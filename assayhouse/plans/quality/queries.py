@@ -77,7 +77,7 @@ def dq_drift_categories(spark: SparkSession, folder: str) -> DataFrame:
 def dq_gate(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The status table after every export has been published or tagged DQ-failed."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    status, published = warehouse.table(gate.STATUS_TABLE), warehouse.table("published.customer_feed")
+    status, published = warehouse.table(gate.STATUS_TABLE), warehouse.table(gate.PUBLISHED_FEED_TABLE)
     feed = read_input(spark, folder, "customer_feed")
     return gate.run_gate(feed, "load_id", gate.customer_rules(), status, published)
 
@@ -118,6 +118,11 @@ def dq_failed_reads(spark: SparkSession, folder: str) -> DataFrame:
     return runs.reads_of_failed_loads(*read_inputs(spark, folder, "audit_log", "dataset_runs"))
 
 
+def dq_hold_violations(spark: SparkSession, folder: str) -> DataFrame:
+    """Loads that were not held back although a dataset they are built from had failed the quality threshold."""
+    return runs.builds_on_failed_loads(*read_inputs(spark, folder, "dataset_runs", "dataset_catalog"))
+
+
 def dq_volume_regression(spark: SparkSession, folder: str) -> DataFrame:
     """Runs that wrote less than half or more than twice the median of the seven before."""
     return runs.volume_regressions(read_input(spark, folder, "dataset_runs"))

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse import policy
-from assayhouse.functions.logic import exceeds_share
+from assayhouse.functions.logic import exceeds_share, or_zero
 from assayhouse.functions.times import moment, month_of, whole_seconds
 from assayhouse.operators.dedup import last_per_key
 from assayhouse.operators.joins import salted_join
@@ -83,26 +83,36 @@ def recoveries(runs: DataFrame) -> DataFrame:
 
 def reads_of_failed_loads(log: DataFrame, runs: DataFrame) -> DataFrame:
     """Per failing run and user: the reads made while that run was the dataset's latest."""
-    checked = checked_runs(runs)
-    first_failures = checked.where("failed").groupBy("dataset").agg(F.min("finished_at").alias("first_failure"))
     reads = each_once(log.where(reads_data() & F.col("user_id").isNotNull()), "dataset", "user_id", "ts")
-    at_risk = F.col("ts") >= F.col("first_failure")
-    seen = asof_join(
-        salted_join(reads, first_failures, ["dataset"], "left_semi", spread_by=["request_id"], where=at_risk),
-        checked,
-        ["dataset"],
-        at="ts",
-        since="finished_at",
-        value=F.struct(*RUN_ORDER, "failed"),
-        name="run",
-    )
     return (
-        seen.where("run.failed")
-        .groupBy("run.run_id", "user_id", "dataset")
+        _during_failures(reads, "request_id", runs)
+        .groupBy(F.col("failed_run_id").alias("run_id"), "user_id", "dataset")
         .agg(F.count("*").alias("requests"), F.min("ts").alias("first_read_at"), F.max("ts").alias("last_read_at"))
     )
 
 
+def builds_on_failed_loads(runs: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Per failing run and dataset built on it: the successful runs that should have waited for a passing one."""
+    links = catalog.select("dataset", F.explode(F.array_distinct("upstream")).alias("upstream"))
+    succeeded = runs.where(F.col("status") == "succeeded").select("run_id", "dataset", "started_at", "rows_written")
+    builds = salted_join(succeeded, links.where("dataset != upstream"), ["dataset"], spread_by=["run_id"]).select(
+        "run_id",
+        "rows_written",
+        F.col("dataset").alias("built"),
+        F.col("upstream").alias("dataset"),
+        F.col("started_at").alias("ts"),
+    )
+    return (
+        _during_failures(builds, "run_id", runs)
+        .groupBy("failed_run_id", F.col("dataset").alias("upstream"), F.col("built").alias("dataset"))
+        .agg(
+            F.count("*").alias("runs"),
+            F.sum(or_zero("rows_written")).alias("rows_written"),
+            F.min("ts").alias("first_started_at"),
+        )
+    )
+
+
 def volume_regressions(runs: DataFrame, history: int = 7, factor: int = 2) -> DataFrame:
     """Runs that wrote over ``factor`` times more or fewer rows than the median of the ``history`` runs before."""
     sized = finished_runs(runs).where(F.col("rows_written").isNotNull()).select("dataset", *RUN_ORDER, "rows_written")
@@ -149,6 +159,17 @@ def schema_changes(runs: DataFrame) -> DataFrame:
     )
 
 
+def _during_failures(uses: DataFrame, use_id: str, runs: DataFrame) -> DataFrame:
+    """The uses of a ``dataset`` at a ``ts`` when its latest checked run had failed, with that ``failed_run_id``."""
+    checked = checked_runs(runs)
+    first_failures = checked.where("failed").groupBy("dataset").agg(F.min("finished_at").alias("first_failure"))
+    late_enough = F.col("ts") >= F.col("first_failure")
+    at_risk = salted_join(uses, first_failures, ["dataset"], "left_semi", spread_by=[use_id], where=late_enough)
+    verdict = F.struct(*RUN_ORDER, "failed")
+    seen = asof_join(at_risk, checked, ["dataset"], at="ts", since="finished_at", value=verdict, name="latest")
+    return seen.where("latest.failed").select(*uses.columns, F.col("latest.run_id").alias("failed_run_id"))
+
+
 def _streaks(runs: DataFrame, order: Sequence[str]) -> DataFrame:
     """Per streak of ``failed`` runs: its ``first`` run, its length and the ``next_pass``, which they all share."""
     run = F.struct(*order)

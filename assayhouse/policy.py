@@ -17,8 +17,10 @@ RESTRICTED_CLASSIFICATIONS = ("confidential", "pii")
 APPROVED_TRANSFER_MECHANISMS = ("scc", "adequacy", "consent")
 SUBJECT_REQUEST_DEADLINE = timedelta(days=30)
 MIN_GROUP_SIZE = 5
+RISKS_THAT_NEED_ASSESSMENT = 2
 
 # Access and audit.
+PRIVILEGED_ACTIONS = ("admin", "ddl")
 PRIVILEGED_REVIEW_MONTHS = 3
 GENERAL_REVIEW_MONTHS = 12
 REVIEW_NOTICE = timedelta(days=7)

@@ -11,6 +11,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(target)
 
 
+def size(spark: SparkSession, path: str) -> int:
+    """The bytes of a file, or of everything in a folder."""
+    system, target = _resolve(spark, path)
+    return system.getContentSummary(target).getLength()
+
+
 def qualified(spark: SparkSession, path: str) -> str:
     """The path made absolute, with its file system's scheme in front."""
     system, target = _resolve(spark, path)

@@ -21,6 +21,8 @@ from assayhouse.functions.times import day_of, moment, month_of
 from assayhouse.storage import filesystem, scratch
 from assayhouse.storage.filesystem import OwnFolder
 
+SMALL_FOLDER_BYTES = 64 * 1024 * 1024
+
 _MONTH = "stored_month"
 
 
@@ -59,6 +61,8 @@ class Table:
 
     def refresh(self) -> None:
         """Catch up with changes made by other writers."""
+        if self.exists() and not filesystem.exists(self.spark, self._next_version_file()):
+            return
         names = filesystem.list_names(self.spark, f"{self.path}/versions")
         if names:
             latest = json.loads(filesystem.read_text(self.spark, f"{self.path}/versions/{names[-1]}"))
@@ -120,6 +124,13 @@ class Table:
         outdated = set(self._folders_of(months))
         return self._publish(rows, [folder for folder in self._files.folders if folder not in outdated], {})
 
+    def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
+        """Rewrite the folders of small appends as one. No row changes, and larger folders stay as they are."""
+        small = {folder for folder in self._files.folders if filesystem.size(self.spark, folder) < small_bytes}
+        if len(small) > 1:
+            large = [folder for folder in self._files.folders if folder not in small]
+            self._publish(self._scan(sorted(small)).hint("rebalance"), large, {})
+
     def write_parts(self, rows: DataFrame, column: str) -> tuple[DataFrame, dict[int, Files]]:
         """Write several future changes in one Spark job, one for each value of an integer column.
 
@@ -170,6 +181,9 @@ class Table:
         endings = tuple({f"/{_MONTH}={month.replace(day=1)}" for month in months})
         return [folder for folder in self._files.folders if folder.endswith(endings)]
 
+    def _next_version_file(self) -> str:
+        return f"{self.path}/versions/{self._version + 1:012d}.json"
+
     def _new_folder(self) -> str:
         folder = OwnFolder(self.spark, f"{self.path}/data", "write")
         self._written[folder.name] = folder
@@ -200,8 +214,7 @@ class Table:
             "schema": schema.jsonValue(),
         }
         try:
-            path = f"{self.path}/versions/{entry['version']:012d}.json"
-            filesystem.write_new_text(self.spark, path, json.dumps(entry))
+            filesystem.write_new_text(self.spark, self._next_version_file(), json.dumps(entry))
         except FileExistsError as error:
             raise ConcurrentChange(self.path) from error
         self._version, self._files, self.notes = entry["version"], contents, entry["notes"]
@@ -235,6 +248,18 @@ class Warehouse:
             self._tables[name] = Table(self.spark, self.path(name), dated_by)
         return self._tables[name]
 
+    def table_names(self) -> list[str]:
+        """The ``layer.table`` names of all tables that exist."""
+        layers = filesystem.list_names(self.spark, self.root)
+        names = (f"{layer}.{name}" for layer in layers for name in filesystem.list_names(self.spark, self.path(layer)))
+        return [name for name in names if Table(self.spark, self.path(name)).exists()]
+
+    def sql(self, statement: str) -> DataFrame:
+        """Run Spark SQL in which each ``layer.table``, as it stands now, is the temporary view ``layer_table``."""
+        for name in self.table_names():
+            Table(self.spark, self.path(name)).read().createOrReplaceTempView(f"`{name.replace('.', '_')}`")
+        return self.spark.sql(statement)
+
 
 def _widen(schema: StructType, other: StructType) -> StructType:
     """The schema with the other's new columns added. Files that disagree on a type could not be read together."""

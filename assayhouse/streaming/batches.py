@@ -15,27 +15,41 @@ from assayhouse.storage.tables import Table
 class StreamSettings:
     """Where a stream records its progress, and how often it looks for new data.
 
-    Without an ``interval`` it works off what has arrived and then stops.
+    Without an ``interval`` it works off what has arrived and then stops. Every batch adds a folder to the
+    tables it writes, so the small ones are merged after every ``compact_every`` batches.
     """
 
     checkpoint: str
     interval: timedelta | None = None
+    compact_every: int = 100
+
+
+def progress_of(table: Table, interval: timedelta | None = None) -> StreamSettings:
+    """Settings that keep a stream's progress in the folder of the table it fills."""
+    return StreamSettings(f"{table.path}/stream", interval)
 
 
 def for_each_batch(
     stream: DataFrame,
     handle: Callable[[DataFrame], None],
-    tables: Sequence[Table | None],
+    tables: Sequence[Table],
     settings: StreamSettings,
     output_mode: str = "append",
+    lookups: Sequence[Table | None] = (),
 ) -> StreamingQuery:
-    """Start the stream. Each batch sees the current state of the ``tables`` and leaves no scratch data behind."""
+    """Start a stream that writes the ``tables`` and reads the ``lookups``.
+
+    Each batch sees the current state of both, and leaves no scratch data behind.
+    """
 
-    def run(batch: DataFrame, _batch_id: int) -> None:
-        for table in filter(None, tables):
+    def run(batch: DataFrame, batch_id: int) -> None:
+        for table in filter(None, [*tables, *lookups]):
             table.refresh()
         with scratch_scope():
             handle(batch)
+        if (batch_id + 1) % settings.compact_every == 0:
+            for table in tables:
+                table.compact()
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     writer = writer.option("checkpointLocation", settings.checkpoint)

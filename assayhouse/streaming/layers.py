@@ -26,9 +26,16 @@ LANDED_SCHEMA = """
 
 
 def ingest_landed_files(
-    folder: str, bronze: Table, settings: StreamSettings, files_per_batch: int | None = None
+    folder: str,
+    bronze: Table,
+    settings: StreamSettings,
+    files_per_batch: int | None = None,
+    suppression: Table | None = None,
 ) -> StreamingQuery:
-    """Append the records of CSV files as they land: the first per email ever seen, and all without an email."""
+    """Append the records of CSV files as they land: the first per email ever seen, and all without an email.
+
+    Subjects on the ``suppression`` list are left out.
+    """
     bronze.create(LANDED_SCHEMA)
 
     def with_identity(rows: DataFrame) -> DataFrame:
@@ -36,16 +43,18 @@ def ingest_landed_files(
         place = F.when(F.col("email").isNull(), F.struct("path", "position"))
         return rows.withColumn("identity", F.struct("email", place.alias("place")))
 
-    def ingest(lines: DataFrame) -> None:
-        records = data_records(landing.records_of_lines(lines, folder, CUSTOMER_FIELDS), CUSTOMER_FIELDS)
-        new = with_identity(keep_first(records, "email", ["landed_at", "file_id", "path", "position"]))
+    def ingest(batch: DataFrame) -> None:
+        records = data_records(landing.records_of_lines(batch, folder, CUSTOMER_FIELDS), CUSTOMER_FIELDS)
+        first = keep_first(records, "email", ["landed_at", "file_id", "path", "position"])
+        new = with_identity(without_suppressed(first, "email", "position", suppression))
         stored = bronze.read()
         if bronze.has_files():
             new = materialize(new)
             new = new.join(narrow_to(with_identity(stored), new, ["identity"]), "identity", "left_anti")
         bronze.append(new.withColumnRenamed("landed_at", "ingestion_timestamp").select(*stored.columns))
 
-    return for_each_batch(landing.stream_lines(bronze.spark, folder, files_per_batch), ingest, [bronze], settings)
+    lines = landing.stream_lines(bronze.spark, folder, files_per_batch)
+    return for_each_batch(lines, ingest, [bronze], settings, lookups=[suppression])
 
 
 def insert_customers(
@@ -61,4 +70,4 @@ def insert_customers(
         insert_if_absent(customers, silver, micro_batch=True)
 
     records = feed.select("record_id", "load_id", "received_at", *CUSTOMER_FIELDS)
-    return for_each_batch(records, insert, [silver, quarantine, suppression], settings)
+    return for_each_batch(records, insert, [silver, quarantine], settings, lookups=[suppression])

@@ -5,19 +5,21 @@ Run again with the same warehouse, a query goes on from where it stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayhouse.plans.layers.bronze import LANDED_TABLE
 from assayhouse.plans.layers.silver import FEED_QUARANTINE_TABLE, SILVER_TABLE
 from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE
 from assayhouse.sources.inputs import input_path, landing_folder, stream_input
-from assayhouse.storage.tables import Table, Warehouse
+from assayhouse.storage.tables import Warehouse
 from assayhouse.streaming import layers, quality, security
-from assayhouse.streaming.batches import StreamSettings
+from assayhouse.streaming.batches import progress_of
 
 
 def stream_bronze_ingest(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Bronze after the CSV files have been ingested as they landed, the first record per email winning."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    bronze = warehouse.table("bronze.customers_landed")
-    layers.ingest_landed_files(landing_folder(warehouse, folder), bronze, _progress_of(bronze)).awaitTermination()
+    bronze, suppression = warehouse.table(LANDED_TABLE), warehouse.table(SUPPRESSION_TABLE)
+    source = landing_folder(warehouse, folder)
+    layers.ingest_landed_files(source, bronze, progress_of(bronze), suppression=suppression).awaitTermination()
     return bronze.read().drop("path")
 
 
@@ -27,7 +29,7 @@ def stream_silver_insert(spark: SparkSession, folder: str, warehouse: Warehouse
     silver = warehouse.table(SILVER_TABLE).adopt(input_path(folder, "customers_clean"))
     quarantine, suppression = warehouse.table(FEED_QUARANTINE_TABLE), warehouse.table(SUPPRESSION_TABLE)
     feed = stream_input(spark, folder, "customer_feed")
-    layers.insert_customers(feed, silver, quarantine, _progress_of(silver), suppression).awaitTermination()
+    layers.insert_customers(feed, silver, quarantine, progress_of(silver), suppression).awaitTermination()
     return silver.read()
 
 
@@ -36,7 +38,7 @@ def stream_null_alerts(spark: SparkSession, folder: str, warehouse: Warehouse |
     warehouse = warehouse or Warehouse.temporary(spark)
     alerts = warehouse.table("alerts.null_rates", dated_by="hour_start")
     feed = stream_input(spark, folder, "customer_feed")
-    quality.alert_on_nulls(feed, ["name", "email", "phone"], alerts, _progress_of(alerts)).awaitTermination()
+    quality.alert_on_nulls(feed, ["name", "email", "phone"], alerts, progress_of(alerts)).awaitTermination()
     return alerts.read()
 
 
@@ -45,7 +47,7 @@ def stream_dataset_status(spark: SparkSession, folder: str, warehouse: Warehouse
     warehouse = warehouse or Warehouse.temporary(spark)
     status = warehouse.table("governance.dataset_status")
     runs = stream_input(spark, folder, "dataset_runs")
-    quality.track_dataset_status(runs, status, _progress_of(status)).awaitTermination()
+    quality.track_dataset_status(runs, status, progress_of(status)).awaitTermination()
     return status.read()
 
 
@@ -55,7 +57,7 @@ def stream_audit_archive(spark: SparkSession, folder: str, warehouse: Warehouse
     archive = warehouse.table("audit.archive", dated_by="ts")
     details = ["ts", "received_at", "user_id", "role", "dataset", "action", "outcome", "source_ip"]
     log = stream_input(spark, folder, "audit_log").select("request_id", *details)
-    security.archive_requests(log, archive, _progress_of(archive)).awaitTermination()
+    security.archive_requests(log, archive, progress_of(archive)).awaitTermination()
     return archive.read().select("request_id", "log_date", *details)
 
 
@@ -65,7 +67,7 @@ def stream_denial_alerts(spark: SparkSession, folder: str, warehouse: Warehouse
     seen = warehouse.table("audit.denials", dated_by="ts")
     alerts = warehouse.table("alerts.denials", dated_by="window_start")
     log = stream_input(spark, folder, "audit_log")
-    security.alert_on_denials(log, seen, alerts, _progress_of(alerts)).awaitTermination()
+    security.alert_on_denials(log, seen, alerts, progress_of(alerts)).awaitTermination()
     return alerts.read()
 
 
@@ -75,9 +77,5 @@ def stream_admin_then_export(spark: SparkSession, folder: str, warehouse: Wareho
     seen = warehouse.table("audit.privileged_requests", dated_by="ts")
     alerts = warehouse.table("alerts.admin_then_export", dated_by="admin_at")
     log = stream_input(spark, folder, "audit_log")
-    security.alert_on_admin_then_export(log, seen, alerts, _progress_of(alerts)).awaitTermination()
+    security.alert_on_admin_then_export(log, seen, alerts, progress_of(alerts)).awaitTermination()
     return alerts.read()
-
-
-def _progress_of(table: Table) -> StreamSettings:
-    return StreamSettings(f"{table.path}/stream")

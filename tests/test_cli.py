@@ -1,5 +1,7 @@
 """The command line, from landed files to the database."""
 
+import pytest
+
 from assayhouse.cli import main
 from assayhouse.plans import REPORT_TIME as NOW
 from assayhouse.queries import all_queries
@@ -30,6 +32,34 @@ def test_a_platforms_week(spark, tmp_path, capsys, monkeypatch):
     assert dict(rows_of(published, "customer_key", "customer_email")) == {1: "a@x.io", 3: "b@x.io"}
 
 
+def test_a_check_fails_the_build_for_a_poor_or_missing_export(spark, tmp_path):
+    good, malformed = "A,a@x.io\n" * 199, "B,nope\n"
+    exports = {"fine.csv": good + malformed, "poor.csv": good + "Short\n" * 11}
+    write_files(tmp_path, {name: f"name,email\n{records}" for name, records in exports.items()})
+    main(["check", str(tmp_path / "fine.csv")])
+    with pytest.raises(SystemExit, match="P1: email is null in 11 of 210 records\nDQ-failed: only 199 of 210"):
+        main(["check", str(tmp_path / "poor.csv")])
+    with pytest.raises(SystemExit, match="no records"):
+        main(["check", str(tmp_path / "absent.csv")])
+
+
+def test_an_erased_subject_leaves_every_table_and_no_landed_file_brings_them_back(spark, warehouse, tmp_path):
+    feed = [(number, 1, NOW, "web", "N", email) for number, email in enumerate(["gone@x.io", "kept@x.io"])]
+    inputs = write_inputs(tmp_path / "inputs", customer_feed=feed, subject_requests=[(1, "Gone@x.io", "erase", NOW)])
+    source = write_files(tmp_path / "landing", {"web_1.csv": "name,email\nG,gone@x.io\nK,kept@x.io\n"})
+    for query in ("dq_gate", "customer_name_history"):
+        main(["query", query, inputs, "--warehouse", warehouse.root])
+    main(["ingest", source, warehouse.root])
+    main(["erase", inputs, warehouse.root])
+    write_files(source, {"web_2.csv": "name,email\nG,GONE@x.io\n"})
+    main(["ingest", source, warehouse.root])
+
+    everywhere = """SELECT email FROM published_customer_feed UNION ALL SELECT email FROM bronze_customers_landed
+                    UNION ALL SELECT customer_email FROM silver_customer_name_history"""
+    main(["sql", warehouse.root, everywhere, "--output", str(tmp_path / "found")])
+    assert rows_of(spark.read.parquet(str(tmp_path / "found"))) == [("kept@x.io",)] * 3
+
+
 def test_a_query_runs_at_the_given_time(spark, tmp_path):
     inputs = write_inputs(tmp_path / "inputs", subject_requests=[(1, "a@x.io", "export", NOW)])
     for now, state in (("2025-05-01", "in_time"), ("2025-05-01T00:00:01", "breached")):

@@ -27,7 +27,7 @@ from tests.support import (
 
 @pytest.fixture
 def settings(tmp_path):
-    return StreamSettings(str(tmp_path / "progress"))
+    return StreamSettings(str(tmp_path / "progress"), compact_every=3)
 
 
 @pytest.fixture

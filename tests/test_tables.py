@@ -91,6 +91,25 @@ def test_only_superseded_folders_of_the_same_run_are_removed(spark, warehouse, t
     assert not any(file.exists() for file in local_files(of_this_run))
 
 
+def test_compaction_merges_only_the_small_folders(spark, warehouse):
+    table = warehouse.table("bronze.numbers")
+    large = table.append(spark.range(3, 50_000), step=1)
+    for number in range(3):
+        table.append(spark.range(number, number + 1))
+    table.compact(small_bytes=50_000)
+    assert (ids(table), table.notes) == (list(range(50_000)), {"step": 1})
+    assert len(set(table.read().inputFiles()) - set(large.inputFiles())) == 1
+
+
+def test_sql_sees_the_current_rows_of_every_table_and_nothing_else(spark, warehouse):
+    warehouse.table("bronze.numbers").replace(spark.range(3))
+    warehouse.table("silver.numbers").create("id bigint")
+    spark.range(1).write.json(warehouse.new_folder("exports.numbers"))
+    assert warehouse.table_names() == ["bronze.numbers", "silver.numbers"]
+    reopened(warehouse).table("silver.numbers").append(spark.range(2))
+    assert rows_of(warehouse.sql("SELECT id FROM bronze_numbers EXCEPT SELECT id FROM silver_numbers")) == [(2,)]
+
+
 def test_scratch_data_lies_in_the_shared_folder_and_ends_with_its_scope(spark):
     lasting = scratch.materialize(spark.range(3))
     with scratch.scratch_scope():
