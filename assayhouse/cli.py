@@ -8,7 +8,8 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 
-from assayhouse.plans.layers import bronze, end_to_end, gold, silver
+from assayhouse.plans.audit import retention
+from assayhouse.plans.layers import bronze, end_to_end, exchange, gold, silver
 from assayhouse.plans.privacy import erasure, subjects
 from assayhouse.plans.privacy.personal_tables import personal_tables_in
 from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE
@@ -53,8 +54,10 @@ def main(argv: Sequence[str] | None = None) -> None:
     add("load", _load, "source", "warehouse", "--seed", "--now")
     add("ingest", _ingest, "source", "warehouse", "--every")
     add("gold", _gold, "warehouse")
+    add("import", _import, "warehouse")
     add("publish", _publish, "warehouse")
     add("erase", _erase, "inputs", "warehouse")
+    add("purge", _purge, "inputs", "warehouse", "--now")
     add("sql", _sql, "warehouse", "statement", "--output")
     add("query", _query, "name", "inputs", "--warehouse", "--output", "--now")
     add("list", _list)
@@ -110,14 +113,15 @@ def _gold(options: argparse.Namespace) -> None:
     print(f"gold: {gold.publish_growth(table(silver.SILVER_TABLE), table(gold.GROWTH_TABLE)).count()} rows")
 
 
+def _import(options: argparse.Namespace) -> None:
+    """Start bronze and silver from the database named by the ASSAYHOUSE_JDBC_* variables."""
+    for name in exchange.import_layers(_database(), _warehouse(options)):
+        print(f"{name}: imported")
+
+
 def _publish(options: argparse.Namespace) -> None:
     """Copy bronze and silver to the database named by the ASSAYHOUSE_JDBC_* variables."""
-    database = jdbc.Database.from_environment()
-    if database is None:
-        raise SystemExit(f"set {jdbc.URL_VARIABLE}")
-    warehouse = _warehouse(options)
-    for name, key in ((bronze.BRONZE_TABLE, "id"), (silver.SILVER_TABLE, "customer_key")):
-        jdbc.replace_table(warehouse.table(name).read(), database, name, key)
+    for name in exchange.publish_layers(_warehouse(options), _database()):
         print(f"{name}: published")
 
 
@@ -130,6 +134,16 @@ def _erase(options: argparse.Namespace) -> None:
         print(f"still to be disposed of: {folder}")
 
 
+def _purge(options: argparse.Namespace) -> None:
+    """Remove the records that have outlived their retention from the warehouse's audit logs."""
+    warehouse = _warehouse(options)
+    catalog = read_input(warehouse.spark, options.inputs, "dataset_catalog")
+    for name, row_id in retention.RETAINED_LOGS.items():
+        if warehouse.table(name).exists():
+            days = retention.purge_expired(warehouse.table(name), catalog, options.now, row_id)
+            print(f"{name}: {days.groupBy().sum('expired').first()[0] or 0} rows removed")
+
+
 def _sql(options: argparse.Namespace) -> None:
     """Run a SQL query on the tables of a warehouse."""
     _deliver(_warehouse(options).sql(options.statement), options)
@@ -162,5 +176,12 @@ def _warehouse(options: argparse.Namespace) -> Warehouse:
     return Warehouse(build_session(), options.warehouse)
 
 
+def _database() -> jdbc.Database:
+    database = jdbc.Database.from_environment()
+    if database is None:
+        raise SystemExit(f"set {jdbc.URL_VARIABLE}")
+    return database
+
+
 def _seed(options: argparse.Namespace) -> bronze.Seed:
     return bronze.SEED_CUSTOMERS if options.seed else ()

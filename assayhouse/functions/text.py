@@ -1,5 +1,7 @@
 """Checks and rewrites of emails, typed text values and logged query texts."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -48,6 +50,11 @@ def fits_type(text: Column, declared_type: str) -> Column:
     return fits
 
 
+def join_in_order(text: str, order: Sequence[str], separator: str = "") -> Column:
+    """An aggregate that joins a group's texts by ``order``. It holds them all in memory, so groups must be bounded."""
+    return F.array_join(F.sort_array(F.collect_list(F.struct(*order, text)))[text], separator)
+
+
 def quoted_literals(query: Column) -> Column:
     """The texts between a query's pairs of single quotes. An unclosed quote gives none."""
     return F.regexp_extract_all(query, F.lit("'([^']*+)'"), 1)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayhouse.functions.csv_text import csv_records, ends_in_quotes, first_record, header_layout
+from assayhouse.functions.text import join_in_order
 from assayhouse.operators.joins import broadcast_if_small
 from assayhouse.storage.scratch import materialize
 
@@ -109,5 +110,5 @@ def _cut(chunks: DataFrame, pieces: Column) -> DataFrame:
 
 
 def _rejoin(pieces: DataFrame, per_file: Sequence[str]) -> DataFrame:
-    in_order = F.sort_array(F.collect_list(F.struct("block_start", "chunk", "record")))
-    return pieces.groupBy(*per_file, "position").agg(F.array_join(in_order["record"], "\n").alias("record"))
+    record = join_in_order("record", ["block_start", "chunk"], "\n")
+    return pieces.groupBy(*per_file, "position").agg(record.alias("record"))

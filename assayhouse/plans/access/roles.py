@@ -29,7 +29,7 @@ def held_roles(principals: DataFrame) -> DataFrame:
     itself = roles.select(F.col("role_id").alias("origin"), F.col("role_id").alias("node"), F.lit(0).alias("hops"))
     memberships = direct.select("principal_id", F.col("role_id").alias("origin"))
     return (
-        salted_join(memberships, nested.unionByName(itself), ["origin"], spread_by=["principal_id"], salts=1)
+        salted_join(memberships, nested.unionByName(itself), ["origin"], spread_by=["principal_id"])
         .groupBy("principal_id", F.col("node").alias("role_id"))
         .agg((F.min("hops") + 1).alias("hops"))
     )
@@ -153,7 +153,7 @@ def redundant_grants(grants: DataFrame, principals: DataFrame, now: datetime) ->
     pair = ["principal_id", "dataset"]
     accounts = principals.where(is_account())
     live = grants.where(is_live(now)).withColumn("ordinary", ~is_true(F.col("privileged")))
-    own = salted_join(live, accounts, ["principal_id"], "left_semi", spread_by=["grant_id"], salts=1)
+    own = salted_join(live, accounts, ["principal_id"], "left_semi", spread_by=["grant_id"])
     standing = (
         live.where(~is_exception())
         .groupBy(F.col("principal_id").alias("grantee"), "dataset")

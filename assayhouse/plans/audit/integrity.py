@@ -2,21 +2,23 @@
 
 import hashlib
 from collections.abc import Iterator
-from datetime import date, datetime, timedelta
-from itertools import chain, groupby
+from datetime import date, datetime, time, timedelta
+from itertools import groupby
 from operator import itemgetter
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.hashing import sha256
+from assayhouse.functions.text import join_in_order
 from assayhouse.functions.times import day_of, from_epoch, moment, slot_of
+from assayhouse.storage.scratch import materialize, scratch_scope
 from assayhouse.storage.tables import Table
 
 _MINUTE = timedelta(minutes=1)
+# A piece of a minute covers 4,096 consecutive line ids.
+_PIECE_BITS = 12
 
 
 class BrokenSeal(RuntimeError):
@@ -52,36 +54,38 @@ def seal_chain(lines: DataFrame) -> DataFrame:
     line_digests = lines.select(
         slot_of(F.col("received_at"), _MINUTE).alias("minute"),
         "line_id",
-        F.unhex(sha256(F.concat_ws(":", "line_id", "line"))).alias("digest"),
+        sha256(F.concat_ws(":", "line_id", "line")).alias("digest"),
     )
     # A day has at most 1,440 minutes.
-    minutes_in_order = F.sort_array(F.collect_list(F.struct("minute", "digest")))["digest"]
     days = (
         _minute_digests(line_digests)
         .groupBy(day_of(from_epoch(F.col("minute"), _MINUTE)).alias("log_date"))
-        .agg(F.sum("lines").alias("line_count"), sha256(F.array_join(minutes_in_order, "")).alias("day_digest"))
+        .agg(F.sum("lines").alias("line_count"), sha256(join_in_order("digest", ["minute"])).alias("day_digest"))
     )
     return _chained(days)
 
 
+@scratch_scope()
 def extend_seals(lines: DataFrame, seals: Table) -> DataFrame:
     """Bring the stored chain up to date and return it. Raises ``BrokenSeal`` rather than seal an altered log.
 
     Lines keep arriving on the newest day, so the table notes up to which arrival time it has sealed.
     """
-    if sealed_until := seals.notes.get("sealed_until"):
-        sealed = lines.where(F.col("received_at") <= moment(datetime.fromisoformat(sealed_until)))
-        # The calendar bounds the days.
-        if altered := sorted(day for (day,) in altered_days(sealed, seals.read()).collect()):
+    chain = seal_chain(lines)
+    if noted := seals.notes.get("sealed_until"):
+        chain, until = materialize(chain), datetime.fromisoformat(noted)
+        open_day = F.col("received_at").between(moment(datetime.combine(until, time.min)), moment(until))
+        as_sealed = chain.where(F.col("log_date") < until.date()).union(seal_chain(lines.where(open_day)))
+        if altered := _differing_days(as_sealed, seals.read()):
             raise BrokenSeal(altered)
-    newest = lines.agg(F.max("received_at")).first()[0]
-    return seals.replace(seal_chain(lines), sealed_until=newest and newest.isoformat())
+    newest = lines.agg(F.max("received_at").cast("string")).first()[0]
+    return seals.replace(chain, sealed_until=newest)
 
 
-def altered_days(lines: DataFrame, seals: DataFrame) -> DataFrame:
-    """Each ``log_date`` whose lines do not give the stored ``day_digest``, or that has only lines or only a seal."""
-    found = seal_chain(lines).select("log_date", F.col("day_digest").alias("found"))
-    return seals.join(found, "log_date", "full").where(~F.equal_null("found", "day_digest")).select("log_date")
+def _differing_days(found: DataFrame, stored: DataFrame) -> list[date]:
+    """The days whose digests differ, or that only one of two chains has. The calendar bounds their number."""
+    compared = stored.join(found.select("log_date", F.col("day_digest").alias("found")), "log_date", "full")
+    return sorted(day.log_date for day in compared.where(~F.equal_null("found", "day_digest")).collect())
 
 
 def _chained(days: DataFrame) -> DataFrame:
@@ -101,25 +105,22 @@ def _chained(days: DataFrame) -> DataFrame:
 
 
 def _minute_digests(line_digests: DataFrame) -> DataFrame:
-    """SHA-256 cannot be computed in parts, so each minute's digests stream through it in constant memory."""
-
-    def stretches(batch: pa.RecordBatch) -> Iterator[tuple[int, int, bytes]]:
-        """Per minute in the batch: its number, its lines, and their hexadecimal digests as one text."""
-        minutes, starts, sizes = np.unique(batch["minute"], return_index=True, return_counts=True)
-        grouped = pa.ListArray.from_arrays(np.append(starts, len(batch)), batch["digest"])
-        joined = pc.binary_join(grouped, pa.scalar(b"", batch["digest"].type)).to_pylist()
-        return zip(minutes.tolist(), sizes.tolist(), (digests.hex().encode() for digests in joined))
+    """SHA-256 cannot be computed in parts. Many tasks put a minute's text together, and one streams it through."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
         sealed = []
-        for minute, parts in groupby(chain.from_iterable(map(stretches, batches)), itemgetter(0)):
+        for minute, parts in groupby(rows, itemgetter("minute")):
             state, lines = hashlib.sha256(), 0
-            for _, size, digests in parts:
-                state.update(digests)
-                lines += size
+            for part in parts:
+                state.update(part["text"].encode())
+                lines += part["lines"]
             sealed.append({"minute": minute, "lines": lines, "digest": state.hexdigest()})
         if sealed:
             yield pa.RecordBatch.from_pylist(sealed)
 
-    in_order = line_digests.repartition("minute").sortWithinPartitions("minute", "line_id")
-    return in_order.drop("line_id").mapInArrow(fold, "minute bigint, lines bigint, digest string")
+    pieces = line_digests.groupBy("minute", F.shiftright("line_id", _PIECE_BITS).alias("piece")).agg(
+        F.count("*").alias("lines"), join_in_order("digest", ["line_id"]).alias("text")
+    )
+    in_order = pieces.repartition("minute").sortWithinPartitions("minute", "piece")
+    return in_order.mapInArrow(fold, "minute bigint, lines bigint, digest string")

@@ -18,7 +18,8 @@ CUSTOMER_DATA_CASE = search.AuditFilter(
 def audit_centralize(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """Every raw log line as stored: parsed into the central log if accepted, and otherwise quarantined."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    central, quarantine = warehouse.table("audit.central_log", dated_by="ts"), warehouse.table("quarantine.log_lines")
+    central = warehouse.table(retention.CENTRAL_LOG_TABLE, dated_by="ts")
+    quarantine = warehouse.table("quarantine.log_lines")
     parsing.centralize(read_input(spark, folder, "log_lines"), central, quarantine)
     accepted = central.read().select("line_id", F.lit(True).alias("accepted"), "ts", *parsing.TEXT_FIELDS)
     rejected = quarantine.read().select("line_id", F.lit(False).alias("accepted"))
@@ -62,7 +63,7 @@ def apply_retention(
     """Per day, the requests that a purge of a stored copy of the log removed and retained."""
     warehouse = warehouse or Warehouse.temporary(spark)
     log, catalog = read_inputs(spark, folder, "audit_log", "dataset_catalog")
-    store = warehouse.table("audit.requests", dated_by="ts")
+    store = warehouse.table(retention.REQUESTS_TABLE, dated_by="ts")
     if not store.exists():
         store.replace(log.distinct())
     return retention.purge_expired(store, catalog, now)

@@ -15,11 +15,17 @@ from assayhouse.storage.tables import Table
 
 logger = logging.getLogger(__name__)
 
+ARCHIVE_TABLE = "audit.archive"
+CENTRAL_LOG_TABLE = "audit.central_log"
+REQUESTS_TABLE = "audit.requests"
+# The logs that retention applies to, with the column that identifies a row of each.
+RETAINED_LOGS = {ARCHIVE_TABLE: "request_id", CENTRAL_LOG_TABLE: "line_id", REQUESTS_TABLE: "request_id"}
+
 # Longer than any two timestamps are apart, yet short enough to subtract without overflow.
 _FOREVER_DAYS = 10_000 * 366
 
 
-def purge_expired(store: Table, catalog: DataFrame, now: datetime) -> DataFrame:
+def purge_expired(store: Table, catalog: DataFrame, now: datetime, row_id: str = "request_id") -> DataFrame:
     """Remove the requests that have outlived their dataset's retention from a log table dated by ``ts``.
 
     No request goes before the policy's minimum. Only months that hold expired requests are rewritten, and all
@@ -30,7 +36,7 @@ def purge_expired(store: Table, catalog: DataFrame, now: datetime) -> DataFrame:
     expired = F.col("ts") < moment(now) - F.lit(timedelta(days=1)) * days
 
     def with_retention(requests: DataFrame) -> DataFrame:
-        return salted_join(requests, longer, ["dataset"], "left", spread_by=["request_id"])
+        return salted_join(requests, longer, ["dataset"], "left", spread_by=[row_id])
 
     def per_day(requests: DataFrame, name: str) -> DataFrame:
         return requests.groupBy(day_of(F.col("ts")).alias("log_date")).agg(F.count("*").alias(name))

@@ -75,10 +75,8 @@ def erase_from_files(requests: DataFrame, source_folder: str, target_folder: str
 
     untouched = landing.list_paths(spark, source_folder).join(affected, "path", "left_anti")
     landing.copy_files(untouched, source_folder, target_folder)
-    kept = marked.where(~erased).select("path", "position", F.concat("record", F.lit("\r\n")).alias("text"))
-    to_write = salted_join(kept, affected, ["path"], "left_semi", spread_by=["position"], salts=1)
-    # One file has one writer; its records stream through in order and are never gathered in memory.
-    landing.write_files(to_write.repartition("path").sortWithinPartitions("path", "position"), target_folder)
+    kept = salted_join(marked.where(~erased), affected, ["path"], "left_semi", spread_by=["position"])
+    landing.write_records(kept, target_folder)
     return affected
 
 

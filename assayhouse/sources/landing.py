@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 
+from assayhouse.functions.text import join_in_order
 from assayhouse.functions.times import from_epoch
 from assayhouse.operators.csv_blocks import join_lines
 from assayhouse.operators.csv_records import data_records, split_contents
@@ -88,6 +89,17 @@ def unpack_files(files: DataFrame, folder: str) -> None:
     write_files(present.select(name.alias("path"), F.col("content").alias("text")), folder)
 
 
+def write_records(records: DataFrame, folder: str, records_per_piece: int = 5_000) -> None:
+    """Write each ``path`` from its ``record`` texts, in order of ``position``.
+
+    A file can have only one writer. Many tasks put its pieces together, so the writer just streams them out.
+    """
+    piece = F.floor(F.col("position") / records_per_piece).alias("piece")
+    text = F.concat(join_in_order("record", ["position"], "\r\n"), F.lit("\r\n"))
+    pieces = records.groupBy("path", piece).agg(text.alias("text"))
+    write_files(pieces.repartition("path").sortWithinPartitions("path", "piece"), folder)
+
+
 def write_files(pieces: DataFrame, folder: str) -> None:
     """Write each ``path`` that the folder lacks from its pieces of ``text``, which must be adjacent rows.
 

@@ -5,6 +5,7 @@ Run again with the same warehouse, a query goes on from where it stopped.
 
 from pyspark.sql import DataFrame, SparkSession
 
+from assayhouse.plans.audit.retention import ARCHIVE_TABLE
 from assayhouse.plans.layers.bronze import LANDED_TABLE
 from assayhouse.plans.layers.silver import FEED_QUARANTINE_TABLE, SILVER_TABLE
 from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE
@@ -54,7 +55,7 @@ def stream_dataset_status(spark: SparkSession, folder: str, warehouse: Warehouse
 def stream_audit_archive(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The append-only archive that holds every request of the audit stream exactly once."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    archive = warehouse.table("audit.archive", dated_by="ts")
+    archive = warehouse.table(ARCHIVE_TABLE, dated_by="ts")
     details = ["ts", "received_at", "user_id", "role", "dataset", "action", "outcome", "source_ip"]
     log = stream_input(spark, folder, "audit_log").select("request_id", *details)
     security.archive_requests(log, archive, progress_of(archive)).awaitTermination()

@@ -10,7 +10,7 @@ import pytest
 
 from assayhouse.functions.times import EPOCH
 from assayhouse.plans import REPORT_TIME as NOW
-from assayhouse.plans.audit import activity, integrity, parsing, queries, reports, retention, search
+from assayhouse.plans.audit import activity, integrity, migrations, parsing, queries, reports, retention, search
 from assayhouse.sources.inputs import read_input
 from tests.support import bag, frame, input_rows, local_files, rows_of, run_sql, stop_before_publishing, write_inputs
 
@@ -197,3 +197,14 @@ def test_a_day_exactly_on_the_threshold_is_not_abnormal(spark, busiest, reported
     times = [datetime(2024, 5, day) for day, count in enumerate(counts, 1) for _ in range(count)]
     log = frame(spark, "audit_log", [(number, time, time, 1) for number, time in enumerate(times)])
     assert rows_of(activity.abnormal_days(log), "requests") == reported
+
+
+def test_a_migration_is_logged_only_by_an_allowed_request_in_the_week_before(spark):
+    week, tick = timedelta(days=7), timedelta(microseconds=1)
+    schemas = [[("a", "int")], [("a", "string"), ("b", "int")], [("b", "int")], [("b", "int")]]
+    runs = [(n, "d", NOW, NOW + (n - 1) * tick, "succeeded", 1, 0, fields) for n, fields in enumerate(schemas)]
+    requests = [(NOW - week, "allowed"), (NOW - tick, "denied"), (NOW + week, "allowed")]
+    log = [(n, time, time, 7, None, "d", "ddl", outcome) for n, (time, outcome) in enumerate(requests)]
+    traced = migrations.trace_migrations(frame(spark, "dataset_runs", runs), frame(spark, "audit_log", log * 2))
+    found = rows_of(traced, "run_id", "changed_columns", "ddl_request_id", "logged")
+    assert sorted(found) == [(1, 2, 0, True), (2, 1, 0, False)]

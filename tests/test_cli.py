@@ -6,7 +6,8 @@ from assayhouse.cli import main
 from assayhouse.plans import REPORT_TIME as NOW
 from assayhouse.queries import all_queries
 from assayhouse.sources import jdbc
-from tests.support import rows_of, write_files, write_inputs
+from assayhouse.sources.inputs import SCHEMAS
+from tests.support import frame, rows_of, write_files, write_inputs
 
 
 def test_a_platforms_week(spark, tmp_path, capsys, monkeypatch):
@@ -60,6 +61,31 @@ def test_an_erased_subject_leaves_every_table_and_no_landed_file_brings_them_bac
     assert rows_of(spark.read.parquet(str(tmp_path / "found"))) == [("kept@x.io",)] * 3
 
 
+def test_customers_imported_from_a_database_keep_their_keys(spark, warehouse, tmp_path, monkeypatch):
+    database = jdbc.Database.in_process(spark, "earlier_platform")
+    monkeypatch.setenv(jdbc.URL_VARIABLE, database.url)
+    for name, row in {"bronze.customers_raw": (40,), "silver.customers_clean": (7, 40)}.items():
+        with_narrow_keys = SCHEMAS[name.partition(".")[2]].replace("bigint", "int")
+        rows = frame(spark, with_narrow_keys, [(*row, "a", "a@x.io", NOW)])
+        jdbc.replace_table(rows, database, name, rows.columns[0])
+
+    main(["import", warehouse.root])
+    main(["load", write_files(tmp_path / "landing", {"c.csv": "name,email\nA,a@x.io\nB,b@x.io"}), warehouse.root])
+    main(["import", warehouse.root])
+    silver = warehouse.sql("SELECT customer_key, customer_id, customer_email FROM silver_customers_clean")
+    assert sorted(rows_of(silver)) == [(7, 40, "a@x.io"), (8, 42, "b@x.io")]
+
+
+def test_a_purge_reaches_the_central_log(spark, warehouse, tmp_path, capsys):
+    # These log lines are made up for the test.
+    lines = [(year, "database", NOW, f"{year}-01-01 00:00:00|ann|r|d|READ|10.0.0.1|q") for year in (2024, 2025)]
+    inputs = write_inputs(tmp_path / "inputs", log_lines=lines)
+    main(["query", "audit_centralize", inputs, "--warehouse", warehouse.root])
+    main(["purge", inputs, warehouse.root, "--now", NOW.isoformat()])
+    assert capsys.readouterr().out.endswith("audit.central_log: 1 rows removed\n")
+    assert rows_of(warehouse.sql("SELECT line_id FROM audit_central_log")) == [(2025,)]
+
+
 def test_a_query_runs_at_the_given_time(spark, tmp_path):
     inputs = write_inputs(tmp_path / "inputs", subject_requests=[(1, "a@x.io", "export", NOW)])
     for now, state in (("2025-05-01", "in_time"), ("2025-05-01T00:00:01", "breached")):

@@ -68,8 +68,9 @@ def test_random_text_is_read_like_pythons_reader_wherever_blocks_begin(spark, tm
     pieces = ["a", "é", ",", ",", '"', '""', ',"', "\n", "\n", "\r\n", " "]
     contents = [f'name,email\n{"".join(draw.choices(pieces, k=250))}x"' for _ in range(12)]
     folder = write_files(tmp_path, {f"part_{number}.csv": text for number, text in enumerate(contents)})
-    tiny_steps = {"spark.sql.files.maxPartitionBytes": "48", "spark.sql.execution.arrow.maxRecordsPerBatch": "3"}
-    with spark_settings(spark, tiny_steps):
+    blocks_of_48_bytes = {"spark.sql.files.openCostInBytes": "48", "spark.sql.files.minPartitionNum": "110"}
+    with spark_settings(spark, blocks_of_48_bytes | {"spark.sql.execution.arrow.maxRecordsPerBatch": "3"}):
+        assert max(rows_of(spark.read.text(folder), "_metadata.file_block_length")) == (48,)
         records = rows_of(landing.read_csv(spark, folder, FIELDS, max_whole_bytes), "file_id", "position", *FIELDS)
     assert bag(records) == bag(
         (number, position, *customer)
@@ -85,6 +86,13 @@ def test_very_long_fields_and_records_are_read_whole(spark, tmp_path, max_whole_
     assert rows_of(records, *FIELDS) == [('x"' * 200_000, "a@x.io")]
 
 
+def test_a_file_written_in_pieces_keeps_its_order(spark, tmp_path):
+    content = "name,email\r\n" + "".join(f'"N\n{number}",{number}@x.io\r\n' for number in range(100))
+    records = landing.read_records(spark, write_files(tmp_path / "landing", {"a.csv": content}), FIELDS)
+    landing.write_records(records.repartition(5), str(tmp_path / "copy"), records_per_piece=7)
+    assert (tmp_path / "copy/a.csv").read_bytes().decode() == content
+
+
 def test_unpacked_files_keep_their_id_time_and_bytes(spark, warehouse, awkward_inputs):
     found = landing.read_contents(spark, landing_folder(warehouse, awkward_inputs))
     assert bag(rows_of(found, "file_id", "landed_at", "content")) == bag(

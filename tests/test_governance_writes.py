@@ -4,8 +4,10 @@ from datetime import datetime, timedelta
 
 from assayhouse.plans import REPORT_TIME as NOW
 from assayhouse.plans.access.reviews import apply_revocations, publish_due_reviews, review_schedule
+from assayhouse.plans.access.roles import effective_access, redundant_grants
 from assayhouse.plans.catalog.stewardship import sync_failed_tags
 from assayhouse.plans.quality.gate import customer_rules, run_gate
+from assayhouse.sources.inputs import read_inputs
 from tests.support import bag, frame, reopened, rows_of, stop_before_publishing
 
 EARLIER = NOW - timedelta(days=10)
@@ -73,3 +75,13 @@ def test_the_review_report_lists_due_and_overdue_grants_with_their_owner(spark,
         (7, "2025-02-28", "overdue"),
         (7, "2025-04-08", "due"),
     ]
+
+
+def test_revoking_all_redundant_grants_at_once_changes_nobodys_access(spark, awkward_inputs):
+    principals, grants = read_inputs(spark, awkward_inputs, "iam_principals", "access_grants")
+    redundant = [grant for (grant,) in rows_of(redundant_grants(grants, principals, NOW), "grant_id")]
+    before, after = (
+        bag(rows_of(effective_access(principals, held, NOW), "principal_id", "dataset", "privileged"))
+        for held in (grants, grants.where(~grants.grant_id.isin(redundant)))
+    )
+    assert redundant and before == after
