@@ -124,7 +124,7 @@ def unused_grants(
 ) -> DataFrame:
     """Live grants, older than ``idle_months``, that nobody entitled through them has used in that time."""
     idle_since = moment(now) - F.make_ym_interval(months=F.lit(idle_months))
-    holdings = held_roles(principals)
+    holdings = materialize(held_roles(principals).drop("hops"))
     holders = (
         holdings.where(F.col("principal_id") != F.col("role_id"))
         .groupBy(F.col("role_id").alias("principal_id"))

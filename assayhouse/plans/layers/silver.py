@@ -52,7 +52,9 @@ def with_new_keys(customers: DataFrame, after: int) -> DataFrame:
 @scratch_scope()
 def insert_if_absent(customers: DataFrame, silver: Table, micro_batch: bool = False) -> int:
     """Add the customers, one row per email, that silver does not have yet, and return their number."""
-    return _append_customers(absent_from(silver, customers, ["customer_email"], micro_batch), silver)
+    new = absent_from(silver, customers, ["customer_email"], micro_batch)
+    # Numbering reads its input twice, and the join with all of silver should run once.
+    return _append_customers(materialize(new) if silver.has_files() else new, silver)
 
 
 @scratch_scope()

@@ -2,7 +2,7 @@
 
 A file is described by its ``path`` below the folder, its ``file_id`` (the number after the last underscore
 of its name, if any) and ``landed_at`` (a stamp such as ``20250331T133059.000000`` in its name, or else its
-modification time).
+modification time). A load may read a file more than once, so files must not change after they have landed.
 """
 
 import shutil
