@@ -55,12 +55,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def write_new_text(spark: SparkSession, path: str, text: str) -> None:
+    """Like ``write_new_bytes``, for UTF-8 text."""
+    write_new_bytes(spark, path, text.encode())
+
+
+def write_new_bytes(spark: SparkSession, path: str, content: bytes) -> None:
     """Make a small file appear whole or not at all. Raises ``FileExistsError`` rather than replace one."""
     system, target = _resolve(spark, path)
     _, draft = _resolve(spark, f"{path.rpartition('/')[0]}/.{uuid.uuid4().hex}")
     stream = system.create(draft, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if system.exists(target) or not system.rename(draft, target):
