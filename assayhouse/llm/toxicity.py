@@ -27,8 +27,9 @@ _STEM_LENGTHS = (4, 5, 6)
 # A cue is at least this many times as common among toxic documents, and by this much in the G-test (p < 0.001).
 _MIN_RISK_RATIO, _MIN_EVIDENCE = 4, 10.83
 _FIT_STEPS, _LEARNING_RATE = 300, 0.3
-_LASSO, _RIDGE = 0.3, 0.02
-_PRIOR_BIAS, _PRIOR_STRENGTH = -7.0, 0.1
+# Weights are drawn towards a part of their cue's log risk ratio, which is smoothed by some average documents.
+_PRIOR_SHARE, _SMOOTHING_DOCUMENTS = 0.8, 5
+_PRIOR_BIAS, _PRIOR_STRENGTH = -7.0, 1.0
 _TRAINING_PORTION_BYTES = 4 << 20
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
@@ -125,12 +126,12 @@ def train_toxicity(
     sample = F.broadcast(one_each.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
     examples = docs.select("doc_id", text_or_empty("text").alias("text")).join(sample, "doc_id")
 
-    cues = _select_cues(examples, max_cues)
+    cues, priors = _select_cues(examples, max_cues)
     if not len(cues):
-        return ToxicityModel(cues, np.zeros(0), -np.inf)
+        return ToxicityModel(cues, priors, -np.inf)
     bag = map_texts(docs.sparkSession, lambda texts: _bags(texts, cues), _BAG, "text")
     bags = examples.select("doc_id", "toxic", bag.alias("bag")).groupBy("doc_id", "toxic").agg(F.max("bag").alias("bag"))
-    weights, bias = _fit(bags.select("doc_id", "toxic", "bag.*").toArrow().sort_by("doc_id"), len(cues))
+    weights, bias = _fit(bags.select("doc_id", "toxic", "bag.*").toArrow().sort_by("doc_id"), priors)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
 
 
@@ -169,10 +170,11 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": encoded.dictionary, "toxic": toxic, "clean": clean}).drop_null()
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> pa.Array:
+def _select_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarray]:
+    """The cues and their prior weights."""
     toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if toxic_share in (None, 0, 1):
-        return pa.array([], pa.string())
+        return pa.array([], pa.string()), np.zeros(0)
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(count: Column, share: float) -> Column:
@@ -182,8 +184,9 @@ def _select_cues(examples: DataFrame, max_cues: int) -> pa.Array:
     totals = counts.groupBy("cue").agg(F.sum(toxic).alias("toxic"), F.sum(clean).alias("clean"))
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
     telling = (toxic / toxic_share >= _MIN_RISK_RATIO * clean / (1 - toxic_share)) & (evidence >= _MIN_EVIDENCE)
-    best = totals.where(telling).orderBy(evidence.desc(), "cue").limit(max_cues)
-    return pa.array([row.cue for row in best.collect()], pa.string())
+    risk_ratio = (toxic / toxic_share + _SMOOTHING_DOCUMENTS) / (clean / (1 - toxic_share) + _SMOOTHING_DOCUMENTS)
+    best = totals.where(telling).orderBy(evidence.desc(), "cue").limit(max_cues).select("cue", risk_ratio).collect()
+    return pa.array([cue for cue, _ in best], pa.string()), _PRIOR_SHARE * np.log([ratio for _, ratio in best])
 
 
 def _bags(texts: pa.Array, cues: pa.Array) -> pa.StructArray:
@@ -195,8 +198,11 @@ def _bags(texts: pa.Array, cues: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([np.diff(batch.bounds), mentions], ["sentences", "mentions"])
 
 
-def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
-    """Maximize the penalized likelihood of the labels with Adam. No cue makes a sentence less toxic."""
+def _fit(bags: pa.Table, priors: np.ndarray) -> tuple[np.ndarray, float]:
+    """Find the most probable weights and bias with Adam. No cue makes a sentence less toxic.
+
+    One insult explains a label, so the likelihood alone would leave those that keep it company without weight.
+    """
     is_toxic, mention_lists = bags["toxic"].to_numpy(), bags["mentions"].combine_chunks()
     mention_owners = pc.list_parent_indices(mention_lists).to_numpy()
     numbers, cues = (field.to_numpy() for field in mention_lists.flatten().flatten())
@@ -211,11 +217,11 @@ def _fit(bags: pa.Table, cue_count: int) -> tuple[np.ndarray, float]:
         totals = np.bincount(owners, hazards, len(bags)) + plain * plain_hazard
         by_total = np.where(is_toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
         by_logit = by_total[owners] * _probability(hazards)
-        by_weight = np.bincount(cues, by_logit[sentences], cue_count) + _LASSO + _RIDGE * weights
+        by_weight = np.bincount(cues, by_logit[sentences], len(priors)) + _PRIOR_STRENGTH * (weights - priors)
         by_bias = by_logit.sum() + (by_total * plain).sum() * _probability(plain_hazard)
         return np.append(by_weight, by_bias + _PRIOR_STRENGTH * (bias - _PRIOR_BIAS))
 
-    parameters = np.append(np.zeros(cue_count), _PRIOR_BIAS)
+    parameters = np.append(priors, _PRIOR_BIAS)
     mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
     for step in range(_FIT_STEPS):
         slope = gradient(parameters[:-1], parameters[-1])
