@@ -1,45 +1,66 @@
-"""Reachability and connected components as repeated joins. Both run to the end, with no limit on depth."""
+"""Reachability, components and depth as repeated joins. All run to the end, with no limit on depth."""
 
-from functools import cache
+from functools import cached_property
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.operators.joins import salted_join
+from assayhouse.operators.joins import salted_join, union_all
 from assayhouse.storage.scratch import materialize
 
-_SMALL_JOIN_ROWS = 2_000_000
-_JOIN_ROWS_PER_LINK = 16
+_SHALLOW_HOPS = 3
+_SHORTCUTS_PER_LINK = 16
 
 
-def shortest_hops(links: DataFrame, origins: DataFrame | None = None) -> DataFrame:
-    """The fewest ``hops`` from each ``origin`` to every ``node`` it reaches over ``links`` (origin, node).
+def shortest_hops(links: DataFrame, origins: DataFrame) -> DataFrame:
+    """The fewest ``hops`` from each of the ``origins`` (origin) to every ``node`` it reaches over ``links``.
 
-    ``origins`` limits where paths start. A node on a cycle reaches itself.
+    ``links`` has the columns origin and node. A node on a cycle reaches itself.
 
-    Known paths are first joined to each other, which doubles the distance covered in each pass. The size of
-    every such join is computed beforehand. Once it far exceeds the links, as it can around a hub, only the
-    paths from the wanted origins are continued, in strides of the distance covered so far.
+    The search starts at the origins, and each pass stores only the pairs that are new. If it turns out to go deep,
+    the links are joined to shortcuts of twice the length, but only while these stay in proportion to the links.
     """
-    paths = materialize(links.select("origin", "node").distinct().withColumn("hops", F.lit(1)))
-    count_links = cache(paths.count)
-
-    def affordable(join_rows: float) -> bool:
-        return join_rows <= _SMALL_JOIN_ROWS or join_rows <= _JOIN_ROWS_PER_LINK * count_links()
-
-    covered = 1
-    while (pending := _count_extensions(paths, covered, paths)) and affordable(pending):
-        paths = _extend(paths, covered, paths)
-        covered *= 2
-
-    strides, stride = paths, covered
-    if origins is not None:
-        paths = salted_join(paths, origins.select("origin"), ["origin"], "left_semi", spread_by=["node"])
-    while pending:
-        paths = _extend(paths, covered, strides)
+    strides = materialize(links.select("origin", "node").distinct().withColumn("hops", F.lit(1)))
+    budget = _Budget(strides)
+    found = [salted_join(strides, origins.select("origin"), ["origin"], "left_semi", spread_by=["node"], salts=1)]
+    found, covered, stride = [materialize(found[0])], 1, 1
+    while True:
+        if covered >= _SHALLOW_HOPS and budget.allows(strides.where(F.col("hops") == stride), strides):
+            strides, stride = strides.union(_new_paths([strides], stride, strides)), 2 * stride
+        found.append(_new_paths(found, covered, strides))
         covered += stride
-        pending = _count_extensions(paths, covered, strides)
-    return paths
+        if found[-1].where(F.col("hops") == covered).isEmpty():
+            return union_all(found)
+
+
+def strong_components(links: DataFrame) -> DataFrame:
+    """Every ``node`` on a cycle of stored ``links`` (origin, node), with the smallest node of its ``component``.
+
+    That node has a link to a larger one and a link from a larger one, so only such nodes are searched from.
+    """
+    origin, node = F.col("origin"), F.col("node")
+    reversed_links = links.select(node.alias("origin"), origin.alias("node"))
+    rising, falling = (side.where(origin < node).select("origin") for side in (links, reversed_links))
+    ahead = shortest_hops(links, rising.intersect(falling)).drop("hops")
+    behind = shortest_hops(reversed_links, ahead.where(origin == node)).drop("hops")
+    return ahead.intersect(behind).groupBy("node").agg(F.min(origin).alias("component"))
+
+
+def depths(links: DataFrame) -> DataFrame:
+    """The ``depth`` of every ``node`` that acyclic ``links`` (origin, node) lead to: its longest path's length."""
+    jumps = materialize(links.select("origin", "node").distinct())
+    budget, stride = _Budget(jumps), 1
+    # Depths are exact up to the distance covered, and deeper nodes are held at that distance.
+    known, covered = jumps.select("node").distinct().withColumn("depth", F.lit(1)), 1
+    while True:
+        starts = known.select(F.col("node").alias("origin"), (F.col("depth") + stride).alias("depth"))
+        landed = salted_join(jumps, starts, ["origin"], spread_by=["node"], salts=1).drop("origin")
+        known = materialize(known.union(landed).groupBy("node").agg(F.max("depth").alias("depth")))
+        covered += stride
+        if known.where(F.col("depth") == covered).isEmpty():
+            return known
+        if budget.allows(jumps, jumps):
+            jumps, stride = materialize(_continued(jumps, jumps).distinct()), 2 * stride
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -58,19 +79,36 @@ def connected_components(links: DataFrame) -> DataFrame:
     return members.distinct()
 
 
-def _count_extensions(paths: DataFrame, length: int, strides: DataFrame) -> float:
-    ends = paths.where(F.col("hops") == length).select(F.col("node").alias("via"), F.lit(True).alias("arrives"))
-    starts = strides.select(F.col("origin").alias("via"), F.lit(False).alias("arrives"))
-    through = F.count_if("arrives").cast("double") * F.count_if(~F.col("arrives"))
-    return ends.union(starts).groupBy("via").agg(through.alias("paths")).agg(F.sum("paths")).first()[0] or 0
+class _Budget:
+    """Lets paths be joined to longer ones until a join would far exceed the links, as it can around a hub."""
+
+    def __init__(self, links: DataFrame):
+        self._links, self._spent = links, False
+
+    def allows(self, paths: DataFrame, onward: DataFrame) -> bool:
+        if not self._spent:
+            ends = paths.select(F.col("node").alias("via"), F.lit(True).alias("arrives"))
+            starts = onward.select(F.col("origin").alias("via"), F.lit(False).alias("arrives"))
+            through = F.count_if("arrives").cast("double") * F.count_if(~F.col("arrives"))
+            joined = ends.union(starts).groupBy("via").agg(through.alias("paths")).agg(F.sum("paths")).first()[0]
+            self._spent = (joined or 0) > self._most_rows
+        return not self._spent
+
+    @cached_property
+    def _most_rows(self) -> int:
+        return _SHORTCUTS_PER_LINK * self._links.count()
+
+
+def _continued(paths: DataFrame, onward: DataFrame) -> DataFrame:
+    ends = paths.select("origin", F.col("node").alias("via"))
+    return salted_join(ends, onward.withColumnRenamed("origin", "via"), ["via"], spread_by=["origin"], salts=1).drop("via")
 
 
-def _extend(paths: DataFrame, length: int, strides: DataFrame) -> DataFrame:
-    """Continue the longest known paths. Every longer shortest path begins with one of them."""
-    frontier = paths.where(F.col("hops") == length).select("origin", F.col("node").alias("via"))
-    onward = strides.select(F.col("origin").alias("via"), "node", (F.col("hops") + length).alias("hops"))
-    longer = salted_join(frontier, onward, ["via"], spread_by=["origin"], salts=1).drop("via")
-    return materialize(paths.unionByName(longer).groupBy("origin", "node").agg(F.min("hops").alias("hops")))
+def _new_paths(known: list[DataFrame], length: int, strides: DataFrame) -> DataFrame:
+    """Continue the longest known paths, which are in the last part. Every longer shortest path begins with one."""
+    longer = _continued(known[-1].where(F.col("hops") == length), strides).withColumn("hops", F.col("hops") + length)
+    shortest = union_all([longer, *known]).groupBy("origin", "node").agg(F.min("hops").alias("hops"))
+    return materialize(shortest.where(F.col("hops") > length))
 
 
 def _forms_stars(edges: DataFrame) -> bool:

@@ -9,6 +9,10 @@ from pyspark.sql import functions as F
 DEFAULT_SALTS = 8
 MAX_BROADCAST_ROWS = 100_000
 MAX_BATCH_KEYS = 1_000_000
+SMALL_LOOKUP_BYTES = 16 * 1024 * 1024
+
+_SAMPLED_SHARE = 0.01
+_MIN_SAMPLED_ROWS = 20
 
 
 def salted_join(
@@ -43,6 +47,29 @@ def salted_join(
     return rows.join(repeated, conditions, how).drop("_salt", *lookup_keys.values())
 
 
+def skew_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, spread_by: Sequence[str]
+) -> DataFrame:
+    """Like ``salted_join``, for a lookup that grows with the data and so must not be repeated as a whole.
+
+    Unless the lookup is known to be small, a sample of the rows finds the keys that would fill more than one shuffle
+    partition. Only those are salted, each by its share. The sample affects the plan and never the result.
+    """
+    if int(lookup._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= SMALL_LOOKUP_BYTES:
+        return salted_join(rows, lookup, on, how, spread_by=spread_by)
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Keys are counted in a fixed number of slots, and the few that share a slot with a hot one are salted with it.
+    slot = F.pmod(F.xxhash64(*(F.col(key).cast("string") for key in on)), F.lit(16 * partitions))
+    sampled = dict(rows.sample(_SAMPLED_SHARE, seed=0).groupBy(slot).count().collect())
+    per_task = max(_MIN_SAMPLED_ROWS, sum(sampled.values()) // partitions)
+    hot = {number: count // per_task + 1 for number, count in sampled.items() if count > per_task}
+    salts = F.coalesce(F.map_from_arrays(F.lit([-1, *hot]), F.lit([1, *hot.values()]))[slot], F.lit(1))
+
+    spread = rows.withColumn("_share", F.pmod(F.xxhash64(*spread_by), salts))
+    repeated = lookup.withColumn("_share", F.explode(F.sequence(F.lit(0).cast("bigint"), salts - 1)))
+    return salted_join(spread, repeated, [*on, "_share"], how, spread_by=spread_by, salts=1).drop("_share")
+
+
 def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Mark a narrow summary for broadcast once it has proved small. A larger one is left to a shuffle join."""
     small = _as_broadcast(summary, max_rows)

@@ -9,7 +9,7 @@ from assayhouse import policy
 from assayhouse.functions.logic import is_true, or_zero
 from assayhouse.functions.times import moment, not_ended
 from assayhouse.operators.graph import shortest_hops
-from assayhouse.operators.joins import salted_join
+from assayhouse.operators.joins import salted_join, skew_join
 from assayhouse.operators.ordering import asof_join
 from assayhouse.plans.access.grants import is_account, is_exception, is_live, last_uses
 from assayhouse.plans.audit.requests import allowed, dataset_uses, each_once
@@ -75,7 +75,7 @@ def ungranted_requests(log: DataFrame, grants: DataFrame, principals: DataFrame)
     claims = _under_each_identity(first_uses, held_roles(principals))
     backed = materialize(salted_join(claims, granted, grant_key, spread_by=["principal_id"], salts=1))
     doubtful = first_uses.join(backed.where(F.col("open_since") <= F.col("first_at")), pair, "left_anti")
-    requests = salted_join(each_once(uses, *pair, "ts"), doubtful, pair, "left_semi", spread_by=["request_id"])
+    requests = skew_join(each_once(uses, *pair, "ts"), doubtful, pair, "left_semi", spread_by=["request_id"])
     grantees = backed.select(*pair, "grantee")
     per_grantee = salted_join(requests, grantees, pair, "left", spread_by=["request_id"], salts=1)
 

@@ -1,10 +1,13 @@
-"""What spreads from a dataset to those built on it: quality failures and personal data."""
+"""What spreads from a dataset to those built on it: quality failures, personal data and rebuilds."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.operators.graph import shortest_hops
+from assayhouse.functions.logic import or_zero
+from assayhouse.operators.graph import depths, shortest_hops, strong_components
+from assayhouse.operators.joins import skew_join
 from assayhouse.plans.quality.runs import latest_verdicts
+from assayhouse.storage.scratch import materialize
 
 
 def downstream_of(catalog: DataFrame, sources: DataFrame, count_name: str) -> DataFrame:
@@ -12,10 +15,9 @@ def downstream_of(catalog: DataFrame, sources: DataFrame, count_name: str) -> Da
 
     An upstream name that the catalog lacks has no link leading to it and is no source, so no path uses it.
     """
-    links = catalog.select(F.explode("upstream").alias("origin"), F.col("dataset").alias("node")).dropna()
     origins = sources.join(catalog, "dataset", "left_semi").select(F.col("dataset").alias("origin"))
     return (
-        shortest_hops(links, origins)
+        shortest_hops(_links(catalog), origins)
         .where(F.col("origin") != F.col("node"))
         .groupBy(F.col("node").alias("dataset"))
         .agg(
@@ -37,3 +39,30 @@ def pii_spread(catalog: DataFrame) -> DataFrame:
     personal = F.col("classification").eqNullSafe("pii")
     derived = downstream_of(catalog, catalog.where(personal), "pii_sources")
     return catalog.where(~personal).select("dataset", "classification").join(derived, "dataset")
+
+
+def rebuild_order(catalog: DataFrame) -> DataFrame:
+    """Each dataset's ``wave`` in a backfill, which is one after the last of those it is built from.
+
+    Datasets that depend on each other in a circle form one ``unit``, named after the smallest, and share a wave.
+    """
+    listed = catalog.select(F.col("dataset").alias("origin"))
+    proper = _links(catalog).where(F.col("origin") != F.col("node"))
+    links = materialize(skew_join(proper, listed, ["origin"], "left_semi", spread_by=["node"]))
+    circles = materialize(strong_components(links))
+
+    def with_unit(rows: DataFrame, dataset: str, name: str) -> DataFrame:
+        joined = skew_join(rows, circles.withColumnRenamed("node", dataset), [dataset], "left", spread_by=rows.columns)
+        return joined.withColumn(name, F.coalesce("component", dataset)).drop("component")
+
+    between_units = with_unit(with_unit(links, "origin", "origin"), "node", "node")
+    waves = depths(between_units.where(F.col("origin") != F.col("node"))).withColumnRenamed("node", "unit")
+    units = waves.join(circles.groupBy(F.col("component").alias("unit")).count(), "unit", "full")
+    datasets = with_unit(catalog.select("dataset", "owner_id"), "dataset", "unit")
+    return datasets.join(units, "unit", "left").select(
+        *datasets.columns, F.coalesce("count", F.lit(1)).alias("unit_size"), or_zero("depth").alias("wave")
+    )
+
+
+def _links(catalog: DataFrame) -> DataFrame:
+    return catalog.select(F.explode("upstream").alias("origin"), F.col("dataset").alias("node")).dropna()

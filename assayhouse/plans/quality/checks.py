@@ -11,7 +11,7 @@ from assayhouse.functions.csv_text import csv_fields
 from assayhouse.functions.logic import all_of, exceeds_share, or_zero
 from assayhouse.functions.text import fits_type
 from assayhouse.operators.csv_records import split_contents
-from assayhouse.operators.joins import salted_join, union_all
+from assayhouse.operators.joins import skew_join, union_all
 
 
 def schema_fit(rows: DataFrame, by: str, declared: Mapping[str, str]) -> DataFrame:
@@ -59,7 +59,7 @@ def repeated_keys(rows: DataFrame, keys: Sequence[str], row_id: str, *details: C
     Most keys are unique, so the ``details`` are computed only after a plain count has found the others.
     """
     repeated = rows.groupBy(*keys).count().where(F.col("count") > 1).select(*keys)
-    copies = salted_join(rows, repeated, keys, "left_semi", spread_by=[row_id])
+    copies = skew_join(rows, repeated, keys, "left_semi", spread_by=[row_id])
     return copies.groupBy(*keys).agg(F.count("*").alias("copies"), (F.count("*") - 1).alias("surplus"), *details)
 
 

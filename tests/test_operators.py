@@ -3,16 +3,18 @@
 import random
 from collections import defaultdict
 from itertools import accumulate, combinations, pairwise
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from assayhouse.operators.constraints import NullViolation, require_not_null
 from assayhouse.operators.dedup import keep_first, keep_latest, top_per_key
-from assayhouse.operators.graph import connected_components, shortest_hops
+from assayhouse.operators.graph import connected_components, depths, shortest_hops, strong_components
 from assayhouse.operators.joins import broadcast_if_small, narrow_to, salted_join
 from assayhouse.operators.ordering import asof_join, number_across_groups, number_rows, preceding, running
 from assayhouse.operators.similarity import one_edit_pairs
+from assayhouse.storage.scratch import materialize
 from tests.support import bag, frame, rows_of, spark_settings
 
 
@@ -146,10 +148,9 @@ def breadth_first(links, origin):
     return hops
 
 
-@pytest.mark.parametrize("affordable_rows", [10**6, 70, 0])
-def test_shortest_hops_with_cycles_whether_or_not_paths_may_double(spark, monkeypatch, affordable_rows):
-    monkeypatch.setattr("assayhouse.operators.graph._SMALL_JOIN_ROWS", affordable_rows)
-    monkeypatch.setattr("assayhouse.operators.graph._JOIN_ROWS_PER_LINK", 0)
+@pytest.mark.parametrize("shortcuts_per_link", [0, 16])
+def test_shortest_hops_with_cycles_whether_or_not_strides_may_double(spark, monkeypatch, shortcuts_per_link):
+    monkeypatch.setattr("assayhouse.operators.graph._SHORTCUTS_PER_LINK", shortcuts_per_link)
     draw = random.Random(8)
     links = [(draw.randrange(30), draw.randrange(30)) for _ in range(45)] + [(0, 0), (1, 2), (1, 2)]
     origins = [0, 1, 5, 9, 99]
@@ -164,6 +165,25 @@ def test_shortest_hops_follows_a_long_chain(spark):
     assert sorted(rows_of(paths)) == [(0, node, node) for node in range(1, 301)]
 
 
+def test_a_shallow_search_stores_only_the_links_and_the_paths_from_its_origins(spark):
+    chain = frame(spark, "origin int, node int", pairwise(range(1001)))
+    with patch("assayhouse.operators.graph.materialize", side_effect=materialize) as store:
+        shortest_hops(chain, frame(spark, "origin int", [(998,)]))
+    assert sum(call.args[0].count() for call in store.call_args_list) == 1000 + 2
+
+
+def test_strong_components_and_depths(spark):
+    draw = random.Random(3)
+    links = [(draw.randrange(30), draw.randrange(30)) for _ in range(40)] + [(41, 40), (40, 41)]
+    links = [(origin, node) for origin, node in links if origin != node]
+    reach = {node: breadth_first(links, node) for node in range(42)}
+    expected = {node: min(other for other in seen if node in reach[other]) for node, seen in reach.items() if node in seen}
+    assert dict(rows_of(strong_components(frame(spark, "origin int, node int", links)))) == expected
+
+    ladder = [(node, node + step) for node in range(40) for step in (1, 3) if node + step <= 40]
+    assert dict(rows_of(depths(frame(spark, "origin int, node int", ladder)))) == {node: node for node in range(1, 41)}
+
+
 def test_connected_components_of_a_long_chain_a_hub_and_a_ring(spark):
     nodes = random.Random(2).sample(range(1000), 700)
     chain, hub, ring = nodes[:400], nodes[400:650], nodes[650:]

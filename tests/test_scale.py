@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayhouse.operators.dedup import top_per_key
-from assayhouse.operators.joins import salted_join
+from assayhouse.operators.joins import salted_join, skew_join
 from assayhouse.operators.ordering import number_rows, preceding, running
 from assayhouse.plans.audit import queries, search
 from assayhouse.sources.inputs import read_input
@@ -62,10 +62,20 @@ def test_no_task_orders_a_frequent_key_alone(skewed, operator):
     assert max(tasks.values()) < 0.15 * tasks.total()
 
 
-def test_a_join_between_two_aggregations_on_its_key_can_still_be_split(skewed):
-    totals = skewed.groupBy("key").agg(F.sum("id").alias("total"))
-    joined = salted_join(skewed, totals, ["key"], spread_by=["id"], salts=1)
-    result = joined.groupBy("key").agg(F.max(F.col("total") - F.col("id")))
+def test_a_large_lookup_is_repeated_only_for_the_frequent_key(spark, skewed, monkeypatch):
+    monkeypatch.setattr("assayhouse.operators.joins.SMALL_LOOKUP_BYTES", 0)
+    lookup = spark.range(-1, 2500).selectExpr("int(id) AS key", "id AS found")
+    with spark_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        joined = rows_of(skew_join(skewed, lookup, ["key"], "left", spread_by=["id"]), F.spark_partition_id(), "*")
+    assert max(Counter(row[0] for row in joined).values()) < 0.2 * len(joined) and len(joined) == 60_000
+    assert all(found == (key if key < 2500 else None) for _, _, key, found in joined)
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
+def test_a_join_between_two_aggregations_on_its_key_can_still_be_split(skewed, how):
+    totals = skewed.groupBy("key").agg(F.sum("id").alias("total")).where("total > 400000")
+    joined = salted_join(skewed, totals, ["key"], how, spread_by=["id"], salts=1)
+    result = joined.groupBy("key").agg(F.max(F.xxhash64("*")))
     result.collect()
     assert "skew=true" in plan_of(result)
 
