@@ -15,25 +15,33 @@ from assayhouse.storage.scratch import materialize
 MIN_PEERS = 2
 
 
-def peer_groups(usage: DataFrame, passes: int = 4) -> DataFrame:
+def peer_groups(usage: DataFrame) -> DataFrame:
     """Cluster the accounts of ``usage`` (principal_id, dataset, days) into a ``peer_group`` each.
 
     Label propagation on the graph of accounts and datasets. An account starts in the group named after its
     strongest dataset. In each pass every dataset goes to the group that uses it most, and every account then
     joins the group in which others share most of its datasets. The number of groups grows with the
     organization, and no two accounts are ever compared.
+
+    Passes go on until the assignment is one seen before. If it then swings between several, that with the lowest
+    checksum is taken.
     """
     ties = materialize(_weighted_ties(usage))
     weight = F.col("weight")
     groups = _strongest(ties.withColumn("peer_group", F.col("dataset")), "principal_id", "peer_group", weight)
-    for _ in range(passes):
+    seen: dict[int, DataFrame] = {}
+    while True:
         placed = salted_join(ties, groups.drop("votes"), ["principal_id"], spread_by=["dataset"], salts=1)
         leaders = _strongest(placed, "dataset", "peer_group", weight).withColumnRenamed("peer_group", "leader")
         offers = salted_join(placed, leaders, ["dataset"], spread_by=["principal_id"])
         votes_of_others = F.col("votes") - F.when(F.col("leader") == F.col("peer_group"), weight).otherwise(0)
         pull = F.ceil(weight / F.sqrt("audience") * votes_of_others)
         groups = materialize(_strongest(offers, "principal_id", "leader", pull))
-    return groups.drop("votes")
+        checksum = groups.agg(F.bit_xor(F.xxhash64("principal_id", "peer_group"))).first()[0] or 0
+        if checksum in seen:
+            cycle = list(seen)[list(seen).index(checksum) :]
+            return seen[min(cycle)].drop("votes")
+        seen[checksum] = groups
 
 
 def compare_with_peers(log: DataFrame, grants: DataFrame, principals: DataFrame, now: datetime) -> DataFrame:

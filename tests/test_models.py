@@ -5,6 +5,7 @@ import random
 from bisect import bisect_left, bisect_right
 from datetime import timedelta
 from statistics import median
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from assayhouse.plans import REPORT_TIME as NOW
 from assayhouse.plans.models import behaviour, peers, queries, volumes
 from assayhouse.plans.models.queries import LAST_QUARTER
 from assayhouse.sources.inputs import read_input
+from assayhouse.storage.scratch import materialize
 from tests.support import bag, frame, rows_of, run_sql
 
 HELD_OUT_RUNS = """
@@ -132,3 +134,12 @@ def test_learned_peer_groups_cover_every_used_or_granted_dataset(spark, inputs):
     )
     found = queries.learned_peer_groups(spark, inputs)
     assert bag(rows_of(found, "principal_id", "dataset", "used", "granted")) == bag(expected)
+
+
+def test_peer_groups_settle_however_many_passes_that_takes(spark):
+    # In this row of accounts, each is drawn to the group of the one before, so the first group spreads step by step.
+    usage = [(account, f"d{account + step}", 9 ** (9 - account - 2 * step)) for account in range(8) for step in (0, 1)]
+    usage += [(-1, "d0", 9**9)]
+    with patch.object(peers, "materialize", side_effect=materialize) as passes:
+        groups = rows_of(peers.peer_groups(frame(spark, "principal_id int, dataset string, days bigint", usage)))
+    assert {group for _, group in groups} == {"d0"} and passes.call_count > 1 + 4
