@@ -3,6 +3,7 @@
 Spark's CSV reader applies one header to all files and reads an empty field and a missing one alike. The
 loads depend on both differences, so they cut the text with these expressions. A quote is special only at
 the start of a field; a stray one elsewhere is an ordinary character and cannot swallow later records.
+Outside quotes, LF, CRLF and a lone CR all end a line.
 """
 
 from collections.abc import Sequence
@@ -15,10 +16,9 @@ from assayhouse.functions.logic import is_true
 # All repetitions are possessive, so matching takes linear time and no stack however long a field is.
 _ENCLOSED = r'(?:[^"]++|"")*+'
 _QUOTED = rf'(?:"{_ENCLOSED}"?+)?+'
-_LINE_END = r"\r?(?:\n|\z)"
-_FIELD = rf"{_QUOTED}(?:[^,\r\n]++|\r(?!\n|\z))*+"
-_PLAIN_RECORD = rf'[^"\r\n]++(?={_LINE_END})'
-_RECORD = rf"{_PLAIN_RECORD}|(?!{_LINE_END}){_FIELD}(?:,{_FIELD})*+"
+_FIELD = rf"{_QUOTED}[^,\r\n]*+"
+_PLAIN_RECORD = r'[^"\r\n]++(?!")'
+_RECORD = rf"{_PLAIN_RECORD}|(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_PARTS = rf'(?s)\A"({_ENCLOSED})"?+(.*)'
 _ENDS_IN_QUOTES = rf'\A(?:{_QUOTED}[^,]*+,)*+"{_ENCLOSED}\z'
 
@@ -28,6 +28,11 @@ def without_byte_order_mark(content: Column) -> Column:
     return F.when(content.startswith("\ufeff"), F.substr(content, F.lit(2))).otherwise(content)
 
 
+def without_final_line_feed(content: Column) -> Column:
+    """A file's text as its lines, joined again, would give it. This matters only if its last quote is unclosed."""
+    return F.when(content.endswith("\n"), F.left(content, F.length(content) - 1)).otherwise(content)
+
+
 def csv_records(text: Column) -> Column:
     """The records as written, without line ends and empty lines."""
     return F.regexp_extract_all(text, F.lit(_RECORD), 0)

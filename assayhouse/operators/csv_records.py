@@ -5,7 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.functions.csv_text import csv_fields, csv_records, header_layout, unquote, without_byte_order_mark
+from assayhouse.functions.csv_text import (
+    csv_fields,
+    csv_records,
+    header_layout,
+    unquote,
+    without_byte_order_mark,
+    without_final_line_feed,
+)
 
 
 def split_contents(files: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -17,7 +24,8 @@ def split_contents(files: DataFrame, columns: Sequence[str]) -> DataFrame:
     records = F.col("records")
     described = [name for name in files.columns if name != "content"]
     return (
-        files.withColumn("records", csv_records(without_byte_order_mark(F.col("content"))))
+        files.withColumn("content", without_byte_order_mark(F.col("content")))
+        .withColumn("records", csv_records(without_final_line_feed(F.col("content"))))
         .withColumn("layout", header_layout(F.get(records, 0), columns))
         .select(*described, "layout", F.posexplode_outer(records).alias("position", "record"))
     )

@@ -1,14 +1,18 @@
-"""Landing folders: trees of UTF-8 CSV files, plain or compressed with gzip or bzip2, each with its own header.
+"""Landing folders: trees of UTF-8 CSV files, plain or as .gz, .bz2, .deflate or .zst, each with its own header.
 
 A file is described by its ``path`` below the folder, its ``file_id`` (the number after the last underscore
 of its name, if any) and ``landed_at`` (a stamp such as ``20250331T133059.000000`` in its name, or else its
 modification time). A load may read a file more than once, so files must not change after they have landed.
+
+A file that is not UTF-8, or does not decompress completely, fails the job that reads it, whatever its size.
 """
 
 import shutil
 import uuid
-from collections.abc import Iterator, Sequence
+import zlib
+from collections.abc import Callable, Iterable, Iterator, Sequence
 from datetime import timedelta
+from functools import partial
 from itertools import groupby
 from operator import itemgetter
 
@@ -22,58 +26,140 @@ from assayhouse.functions.text import join_in_order
 from assayhouse.functions.times import from_epoch
 from assayhouse.operators.csv_blocks import join_lines
 from assayhouse.operators.csv_records import data_records, split_contents
+from assayhouse.operators.joins import union_all
+from assayhouse.shipping import ship_library
+from assayhouse.sources.compression import COMPRESSED_PATTERN, UnreadableFile, whole_lines
 from assayhouse.storage import filesystem
+from assayhouse.storage.scratch import materialize
 
 # Files up to this size are parsed whole, with no shuffle. Larger ones are read in blocks by many tasks.
 MAX_WHOLE_FILE_BYTES = 16 * 1024 * 1024
+MAX_BATCH_BYTES = 64 * 1024**3
 
 _STAMP_FORMAT = "yyyyMMdd'T'HHmmss.SSSSSS"
 _STAMP_PATTERN = r"(\d{8}T\d{6}\.\d{6})[^/]*\z"
 _FILE_ID_PATTERN = r"_(-?\d+)\.[^/_]*\z"
-_COMPRESSED_PATTERN = r"\.(gz|bz2)\z"
+_MAX_LISTED_PATHS = 10_000
+_NOT_UTF8 = "it is not UTF-8"
 _NO_FILES = "path string, file_id bigint, landed_at timestamp_ntz, content string"
 
 
 def read_csv(
-    spark: SparkSession, folder: str, columns: Sequence[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+    skipped: DataFrame | None = None,
 ) -> DataFrame:
     """One row per record of a folder or a single file: its file, its 1-based ``position`` and the columns."""
-    return data_records(read_records(spark, folder, columns, max_whole_bytes), columns)
+    return data_records(read_records(spark, folder, columns, max_whole_bytes, skipped), columns)
 
 
 def read_records(
-    spark: SparkSession, folder: str, columns: Sequence[str], max_whole_bytes: int = MAX_WHOLE_FILE_BYTES
+    spark: SparkSession,
+    folder: str,
+    columns: Sequence[str],
+    max_whole_bytes: int = MAX_WHOLE_FILE_BYTES,
+    skipped: DataFrame | None = None,
+    wanted: Column | None = None,
 ) -> DataFrame:
-    """Headers and records as written; see ``split_contents``. A missing folder holds no files."""
+    """Headers and records as written; see ``split_contents``. A missing folder holds no files.
+
+    Given the folder's ``unreadable_files`` as ``skipped``, it leaves them out instead of failing. ``wanted`` is a
+    result of ``at_least``.
+    """
     if not filesystem.exists(spark, folder):
         return split_contents(spark.createDataFrame([], _NO_FILES), columns)
-    compressed = F.col("_metadata.file_name").rlike(_COMPRESSED_PATTERN)
-    by_line = (F.col("_metadata.file_size") > max_whole_bytes) | compressed
-    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True).where(by_line)
-    records = split_contents(_contents(spark, folder, ~by_line), columns)
-    return records if lines.isEmpty() else records.unionByName(records_of_lines(_lines(lines), folder, columns))
 
+    def chosen(rows: DataFrame) -> DataFrame:
+        return rows if skipped is None else rows.join(skipped.select("path"), "path", "left_anti")
+
+    def checked(rows: DataFrame, column: str) -> DataFrame:
+        return rows.withColumn(column, _checked(column)) if skipped is None else rows
+
+    files = _files(spark, folder, wanted)
+    plain, is_large = ~_is_compressed(), F.col("_metadata.file_size") > max_whole_bytes
+    small = checked(files.where(plain & ~is_large).select(_scanned_file(), F.col("content").cast("string")), "content")
+    records = split_contents(small.select(*_describe_file(spark, folder), "content"), columns)
+
+    any_large, any_compressed = files.agg(F.max(plain & is_large), F.max(~plain)).first()
+    lines = []
+    if any_large:
+        lines.append(checked(_lines(_scan_text(spark, folder, wanted).where(plain & is_large)), "line"))
+    if any_compressed:
+        lines.append(_decompressed_lines(chosen(_compressed_files(files, folder)), folder))
+    return chosen(records.unionByName(records_of_lines(union_all(lines), folder, columns)) if lines else records)
 
-def read_contents(spark: SparkSession, folder: str) -> DataFrame:
-    """One row per non-empty file, with its whole ``content`` as stored."""
-    return _contents(spark, folder, F.lit(True))
+
+def unreadable_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The files that ``read_csv`` would fail on, each with the ``reason``."""
+    lines = _lines(_scan_text(spark, folder).where(~_is_compressed()))
+    garbled = lines.where(~F.is_valid_utf8("line")).select("file", F.lit(_NOT_UTF8).alias("reason")).distinct()
+
+    def probe(raw: pa.NativeFile, path: str) -> Iterator[str]:
+        try:
+            for _ in whole_lines(raw, path):
+                pass
+        except UnreadableFile as error:
+            yield str(error)
+
+    damaged = _map_files(_compressed_files(_files(spark, folder), folder), folder, probe, "reason")
+    return garbled.union(damaged).select(*_describe_file(spark, folder), "reason")
+
+
+def read_or_refuse(spark: SparkSession, folder: str, columns: Sequence[str]) -> DataFrame:
+    """Like ``read_csv``, but an unreadable file gives one row at position 0 with the ``reason`` instead of failing."""
+    refused = materialize(unreadable_files(spark, folder))
+    records = read_csv(spark, folder, columns, skipped=refused)
+    return records.unionByName(refused.withColumn("position", F.lit(0)), allowMissingColumns=True)
+
+
+def read_contents(spark: SparkSession, folder: str, wanted: Column | None = None) -> DataFrame:
+    """One row per non-empty file, or per ``wanted`` one, with its whole ``content`` as stored."""
+    texts = _files(spark, folder, wanted).select(_scanned_file(), F.col("content").cast("string"))
+    return texts.select(*_describe_file(spark, folder), "content")
+
+
+def at_least(paths: DataFrame, folder: str) -> Column:
+    """A filter that spares a scan all files but those of a ``path`` column, unless these are too many to list."""
+    listed = [row.path for row in paths.select("path").limit(_MAX_LISTED_PATHS + 1).collect()]
+    if len(listed) > _MAX_LISTED_PATHS:
+        return F.lit(True)
+    return _path_below(paths.sparkSession, folder, "_metadata.file_path").isin(listed)
 
 
 def list_paths(spark: SparkSession, folder: str) -> DataFrame:
-    """The ``path`` of every file, taken from Spark's own listing because a scan skips the empty ones."""
-    uris = pa.array(spark.read.text(folder, recursiveFileLookup=True).inputFiles(), pa.string())
-    return spark.createDataFrame(pa.table({"uri": uris})).select(_path_below(spark, folder, "uri"))
+    """The ``path`` of every file. A scan skips the empty ones, so tasks list the folder, each some subfolders."""
+    uri = filesystem.arrow_uri(spark, folder)
+
+    def expand(recursive: bool, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            yield batch.filter(batch["is_file"])
+            for parent in (row["path"] for row in batch.to_pylist() if not row["is_file"]):
+                entries = system.get_file_info(pyarrow.fs.FileSelector(f"{root}/{parent}", recursive=recursive))
+                rows = [{"path": entry.path[len(root) + 1 :], "is_file": entry.is_file} for entry in entries]
+                yield pa.RecordBatch.from_pylist(rows, batch.schema)
+
+    top = spark.sql("SELECT '' AS path, false AS is_file")
+    first_level = _spread(top.mapInArrow(partial(expand, False), top.schema))
+    entries = first_level.mapInArrow(partial(expand, True), top.schema)
+    return entries.where(F.col("is_file") & ~F.col("path").rlike("(^|/)[._]")).select("path")
 
 
 def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
-    """A reader of arriving files. By default Spark would pass over one that is a week older than the newest."""
-    reader = spark.readStream.option("maxFileAge", "36500d")
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
+    """A reader of arriving files, in batches of so many or else of ``MAX_BATCH_BYTES``.
+
+    By default Spark would pass over a file that is a week older than the newest.
+    """
+    bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
+    return spark.readStream.options(maxFileAge="36500d", **bound)
 
 
 def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
     """The lines of files as they land. A micro-batch holds whole files; pass it to ``records_of_lines``."""
-    return _lines(file_stream(spark, files_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True))
+    text = file_stream(spark, files_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True)
+    return _lines(text).withColumn("line", _checked("line"))
 
 
 def records_of_lines(lines: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
@@ -104,10 +190,11 @@ def write_files(pieces: DataFrame, folder: str) -> None:
     """Write each ``path`` that the folder lacks from its pieces of ``text``, which must be adjacent rows.
 
     Spark's writers choose their own file names, so the tasks write through Arrow. A file gets its name only
-    when it is complete, so a retried task can pass over those it finds.
+    when it is complete, so a retried task can pass over those it finds. It is compressed as its name says.
     """
+    ship_library(pieces.sparkSession)
     filesystem.make_folder(pieces.sparkSession, folder)
-    uri = _arrow_uri(pieces.sparkSession, folder)
+    uri = filesystem.arrow_uri(pieces.sparkSession, folder)
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, root = pyarrow.fs.FileSystem.from_uri(uri)
@@ -119,8 +206,8 @@ def write_files(pieces: DataFrame, folder: str) -> None:
             draft = f"{parent}/.{uuid.uuid4().hex}-{name}"
             system.create_dir(parent)
             with system.open_output_stream(draft, buffer_size=1 << 16) as file:
-                for _, text in texts:
-                    file.write(text.encode())
+                encoded = (text.encode() for _, text in texts)
+                file.writelines(_deflated(encoded) if path.endswith(".deflate") else encoded)
             system.move(draft, f"{root}/{path}")
         yield from ()
 
@@ -131,7 +218,7 @@ def copy_files(paths: DataFrame, source_folder: str, target_folder: str) -> None
     """Copy each ``path`` byte for byte."""
     spark = paths.sparkSession
     filesystem.make_folder(spark, target_folder)
-    uris = [_arrow_uri(spark, source_folder), _arrow_uri(spark, target_folder)]
+    uris = [filesystem.arrow_uri(spark, source_folder), filesystem.arrow_uri(spark, target_folder)]
 
     def copy(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         (source, source_root), (target, target_root) = map(pyarrow.fs.FileSystem.from_uri, uris)
@@ -144,9 +231,28 @@ def copy_files(paths: DataFrame, source_folder: str, target_folder: str) -> None
                 shutil.copyfileobj(original, duplicate)
         yield from ()
 
-    # The list is tiny next to the files, so adaptive execution would hand all of it to one task.
-    spread = paths.select("path").repartition(spark.sparkContext.defaultParallelism, "path")
-    spread.mapInArrow(copy, "path string").write.format("noop").mode("append").save()
+    _spread(paths.select("path")).mapInArrow(copy, "path string").write.format("noop").mode("append").save()
+
+
+def _spread(paths: DataFrame) -> DataFrame:
+    """A list is tiny next to its files, so adaptive execution would hand all of it to one task."""
+    return paths.repartition(paths.sparkSession.sparkContext.defaultParallelism, "path")
+
+
+def _deflated(pieces: Iterable[bytes]) -> Iterator[bytes]:
+    deflater = zlib.compressobj()
+    yield from map(deflater.compress, pieces)
+    yield deflater.flush()
+
+
+def _is_compressed() -> Column:
+    return F.col("_metadata.file_name").rlike(COMPRESSED_PATTERN)
+
+
+def _checked(column: str) -> Column:
+    text = F.col(column).cast("string")
+    refusal = F.raise_error(F.concat(F.lit("cannot read "), "file.uri", F.lit(f": {_NOT_UTF8}")))
+    return F.when(F.is_valid_utf8(text), text).otherwise(refusal).alias(column)
 
 
 def _scanned_file() -> Column:
@@ -154,10 +260,48 @@ def _scanned_file() -> Column:
     return F.struct(uri.alias("uri"), modified.alias("modified")).alias("file")
 
 
-def _contents(spark: SparkSession, folder: str, wanted: Column) -> DataFrame:
-    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True).where(wanted)
-    texts = files.select(_scanned_file(), F.col("content").cast("string"))
-    return texts.select(*_describe_file(spark, folder), "content")
+def _files(spark: SparkSession, folder: str, wanted: Column | None = None) -> DataFrame:
+    files = spark.read.load(folder, "binaryFile", recursiveFileLookup=True)
+    return files if wanted is None else files.where(wanted)
+
+
+def _scan_text(spark: SparkSession, folder: str, wanted: Column | None = None) -> DataFrame:
+    lines = spark.read.text(folder, lineSep="\n", recursiveFileLookup=True)
+    return lines if wanted is None else lines.where(wanted)
+
+
+def _compressed_files(files: DataFrame, folder: str) -> DataFrame:
+    scanned = files.where(_is_compressed()).select(_scanned_file())
+    return scanned.select("file", _path_below(files.sparkSession, folder, "file.uri"))
+
+
+def _decompressed_lines(files: DataFrame, folder: str) -> DataFrame:
+    def read(raw: pa.NativeFile, path: str) -> Iterator[str]:
+        try:
+            yield from whole_lines(raw, path)
+        except UnreadableFile as error:
+            raise UnreadableFile(f"cannot read {path}: {error}") from error
+
+    return _map_files(files, folder, read, "line").withColumn("block_start", F.lit(0).cast("bigint"))
+
+
+def _map_files(
+    files: DataFrame, folder: str, read: Callable[[pa.NativeFile, str], Iterator[str]], name: str
+) -> DataFrame:
+    """Each ``file`` with the texts that ``read`` makes of a stream of its bytes, in their order."""
+    spark = files.sparkSession
+    ship_library(spark)
+    uri = filesystem.arrow_uri(spark, folder)
+
+    def read_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        system, root = pyarrow.fs.FileSystem.from_uri(uri)
+        for batch in batches:
+            for at, below in enumerate(batch["path"].to_pylist()):
+                path, file = f"{root}/{below}".rstrip("/"), batch["file"][at : at + 1]
+                with system.open_input_stream(path, compression=None) as raw:
+                    yield from (pa.record_batch({"file": file, name: [text]}) for text in read(raw, path))
+
+    return _spread(files).mapInArrow(read_all, files.select("file", F.lit("").alias(name)).schema)
 
 
 def _lines(lines: DataFrame) -> DataFrame:
@@ -180,8 +324,3 @@ def _path_below(spark: SparkSession, folder: str, uri: str) -> Column:
     # Unlike a URI, a Hadoop path has no escapes, and one slash where there is no host.
     path = F.url_decode(F.replace(F.regexp_replace(uri, r"\A(\w+):///", "$1:/"), F.lit("+"), F.lit("%2B")))
     return F.substr(path, F.lit(len(filesystem.qualified(spark, folder).rstrip("/")) + 2)).alias("path")
-
-
-def _arrow_uri(spark: SparkSession, folder: str) -> str:
-    """A folder as Arrow names it: a local one by its plain path, and S3 without Hadoop's connector letter."""
-    return filesystem.physical(spark, folder).removeprefix("file:").replace("s3a://", "s3://", 1)

@@ -29,6 +29,11 @@ def physical(spark: SparkSession, path: str) -> str:
     return system.resolvePath(target).toString()
 
 
+def arrow_uri(spark: SparkSession, path: str) -> str:
+    """An existing path as Arrow names it: a local one plainly, and S3 without Hadoop's connector letter."""
+    return physical(spark, path).removeprefix("file:").replace("s3a://", "s3://", 1)
+
+
 def make_folder(spark: SparkSession, path: str) -> None:
     """Create a folder and its parents if they are absent."""
     system, target = _resolve(spark, path)
@@ -80,9 +85,9 @@ class OwnFolder:
         self.name = f"{label}-{uuid.uuid4().hex}"
         self.path = f"{parent.rstrip('/')}/{self.name}"
 
-    def remove(self, subfolder: str = "") -> None:
-        """Delete the folder, or one of its subfolders, with everything in it."""
-        system, target = _resolve(self._spark, f"{self.path}/{subfolder}")
+    def remove(self, below: str = "") -> None:
+        """Delete the folder, or a file or folder below it, with everything in it."""
+        system, target = _resolve(self._spark, f"{self.path}/{below}")
         if not system.delete(target, True) and system.exists(target):
             raise OSError(f"could not remove {target.toString()}")
 

@@ -26,27 +26,27 @@ def shared_folder(spark: SparkSession) -> str:
     return tempfile.gettempdir()
 
 
-def new_folder(spark: SparkSession, label: str) -> str:
-    """An unused path that lasts until the enclosing ``scratch_scope``, or else the application, ends."""
+def new_folder(spark: SparkSession, label: str, scoped: bool = True) -> str:
+    """An unused path that lasts until the application ends or, if ``scoped``, the enclosing ``scratch_scope``."""
     shared = shared_folder(spark)
     key = (spark.sparkContext.applicationId, shared)
     if key not in _application_folders:
         _application_folders[key] = OwnFolder(spark, shared, "assayhouse")
         _application_folders[key].remove_on_exit()
     folder = OwnFolder(spark, _application_folders[key].path, label)
-    if (scope := _scoped_folders.get()) is not None:
+    if scoped and (scope := _scoped_folders.get()) is not None:
         scope.append(folder)
     return folder.path
 
 
-def materialize(rows: DataFrame, reader: SparkSession | None = None) -> DataFrame:
+def materialize(rows: DataFrame, reader: SparkSession | None = None, scoped: bool = True) -> DataFrame:
     """Compute the rows once, store them as Parquet and read them back.
 
     This cuts the lineage like a reliable checkpoint. In addition, later steps read only the columns they
     need, and Spark plans joins from the true size instead of an estimate.
     """
     spark = reader or rows.sparkSession
-    path = new_folder(spark, "rows")
+    path = new_folder(spark, "rows", scoped)
     rows.write.parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 

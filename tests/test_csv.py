@@ -1,14 +1,18 @@
 """CSV reading and the file jobs, against Python's own CSV reader."""
 
+import bz2
+import gzip
 import os
 import random
+import zlib
 from datetime import datetime
 
+import pyarrow as pa
 import pytest
 
 from assayhouse.plans import REPORT_TIME
 from assayhouse.plans.layers import queries as layers
-from assayhouse.plans.layers.bronze import SEED_CUSTOMERS
+from assayhouse.plans.layers.bronze import SEED_CUSTOMERS, load_bronze
 from assayhouse.plans.privacy.queries import subject_erase_files
 from assayhouse.plans.quality.queries import dq_file_layout
 from assayhouse.sources import landing
@@ -18,6 +22,12 @@ from tests.support import bag, customers_in, input_rows, parse_csv, rows_of, spa
 
 FIELDS = ["name", "email"]
 WHOLE_OR_IN_BLOCKS = pytest.mark.parametrize("max_whole_bytes", [landing.MAX_WHOLE_FILE_BYTES, 40, 0])
+COMPRESSORS = {
+    "gz": gzip.compress,
+    "bz2": bz2.compress,
+    "deflate": zlib.compress,
+    "zst": lambda data: pa.compress(data, "zstd", asbytes=True),
+}
 
 
 def files_of(folder, *order):
@@ -48,7 +58,9 @@ def test_fields_bind_by_each_files_header(spark, tmp_path, max_whole_bytes):
         "name,email\n#A\\,NULL\n": [("#A\\", "NULL")],
         "email,name,email\nfirst,A,last\nfirst,B\n": [("A", "last"), ("B", None)],
         'name,email\nO"Neil,o@x.io\nB,b@x.io\n': [('O"Neil', "o@x.io"), ("B", "b@x.io")],
-        "name,email\nA\rB,a\u2028b\n": [("A\rB", "a\u2028b")],
+        'name,email\r\r"A\rB",a\u2028b\rC\n': [("A\rB", "a\u2028b"), ("C", None)],
+        'name,email\nA,"unclosed\n': [("A", "unclosed")],
+        'name,email\nA,"unclosed\r\n\n': [("A", "unclosed\r\n")],
         "name,email\n": [],
         "": [],
     }
@@ -65,7 +77,7 @@ def test_fields_bind_by_each_files_header(spark, tmp_path, max_whole_bytes):
 def test_random_text_is_read_like_pythons_reader_wherever_blocks_begin(spark, tmp_path, max_whole_bytes):
     # Made-up noise in which quotes open, close and stray at random.
     draw = random.Random(5)
-    pieces = ["a", "é", ",", ",", '"', '""', ',"', "\n", "\n", "\r\n", " "]
+    pieces = ["a", "é", ",", ",", '"', '""', ',"', "\n", "\n", "\r\n", "\r", " "]
     contents = [f'name,email\n{"".join(draw.choices(pieces, k=250))}x"' for _ in range(12)]
     folder = write_files(tmp_path, {f"part_{number}.csv": text for number, text in enumerate(contents)})
     blocks_of_48_bytes = {"spark.sql.files.openCostInBytes": "48", "spark.sql.files.minPartitionNum": "110"}
@@ -86,6 +98,37 @@ def test_very_long_fields_and_records_are_read_whole(spark, tmp_path, max_whole_
     assert rows_of(records, *FIELDS) == [('x"' * 200_000, "a@x.io")]
 
 
+@WHOLE_OR_IN_BLOCKS
+def test_compressed_files_are_read_and_unreadable_ones_refused(spark, tmp_path, max_whole_bytes):
+    # The damaged files are made up for the test.
+    content = '\ufeffname,email\n"É\nÉ",a@x.io\nB,"unclosed\n'.encode()
+    good = {"plain.csv": content} | {f"a.csv.{name}": compress(content) for name, compress in COMPRESSORS.items()}
+    bad = {
+        "it does not decompress completely": {f"cut.{name}": each(content)[:-5] for name, each in COMPRESSORS.items()},
+        "it is not UTF-8": {"latin.csv": content + b"\xe9", "latin.csv.gz": gzip.compress(content + b"\xe9")},
+        ".snappy compression is not supported": {"a.csv.snappy": content},
+    }
+    for name, data in (file for files in (good, *bad.values()) for file in files.items()):
+        (tmp_path / name).write_bytes(data)
+    refused = landing.unreadable_files(spark, str(tmp_path))
+    assert dict(rows_of(refused, "path", "reason")) == {name: reason for reason in bad for name in bad[reason]}
+    records = landing.read_csv(spark, str(tmp_path), FIELDS, max_whole_bytes, skipped=refused)
+    expected = [(1, "É\nÉ", "a@x.io"), (2, "B", "unclosed")]
+    assert bag(rows_of(records, "path", "position", *FIELDS)) == bag((name, *row) for name in good for row in expected)
+
+
+@pytest.mark.parametrize("name, data", [("latin.csv", b"name,email\nA,\xe9@x.io"), ("plain.csv.bz2", b"name\nA")])
+def test_an_unreadable_file_fails_the_load_and_leaves_bronze_as_it_was(spark, warehouse, tmp_path, name, data):
+    bronze, folder = warehouse.table("bronze.raw"), write_files(tmp_path / "landing", {"a.csv": "name\nKept"})
+    load_bronze(folder, bronze, REPORT_TIME)
+    (tmp_path / "landing" / name).write_bytes(data)
+    with pytest.raises(Exception, match=f"cannot read .*{name}"):
+        load_bronze(folder, bronze, REPORT_TIME, SEED_CUSTOMERS)
+    with pytest.raises(Exception, match=f"cannot read .*{name}"):
+        landing.read_csv(spark, f"{folder}/{name}", FIELDS, max_whole_bytes=0).count()
+    assert rows_of(bronze.read(), "name") == [("Kept",)]
+
+
 def test_a_file_written_in_pieces_keeps_its_order(spark, tmp_path):
     content = "name,email\r\n" + "".join(f'"N\n{number}",{number}@x.io\r\n' for number in range(100))
     records = landing.read_records(spark, write_files(tmp_path / "landing", {"a.csv": content}), FIELDS)
@@ -136,13 +179,15 @@ def test_customer_files_to_silver(spark, inputs):
     assert bag(rows_of(layers.customer_files_to_silver(spark, inputs))) == bag(expected)
 
 
-def test_stream_bronze_ingest(spark, inputs):
+@pytest.mark.parametrize("inputs, files_per_batch", [("sample_inputs", 20), ("awkward_inputs", None)], indirect=["inputs"])
+def test_stream_bronze_ingest(spark, inputs, files_per_batch):
     records = [
         (file["landed_at"], file["file_id"], position, *customer)
         for file in files_of(inputs, "landed_at")
         for position, customer in enumerate(customers_in(file["content"]), 1)
     ]
-    found = rows_of(stream_bronze_ingest(spark, inputs), "ingestion_timestamp", "file_id", "position", *FIELDS)
+    bronze = stream_bronze_ingest(spark, inputs, files_per_batch=files_per_batch)
+    found = rows_of(bronze, "ingestion_timestamp", "file_id", "position", *FIELDS)
     assert bag(found) == bag(first_per_email(records))
 
 
