@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from assayhouse.llm.common.arrays import bounds_of, portions
 from assayhouse.llm.common.tokenizer_files import read_tokenizer
 from assayhouse.llm.common.words import cut_strings, raw_bytes
-from assayhouse.llm.common.workers import map_texts, ship_library
+from assayhouse.llm.common.workers import map_texts
 from assayhouse.llm.pieces.model import PieceModel
 from assayhouse.llm.pieces.viterbi import SharedPrefixViterbi
+from assayhouse.shipping import ship_library
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
