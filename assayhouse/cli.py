@@ -1,4 +1,4 @@
-"""The command line: load and query the layers of a warehouse, check exports, and carry out erasures."""
+"""The command line: load and query the layers of a warehouse, search its logs, and answer data subjects."""
 
 import argparse
 import inspect
@@ -8,26 +8,32 @@ from datetime import datetime, timedelta, timezone
 
 from pyspark.sql import DataFrame
 
-from assayhouse.plans.audit import retention
+from assayhouse.plans.audit import exports, retention, search
 from assayhouse.plans.layers import bronze, end_to_end, exchange, gold, silver
-from assayhouse.plans.privacy import erasure, subjects
-from assayhouse.plans.privacy.personal_tables import personal_tables_in
-from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE
+from assayhouse.plans.privacy import casework
 from assayhouse.plans.quality import gate
 from assayhouse.queries import all_queries
 from assayhouse.session import build_session
 from assayhouse.sources import jdbc, landing
 from assayhouse.sources.inputs import read_input
-from assayhouse.storage.tables import Warehouse
+from assayhouse.storage import filesystem
+from assayhouse.storage.warehouse import Warehouse
 from assayhouse.streaming.batches import progress_of
 from assayhouse.streaming.layers import ingest_landed_files
 
+_SEARCH_LISTS = ("--user-names", "--roles", "--datasets", "--actions", "--source-ips")
 _ARGUMENTS = {
     "source": {"help": "a landing folder of CSV files, or one file"},
     "warehouse": {"help": "the folder that holds the layers"},
     "inputs": {"help": "the folder that holds the input tables"},
     "name": {"help": "a query, as shown by the list command"},
     "statement": {"help": "Spark SQL, in which the table layer.name is called layer_name"},
+    "export": {"help": "the folder of a search's export"},
+    "files": {"help": "the folder of the monthly exports' files"},
+    "proofs": {"help": "the folder of the monthly exports' proofs"},
+    "--since": {"type": datetime.fromisoformat, "help": "the earliest time of a hit, in UTC"},
+    "--until": {"type": datetime.fromisoformat, "help": "the time before which hits must lie, in UTC"},
+    **{option: {"nargs": "+", "help": "a hit must have one of these"} for option in _SEARCH_LISTS},
     "--every": {"type": float, "help": "keep running, and look for new files after this many seconds"},
     "--seed": {"action": "store_true", "help": "load the sample customers if the source has no records"},
     "--quarantine": {"action": "store_true", "help": "set rows with a null name or email aside instead of failing"},
@@ -56,7 +62,13 @@ def main(argv: Sequence[str] | None = None) -> None:
     add("gold", _gold, "warehouse")
     add("import", _import, "warehouse")
     add("publish", _publish, "warehouse")
+    add("export", _export, "inputs", "warehouse")
     add("erase", _erase, "inputs", "warehouse")
+    add("superseded", _superseded, "warehouse")
+    add("search", _search, "warehouse", "export", "--since", "--until", *_SEARCH_LISTS)
+    add("verify-search", _verify_search, "export")
+    add("export-log", _export_log, "inputs", "files", "proofs")
+    add("verify-log", _verify_log, "files", "proofs")
     add("purge", _purge, "inputs", "warehouse", "--now")
     add("sql", _sql, "warehouse", "statement", "--output")
     add("query", _query, "name", "inputs", "--warehouse", "--output", "--now")
@@ -70,7 +82,10 @@ def main(argv: Sequence[str] | None = None) -> None:
 
 def _check(options: argparse.Namespace) -> None:
     """Hold CSV files against the quality thresholds without loading them, and fail if they miss one."""
-    records = landing.read_csv(build_session(), options.source, bronze.CUSTOMER_FIELDS)
+    spark = build_session()
+    if filesystem.exists(spark, options.source) and (refused := landing.unreadable_files(spark, options.source).take(100)):
+        raise SystemExit("\n".join(f"cannot read {file.path or options.source}: {file.reason}" for file in refused))
+    records = landing.read_csv(spark, options.source, bronze.CUSTOMER_FIELDS)
     if problems := gate.objections(records, gate.customer_rules(), bronze.CUSTOMER_FIELDS):
         raise SystemExit("\n".join(problems))
     print("passed")
@@ -78,8 +93,8 @@ def _check(options: argparse.Namespace) -> None:
 
 def _bronze(options: argparse.Namespace) -> None:
     """Replace bronze with the customers of CSV files."""
-    target, suppression = map(_warehouse(options).table, (bronze.BRONZE_TABLE, SUPPRESSION_TABLE))
-    inserted = bronze.load_bronze(options.source, target, options.now, _seed(options), suppression)
+    target = _warehouse(options).table(bronze.BRONZE_TABLE)
+    inserted = bronze.load_bronze(options.source, target, options.now, _seed(options))
     print(f"bronze: {inserted} rows inserted")
 
 
@@ -88,7 +103,7 @@ def _silver(options: argparse.Namespace) -> None:
     table = _warehouse(options).table
     quarantine = table(silver.QUARANTINE_TABLE) if options.quarantine else None
     source, target = table(bronze.BRONZE_TABLE), table(silver.SILVER_TABLE)
-    inserted = silver.load_silver(source, target, options.now, quarantine, table(SUPPRESSION_TABLE))
+    inserted = silver.load_silver(source, target, options.now, quarantine)
     print(f"silver: {inserted} rows inserted")
 
 
@@ -101,9 +116,9 @@ def _load(options: argparse.Namespace) -> None:
 
 def _ingest(options: argparse.Namespace) -> None:
     """Append the CSV files that have landed since the last time to bronze's table of landed customers."""
-    target, suppression = map(_warehouse(options).table, (bronze.LANDED_TABLE, SUPPRESSION_TABLE))
+    target = _warehouse(options).table(bronze.LANDED_TABLE)
     settings = progress_of(target, None if options.every is None else timedelta(seconds=options.every))
-    ingest_landed_files(options.source, target, settings, suppression=suppression).awaitTermination()
+    ingest_landed_files(options.source, target, settings).awaitTermination()
     print(f"{bronze.LANDED_TABLE}: {target.read().count()} rows")
 
 
@@ -125,13 +140,59 @@ def _publish(options: argparse.Namespace) -> None:
         print(f"{name}: published")
 
 
+def _export(options: argparse.Namespace) -> None:
+    """Answer the open export requests from every table of the warehouse that holds names or emails."""
+    warehouse = _warehouse(options)
+    report = casework.export_open_requests(read_input(warehouse.spark, options.inputs, "subject_requests"), warehouse)
+    for folder, rows in sorted(report.groupBy("folder").sum("rows_exported").collect()):
+        print(f"{rows} rows exported to {folder}")
+
+
 def _erase(options: argparse.Namespace) -> None:
-    """Carry out the open erasure requests on every table of the warehouse that holds names or emails."""
+    """Carry out the open erasure requests on those tables, and fail while superseded copies remain."""
     warehouse = _warehouse(options)
-    requests = subjects.open_requests(read_input(warehouse.spark, options.inputs, "subject_requests"), "erase")
-    suppression, report = map(warehouse.table, (SUPPRESSION_TABLE, erasure.ERASURE_REPORT_TABLE))
-    for folder in erasure.erase_subjects(requests, personal_tables_in(warehouse), suppression, report):
-        print(f"still to be disposed of: {folder}")
+    requests = read_input(warehouse.spark, options.inputs, "subject_requests")
+    if remaining := casework.erase_open_requests(requests, warehouse):
+        raise SystemExit("\n".join(["the erasure is incomplete; dispose of these and run it again:", *remaining]))
+    print("the erasure is complete")
+
+
+def _superseded(options: argparse.Namespace) -> None:
+    """List the folders and files that the tables wrote and no longer use, for the storage's owner to dispose of."""
+    warehouse = _warehouse(options)
+    for name in warehouse.table_names():
+        for path in warehouse.table(name).superseded():
+            print(path)
+
+
+def _search(options: argparse.Namespace) -> None:
+    """Search the warehouse's combined log, and export the hits with their proof to a new folder."""
+    given = {name: value for name, value in vars(options).items() if hasattr(search.AuditFilter, name)}
+    hits = search.search_stored(_warehouse(options).table(retention.COMBINED_LOG_TABLE), search.AuditFilter(**given))
+    print(f"{exports.export_hits(hits, options.export).count()} hits")
+    _verify_search(options)
+
+
+def _verify_search(options: argparse.Namespace) -> None:
+    """Check the export of a search against its proof, and fail if it differs."""
+    try:
+        exports.require_intact(build_session(), options.export)
+    except exports.DamagedExport as damage:
+        raise SystemExit(str(damage)) from None
+    print("intact")
+
+
+def _export_log(options: argparse.Namespace) -> None:
+    """Export the whole audit log month by month, with the proofs in a folder of their own."""
+    exports.export_by_month(read_input(build_session(), options.inputs, "audit_log"), options.files, options.proofs)
+
+
+def _verify_log(options: argparse.Namespace) -> None:
+    """Check the monthly exports against their proofs, and fail if any differs."""
+    months = exports.verify_months(build_session(), options.files, options.proofs).orderBy("month").collect()
+    if damaged := [f"{export.month}: {export.state}" for export in months if export.state != "intact"]:
+        raise SystemExit("\n".join(damaged))
+    print("intact")
 
 
 def _purge(options: argparse.Namespace) -> None:

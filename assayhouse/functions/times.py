@@ -13,11 +13,14 @@ EPOCH = datetime(1970, 1, 1)
 SECOND = timedelta(seconds=1)
 
 
+def as_utc(time: datetime) -> datetime:
+    """The time without a zone. One that carries a zone is converted to UTC."""
+    return time if time.tzinfo is None else time.astimezone(timezone.utc).replace(tzinfo=None)
+
+
 def moment(time: datetime) -> Column:
-    """A ``timestamp_ntz`` literal. A time that carries a zone is converted to UTC."""
-    if time.tzinfo is not None:
-        time = time.astimezone(timezone.utc).replace(tzinfo=None)
-    return F.lit(time.isoformat()).cast("timestamp_ntz")
+    """A ``timestamp_ntz`` literal in UTC."""
+    return F.lit(as_utc(time).isoformat()).cast("timestamp_ntz")
 
 
 def not_ended(end: Column, now: datetime) -> Column:

@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.times import day_of
 from assayhouse.operators.joins import narrow_to
-from assayhouse.storage.tables import Table
+from assayhouse.storage.clustering import Clustering
+from assayhouse.storage.tables import Table, with_file
 
 
 def days_touched(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -> list[date]:
@@ -17,21 +18,27 @@ def days_touched(rows: DataFrame, time: str, margin: timedelta = timedelta(0)) -
     return [row.day for row in rows.select(F.explode(F.sequence(first, last)).alias("day")).distinct().collect()]
 
 
-def absent_from(table: Table, rows: DataFrame, keys: Sequence[str], micro_batch: bool = False) -> DataFrame:
+def absent_from(
+    table: Table, rows: DataFrame, keys: Sequence[str], micro_batch: bool = False, clustering: Clustering | None = None
+) -> DataFrame:
     """The rows whose keys the table lacks. In a dated table a key must fix the time: only those days are read.
 
     For a ``micro_batch``, which is usually tiny next to the table, the table is narrowed before it is shuffled.
+    With a ``clustering`` by the keys, only the batch's buckets are read as well.
     """
     if not table.has_files():
         return rows
-    stored = table.read_days(days_touched(rows, table.dated_by)) if table.dated_by else table.read()
-    known = narrow_to(stored, rows, keys) if micro_batch else stored
+    if clustering:
+        known = stored_matches(table, rows, clustering)
+    else:
+        stored = table.read_days(days_touched(rows, table.dated_by)) if table.dated_by else table.read()
+        known = narrow_to(stored, rows, keys) if micro_batch else stored
     return rows.join(known.select(*keys), list(keys), "left_anti").select(*rows.columns)
 
 
-def append_absent(table: Table, rows: DataFrame, keys: Sequence[str], micro_batch: bool = False) -> DataFrame:
-    """Append the rows whose keys the table lacks, and return those as stored."""
-    return table.append(absent_from(table, rows, keys, micro_batch))
+def append_absent(table: Table, rows: DataFrame, keys: Sequence[str], **narrowing) -> DataFrame:
+    """Append the rows that are ``absent_from`` the table, and return those as stored."""
+    return table.append(absent_from(table, rows, keys, **narrowing))
 
 
 def upsert(table: Table, rows: DataFrame, keys: Sequence[str], keep_if: str | None = None) -> None:
@@ -49,6 +56,22 @@ def upsert(table: Table, rows: DataFrame, keys: Sequence[str], keep_if: str | No
         table.replace(new.unionByName(table.read().join(rows, list(keys), "left_anti")))
 
 
+def stored_matches(table: Table, batch: DataFrame, clustering: Clustering) -> DataFrame:
+    """The stored rows, ``with_file``, that share their key with a small batch. Only its buckets are read."""
+    keys = batch.select(clustering.key.alias("_key"))
+    candidates = with_file(clustering.candidates(table, batch)).withColumn("_key", clustering.key)
+    return narrow_to(candidates, keys, ["_key"]).join(keys, "_key", "left_semi").drop("_key")
+
+
+def upsert_clustered(table: Table, batch: DataFrame, clustering: Clustering) -> None:
+    """Put a small batch in place of the stored rows with equal keys. Only the files that hold one are rewritten."""
+    outdated = table.files_of(stored_matches(table, batch, clustering)) if table.has_files() else []
+    if outdated:
+        keys = batch.select(clustering.key.alias("_key"))
+        batch = batch.unionByName(table.read_parts(outdated).join(keys, clustering.key == F.col("_key"), "left_anti"))
+    table.replace_parts(batch, outdated)
+
+
 def last_key(table: Table, column: str) -> int:
     """The highest surrogate key the table ever issued, which may belong to a row that is gone; 0 at first."""
     if "last_key" in table.notes:

@@ -49,6 +49,20 @@ def number_across_groups(
     return numbered.withColumn(name, F.col("_offset") + F.col(position)).drop("_offset"), total
 
 
+def number_among(rows: DataFrame, among: DataFrame, group: str, row_id: str, name: str, after: int = 0) -> DataFrame:
+    """Give some rows of ``among`` the number that ``number_rows`` would by ``group`` and the integer ``row_id``.
+
+    Every 64 ids in a row are summed up in one bitmap. Only the bitmaps are sorted and stored, never the rows.
+    """
+    word, bit = F.shiftright(row_id, 6), F.col(row_id).bitwiseAND(63).cast("int")
+    bits = F.bit_or(F.call_function("shiftleft", F.lit(1).cast("bigint"), bit))
+    words = among.groupBy(F.lit(0).alias("_all"), group, word.alias("_word")).agg(bits.alias("_bits"))
+    ends = running(words, ["_all"], [group, "_word"], F.sum, F.bit_count("_bits").cast("bigint"), "_end").drop("_all")
+    from_here = F.bit_count(F.call_function("shiftrightunsigned", F.col("_bits"), bit))
+    placed = rows.withColumn("_word", word).join(ends, [group, "_word"])
+    return placed.select(*rows.columns, (F.col("_end") - from_here + after + 1).alias(name))
+
+
 def running(
     rows: DataFrame,
     keys: Sequence[str],

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayhouse.plans import REPORT_TIME
 from assayhouse.plans.access import grants, reviews, roles
 from assayhouse.sources.inputs import input_path, read_inputs
-from assayhouse.storage.tables import Warehouse
+from assayhouse.storage.warehouse import Warehouse
 
 
 def access_review(

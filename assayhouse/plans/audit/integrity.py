@@ -7,12 +7,15 @@ from itertools import groupby
 from operator import itemgetter
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from assayhouse.functions.hashing import sha256
+from assayhouse.functions.logic import or_zero
 from assayhouse.functions.text import join_in_order
 from assayhouse.functions.times import day_of, from_epoch, moment, slot_of
+from assayhouse.operators.dedup import first_per_key
+from assayhouse.operators.ordering import asof_join
 from assayhouse.storage.scratch import materialize, scratch_scope
 from assayhouse.storage.tables import Table
 
@@ -51,18 +54,45 @@ def seal_chain(lines: DataFrame) -> DataFrame:
     * ``day_digest``: H of the digests of the day's non-empty minutes in order of time;
     * ``chain_digest``: H of the previous day's ``chain_digest``, empty at first, and this ``day_digest``.
     """
-    line_digests = lines.select(
-        slot_of(F.col("received_at"), _MINUTE).alias("minute"),
-        "line_id",
-        sha256(F.concat_ws(":", "line_id", "line")).alias("digest"),
+    return _seal_chains(_line_digests(lines).withColumn("chain", F.lit(0))).drop("chain")
+
+
+def verify_seals(lines: DataFrame, seals: DataFrame) -> DataFrame:
+    """Recompute the chains of ``seal_chain`` and hold each day against its first stored seal. Nothing is changed.
+
+    A chain covers the line ids from its ``first_line_id`` up to the next chain's, and the first one also those
+    before it. ``first_break`` marks the earliest day of a chain whose ``state`` is not "intact".
+    """
+    starts = seals.select(F.lit(0).alias("log"), "first_line_id").distinct()
+    digests, start = _line_digests(lines).withColumn("log", F.lit(0)), F.col("first_line_id")
+    placed = asof_join(digests, starts, ["log"], at="line_id", since="first_line_id", value=start, name="chain")
+    chained = placed.withColumn("chain", F.coalesce("chain", seals.agg(F.min(start)).scalar())).dropna(subset=["chain"])
+
+    day = ["first_line_id", "log_date"]
+    sealed = ["line_count", "day_digest", "chain_digest"]
+    stored = first_per_key(seals, day, ["seal_id"]).select(*day, F.struct(*sealed).alias("seal"))
+    differs = {name: F.col(name) != F.col("seal")[name] for name in sealed}
+    state = (
+        F.when(F.col("seal").isNull(), "unsealed")
+        .when(F.col("day_digest").isNull(), "missing")
+        .when(differs["line_count"] | differs["day_digest"], "changed")
+        .when(differs["chain_digest"], "chain_broken")
+        .otherwise("intact")
     )
-    # A day has at most 1,440 minutes.
-    days = (
-        _minute_digests(line_digests)
-        .groupBy(day_of(from_epoch(F.col("minute"), _MINUTE)).alias("log_date"))
-        .agg(F.sum("lines").alias("line_count"), sha256(join_in_order("digest", ["minute"])).alias("day_digest"))
+    first_break = F.min(F.when(state != "intact", F.col("log_date"))).over(Window.partitionBy(start))
+    return (
+        _seal_chains(chained)
+        .withColumnRenamed("chain", "first_line_id")
+        .join(stored, day, "full")
+        .select(
+            *day,
+            or_zero("line_count").alias("line_count"),
+            "day_digest",
+            "chain_digest",
+            state.alias("state"),
+            F.col("log_date").eqNullSafe(first_break).alias("first_break"),
+        )
     )
-    return _chained(days)
 
 
 @scratch_scope()
@@ -88,8 +118,22 @@ def _differing_days(found: DataFrame, stored: DataFrame) -> list[date]:
     return sorted(day.log_date for day in compared.where(~F.equal_null("found", "day_digest")).collect())
 
 
+def _line_digests(lines: DataFrame) -> DataFrame:
+    minute = slot_of(F.col("received_at"), _MINUTE).alias("minute")
+    return lines.select(minute, "line_id", sha256(F.concat_ws(":", "line_id", "line")).alias("digest"))
+
+
+def _seal_chains(line_digests: DataFrame) -> DataFrame:
+    # A day has at most 1,440 minutes.
+    return _chained(
+        _minute_digests(line_digests)
+        .groupBy("chain", day_of(from_epoch(F.col("minute"), _MINUTE)).alias("log_date"))
+        .agg(F.sum("lines").alias("line_count"), sha256(join_in_order("digest", ["minute"])).alias("day_digest"))
+    )
+
+
 def _chained(days: DataFrame) -> DataFrame:
-    """Each link needs the one before, so the days are folded as one list, which the calendar keeps short."""
+    """Each link needs the one before, so its days are folded as one list, which the calendar keeps short."""
 
     def add_link(links: Column, day: Column) -> Column:
         return F.array_append(links, sha256(F.concat(F.element_at(links, -1), day["day_digest"])))
@@ -98,7 +142,8 @@ def _chained(days: DataFrame) -> DataFrame:
         return day.withField("chain_digest", F.get("chain", index + 1))
 
     return (
-        days.agg(F.sort_array(F.collect_list(F.struct(*days.columns))).alias("days"))
+        days.groupBy("chain")
+        .agg(F.sort_array(F.collect_list(F.struct(*days.columns))).alias("days"))
         .withColumn("chain", F.aggregate("days", F.lit([""]), add_link))
         .select(F.inline(F.transform("days", with_link)))
     )
@@ -110,17 +155,17 @@ def _minute_digests(line_digests: DataFrame) -> DataFrame:
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for row in batch.to_pylist())
         sealed = []
-        for minute, parts in groupby(rows, itemgetter("minute")):
+        for (chain, minute), parts in groupby(rows, itemgetter("chain", "minute")):
             state, lines = hashlib.sha256(), 0
             for part in parts:
                 state.update(part["text"].encode())
                 lines += part["lines"]
-            sealed.append({"minute": minute, "lines": lines, "digest": state.hexdigest()})
+            sealed.append({"chain": chain, "minute": minute, "lines": lines, "digest": state.hexdigest()})
         if sealed:
             yield pa.RecordBatch.from_pylist(sealed)
 
-    pieces = line_digests.groupBy("minute", F.shiftright("line_id", _PIECE_BITS).alias("piece")).agg(
+    pieces = line_digests.groupBy("chain", "minute", F.shiftright("line_id", _PIECE_BITS).alias("piece")).agg(
         F.count("*").alias("lines"), join_in_order("digest", ["line_id"]).alias("text")
     )
-    in_order = pieces.repartition("minute").sortWithinPartitions("minute", "piece")
-    return in_order.mapInArrow(fold, "minute bigint, lines bigint, digest string")
+    in_order = pieces.repartition("chain", "minute").sortWithinPartitions("chain", "minute", "piece")
+    return in_order.mapInArrow(fold, "chain bigint, minute bigint, lines bigint, digest string")

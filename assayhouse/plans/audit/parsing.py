@@ -8,7 +8,9 @@ from pyspark.sql import functions as F
 from assayhouse.functions.logic import all_of
 from assayhouse.functions.text import empty_to_null, matches_whole
 from assayhouse.functions.times import from_epoch
+from assayhouse.operators.joins import skew_join
 from assayhouse.operators.merge import append_absent
+from assayhouse.plans.audit.requests import each_once
 from assayhouse.storage.scratch import materialize, scratch_scope
 from assayhouse.storage.tables import Table
 
@@ -64,9 +66,31 @@ def centralize(lines: DataFrame, central: Table, quarantine: Table) -> None:
     append_absent(quarantine, parsed.where(~accepted).select(*lines.columns), ["line_id"])
 
 
+def combine_logs(lines: DataFrame, log: DataFrame, principals: DataFrame, store: Table) -> None:
+    """Add the accepted lines and the audit requests to one dated store, each once, keyed by origin and record_id."""
+    accepted = parse_lines(lines).where("accepted")
+    of_lines = accepted.select(F.col("source").alias("origin"), F.col("line_id").alias("record_id"), "ts", *TEXT_FIELDS)
+
+    details = ["role", "dataset", "action", "outcome", "source_ip"]
+    logins = principals.select(F.col("principal_id").alias("user_id"), F.col("login").alias("user_name"))
+    named = skew_join(each_once(log, "ts", "user_id", *details), logins, ["user_id"], "left", spread_by=["request_id"])
+    of_requests = named.select(
+        F.lit("audit_log").alias("origin"),
+        F.col("request_id").alias("record_id"),
+        "ts",
+        "user_name",
+        *details,
+        F.col("request_id").cast("string").alias("request_ref"),
+    )
+    append_absent(store, of_requests.unionByName(of_lines, allowMissingColumns=True), ["origin", "record_id"])
+
+
 def _parse_json(line: Column) -> Column:
-    # Spark stops reading after the first JSON value. Inside a wrapper, text after that value is an error too.
-    return F.from_json(F.concat(F.lit('{"entry":'), line, F.lit(',"complete":true}')), _IAM_SCHEMA, _STRICT_JSON)
+    # Spark stops reading after the first JSON value. Inside an object, whatever follows that value must be further
+    # keys, and inside an array it cannot be. A line that fits both is exactly one value.
+    is_one_value = F.json_array_length(F.concat(F.lit("["), line, F.lit(",0]"))) == 2
+    wrapped = F.concat(F.lit('{"entry":'), line, F.lit(',"complete":true}'))
+    return F.from_json(F.when(is_one_value, wrapped), _IAM_SCHEMA, _STRICT_JSON)
 
 
 def _iam_values(parsed: str) -> Column:

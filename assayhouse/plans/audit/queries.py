@@ -6,13 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from assayhouse.plans import REPORT_TIME
-from assayhouse.plans.audit import activity, integrity, migrations, parsing, reports, retention, search
+from assayhouse.plans.audit import activity, exports, integrity, migrations, parsing, reports, retention, search
 from assayhouse.sources.inputs import read_input, read_inputs
-from assayhouse.storage.tables import Warehouse
+from assayhouse.storage.warehouse import Warehouse
 
 CUSTOMER_DATA_CASE = search.AuditFilter(
     since=datetime(2024, 10, 1), until=REPORT_TIME, datasets=("silver.customers_clean",), actions=("read", "export")
 )
+CUSTOMER_DIMENSION_CASE = search.AuditFilter(
+    since=datetime(2024, 7, 15), until=datetime(2025, 3, 15), datasets=("silver.customers_clean",)
+)
 
 
 def audit_centralize(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -35,7 +38,22 @@ def audit_search(
     """The exported hits of a forensic search; by default, half a year's reads of the customer dimension."""
     warehouse = warehouse or Warehouse.temporary(spark)
     hits = search.search(read_input(spark, folder, "audit_log"), criteria)
-    return search.export_hits(hits, warehouse.new_folder("exports.audit"))
+    return exports.export_hits(hits, warehouse.new_folder("exports.audit"))
+
+
+def audit_central_search(
+    spark: SparkSession,
+    folder: str,
+    criteria: search.AuditFilter = CUSTOMER_DIMENSION_CASE,
+    warehouse: Warehouse | None = None,
+) -> DataFrame:
+    """The verified export of a forensic search over the stored log of parsed raw lines and audit requests."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    store, export = warehouse.table(retention.COMBINED_LOG_TABLE, dated_by="ts"), warehouse.new_folder("exports.audit")
+    parsing.combine_logs(*read_inputs(spark, folder, "log_lines", "audit_log", "iam_principals"), store)
+    hits = exports.export_hits(search.search_stored(store, criteria), export)
+    exports.require_intact(spark, export)
+    return hits
 
 
 def audit_integrity(spark: SparkSession, folder: str) -> DataFrame:
@@ -49,6 +67,11 @@ def audit_seal_chain(spark: SparkSession, folder: str, warehouse: Warehouse | No
     return integrity.extend_seals(read_input(spark, folder, "log_lines"), warehouse.table("seals.daily_digests"))
 
 
+def audit_seal_verify(spark: SparkSession, folder: str) -> DataFrame:
+    """The raw log's daily chains, recomputed and held against the stored seals, with the first day that differs."""
+    return integrity.verify_seals(*read_inputs(spark, folder, "log_lines", "log_seals"))
+
+
 def audit_text_masking(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
     """The logged query texts as stored in a copy of the log in which quoted emails are masked."""
     warehouse = warehouse or Warehouse.temporary(spark)
@@ -65,7 +88,7 @@ def apply_retention(
     log, catalog = read_inputs(spark, folder, "audit_log", "dataset_catalog")
     store = warehouse.table(retention.REQUESTS_TABLE, dated_by="ts")
     if not store.exists():
-        store.replace(log.distinct())
+        store.replace(store.write(log.distinct(), gather_days=False))
     return retention.purge_expired(store, catalog, now)
 
 

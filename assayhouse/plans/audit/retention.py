@@ -18,8 +18,14 @@ logger = logging.getLogger(__name__)
 ARCHIVE_TABLE = "audit.archive"
 CENTRAL_LOG_TABLE = "audit.central_log"
 REQUESTS_TABLE = "audit.requests"
+COMBINED_LOG_TABLE = "audit.combined_log"
 # The logs that retention applies to, with the column that identifies a row of each.
-RETAINED_LOGS = {ARCHIVE_TABLE: "request_id", CENTRAL_LOG_TABLE: "line_id", REQUESTS_TABLE: "request_id"}
+RETAINED_LOGS = {
+    ARCHIVE_TABLE: "request_id",
+    CENTRAL_LOG_TABLE: "line_id",
+    REQUESTS_TABLE: "request_id",
+    COMBINED_LOG_TABLE: "record_id",
+}
 
 # Longer than any two timestamps are apart, yet short enough to subtract without overflow.
 _FOREVER_DAYS = 10_000 * 366

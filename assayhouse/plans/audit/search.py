@@ -1,23 +1,19 @@
-"""Forensic search of the audit log, and exports whose integrity the recipient can check."""
+"""Forensic search of the audit log and of the stored logs."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from assayhouse.functions.hashing import sha256
 from assayhouse.functions.logic import all_of
-from assayhouse.functions.text import JSON_OPTIONS
-from assayhouse.functions.times import moment
+from assayhouse.functions.times import as_utc, moment
 from assayhouse.plans.audit.requests import each_once
+from assayhouse.storage.tables import Table
 
 HIT_COLUMNS = ("ts", "user_id", "role", "dataset", "action", "outcome", "source_ip")
 
-_ROWS_PER_FILE = 200_000
-_MANIFEST_SCHEMA = "file string, rows bigint, sha256 string"
-
 
 @dataclass(frozen=True)
 class AuditFilter:
@@ -30,11 +26,13 @@ class AuditFilter:
     datasets: Sequence[str] | None = None
     actions: Sequence[str] | None = None
     source_ips: Sequence[str] | None = None
+    user_names: Sequence[str] | None = None
 
     def condition(self) -> Column:
         """The filter as plain comparisons, all of which reach the Parquet scan."""
         choices = {
             "user_id": self.user_ids,
+            "user_name": self.user_names,
             "role": self.roles,
             "dataset": self.datasets,
             "action": self.actions,
@@ -53,27 +51,7 @@ def search(log: DataFrame, criteria: AuditFilter) -> DataFrame:
     return each_once(log.where(criteria.condition()), *HIT_COLUMNS)
 
 
-def export_hits(hits: DataFrame, folder: str) -> DataFrame:
-    """Write the hits as JSON lines to ``hits`` in a new folder, and return them as read back.
-
-    ``manifest`` lists each file with its row count and SHA-256, which ``wc -l`` and ``sha256sum`` can confirm.
-    """
-    spark = hits.sparkSession
-    hits.write.options(maxRecordsPerFile=_ROWS_PER_FILE, **JSON_OPTIONS).json(f"{folder}/hits")
-    _describe_files(spark, folder).write.json(f"{folder}/manifest")
-    return spark.read.options(**JSON_OPTIONS).json(f"{folder}/hits", hits.schema)
-
-
-def verify_export(spark: SparkSession, folder: str) -> DataFrame:
-    """The files of an export that differ from its manifest, or that only one of the two has. Empty if it is intact."""
-    listed, found = spark.read.json(f"{folder}/manifest", _MANIFEST_SCHEMA), _describe_files(spark, folder)
-    agree = listed["sha256"].eqNullSafe(found["sha256"]) & listed["rows"].eqNullSafe(found["rows"])
-    return listed.join(found, "file", "full").where(~agree).select("file")
-
-
-def _describe_files(spark: SparkSession, folder: str) -> DataFrame:
-    return spark.read.load(f"{folder}/hits", "binaryFile").select(
-        F.substring_index("path", "/", -1).alias("file"),
-        F.regexp_count(F.col("content").cast("string"), F.lit("\n")).cast("bigint").alias("rows"),
-        sha256(F.col("content")).alias("sha256"),
-    )
+def search_stored(store: Table, criteria: AuditFilter) -> DataFrame:
+    """The rows of a stored, dated log that meet the criteria. Only the months in question are opened."""
+    since, until = (time and as_utc(time) for time in (criteria.since, criteria.until))
+    return store.read_period(since, until).where(criteria.condition())

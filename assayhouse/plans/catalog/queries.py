@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from assayhouse.plans import REPORT_TIME
 from assayhouse.plans.catalog import lineage, stewardship
 from assayhouse.sources.inputs import input_path, read_input, read_inputs
-from assayhouse.storage.tables import Warehouse
+from assayhouse.storage.warehouse import Warehouse
 
 
 def catalog_compliance(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:
@@ -47,3 +47,8 @@ def lineage_failure_impact(spark: SparkSession, folder: str) -> DataFrame:
 def lineage_pii_spread(spark: SparkSession, folder: str) -> DataFrame:
     """Datasets derived from personal data but not classified as such."""
     return lineage.pii_spread(read_input(spark, folder, "dataset_catalog"))
+
+
+def lineage_rebuild_order(spark: SparkSession, folder: str) -> DataFrame:
+    """The waves in which to rebuild all datasets, with circular dependencies exposed as units."""
+    return lineage.rebuild_order(read_input(spark, folder, "dataset_catalog"))

@@ -1,32 +1,34 @@
 """Bronze: the latest customer export as delivered, with one row per email."""
 
 import logging
+from bisect import bisect_right
 from collections.abc import Sequence
 from datetime import datetime
+from itertools import accumulate
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
-from assayhouse.functions.logic import any_null
+from assayhouse.functions.logic import any_null, or_zero
 from assayhouse.functions.times import moment
 from assayhouse.operators.csv_records import split_contents, with_fields
 from assayhouse.operators.dedup import keep_first
 from assayhouse.operators.joins import broadcast_if_small
 from assayhouse.operators.merge import last_key
-from assayhouse.operators.ordering import number_across_groups, number_rows
-from assayhouse.plans.privacy.suppression import without_suppressed
+from assayhouse.operators.ordering import number_across_groups, number_among
 from assayhouse.sources.inputs import SCHEMAS
 from assayhouse.sources.landing import read_csv
 from assayhouse.storage import filesystem
-from assayhouse.storage.scratch import scratch_scope
-from assayhouse.storage.tables import Files, Table
+from assayhouse.storage.scratch import materialize, scratch_scope
+from assayhouse.storage.tables import FILE, Files, Table, with_file
 
 logger = logging.getLogger(__name__)
 
 BRONZE_TABLE = "bronze.customers_raw"
 LANDED_TABLE = "bronze.customers_landed"
 CUSTOMER_FIELDS = ("name", "email")
+RECORDS_PER_PASS = 1_000_000_000
 
 # The sample customers of a development platform.
 SEED_CUSTOMERS = (("Alice Example", "alice@example.com"), ("Bob Example", "bob@example.com"))
@@ -50,62 +52,75 @@ def stamp(rows: DataFrame, column: str, run_time: datetime) -> DataFrame:
 
 
 @scratch_scope()
-def load_bronze(
-    source_folder: str, bronze: Table, run_time: datetime, seed: Seed = (), suppression: Table | None = None
-) -> int:
+def load_bronze(source_folder: str, bronze: Table, run_time: datetime, seed: Seed = ()) -> int:
     """Replace bronze with the CSV files of a landing folder, in order of file id, and return the rows inserted.
 
-    The first record per email is kept, unless its subject is on the ``suppression`` list. Every record takes
+    The first record per email is kept, unless its subject is on the suppression list. Every record takes
     an id, kept or not, and ids go on from the last load's.
 
     If there is no record, or no folder, the ``seed`` customers are loaded. Without a seed a missing folder is
-    an error, so that a mistyped path cannot empty the table.
+    an error, so that a mistyped path cannot empty the table. An unreadable file is always one.
     """
     if not seed and not filesystem.exists(bronze.spark, source_folder):
         raise FileNotFoundError(source_folder)
     used = last_key(bronze, "id")
-    records = read_csv(bronze.spark, source_folder, CUSTOMER_FIELDS)
+    records = materialize(read_csv(bronze.spark, source_folder, CUSTOMER_FIELDS).drop("landed_at"))
     numbered, offered = number_across_groups(records, "path", ["file_id"], "position", "id", after=used)
     numbered = numbered.select("id", *CUSTOMER_FIELDS)
     if seed and not offered:
         seeded = [(row_id, *customer) for row_id, customer in enumerate(seed, start=used + 1)]
         numbered, offered = bronze.spark.createDataFrame(seeded, numbered.schema), len(seed)
-    kept = without_suppressed(keep_first(numbered, "email", ["id"]), "email", "id", suppression)
-    progress = {"last_key": used + offered, "run_time": run_time.isoformat()}
+    kept = keep_first(numbered, "email", ["id"])
+    progress = {"last_key": used + offered, "unfinished_run": run_time.isoformat()}
     inserted = bronze.replace(stamp(kept, "ingestion_timestamp", run_time), **progress).count()
     logger.info("bronze now holds %d of the %d records offered", inserted, offered)
     return inserted
 
 
-def refresh_per_export(feed: DataFrame, bronze: Table) -> dict[int, int]:
-    """Replace bronze with each export that it has not had yet, in turn. Returns the rows inserted per load."""
+def refresh_per_export(feed: DataFrame, bronze: Table, records_per_pass: int = RECORDS_PER_PASS) -> dict[int, int]:
+    """Replace bronze with each export that it has not had yet, in turn. Returns the rows inserted per load.
+
+    Small exports are prepared together, up to ``records_per_pass``, so a failure loses no more work than that or
+    one export. The snapshots that this run replaces again are removed.
+    """
     bronze.create(SCHEMAS["customers_raw"])
-    _, snapshots = write_snapshots(feed, bronze, bronze.notes.get("load_id"), last_key(bronze, "id"))
-    for snapshot in snapshots:
-        publish_snapshot(bronze, snapshot)
-    return {snapshot.load_id: snapshot.rows for snapshot in snapshots}
+    inserted, waiting = {}, pending_exports(feed, bronze.notes.get("load_id"))
+    while waiting:
+        together = max(1, bisect_right(list(accumulate(export.records for export in waiting)), records_per_pass))
+        for snapshot in write_snapshots(feed, bronze, waiting[:together], last_key(bronze, "id"))[1]:
+            publish_snapshot(bronze, snapshot)
+            inserted[snapshot.load_id] = snapshot.rows
+        bronze.discard_superseded()
+        waiting = waiting[together:]
+    return inserted
+
+
+def pending_exports(feed: DataFrame, after_load: int | None) -> list[Row]:
+    """The ``load_id``, number of ``records`` and latest arrival time, as text, of each later export, in order."""
+    pending = feed if after_load is None else feed.where(F.col("load_id") > after_load)
+    received = F.max("received_at").cast("string").alias("received")
+    return sorted(pending.groupBy("load_id").agg(F.count("*").alias("records"), received).collect())
 
 
 @scratch_scope()
 def write_snapshots(
-    feed: DataFrame, bronze: Table, after_load: int | None, after_id: int
+    feed: DataFrame, bronze: Table, exports: Sequence[Row], after_id: int
 ) -> tuple[DataFrame, list[Snapshot]]:
-    """Write the bronze contents of all later exports in one pass. Returns their rows, and the loads in order."""
-    pending = feed if after_load is None else feed.where(F.col("load_id") > after_load)
-    loads = broadcast_if_small(
-        pending.groupBy("load_id").agg(F.max("received_at").alias("ingestion_timestamp"), F.count("*").alias("records"))
-    )
-    order = ["load_id", "record_id"]
-    numbered = number_rows(pending.select(*order, *CUSTOMER_FIELDS), order, "id", after=after_id)
-    kept = keep_first(numbered.select("load_id", "id", *CUSTOMER_FIELDS), "email", ["id"], within=["load_id"])
-    rows, parts = bronze.write_parts(kept.join(loads.drop("records"), "load_id"), "load_id")
-
-    nulls = F.count_if(any_null(CUSTOMER_FIELDS))
-    sizes = rows.groupBy("load_id").agg(F.count("*").alias("rows"), nulls.alias("nulls"))
-    snapshots = []
-    for load in sorted(sizes.join(loads, "load_id").collect()):
-        after_id += load.records
-        snapshots.append(Snapshot(load.load_id, parts[load.load_id], load.rows, load.nulls, after_id))
+    """Write the bronze contents of some ``pending_exports`` in one pass. Returns their rows, and the loads in order."""
+    load_ids = [export.load_id for export in exports]
+    records = feed.where(F.col("load_id").isin(load_ids)).select("load_id", "record_id", *CUSTOMER_FIELDS)
+    kept = keep_first(records, "email", ["record_id"], within=["load_id"])
+    numbered = number_among(kept, records, "load_id", "record_id", "id", after=after_id)
+    times = F.map_from_arrays(F.lit(load_ids).cast("array<bigint>"), F.lit([export.received for export in exports]))
+    received = times[F.col("load_id")].cast("timestamp_ntz").alias("ingestion_timestamp")
+    rows, parts = bronze.write_parts(numbered.select("load_id", "id", *CUSTOMER_FIELDS, received), "load_id")
+
+    counted = rows.groupBy("load_id").agg(F.count("*"), F.count_if(any_null(CUSTOMER_FIELDS)))
+    sizes = {load_id: counts for load_id, *counts in counted.collect()}
+    snapshots, nothing = [], Files(rows.drop("load_id").schema, [])
+    for load_id, export in zip(load_ids, exports):
+        after_id += export.records
+        snapshots.append(Snapshot(load_id, parts.get(load_id, nothing), *sizes.get(load_id, (0, 0)), after_id))
     return rows, snapshots
 
 
@@ -115,6 +130,26 @@ def publish_snapshot(bronze: Table, snapshot: Snapshot) -> None:
     logger.info("load %d put %d rows into bronze", snapshot.load_id, snapshot.rows)
 
 
+def snapshot_remains(feed: DataFrame, bronze: Table) -> DataFrame:
+    """Per export: the rows of its snapshot, how many of them any file of bronze still holds, and its emails gone."""
+    written = with_file(bronze.read_all_written())
+    of_load = F.regexp_extract(FILE, r"/load_id=(-?\d+)/", 1).try_cast("bigint").alias("load_id")
+    left = written.groupBy(of_load).agg(F.count("*").alias("rows_left"))
+    stored = written.select("email").distinct().withColumn("stored", F.lit(True))
+    has_email = F.col("email").isNotNull()
+    snapshots = feed.groupBy("load_id", "email").count().join(stored, "email", "left").groupBy("load_id").agg(
+        F.sum(F.when(has_email, 1).otherwise(F.col("count"))).alias("snapshot_rows"),
+        F.count_if(has_email & F.col("stored").isNull()).alias("emails_gone"),
+    )
+    return snapshots.join(left, "load_id", "left").select(
+        "load_id",
+        F.col("load_id").eqNullSafe(bronze.notes.get("load_id")).alias("is_current"),
+        "snapshot_rows",
+        or_zero("rows_left").alias("rows_left"),
+        "emails_gone",
+    )
+
+
 def preview_file_loads(files: DataFrame, seed: Seed) -> DataFrame:
     """What loading each file by itself would do, with the seed standing in for a missing or empty one."""
     records = with_fields(split_contents(files.select("file_id", "content"), CUSTOMER_FIELDS), CUSTOMER_FIELDS)

@@ -9,7 +9,14 @@ from pyspark.sql import functions as F
 
 from assayhouse.functions.times import moment
 from assayhouse.operators.merge import absent_from, append_absent, last_key
-from assayhouse.plans.layers.bronze import BRONZE_TABLE, Seed, load_bronze, publish_snapshot, write_snapshots
+from assayhouse.plans.layers.bronze import (
+    BRONZE_TABLE,
+    Seed,
+    load_bronze,
+    pending_exports,
+    publish_snapshot,
+    write_snapshots,
+)
 from assayhouse.plans.layers.silver import (
     FEED_QUARANTINE_TABLE,
     QUARANTINE_TABLE,
@@ -21,10 +28,11 @@ from assayhouse.plans.layers.silver import (
     set_aside_nulls,
     with_new_keys,
 )
-from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE, only_suppressed, suppress, without_suppressed
 from assayhouse.plans.quality.gate import STATUS_TABLE, broken_rule, customer_rules, of_passing_loads, record_verdicts
 from assayhouse.storage.scratch import scratch_scope
-from assayhouse.storage.tables import Table, Warehouse
+from assayhouse.storage.suppression import only_suppressed, suppress
+from assayhouse.storage.tables import Table, with_file
+from assayhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -39,15 +47,16 @@ class Inserted(NamedTuple):
 def load_files(source_folder: str, warehouse: Warehouse, run_time: datetime, seed: Seed = ()) -> Inserted:
     """Load landed CSV files into bronze and on into silver, quarantining rows with a null name or email.
 
-    ``run_time`` identifies the run. Restarted with the same one, it keeps the bronze it has already loaded.
+    ``run_time`` identifies the run. One that stopped between the stages and is restarted keeps the bronze it has
+    loaded. After a finished run, every call is a new load of what the folder then holds.
     """
-    bronze, suppression = warehouse.table(BRONZE_TABLE), warehouse.table(SUPPRESSION_TABLE)
-    already_loaded = bronze.notes.get("run_time") == run_time.isoformat()
-    into_bronze = 0 if already_loaded else load_bronze(source_folder, bronze, run_time, seed, suppression)
-    allowed = without_suppressed(bronze.read(), "email", "id", suppression)
-    usable = set_aside_nulls(allowed, warehouse.table(QUARANTINE_TABLE), "id")
-    customers = first_per_email(as_customers(usable, "id", moment(run_time)))
-    return Inserted(into_bronze, insert_if_absent(customers, warehouse.table(SILVER_TABLE)))
+    bronze, silver = warehouse.table(BRONZE_TABLE), warehouse.table(SILVER_TABLE)
+    resuming = bronze.notes.get("unfinished_run") == run_time.isoformat()
+    into_bronze = 0 if resuming else load_bronze(source_folder, bronze, run_time, seed)
+    usable = set_aside_nulls(bronze.read(), warehouse.table(QUARANTINE_TABLE), "id")
+    into_silver = insert_if_absent(first_per_email(as_customers(usable, "id", moment(run_time))), silver)
+    bronze.note(unfinished_run=None)
+    return Inserted(into_bronze, into_silver)
 
 
 @scratch_scope()
@@ -61,7 +70,8 @@ def replay_exports(feed: DataFrame, bronze: Table, silver: Table) -> dict[int, i
     issued = last_key(silver, "customer_key")
     if "replayed_ids" not in silver.notes:
         silver.note(replayed_ids=last_key(bronze, "id"))
-    rows, snapshots = write_snapshots(feed, bronze, silver.notes.get("load_id"), silver.notes["replayed_ids"])
+    exports = pending_exports(feed, silver.notes.get("load_id"))
+    rows, snapshots = write_snapshots(feed, bronze, exports, silver.notes["replayed_ids"])
 
     accepted = rows.where(F.col("load_id").isin([snapshot.load_id for snapshot in snapshots if not snapshot.null_rows]))
     offered = first_per_email(as_customers(accepted, "id", F.col("ingestion_timestamp"), "load_id"))
@@ -79,6 +89,7 @@ def replay_exports(feed: DataFrame, bronze: Table, silver: Table) -> dict[int, i
             silver.note(**progress)
         if snapshot.null_rows:
             logger.warning("silver rejected load %d: %d rows hold nulls", snapshot.load_id, snapshot.null_rows)
+    bronze.discard_superseded()
     return {snapshot.load_id: None if snapshot.null_rows else sizes.get(snapshot.load_id, 0) for snapshot in snapshots}
 
 
@@ -87,22 +98,26 @@ def load_governed(feed: DataFrame, requests: DataFrame, warehouse: Warehouse) ->
     """Load silver under the whole policy, and return the number of customers added.
 
     Only the good records of exports that pass the quality gate get in. Subjects who ever asked to be erased
-    go on the suppression list, leave silver and are kept out of it and of the quarantine from then on.
+    go on the suppression list, leave silver and are kept out of it and of the quarantine from then on. An export
+    that has grown by late records is judged again before any of them gets in.
     """
-    silver, status, suppression = map(warehouse.table, (SILVER_TABLE, STATUS_TABLE, SUPPRESSION_TABLE))
+    silver, status, suppression = warehouse.table(SILVER_TABLE), warehouse.table(STATUS_TABLE), warehouse.suppression
     rules = customer_rules()
     record_verdicts(feed, "load_id", rules, status)
     suppress(requests.where(F.col("kind") == "erase"), suppression)
     _drop_suppressed(silver, suppression)
 
     records = feed.select("record_id", "load_id", "received_at", "name", "email", broken_rule(rules).alias("reason"))
-    allowed = without_suppressed(of_passing_loads(records, "load_id", status), "email", "record_id", suppression)
+    allowed = of_passing_loads(records, "load_id", status)
     append_absent(warehouse.table(FEED_QUARANTINE_TABLE), allowed.where(F.col("reason").isNotNull()), ["record_id"])
     offered = as_customers(allowed.where(F.col("reason").isNull()), "record_id", F.col("received_at"), "load_id")
     return insert_if_absent(first_per_email(offered), silver)
 
 
 def _drop_suppressed(silver: Table, suppression: Table) -> None:
-    if silver.exists() and not only_suppressed(silver.read(), "customer_email", "customer_key", suppression).isEmpty():
-        remaining = without_suppressed(silver.read(), "customer_email", "customer_key", suppression)
-        silver.replace(remaining, last_key=last_key(silver, "customer_key"))
+    """Write the files that hold a suppressed subject again, which the table does without those rows."""
+    if not silver.exists():
+        return
+    if files := silver.files_of(only_suppressed(with_file(silver.read()), "customer_email", suppression)):
+        silver.replace_parts(silver.read_parts(files), files, last_key=last_key(silver, "customer_key"))
+        silver.discard_superseded()

@@ -6,7 +6,7 @@ from assayhouse.plans.layers.bronze import BRONZE_TABLE
 from assayhouse.plans.layers.silver import SILVER_TABLE
 from assayhouse.sources import jdbc
 from assayhouse.sources.inputs import SCHEMAS
-from assayhouse.storage.tables import Warehouse
+from assayhouse.storage.warehouse import Warehouse
 
 _KEYS = {BRONZE_TABLE: "id", SILVER_TABLE: "customer_key"}
 

@@ -11,12 +11,13 @@ from assayhouse.operators.dedup import keep_first, keep_latest
 from assayhouse.operators.merge import last_key
 from assayhouse.operators.ordering import number_rows
 from assayhouse.plans import REPORT_TIME
-from assayhouse.plans.layers import bronze, end_to_end, gold, history, reconciliation, silver
+from assayhouse.plans.layers import bronze, end_to_end, gold, history, profiles, reconciliation, silver
 from assayhouse.plans.layers.bronze import BRONZE_TABLE, CUSTOMER_FIELDS, SEED_CUSTOMERS
 from assayhouse.plans.layers.silver import QUARANTINE_TABLE, SILVER_TABLE
 from assayhouse.sources import jdbc, landing
 from assayhouse.sources.inputs import input_path, landing_folder, read_input, read_inputs
-from assayhouse.storage.tables import Table, Warehouse
+from assayhouse.storage.tables import Table
+from assayhouse.storage.warehouse import Warehouse
 
 
 def csv_ingest(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
@@ -101,6 +102,14 @@ def bronze_full_refresh(spark: SparkSession, folder: str, warehouse: Warehouse |
     return target.read()
 
 
+def snapshot_disposal(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """What bronze's files still hold of each export once the reloads have freed the snapshots they replaced."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    feed, target = read_input(spark, folder, "customer_feed"), warehouse.table(BRONZE_TABLE)
+    bronze.refresh_per_export(feed, target)
+    return bronze.snapshot_remains(feed, target)
+
+
 def jdbc_roundtrip(spark: SparkSession, folder: str, database: jdbc.Database | None = None) -> DataFrame:
     """Bronze as read back from the relational warehouse after it has been published there."""
     database = database or jdbc.Database.from_environment() or jdbc.Database.in_process(spark)
@@ -197,6 +206,14 @@ def gold_customer_growth(spark: SparkSession, folder: str, warehouse: Warehouse
     return gold.publish_growth(_silver(warehouse, folder), warehouse.table(gold.GROWTH_TABLE))
 
 
+def gold_customer_profile(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """The stored gold table with one typed row per silver customer and their latest valid attributes."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    target = warehouse.table(profiles.PROFILE_TABLE)
+    profiles.merge_profiles(_silver(warehouse, folder).read(), read_input(spark, folder, "customer_feed"), target)
+    return target.read().drop(*profiles.BOOKKEEPING_COLUMNS)
+
+
 def _bronze(warehouse: Warehouse, folder: str) -> Table:
     return warehouse.table(BRONZE_TABLE).adopt(input_path(folder, "customers_raw"))
 

@@ -14,8 +14,8 @@ from assayhouse.operators.dedup import first_per_key, keep_latest, last_per_key
 from assayhouse.operators.merge import absent_from, append_absent, last_key
 from assayhouse.operators.ordering import number_rows
 from assayhouse.plans.layers.bronze import CUSTOMER_FIELDS
-from assayhouse.plans.privacy.suppression import without_suppressed
 from assayhouse.sources.inputs import SCHEMAS
+from assayhouse.storage.clustering import Clustering
 from assayhouse.storage.scratch import materialize, scratch_scope
 from assayhouse.storage.tables import Files, Table
 
@@ -50,30 +50,27 @@ def with_new_keys(customers: DataFrame, after: int) -> DataFrame:
 
 
 @scratch_scope()
-def insert_if_absent(customers: DataFrame, silver: Table, micro_batch: bool = False) -> int:
+def insert_if_absent(customers: DataFrame, silver: Table, clustering: Clustering | None = None) -> int:
     """Add the customers, one row per email, that silver does not have yet, and return their number."""
-    new = absent_from(silver, customers, ["customer_email"], micro_batch)
+    new = silver.admit(absent_from(silver, customers, ["customer_email"], clustering=clustering))
     # Numbering reads its input twice, and the join with all of silver should run once.
     return _append_customers(materialize(new) if silver.has_files() else new, silver)
 
 
 @scratch_scope()
-def load_silver(
-    bronze: Table, silver: Table, run_time: datetime, quarantine: Table | None = None, suppression: Table | None = None
-) -> int:
+def load_silver(bronze: Table, silver: Table, run_time: datetime, quarantine: Table | None = None) -> int:
     """Add bronze's new customers to silver and return their number. Running it again adds none.
 
     The candidates are the newest bronze row per email. One with a null name or email fails the run before
     anything is written, even if its email is known. Given a ``quarantine`` table, those candidates go there
-    and the run is repeated with the rest. Subjects on the ``suppression`` list are never candidates.
+    and the run is repeated with the rest. Subjects on the suppression list are never candidates.
     """
 
     def run(batch: DataFrame) -> int:
         require_not_null(batch, CUSTOMER_FIELDS)
         return insert_if_absent(first_per_email(as_customers(batch, "id", moment(run_time))), silver)
 
-    allowed = without_suppressed(bronze.read(), "email", "id", suppression)
-    candidates = materialize(keep_latest(allowed, ["email"], "ingestion_timestamp", "id"))
+    candidates = materialize(keep_latest(silver.admit(bronze.read()), ["email"], "ingestion_timestamp", "id"))
     try:
         return run(candidates)
     except NullViolation as violation:
@@ -83,22 +80,27 @@ def load_silver(
     return run(set_aside_nulls(candidates, quarantine, "id"))
 
 
-def set_aside_nulls(rows: DataFrame, quarantine: Table, id_column: str) -> DataFrame:
+def set_aside_nulls(
+    rows: DataFrame, quarantine: Table, id_column: str, clustering: Clustering | None = None
+) -> DataFrame:
     """Quarantine the rows with a null name or email, each once, and return the others."""
     unusable = any_null(CUSTOMER_FIELDS)
-    append_absent(quarantine, rows.where(unusable).withColumn("reason", F.lit("null_field")), [id_column])
+    rejected = rows.where(unusable).withColumn("reason", F.lit("null_field"))
+    append_absent(quarantine, rejected, [id_column], clustering=clustering)
     return rows.where(~unusable)
 
 
+@scratch_scope()
 def load_validated(bronze: Table, silver: Table, quarantine: Table, run_time: datetime) -> DataFrame:
     """Load silver with the email check switched on, and return what became of every bronze row.
 
     ``null_field`` and ``invalid_email`` rows are quarantined. Of the others, the newest per lower-cased email
-    is ``inserted`` unless the customer is ``known``, and the rest are ``superseded``.
+    is ``inserted`` unless the customer is ``known``, and the rest are ``superseded``. The rows of suppressed
+    subjects are left out.
     """
     silver.create(SILVER_SCHEMA)
     reason = F.when(any_null(CUSTOMER_FIELDS), "null_field").when(~is_valid_email(F.col("email")), "invalid_email")
-    checked = bronze.read().withColumn("reason", reason)
+    checked = silver.admit(bronze.read()).withColumn("reason", reason)
     append_absent(quarantine, checked.where(F.col("reason").isNotNull()), ["id"])
 
     valid = as_customers(checked.where(F.col("reason").isNull()), "id", moment(run_time), "ingestion_timestamp")
@@ -109,13 +111,16 @@ def load_validated(bronze: Table, silver: Table, quarantine: Table, run_time: da
     )
     _append_customers(winners.where(F.col("outcome") == "inserted").drop("outcome"), silver)
 
-    return checked.join(winners.select(F.col("customer_id").alias("id"), "outcome"), "id", "left").select(
+    # What outlasts this call in the scratch folder names nobody.
+    outcomes = materialize(winners.select(F.col("customer_id").alias("id"), "outcome"), scoped=False)
+    return checked.join(outcomes, "id", "left").select(
         "id",
         F.lower("email").alias("customer_email"),
         F.coalesce("reason", "outcome", F.lit("superseded")).alias("outcome"),
     )
 
 
+@scratch_scope()
 def merge_latest(feed: DataFrame, silver: Table, run_time: datetime) -> DataFrame:
     """Merge the source's latest values into silver, and return the ``change`` made per affected ``customer_key``.
 
@@ -127,7 +132,8 @@ def merge_latest(feed: DataFrame, silver: Table, run_time: datetime) -> DataFram
     winners = last_per_key(offered, ["customer_email"], ["updated_at", "customer_id"]).drop("updated_at")
     current = stored.select("customer_email", "customer_key", F.col("customer_name").alias("stored_name"))
     changes = materialize(
-        winners.join(current, "customer_email", "left")
+        silver.admit(winners)
+        .join(current, "customer_email", "left")
         .where(~F.col("customer_name").eqNullSafe(F.col("stored_name")))
         .drop("stored_name")
     )
@@ -141,9 +147,8 @@ def merge_latest(feed: DataFrame, silver: Table, run_time: datetime) -> DataFram
             .select(*stored.columns)
         )
         silver.replace(renamed.unionByName(inserts, allowMissingColumns=True), last_key=issued + inserts.count())
-    return updates.select("customer_key", F.lit("updated").alias("change")).union(
-        inserts.select("customer_key", F.lit("inserted"))
-    )
+    updated = updates.select("customer_key", F.lit("updated").alias("change"))
+    return materialize(updated.union(inserts.select("customer_key", F.lit("inserted"))), scoped=False)
 
 
 def _arrival_order(customers: DataFrame) -> list[str]:

@@ -1,27 +1,28 @@
 """Erasing subjects from tables and landed files, and checking afterwards that they stayed erased."""
 
 import logging
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from assayhouse.functions.logic import or_zero
 from assayhouse.operators.csv_records import with_fields
-from assayhouse.operators.joins import salted_join, union_all
+from assayhouse.operators.joins import salted_join, skew_join, union_all
 from assayhouse.operators.merge import append_absent, last_key
 from assayhouse.operators.ordering import running
 from assayhouse.plans.privacy.personal_tables import PersonalTable
 from assayhouse.plans.privacy.subjects import with_subject
-from assayhouse.plans.privacy.suppression import suppress
 from assayhouse.sources import landing
 from assayhouse.storage import filesystem
 from assayhouse.storage.scratch import materialize, scratch_scope
-from assayhouse.storage.tables import Table
+from assayhouse.storage.suppression import suppress
+from assayhouse.storage.tables import FILE, Table, with_file
 
 logger = logging.getLogger(__name__)
 
 ERASURE_REPORT_TABLE = "governance.erasure_report"
+STARTED, INCOMPLETE, COMPLETE = "started", "incomplete", "complete"
 
 
 @scratch_scope()
@@ -31,28 +32,40 @@ def erase_subjects(
     """Delete the requests' subjects from the stored tables. A restart finishes the tables still to do.
 
     First the subjects go on the suppression list, and the rows to be deleted per request and table into
-    ``report``. Then each table that holds any is replaced. Superseded folders written in this run are removed.
-    Any others are returned: the erasure is complete only once the storage's owner has disposed of them.
+    ``report``. Then the files that hold any are written again without them, table by table.
+
+    Superseded files of this run are removed, and any others are returned. While a table has such files, its entries
+    in the report have the ``state`` "incomplete". Once the storage's owner has disposed of them, the next erasure
+    records "complete".
     """
     suppress(requests, suppression)
     if not tables:
         return []
     cases = with_subject(requests).select("case_id", "subject")
-    entries = materialize(_count_matches(cases, {source: table.read() for source, table in tables.items()}))
+    found = _find_rows(cases, {source: with_file(table.read()) for source, table in tables.items()}, FILE)
+    matches = materialize(found.groupBy("subject", "source_table", FILE).count())
+    entries = _per_case(cases, tables, matches, "deleted_rows").withColumn("state", F.lit(STARTED))
     append_absent(report, entries, ["case_id", "source_table"])
-    to_delete = dict(entries.groupBy("source_table").sum("deleted_rows").collect())
 
-    still_stored = []
+    still_stored = {}
     for source, table in tables.items():
-        if to_delete.get(source.table):
-            remaining = _of_subjects(source, table.read(), cases, "left_anti").drop("subject")
-            table.replace(remaining, last_key=last_key(table, source.key))
-        still_stored += table.discard_superseded()
-    if still_stored:
-        logger.warning("erased rows may remain in folders that this run did not write: %s", still_stored)
-    return still_stored
+        if files := table.files_of(matches.where(F.col("source_table") == source.table)):
+            remaining = _of_subjects(source, table.read_parts(files), cases, "left_anti").drop("subject")
+            table.replace_parts(remaining, files, last_key=last_key(table, source.key))
+        still_stored[source.table] = table.discard_superseded()
+    _record_states(report, cases, still_stored)
+    if paths := [path for of_table in still_stored.values() for path in of_table]:
+        logger.warning("the erasure is incomplete until these, which this run did not write, are gone: %s", paths)
+    return paths
+
+
+def count_rows(requests: DataFrame, tables: Mapping[PersonalTable, DataFrame], name: str) -> DataFrame:
+    """Per ``case_id`` and ``source_table``, the number of rows about the request's subject, as ``name``."""
+    cases = with_subject(requests).select("case_id", "subject")
+    return _per_case(cases, tables, _find_rows(cases, tables).groupBy("subject", "source_table").count(), name)
 
 
+@scratch_scope()
 def erase_from_files(requests: DataFrame, source_folder: str, target_folder: str) -> DataFrame:
     """Make a copy of a landing folder, in a new folder, without the records of the requests' subjects.
 
@@ -62,21 +75,22 @@ def erase_from_files(requests: DataFrame, source_folder: str, target_folder: str
     spark = requests.sparkSession
     if filesystem.exists(spark, target_folder):
         raise FileExistsError(target_folder)
-    records = with_subject(with_fields(landing.read_records(spark, source_folder, ["email"]), ["email"]))
     subjects = with_subject(requests).select("subject", F.lit(True).alias("listed")).distinct()
-    marked = salted_join(records, subjects, ["subject"], "left", spread_by=["path", "position"])
+
+    def marked(wanted: Column | None) -> DataFrame:
+        records = with_fields(landing.read_records(spark, source_folder, ["email"], wanted=wanted), ["email"])
+        return salted_join(with_subject(records), subjects, ["subject"], "left", spread_by=["path", "position"])
+
     is_record = F.col("position") > 0
     erased = is_record & F.col("listed").isNotNull()
-    affected = materialize(
-        marked.groupBy("path", "file_id")
-        .agg(F.count_if(erased).alias("erased_records"), F.count_if(is_record & ~erased).alias("kept_records"))
-        .where(F.col("erased_records") > 0)
-    )
+    counts = F.count_if(erased).alias("erased_records"), F.count_if(is_record & ~erased).alias("kept_records")
+    per_file = marked(None).groupBy("path", "file_id").agg(*counts)
+    affected = materialize(per_file.where(F.col("erased_records") > 0), scoped=False)
 
     untouched = landing.list_paths(spark, source_folder).join(affected, "path", "left_anti")
     landing.copy_files(untouched, source_folder, target_folder)
-    kept = salted_join(marked.where(~erased), affected, ["path"], "left_semi", spread_by=["position"])
-    landing.write_records(kept, target_folder)
+    kept = marked(landing.at_least(affected, source_folder)).where(~erased)
+    landing.write_records(salted_join(kept, affected, ["path"], "left_semi", spread_by=["position"]), target_folder)
     return affected
 
 
@@ -101,23 +115,33 @@ def verify_erasures(requests: DataFrame, tables: Mapping[PersonalTable, DataFram
 
 def _of_subjects(source: PersonalTable, rows: DataFrame, cases: DataFrame, how: str) -> DataFrame:
     subjects = cases.select("subject").distinct()
-    return salted_join(with_subject(rows, source.email), subjects, ["subject"], how, spread_by=[source.key])
+    return skew_join(with_subject(rows, source.email), subjects, ["subject"], how, spread_by=[source.key])
 
 
-def _find_rows(cases: DataFrame, tables: Mapping[PersonalTable, DataFrame]) -> DataFrame:
+def _find_rows(cases: DataFrame, tables: Mapping[PersonalTable, DataFrame], *extra: str) -> DataFrame:
     """The ``subject``, ``source_table`` and arrival ``time`` of every row that the cases concern."""
 
     def search(source: PersonalTable, rows: DataFrame) -> DataFrame:
         time = F.col(source.loaded_at) if source.loaded_at else F.lit(None).cast("timestamp_ntz")
         matches = _of_subjects(source, rows, cases, "left_semi")
-        return matches.select("subject", F.lit(source.table).alias("source_table"), time.alias("time"))
+        return matches.select("subject", F.lit(source.table).alias("source_table"), time.alias("time"), *extra)
 
     return union_all(search(*table) for table in tables.items())
 
 
-def _count_matches(cases: DataFrame, tables: Mapping[PersonalTable, DataFrame]) -> DataFrame:
+def _per_case(cases: DataFrame, sources: Iterable[PersonalTable], matches: DataFrame, name: str) -> DataFrame:
     keys = ["subject", "source_table"]
-    matches = _find_rows(cases, tables).groupBy(*keys).count()
-    searches = cases.withColumn("source_table", F.explode(F.lit([source.table for source in tables])))
-    counted = salted_join(searches, matches, keys, "left", spread_by=["case_id"], salts=1)
-    return counted.select("case_id", "source_table", or_zero("count").alias("deleted_rows"))
+    totals = matches.groupBy(*keys).agg(F.sum("count").alias("count"))
+    searches = cases.withColumn("source_table", F.explode(F.lit([source.table for source in sources])))
+    counted = salted_join(searches, totals, keys, "left", spread_by=["case_id"], salts=1)
+    return counted.select("case_id", "source_table", or_zero("count").alias(name))
+
+
+def _record_states(report: Table, cases: DataFrame, still_stored: Mapping[str, list[str]]) -> None:
+    """Settle these cases' entries, and those that an earlier erasure had to leave incomplete."""
+    table, state = F.col("source_table"), F.col("state")
+    is_due = table.isin(*still_stored) & (F.col("finished") & (state == STARTED) | (state == INCOMPLETE))
+    is_clean = table.isin([name for name, paths in still_stored.items() if not paths])
+    entries = report.read().join(cases.select("case_id", F.lit(True).alias("finished")), "case_id", "left")
+    settled = F.when(is_due & is_clean, COMPLETE).when(is_due, INCOMPLETE).otherwise(state)
+    report.replace(entries.withColumn("state", settled).drop("finished"))

@@ -4,7 +4,8 @@ from typing import NamedTuple
 
 from assayhouse.plans.layers import bronze, history, silver
 from assayhouse.plans.quality import gate
-from assayhouse.storage.tables import Table, Warehouse
+from assayhouse.storage.tables import Table
+from assayhouse.storage.warehouse import Warehouse
 
 
 class PersonalTable(NamedTuple):
@@ -22,8 +23,12 @@ BRONZE = PersonalTable("customers_raw", "id", "name", "email", "ingestion_timest
 SILVER = PersonalTable("customers_clean", "customer_key", "customer_name", "customer_email", "created_at")
 PERSONAL_TABLES = (FEED, BRONZE, SILVER)
 
+STORED_FEED_TABLE = "bronze.customer_feed"
+
 # Every table in which a job of this library stores clear names or emails.
 WAREHOUSE_TABLES = (
+    *(source._replace(table=f"copies.{source.table}") for source in PERSONAL_TABLES),
+    FEED._replace(table=STORED_FEED_TABLE),
     BRONZE._replace(table=bronze.BRONZE_TABLE),
     BRONZE._replace(table=bronze.LANDED_TABLE, key="position"),
     BRONZE._replace(table=silver.QUARANTINE_TABLE),

@@ -9,12 +9,14 @@ from pyspark.sql import functions as F
 
 from assayhouse.operators.joins import union_all
 from assayhouse.plans import REPORT_TIME
-from assayhouse.plans.privacy import assessments, erasure, minimization, subjects
-from assayhouse.plans.privacy.personal_tables import BRONZE, PERSONAL_TABLES, SILVER
-from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE
+from assayhouse.plans.layers.bronze import BRONZE_TABLE
+from assayhouse.plans.layers.silver import FEED_QUARANTINE_TABLE, SILVER_TABLE
+from assayhouse.plans.privacy import assessments, casework, erasure, inventory, minimization, subjects
+from assayhouse.plans.privacy.personal_tables import BRONZE, PERSONAL_TABLES, SILVER, STORED_FEED_TABLE
+from assayhouse.plans.quality import gate
 from assayhouse.sources import landing
 from assayhouse.sources.inputs import input_path, landing_folder, read_as_stored, read_input, read_inputs
-from assayhouse.storage.tables import Warehouse
+from assayhouse.storage.warehouse import Warehouse
 
 logger = logging.getLogger(__name__)
 
@@ -116,8 +118,7 @@ def subject_erase(spark: SparkSession, folder: str, warehouse: Warehouse | None
     for source, table in tables.items():
         table.adopt(input_path(folder, source.table))
     requests = subjects.open_requests(read_input(spark, folder, "subject_requests"), "erase")
-    suppression, report = warehouse.table(SUPPRESSION_TABLE), warehouse.table(erasure.ERASURE_REPORT_TABLE)
-    erasure.erase_subjects(requests, tables, suppression, report)
+    erasure.erase_subjects(requests, tables, warehouse.suppression, warehouse.table(erasure.ERASURE_REPORT_TABLE))
     return union_all(table.read().select(*subjects.identifying_columns(source)) for source, table in tables.items())
 
 
@@ -127,10 +128,41 @@ def subject_erase_files(spark: SparkSession, folder: str, warehouse: Warehouse |
     requests = read_input(spark, folder, "subject_requests").where(F.col("kind") == "erase")
     cleaned = warehouse.new_folder("landing.cleaned_customers")
     rewritten = erasure.erase_from_files(requests, landing_folder(warehouse, folder), cleaned)
-    return rewritten.join(landing.read_contents(spark, cleaned).select("path", "content"), "path").drop("path")
+    contents = landing.read_contents(spark, cleaned, landing.at_least(rewritten, cleaned))
+    return rewritten.join(contents.select("path", "content"), "path").drop("path")
 
 
 def subject_erasure_check(spark: SparkSession, folder: str) -> DataFrame:
     """Closed erasure requests whose subjects were left behind or have come back."""
     tables = {source: read_input(spark, folder, source.table) for source in PERSONAL_TABLES}
     return erasure.verify_erasures(read_input(spark, folder, "subject_requests"), tables)
+
+
+def subject_request_run(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+    """Per open request and stored table: the subject's rows found, exported, and left after the erasures."""
+    warehouse = warehouse or Warehouse.temporary(spark)
+    feed, rules, status = read_as_stored(spark, folder, "customer_feed"), gate.customer_rules(), gate.STATUS_TABLE
+    judged = feed.withColumn("reason", gate.broken_rule(rules))
+    stored = {
+        STORED_FEED_TABLE: feed,
+        BRONZE_TABLE: read_as_stored(spark, folder, "customers_raw"),
+        SILVER_TABLE: read_as_stored(spark, folder, "customers_clean"),
+        FEED_QUARANTINE_TABLE: judged.where(F.col("reason").isNotNull()),
+    }
+    for name, rows in stored.items():
+        if not warehouse.table(name).exists():
+            warehouse.table(name).replace(rows)
+    if not (published := warehouse.table(gate.PUBLISHED_FEED_TABLE)).exists():
+        gate.run_gate(feed, "load_id", "record_id", rules, warehouse.table(status), published)
+
+    outcomes = casework.work_off_requests(read_input(spark, folder, "subject_requests"), warehouse)
+    layer, table = (F.substring_index("source_table", ".", side) for side in (1, -1))
+    is_derived = F.col("source_table").isin(FEED_QUARANTINE_TABLE, gate.PUBLISHED_FEED_TABLE)
+    return outcomes.withColumn("source_table", F.when(is_derived, layer).otherwise(table))
+
+
+def personal_data_inventory(spark: SparkSession, folder: str) -> DataFrame:
+    """How many email addresses each text column holds, free text and raw files included."""
+    names = ["customer_files", *(each.table for each in PERSONAL_TABLES), "subject_requests", "audit_log", "log_lines"]
+    tables = dict(zip(names, read_inputs(spark, folder, *names)))
+    return inventory.email_inventory(tables, tables[SILVER.table])

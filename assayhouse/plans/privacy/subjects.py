@@ -10,7 +10,7 @@ from assayhouse import policy
 from assayhouse.functions.text import JSON_OPTIONS, empty_to_null, match_key, quoted_literals
 from assayhouse.functions.times import moment, not_ended, whole_seconds
 from assayhouse.operators.graph import connected_components
-from assayhouse.operators.joins import salted_join, union_all
+from assayhouse.operators.joins import salted_join, skew_join, union_all
 from assayhouse.plans.audit.requests import each_once
 from assayhouse.plans.privacy.personal_tables import PersonalTable
 from assayhouse.storage.scratch import materialize
@@ -57,7 +57,7 @@ def locate_records(requests: DataFrame, tables: Mapping[PersonalTable, DataFrame
 
     def search(source: PersonalTable, rows: DataFrame) -> DataFrame:
         records = with_subject(rows.select(*identifying_columns(source), F.struct(*rows.columns).alias("record")))
-        matches = salted_join(records, cases, ["subject"], spread_by=["row_key"])
+        matches = skew_join(records, cases, ["subject"], spread_by=["row_key"])
         record_json = F.to_json("record", JSON_OPTIONS).alias("record_json")
         return matches.select("case_id", "source_table", "row_key", "name", "email", record_json)
 
@@ -67,9 +67,11 @@ def locate_records(requests: DataFrame, tables: Mapping[PersonalTable, DataFrame
 def export_records(requests: DataFrame, tables: Mapping[PersonalTable, DataFrame], folder: str) -> DataFrame:
     """Write each request's records to ``cases/case_id=<id>`` in a new folder, and return them all.
 
-    The requests for which nothing was found are listed in ``nothing_found``.
+    ``records`` holds them as one table, and ``nothing_found`` lists the other requests. No copy is kept elsewhere.
     """
-    found = materialize(locate_records(requests, tables))
+    located = locate_records(requests, tables)
+    located.write.parquet(f"{folder}/records")
+    found = located.sparkSession.read.schema(located.schema).parquet(f"{folder}/records")
     # Ranges keep a small case's rows together, and spread a very large case over several tasks.
     by_case = found.repartitionByRange(found.sparkSession.sparkContext.defaultParallelism, "case_id", "row_key")
     by_case.write.partitionBy("case_id").json(f"{folder}/cases", ignoreNullFields=False)

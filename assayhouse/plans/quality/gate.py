@@ -10,8 +10,9 @@ from assayhouse import policy
 from assayhouse.functions.logic import all_of, is_true, or_zero
 from assayhouse.functions.text import is_valid_email
 from assayhouse.operators.joins import broadcast_if_small
-from assayhouse.operators.merge import append_absent
-from assayhouse.storage.tables import Table
+from assayhouse.operators.merge import absent_from, append_absent, upsert
+from assayhouse.storage.scratch import materialize, scratch_scope
+from assayhouse.storage.tables import Table, with_file
 
 STATUS_TABLE = "governance.load_status"
 PUBLISHED_FEED_TABLE = "published.customer_feed"
@@ -64,11 +65,16 @@ def objections(
     return found
 
 
+@scratch_scope()
 def record_verdicts(
     rows: DataFrame, by: str, rules: Rules, status: Table, min_pass_rate: Decimal = policy.MIN_PASS_RATE
 ) -> None:
-    """Add the verdicts of the loads that the status table does not know yet."""
-    append_absent(status, verdicts(rows, by, rules, min_pass_rate), [by])
+    """Record the verdicts of new loads, and judge a known one again if its number of records has changed."""
+    current = verdicts(rows, by, rules, min_pass_rate)
+    if not status.has_files():
+        status.append(current)
+    elif not (changed := materialize(absent_from(status, current, [by, "records"]))).isEmpty():
+        upsert(status, changed, [by])
 
 
 def of_passing_loads(rows: DataFrame, by: str, status: Table) -> DataFrame:
@@ -79,6 +85,7 @@ def of_passing_loads(rows: DataFrame, by: str, status: Table) -> DataFrame:
 def run_gate(
     rows: DataFrame,
     by: str,
+    row_id: str,
     rules: Rules,
     status: Table,
     published: Table,
@@ -86,17 +93,23 @@ def run_gate(
 ) -> DataFrame:
     """Record each load's verdict, then publish the good records of the passing loads. A retry adds nothing twice.
 
+    When late records have joined a load, the good ones are added, or the load is withdrawn if it now fails.
     Returns the status table with the ``published_rows`` found for each load.
     """
+
+    def report() -> DataFrame:
+        found = published.read().groupBy(by).agg(F.count("*").alias("published_rows"))
+        return status.read().join(found, by, "left").withColumn("published_rows", or_zero("published_rows"))
+
     record_verdicts(rows, by, rules, status, min_pass_rate)
     waiting = _passing_loads(by, status)
-    if published.exists():
-        waiting = waiting.join(published.read().select(by).distinct(), by, "left_anti")
+    if published.has_files():
+        if files := published.files_of(with_file(published.read()).join(broadcast_if_small(waiting), by, "left_anti")):
+            published.replace_parts(of_passing_loads(published.read_parts(files), by, status), files)
+        waiting = waiting.join(report().where(F.col("published_rows") < F.col("passed")), by, "left_semi")
     good = rows.where(all_of(rules.values())).join(broadcast_if_small(waiting), by, "left_semi")
-    published.append(good.select(*rows.columns))
-
-    found = published.read().groupBy(by).agg(F.count("*").alias("published_rows"))
-    return status.read().join(found, by, "left").withColumn("published_rows", or_zero("published_rows"))
+    append_absent(published, good.select(*rows.columns), [row_id])
+    return report()
 
 
 def _passing_loads(by: str, status: Table) -> DataFrame:

@@ -9,7 +9,7 @@ from assayhouse.plans import REPORT_TIME
 from assayhouse.plans.layers.bronze import CUSTOMER_FIELDS
 from assayhouse.plans.quality import checks, drift, gate, runs, timeliness
 from assayhouse.sources.inputs import read_as_stored, read_input, read_inputs
-from assayhouse.storage.tables import Warehouse
+from assayhouse.storage.warehouse import Warehouse
 
 FEED_TEXT_COLUMNS = ("name", "email", "phone", "birth_date", "country", "postal_code", "annual_spend", "consent")
 FEED_DECLARED_TYPES = {"birth_date": "date", "annual_spend": "decimal", "consent": "boolean", "loyalty_tier": "text"}
@@ -79,7 +79,7 @@ def dq_gate(spark: SparkSession, folder: str, warehouse: Warehouse | None = None
     warehouse = warehouse or Warehouse.temporary(spark)
     status, published = warehouse.table(gate.STATUS_TABLE), warehouse.table(gate.PUBLISHED_FEED_TABLE)
     feed = read_input(spark, folder, "customer_feed")
-    return gate.run_gate(feed, "load_id", gate.customer_rules(), status, published)
+    return gate.run_gate(feed, "load_id", "record_id", gate.customer_rules(), status, published)
 
 
 def dq_freshness(spark: SparkSession, folder: str, now: datetime = REPORT_TIME) -> DataFrame:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from assayhouse.sources import landing
-from assayhouse.storage.tables import Warehouse
+from assayhouse.storage.warehouse import Warehouse
 
 SCHEMAS = {
     "customer_files": "file_id bigint, path string, landed_at timestamp_ntz, content string",
@@ -41,6 +41,9 @@ SCHEMAS = {
         verdict string""",
     "log_lines": "line_id bigint, source string, received_at timestamp_ntz, line string",
     "log_manifest": "line_id bigint, sealed_at timestamp_ntz, digest string",
+    "log_seals": """
+        seal_id bigint, log_date date, first_line_id bigint, line_count bigint, day_digest string,
+        chain_digest string""",
 }
 
 

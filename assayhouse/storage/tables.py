@@ -1,27 +1,29 @@
 """Parquet tables that change all at once.
 
 Spark's own overwrite empties a folder before it writes, so a failed job would lose the table. Here every
-write goes to a new folder, and a small numbered JSON file then names the folders that make up the table.
+write goes to a new folder, and a small numbered JSON file then names the parts that make up the table.
 Until that file exists readers see the earlier contents. It also carries the job's notes, such as the last
 key issued, so that data and progress can never disagree.
 """
 
 import json
-import uuid
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Callable, Collection, Sequence
 from dataclasses import dataclass
-from datetime import date, datetime, time, timezone
+from datetime import date, datetime, time
 from typing import Any
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from assayhouse.functions.times import day_of, moment, month_of
-from assayhouse.storage import filesystem, scratch
+from assayhouse.storage import filesystem
 from assayhouse.storage.filesystem import OwnFolder
 
 SMALL_FOLDER_BYTES = 64 * 1024 * 1024
+FILE = "stored_file"
 
 _MONTH = "stored_month"
 
@@ -36,10 +38,10 @@ class ConcurrentChange(RuntimeError):
 
 @dataclass(frozen=True)
 class Files:
-    """Written Parquet folders. They belong to no table until one publishes them."""
+    """Written Parquet folders or files. They belong to no table until one publishes them."""
 
     schema: StructType
-    folders: list[str]
+    paths: list[str]
 
 
 class Table:
@@ -47,12 +49,21 @@ class Table:
 
     A table ``dated_by`` a timestamp column keeps one folder per month with its rows in time order, so that
     a few days can be read, or a few months rewritten, without touching the rest.
+
+    All rows pass through ``admit`` on their way in. A job calls it earlier where refused rows must not be counted.
     """
 
-    def __init__(self, spark: SparkSession, path: str, dated_by: str | None = None):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        dated_by: str | None = None,
+        admit: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    ):
         self.spark = spark
         self.path = filesystem.qualified(spark, path)
         self.dated_by = dated_by
+        self.admit = admit
         self.notes: dict[str, Any] = {}
         self._version = 0
         self._files = Files(StructType(), [])
@@ -76,15 +87,30 @@ class Table:
 
     def has_files(self) -> bool:
         """Whether anything has been written to the table. One without files has no rows."""
-        return bool(self._files.folders)
+        return bool(self._files.paths)
+
+    @property
+    def parts(self) -> Sequence[str]:
+        """The folders and single files that hold the current rows."""
+        return tuple(self._files.paths)
+
+    def read_parts(self, parts: Sequence[str]) -> DataFrame:
+        """The rows in some of the table's folders or files."""
+        if not self.exists():
+            raise TableNotFound(self.path)
+        return self.spark.read.schema(self._files.schema).parquet(*parts)
+
+    def files_of(self, rows: DataFrame) -> list[str]:
+        """The files named in rows that were read from the table ``with_file``. The table's own listing bounds them."""
+        return [filesystem.qualified(self.spark, unquote(row[0])) for row in rows.select(FILE).distinct().collect()]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned DataFrame holds."""
-        return self._scan(self._files.folders)
+        return self.read_parts(self._files.paths)
 
     def read_months(self, months: Collection[date]) -> DataFrame:
         """The rows of a dated table in the months of the given days."""
-        return self._scan(self._folders_of(months))
+        return self.read_parts(self._folders_of(months))
 
     def read_days(self, days: Collection[date]) -> DataFrame:
         """The rows of a dated table on the given days."""
@@ -95,6 +121,17 @@ class Table:
         stamp = F.col(self.dated_by)
         return rows.where(stamp.between(moment(first), moment(last)) & day_of(stamp).isin(*days))
 
+    def read_period(self, since: datetime | None, until: datetime | None) -> DataFrame:
+        """The rows of a dated table in the months from that of ``since`` to that of ``until``. None is open."""
+        first, last = (f"{month.isoformat():.7}" for month in (since or datetime.min, until or datetime.max))
+        months = {part: part.partition(f"/{_MONTH}=")[2][:7] for part in self._files.paths}
+        return self.read_parts([part for part, month in months.items() if first <= month <= last or not month])
+
+    def read_all_written(self) -> DataFrame:
+        """The rows in every file that the table has written and that is still there, in use or not."""
+        written = [f"{self.path}/data"] if filesystem.exists(self.spark, f"{self.path}/data") else []
+        return self.spark.read.schema(self._files.schema).parquet(*written, recursiveFileLookup=True)
+
     def create(self, schema: StructType | str) -> None:
         """Create the table, empty, unless it exists."""
         if not self.exists():
@@ -113,7 +150,7 @@ class Table:
 
     def append(self, rows: DataFrame | Files, **notes: Any) -> DataFrame:
         """Add the rows and return them as stored. Columns that either side lacks read as null."""
-        return self._publish(rows, self._files.folders, notes)
+        return self._publish(rows, self._files.paths, notes)
 
     def note(self, **notes: Any) -> None:
         """Record progress without changing any row."""
@@ -121,15 +158,44 @@ class Table:
 
     def replace_months(self, rows: DataFrame, months: Collection[date]) -> DataFrame:
         """Put the rows in place of some months of a dated table; the other months' files stay as they are."""
-        outdated = set(self._folders_of(months))
-        return self._publish(rows, [folder for folder in self._files.folders if folder not in outdated], {})
+        return self.replace_parts(rows, self._folders_of(months))
+
+    def replace_parts(self, rows: DataFrame | Files, outdated: Collection[str], **notes: Any) -> DataFrame:
+        """Put the rows in place of some folders, or of single files in them. All other files stay as they are."""
+        outdated = set(outdated)
+        opened = {path[:end] for path in outdated for end, character in enumerate(path) if character == "/"}
+
+        def expanded(part: str) -> list[str]:
+            if part not in opened:
+                return [part]
+            return [path for name in filesystem.list_names(self.spark, part) for path in expanded(f"{part}/{name}")]
+
+        parts = [path for part in self._files.paths for path in expanded(part)]
+        if foreign := outdated.difference(parts):
+            raise ValueError(f"{min(foreign)} is not a part of {self.path}")
+        return self._publish(rows, [part for part in parts if part not in outdated], notes)
 
     def compact(self, small_bytes: int = SMALL_FOLDER_BYTES) -> None:
         """Rewrite the folders of small appends as one. No row changes, and larger folders stay as they are."""
-        small = {folder for folder in self._files.folders if filesystem.size(self.spark, folder) < small_bytes}
+        small = {folder for folder in self._files.paths if filesystem.size(self.spark, folder) < small_bytes}
         if len(small) > 1:
-            large = [folder for folder in self._files.folders if folder not in small]
-            self._publish(self._scan(sorted(small)).hint("rebalance"), large, {})
+            self.replace_parts(self.read_parts(sorted(small)).hint("rebalance"), small)
+
+    def write(self, rows: DataFrame, gather_days: bool = True) -> Files:
+        """Write rows that ``replace`` or ``append`` can then publish.
+
+        For a dated table, a shuffle gathers each day into few files and splits one that is too large for a task.
+        Rows that have just been shuffled can do without ``gather_days``: each task then writes one file per month.
+        """
+        folder, rows = self._new_folder(), self.admit(rows)
+        if not self.dated_by:
+            rows.write.parquet(folder)
+            return Files(rows.schema, [folder])
+        stamp = F.col(self.dated_by)
+        placed = rows.withColumn("_day", day_of(stamp)).hint("rebalance", "_day").drop("_day") if gather_days else rows
+        in_order = placed.withColumn(_MONTH, month_of(stamp)).sortWithinPartitions(_MONTH, stamp)
+        in_order.write.partitionBy(_MONTH).parquet(folder)
+        return Files(rows.schema, [f"{folder}/{name}" for name in filesystem.list_names(self.spark, folder)])
 
     def write_parts(self, rows: DataFrame, column: str) -> tuple[DataFrame, dict[int, Files]]:
         """Write several future changes in one Spark job, one for each value of an integer column.
@@ -137,49 +203,55 @@ class Table:
         Returns all the rows as written, and per value the files to hand to ``replace`` or ``append``.
         """
         folder = self._new_folder()
-        rows.write.partitionBy(column).parquet(folder)
+        self.admit(rows).write.partitionBy(column).parquet(folder)
         schema = rows.drop(column).schema
         names = filesystem.list_names(self.spark, folder)
         parts = {int(name.partition("=")[2]): Files(schema, [f"{folder}/{name}"]) for name in names}
         return self.spark.read.schema(rows.schema).parquet(folder), parts
 
-    def discard_superseded(self) -> list[str]:
-        """Remove the folders that this object wrote and the table no longer uses.
+    def superseded(self) -> list[str]:
+        """The folders and files that the table wrote and does not use. Ask only while nobody is writing to it."""
+        return [f"{self.path}/data/{name}/{below}".rstrip("/") for name, below in self._unused()]
+
+    def discard_superseded(self, among: Collection[str] | None = None) -> list[str]:
+        """Remove the ``superseded`` folders and files that this object wrote: all, or those ``among`` some.
 
-        Unused folders of other runs, and adopted data, are never removed. Their paths are returned, for
-        whoever owns the storage to dispose of.
+        What other runs wrote, and adopted data, is never removed. Such paths are returned, for whoever owns the
+        storage to dispose of.
         """
-        self.refresh()
         remaining = []
-        for name in filesystem.list_names(self.spark, f"{self.path}/data"):
-            folder = f"{self.path}/data/{name}"
-            for part in self._unused_parts(folder):
-                if name in self._written:
-                    self._written[name].remove(part)
-                else:
-                    remaining.append(f"{folder}/{part}".rstrip("/"))
-        adopted = self.notes.get("adopted")
-        if adopted and adopted not in self._files.folders and filesystem.exists(self.spark, adopted):
-            remaining.append(adopted)
-        return remaining
-
-    def _unused_parts(self, folder: str) -> list[str]:
-        """The subfolders that the table does not use, or the empty name if it uses nothing of the folder."""
-        used = {path.removeprefix(folder).lstrip("/") for path in self._files.folders if path.startswith(folder)}
-        if not used:
+        for name, below in self._unused():
+            path = f"{self.path}/data/{name}/{below}".rstrip("/")
+            if name in self._written and (among is None or path in among):
+                self._written[name].remove(below)
+            else:
+                remaining.append(path)
+        if (adopted := self.notes.get("adopted")) and filesystem.exists(self.spark, adopted):
+            remaining += (f"{adopted}/{below}" for below in self._unused_below(adopted, self._files.paths))
+        return [path.rstrip("/") for path in remaining]
+
+    def _unused(self) -> list[tuple[str, str]]:
+        """The names of written folders, each with an unused path below it; the empty one if it is unused as a whole."""
+        self.refresh()
+        data, used = f"{self.path}/data", defaultdict(list)
+        for part in self._files.paths:
+            used[part.removeprefix(f"{data}/").partition("/")[0]].append(part)
+        names = filesystem.list_names(self.spark, data)
+        return [(name, below) for name in names for below in self._unused_below(f"{data}/{name}", used[name])]
+
+    def _unused_below(self, folder: str, used: Sequence[str]) -> list[str]:
+        if folder in used:
+            return []
+        if not (inside := [part for part in used if part.startswith(f"{folder}/")]):
             return [""]
-        return [] if "" in used else [name for name in filesystem.list_names(self.spark, folder) if name not in used]
-
-    def _scan(self, folders: list[str]) -> DataFrame:
-        if not self.exists():
-            raise TableNotFound(self.path)
-        return self.spark.read.schema(self._files.schema).parquet(*folders)
+        names = filesystem.list_names(self.spark, folder)
+        return [f"{name}/{below}" for name in names for below in self._unused_below(f"{folder}/{name}", inside)]
 
     def _folders_of(self, months: Collection[date]) -> list[str]:
-        if not self.dated_by or any(f"/{_MONTH}=" not in folder for folder in self._files.folders):
+        if not self.dated_by or any(f"/{_MONTH}=" not in folder for folder in self._files.paths):
             raise ValueError(f"{self.path} is not laid out by date")
-        endings = tuple({f"/{_MONTH}={month.replace(day=1)}" for month in months})
-        return [folder for folder in self._files.folders if folder.endswith(endings)]
+        marks = {f"/{_MONTH}={month.replace(day=1)}" for month in months}
+        return [part for part in self._files.paths if any(mark in part for mark in marks)]
 
     def _next_version_file(self) -> str:
         return f"{self.path}/versions/{self._version + 1:012d}.json"
@@ -189,26 +261,14 @@ class Table:
         self._written[folder.name] = folder
         return folder.path
 
-    def _write(self, rows: DataFrame) -> Files:
-        folder = self._new_folder()
-        if not self.dated_by:
-            rows.write.parquet(folder)
-            return Files(rows.schema, [folder])
-        # Rebalancing gathers each day into few files, and splits a day that is too large for one task.
-        stamp = F.col(self.dated_by)
-        by_day = rows.withColumn("_day", day_of(stamp)).hint("rebalance", "_day").drop("_day")
-        in_order = by_day.withColumn(_MONTH, month_of(stamp)).sortWithinPartitions(_MONTH, stamp)
-        in_order.write.partitionBy(_MONTH).parquet(folder)
-        return Files(rows.schema, [f"{folder}/{name}" for name in filesystem.list_names(self.spark, folder)])
-
     def _publish(self, rows: DataFrame | Files, kept: list[str], notes: dict[str, Any]) -> DataFrame:
         earlier = self._files.schema if kept else StructType()
         schema = _widen(earlier, rows.schema)
-        added = rows if isinstance(rows, Files) else self._write(rows)
-        contents = Files(schema, kept + added.folders)
+        added = rows if isinstance(rows, Files) else self.write(rows)
+        contents = Files(schema, kept + added.paths)
         entry = {
             "version": self._version + 1,
-            "folders": [folder.removeprefix(f"{self.path}/") for folder in contents.folders],
+            "folders": [folder.removeprefix(f"{self.path}/") for folder in contents.paths],
             "notes": self.notes | notes,
             "dated_by": self.dated_by,
             "schema": schema.jsonValue(),
@@ -218,47 +278,12 @@ class Table:
         except FileExistsError as error:
             raise ConcurrentChange(self.path) from error
         self._version, self._files, self.notes = entry["version"], contents, entry["notes"]
-        return self._scan(added.folders)
+        return self.read_parts(added.paths)
 
 
-class Warehouse:
-    """A folder of layers, each a folder of tables. A layer comes into being with its first table."""
-
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
-        self._tables: dict[str, Table] = {}
-
-    @classmethod
-    def temporary(cls, spark: SparkSession) -> "Warehouse":
-        """An empty warehouse in the shared scratch folder, which lasts as long as the application."""
-        return cls(spark, scratch.new_folder(spark, "warehouse"))
-
-    def path(self, name: str) -> str:
-        """The folder of ``layer.table``."""
-        return f"{self.root}/{name.replace('.', '/')}"
-
-    def new_folder(self, name: str) -> str:
-        """An unused folder below that of ``layer.name``, for output that is files rather than a table."""
-        return f"{self.path(name)}/{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
-
-    def table(self, name: str, dated_by: str | None = None) -> Table:
-        """The table ``layer.table``, whether or not it exists yet."""
-        if name not in self._tables:
-            self._tables[name] = Table(self.spark, self.path(name), dated_by)
-        return self._tables[name]
-
-    def table_names(self) -> list[str]:
-        """The ``layer.table`` names of all tables that exist."""
-        layers = filesystem.list_names(self.spark, self.root)
-        names = (f"{layer}.{name}" for layer in layers for name in filesystem.list_names(self.spark, self.path(layer)))
-        return [name for name in names if Table(self.spark, self.path(name)).exists()]
-
-    def sql(self, statement: str) -> DataFrame:
-        """Run Spark SQL in which each ``layer.table``, as it stands now, is the temporary view ``layer_table``."""
-        for name in self.table_names():
-            Table(self.spark, self.path(name)).read().createOrReplaceTempView(f"`{name.replace('.', '_')}`")
-        return self.spark.sql(statement)
+def with_file(stored: DataFrame) -> DataFrame:
+    """Add to rows that come straight from a table the column ``FILE``, for ``Table.files_of``."""
+    return stored.withColumn(FILE, F.col("_metadata.file_path"))
 
 
 def _widen(schema: StructType, other: StructType) -> StructType:

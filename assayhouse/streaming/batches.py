@@ -1,12 +1,13 @@
 """Running a function on each micro-batch of a stream."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from assayhouse.storage.clustering import BUCKET_BYTES, Clustering
 from assayhouse.storage.scratch import scratch_scope
 from assayhouse.storage.tables import Table
 
@@ -16,12 +17,14 @@ class StreamSettings:
     """Where a stream records its progress, and how often it looks for new data.
 
     Without an ``interval`` it works off what has arrived and then stops. Every batch adds a folder to the
-    tables it writes, so the small ones are merged after every ``compact_every`` batches.
+    tables it writes, so the small ones are merged after every ``compact_every`` batches. A table that batches
+    look keys up in is kept in buckets of about ``bucket_bytes`` instead.
     """
 
     checkpoint: str
     interval: timedelta | None = None
     compact_every: int = 100
+    bucket_bytes: int = BUCKET_BYTES
 
 
 def progress_of(table: Table, interval: timedelta | None = None) -> StreamSettings:
@@ -35,21 +38,29 @@ def for_each_batch(
     tables: Sequence[Table],
     settings: StreamSettings,
     output_mode: str = "append",
-    lookups: Sequence[Table | None] = (),
+    clustered: Mapping[Table, Clustering] | None = None,
 ) -> StreamingQuery:
-    """Start a stream that writes the ``tables`` and reads the ``lookups``.
+    """Start a stream that writes the ``tables`` and the ``clustered`` ones.
 
-    Each batch sees the current state of both, and leaves no scratch data behind.
+    Each batch sees their current state, and leaves no scratch data behind. Files that the stream has replaced are
+    removed a whole ``compact_every`` period later, which gives their readers time to finish.
     """
+    outdated: dict[Table, set[str]] = {}
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        for table in filter(None, [*tables, *lookups]):
+        for table in tables:
             table.refresh()
+        for table, clustering in (clustered or {}).items():
+            table.refresh()
+            clustering.maintain(table)
         with scratch_scope():
             handle(batch)
         if (batch_id + 1) % settings.compact_every == 0:
             for table in tables:
                 table.compact()
+            for table in [*tables, *(clustered or {})]:
+                table.discard_superseded(among=outdated.get(table, ()))
+                outdated[table] = set(table.superseded())
 
     writer = stream.writeStream.outputMode(output_mode).foreachBatch(run)
     writer = writer.option("checkpointLocation", settings.checkpoint)

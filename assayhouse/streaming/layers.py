@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from assayhouse.operators.csv_records import data_records
 from assayhouse.operators.dedup import keep_first
-from assayhouse.operators.joins import narrow_to
+from assayhouse.operators.merge import stored_matches, upsert_clustered
 from assayhouse.plans.layers.bronze import CUSTOMER_FIELDS
 from assayhouse.plans.layers.silver import (
     SILVER_SCHEMA,
@@ -15,8 +16,8 @@ from assayhouse.plans.layers.silver import (
     insert_if_absent,
     set_aside_nulls,
 )
-from assayhouse.plans.privacy.suppression import without_suppressed
 from assayhouse.sources import landing
+from assayhouse.storage.clustering import Clustering
 from assayhouse.storage.scratch import materialize
 from assayhouse.storage.tables import Table
 from assayhouse.streaming.batches import StreamSettings, for_each_batch
@@ -26,48 +27,44 @@ LANDED_SCHEMA = """
 
 
 def ingest_landed_files(
-    folder: str,
-    bronze: Table,
-    settings: StreamSettings,
-    files_per_batch: int | None = None,
-    suppression: Table | None = None,
+    folder: str, bronze: Table, settings: StreamSettings, files_per_batch: int | None = None
 ) -> StreamingQuery:
-    """Append the records of CSV files as they land: the first per email ever seen, and all without an email.
+    """Append the records of CSV files as they land: the first per email, and all without an email.
 
-    Subjects on the ``suppression`` list are left out.
+    First means by landing time and file id. Spark may pick files up in another order, so a record from an earlier
+    file takes the place of a stored one from a later file.
     """
     bronze.create(LANDED_SCHEMA)
-
-    def with_identity(rows: DataFrame) -> DataFrame:
-        """A record is known by its email, and one without an email by its place in its file."""
-        place = F.when(F.col("email").isNull(), F.struct("path", "position"))
-        return rows.withColumn("identity", F.struct("email", place.alias("place")))
+    columns = StructType.fromDDL(LANDED_SCHEMA).names
+    order = ["ingestion_timestamp", "file_id", "path", "position"]
+    # A record is known by its email, and one without an email by its place in its file.
+    identity = F.struct("email", F.when(F.col("email").isNull(), F.struct("path", "position")).alias("place"))
+    clustering = Clustering("identity", identity, settings.bucket_bytes)
 
     def ingest(batch: DataFrame) -> None:
         records = data_records(landing.records_of_lines(batch, folder, CUSTOMER_FIELDS), CUSTOMER_FIELDS)
-        first = keep_first(records, "email", ["landed_at", "file_id", "path", "position"])
-        new = with_identity(without_suppressed(first, "email", "position", suppression))
-        stored = bronze.read()
+        stamped = records.withColumnRenamed("landed_at", "ingestion_timestamp").select(*columns)
+        first = keep_first(stamped, "email", order)
         if bronze.has_files():
-            new = materialize(new)
-            new = new.join(narrow_to(with_identity(stored), new, ["identity"]), "identity", "left_anti")
-        bronze.append(new.withColumnRenamed("landed_at", "ingestion_timestamp").select(*stored.columns))
+            first = materialize(first)
+            stored = stored_matches(bronze, first, clustering)
+            rivals = stored.select(identity.alias("rival"), F.struct(*order).alias("rank"))
+            is_beaten = (F.col("rival") == identity) & (F.col("rank") <= F.struct(*order))
+            first = materialize(first.join(rivals, is_beaten, "left_anti"))
+        upsert_clustered(bronze, first, clustering)
 
     lines = landing.stream_lines(bronze.spark, folder, files_per_batch)
-    return for_each_batch(lines, ingest, [bronze], settings, lookups=[suppression])
+    return for_each_batch(lines, ingest, [], settings, clustered={bronze: clustering})
 
 
-def insert_customers(
-    feed: DataFrame, silver: Table, quarantine: Table, settings: StreamSettings, suppression: Table | None = None
-) -> StreamingQuery:
+def insert_customers(feed: DataFrame, silver: Table, quarantine: Table, settings: StreamSettings) -> StreamingQuery:
     """Insert new customers as their records arrive. A record with a null name or email is quarantined."""
     silver.create(SILVER_SCHEMA)
+    by_email, by_id = (Clustering(key, F.col(key), settings.bucket_bytes) for key in ("customer_email", "record_id"))
 
     def insert(records: DataFrame) -> None:
-        allowed = without_suppressed(records, "email", "record_id", suppression)
-        usable = set_aside_nulls(allowed, quarantine, "record_id")
-        customers = first_per_email(as_customers(usable, "record_id", F.col("received_at")))
-        insert_if_absent(customers, silver, micro_batch=True)
+        usable = set_aside_nulls(records, quarantine, "record_id", by_id)
+        insert_if_absent(first_per_email(as_customers(usable, "record_id", F.col("received_at"))), silver, by_email)
 
     records = feed.select("record_id", "load_id", "received_at", *CUSTOMER_FIELDS)
-    return for_each_batch(records, insert, [silver, quarantine], settings, lookups=[suppression])
+    return for_each_batch(records, insert, [], settings, clustered={silver: by_email, quarantine: by_id})

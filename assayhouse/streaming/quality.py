@@ -10,9 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from assayhouse import policy
 from assayhouse.functions.times import from_epoch, slot_of
-from assayhouse.operators.merge import upsert
+from assayhouse.operators.merge import upsert, upsert_clustered
 from assayhouse.plans.quality.checks import count_nulls, rate_nulls
 from assayhouse.plans.quality.runs import RUN_ORDER, checked_runs
+from assayhouse.storage.clustering import Clustering
 from assayhouse.storage.scratch import materialize
 from assayhouse.storage.tables import Table
 from assayhouse.streaming.batches import StreamSettings, for_each_batch
@@ -51,8 +52,9 @@ def track_dataset_status(runs: DataFrame, status: Table, settings: StreamSetting
         F.count_if("failed").alias("failing_runs"),
     )
     status.create(current.schema)
+    by_dataset = Clustering("dataset", F.col("dataset"), settings.bucket_bytes)
 
     def store(changed: DataFrame) -> None:
-        upsert(status, materialize(changed, status.spark), ["dataset"])
+        upsert_clustered(status, materialize(changed, status.spark), by_dataset)
 
-    return for_each_batch(current, store, [status], settings, "update")
+    return for_each_batch(current, store, [], settings, "update", clustered={status: by_dataset})

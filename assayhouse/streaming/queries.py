@@ -8,19 +8,19 @@ from pyspark.sql import DataFrame, SparkSession
 from assayhouse.plans.audit.retention import ARCHIVE_TABLE
 from assayhouse.plans.layers.bronze import LANDED_TABLE
 from assayhouse.plans.layers.silver import FEED_QUARANTINE_TABLE, SILVER_TABLE
-from assayhouse.plans.privacy.suppression import SUPPRESSION_TABLE
 from assayhouse.sources.inputs import input_path, landing_folder, stream_input
-from assayhouse.storage.tables import Warehouse
+from assayhouse.storage.warehouse import Warehouse
 from assayhouse.streaming import layers, quality, security
 from assayhouse.streaming.batches import progress_of
 
 
-def stream_bronze_ingest(spark: SparkSession, folder: str, warehouse: Warehouse | None = None) -> DataFrame:
+def stream_bronze_ingest(
+    spark: SparkSession, folder: str, warehouse: Warehouse | None = None, files_per_batch: int | None = None
+) -> DataFrame:
     """Bronze after the CSV files have been ingested as they landed, the first record per email winning."""
     warehouse = warehouse or Warehouse.temporary(spark)
-    bronze, suppression = warehouse.table(LANDED_TABLE), warehouse.table(SUPPRESSION_TABLE)
-    source = landing_folder(warehouse, folder)
-    layers.ingest_landed_files(source, bronze, progress_of(bronze), suppression=suppression).awaitTermination()
+    bronze, source = warehouse.table(LANDED_TABLE), landing_folder(warehouse, folder)
+    layers.ingest_landed_files(source, bronze, progress_of(bronze), files_per_batch).awaitTermination()
     return bronze.read().drop("path")
 
 
@@ -28,9 +28,9 @@ def stream_silver_insert(spark: SparkSession, folder: str, warehouse: Warehouse
     """Silver after new customers have been inserted as their source records arrived."""
     warehouse = warehouse or Warehouse.temporary(spark)
     silver = warehouse.table(SILVER_TABLE).adopt(input_path(folder, "customers_clean"))
-    quarantine, suppression = warehouse.table(FEED_QUARANTINE_TABLE), warehouse.table(SUPPRESSION_TABLE)
+    quarantine = warehouse.table(FEED_QUARANTINE_TABLE)
     feed = stream_input(spark, folder, "customer_feed")
-    layers.insert_customers(feed, silver, quarantine, progress_of(silver), suppression).awaitTermination()
+    layers.insert_customers(feed, silver, quarantine, progress_of(silver)).awaitTermination()
     return silver.read()
 
 

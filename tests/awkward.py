@@ -42,6 +42,7 @@ def awkward_tables(seed):
         "audit_log": _audit_log(draw),
         "log_lines": lines,
         "log_manifest": _manifest(draw, lines),
+        "log_seals": _seals(lines),
     }
     for rows in tables.values():
         draw.shuffle(rows)
@@ -271,3 +272,18 @@ def _manifest(draw, lines):
 
     sealed = [(line_id, draw.time(), digest(line)) for line_id, _, _, line in lines if draw.random() < 0.9]
     return [*sealed, (9999, NOW, digest("removed"))]
+
+
+def _seals(lines):
+    """Chains of one line each, of which some are rightly sealed, and longer ones whose seals are all wrong."""
+
+    def digest(text):
+        return hashlib.sha256(text.encode()).hexdigest()
+
+    seals = []
+    for line_id, _, received_at, line in lines:
+        if line_id in range(10, 20) or line_id == 70:
+            day_digest = digest(digest(digest(f"{line_id}" if line is None else f"{line_id}:{line}")))
+            seals.append((received_at.date(), line_id, 1, day_digest, digest(day_digest * (line_id % 3 or 1))))
+    seals += [(*seals[0][:3], "second", "second"), (NOW.date(), 9999, 1, "no lines", "no lines")]
+    return [(seal_id, *seal) for seal_id, seal in enumerate(seals)]

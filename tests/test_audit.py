@@ -10,7 +10,7 @@ import pytest
 
 from assayhouse.functions.times import EPOCH
 from assayhouse.plans import REPORT_TIME as NOW
-from assayhouse.plans.audit import activity, integrity, migrations, parsing, queries, reports, retention, search
+from assayhouse.plans.audit import activity, exports, integrity, migrations, parsing, queries, reports, retention, search
 from assayhouse.sources.inputs import read_input
 from tests.support import bag, frame, input_rows, local_files, rows_of, run_sql, stop_before_publishing, write_inputs
 
@@ -60,6 +60,7 @@ def test_no_damaged_line_stops_the_job_or_slips_through(spark, tmp_path):
         "iam": [
             *(iam % f", {extra}" for extra in extras),
             *(form % (iam % "") for form in ("%s", "%s junk", "[%s]", " %s\n", "%s}", "%.40s")),
+            *((iam % "") + tail for tail in (',"x":1', f',"entry":{iam % ""}', ",0]")),
             *((iam % "").replace(*change) for change in changes),
             "null",
         ],
@@ -135,19 +136,19 @@ def test_a_hit_meets_all_the_filters_given(spark, awkward_inputs, criteria, cond
 def test_an_export_can_be_verified_without_spark_and_tampering_shows(spark, awkward_inputs, tmp_path):
     hits = search.search(read_input(spark, awkward_inputs, "audit_log"), search.AuditFilter(user_ids=[1]))
     original, tampered = tmp_path / "original", tmp_path / "tampered"
-    search.export_hits(hits, str(original))
+    exports.export_hits(hits, str(original))
     manifest = [json.loads(line) for file in original.glob("manifest/*.json") for line in file.read_text().splitlines()]
     assert sum(entry["rows"] for entry in manifest) == hits.count()
     assert {entry["file"]: entry["sha256"] for entry in manifest} == {
         file.name: hashlib.sha256(file.read_bytes()).hexdigest() for file in original.glob("hits/*.json")
     }
-    assert rows_of(search.verify_export(spark, str(original))) == []
+    assert rows_of(exports.verify_export(spark, str(original))) == []
 
     for file in original.glob("*/*.json"):
         copy = tampered / file.relative_to(original)
         copy.parent.mkdir(parents=True, exist_ok=True)
         copy.write_text(file.read_text().replace("denied", "allowed", 1))
-    assert set(rows_of(search.verify_export(spark, str(tampered)))) == {(entry["file"],) for entry in manifest}
+    assert set(rows_of(exports.verify_export(spark, str(tampered)))) == {(entry["file"],) for entry in manifest}
 
 
 def test_audit_review_sample(spark, inputs):
@@ -208,3 +209,42 @@ def test_a_migration_is_logged_only_by_an_allowed_request_in_the_week_before(spa
     traced = migrations.trace_migrations(frame(spark, "dataset_runs", runs), frame(spark, "audit_log", log * 2))
     found = rows_of(traced, "run_id", "changed_columns", "ddl_request_id", "logged")
     assert sorted(found) == [(1, 2, 0, True), (2, 1, 0, False)]
+
+
+def test_audit_central_search(spark, warehouse, inputs):
+    logins = {row["principal_id"]: row["login"] for row in input_rows(inputs, "iam_principals")}
+    details = ("role", "dataset", "action", "outcome", "source_ip")
+    stored = {
+        ("audit_log", row["request_id"], row["ts"], logins.get(row["user_id"]), *map(row.get, details))
+        + (str(row["request_id"]),)
+        for row in input_rows(inputs, "audit_log")
+    }
+    for row in input_rows(inputs, "log_lines"):
+        if fields := parse_by_hand(row["source"], row["line"]):
+            stored.add((row["source"], row["line_id"], *fields[:5], None, *fields[5:]))
+    case = queries.CUSTOMER_DIMENSION_CASE
+    expected = [row for row in stored if case.since <= row[2] < case.until and row[5] in case.datasets]
+    assert expected and bag(rows_of(queries.audit_central_search(spark, inputs, warehouse=warehouse))) == bag(expected)
+
+    store = warehouse.table("audit.combined_log")
+    october = search.search_stored(store, search.AuditFilter(datetime(2024, 10, 1), datetime(2024, 10, 20)))
+    assert store.read().count() == len(stored) and all("=2024-10-01/" in file for file in october.inputFiles())
+
+
+def test_monthly_exports_are_verified_one_by_one(spark, tmp_path):
+    times = [datetime(2024, month, 1) for month in (1, 1, 2, 2, 3, 4, 5)]
+    log = frame(spark, "audit_log", [(number, ts, ts, 1, "", None, "read") for number, ts in enumerate(times)] * 2)
+    files, proofs = tmp_path / "files", tmp_path / "proofs"
+    exports.export_by_month(log, str(files), str(proofs))
+    # The damage is made up for the test.
+    changes = [lambda data: data.partition(b"\n")[2], lambda data: data.replace(b'""', b"\xff"), lambda data: data * 2]
+    for month, change in enumerate([*changes, lambda data: b""], start=1):
+        [file] = files.glob(f"month=2024-0{month}-01/*.json")
+        file.write_bytes(change(file.read_bytes()))
+    assert [row[1:] for row in sorted(rows_of(exports.verify_months(spark, str(files), str(proofs))))] == [
+        (2, 1, "rows_missing"),
+        (2, 2, "changed"),
+        (1, 2, "rows_added"),
+        (1, 0, "rows_missing"),
+        (1, 1, "intact"),
+    ]

@@ -1,5 +1,7 @@
 """The command line, from landed files to the database."""
 
+import shutil
+
 import pytest
 
 from assayhouse.cli import main
@@ -20,8 +22,16 @@ def test_a_platforms_week(spark, tmp_path, capsys, monkeypatch):
     assert run("bronze", source, warehouse) == ["bronze: 2 rows inserted"]
     assert run("silver", warehouse) == ["silver: 2 rows inserted"]
 
-    inputs = write_inputs(tmp_path / "inputs", subject_requests=[(1, "gone@x.io", "erase", NOW)])
-    assert [line.split(":")[0] for line in run("erase", inputs, warehouse)] == ["still to be disposed of"] * 2
+    requests = [(1, "gone@x.io", "erase", NOW), (2, "gone@x.io", "export", NOW)]
+    inputs = write_inputs(tmp_path / "inputs", subject_requests=requests)
+    assert run("export", inputs, warehouse)[0].startswith("2 rows exported to")
+    with pytest.raises(SystemExit, match="incomplete") as refusal:
+        run("erase", inputs, warehouse)
+    assert set(str(refusal.value).splitlines()[1:]) <= set(superseded := run("superseded", warehouse))
+    for folder in superseded:
+        shutil.rmtree(folder.removeprefix("file:"))
+    assert run("erase", inputs, warehouse) == ["the erasure is complete"]
+    assert "incomplete" not in str(run("sql", warehouse, "SELECT state FROM governance_erasure_report"))
     write_files(source, {"web_2.csv": "email,name\nb@x.io,B\n"})
     assert run("load", source, warehouse) == ["bronze: 2 rows inserted", "silver: 1 rows inserted"]
     assert run("gold", warehouse) == ["gold: 1 rows"]
@@ -51,7 +61,8 @@ def test_an_erased_subject_leaves_every_table_and_no_landed_file_brings_them_bac
     for query in ("dq_gate", "customer_name_history"):
         main(["query", query, inputs, "--warehouse", warehouse.root])
     main(["ingest", source, warehouse.root])
-    main(["erase", inputs, warehouse.root])
+    with pytest.raises(SystemExit, match="incomplete"):
+        main(["erase", inputs, warehouse.root])
     write_files(source, {"web_2.csv": "name,email\nG,GONE@x.io\n"})
     main(["ingest", source, warehouse.root])
 
@@ -86,6 +97,22 @@ def test_a_purge_reaches_the_central_log(spark, warehouse, tmp_path, capsys):
     assert rows_of(warehouse.sql("SELECT line_id FROM audit_central_log")) == [(2025,)]
 
 
+def test_searches_and_log_exports_can_be_verified_later(spark, warehouse, tmp_path, capsys):
+    log = [(number, NOW, NOW, 1, None, "d", action) for number, action in enumerate(["read", "export"])]
+    inputs = write_inputs(tmp_path / "inputs", audit_log=log, iam_principals=[(1, "ann")])
+    hits, files, proofs = (str(tmp_path / name) for name in ("case", "files", "proofs"))
+    main(["query", "audit_central_search", inputs, "--warehouse", warehouse.root])
+    main(["search", warehouse.root, hits, "--since", "2025-01-01", "--user-names", "ann", "--actions", "export"])
+    main(["export-log", inputs, files, proofs])
+    main(["verify-log", files, proofs])
+    assert capsys.readouterr().out.endswith("1 hits\nintact\nintact\n")
+
+    write_files(tmp_path, {"case/hits/more.json": "{}", "files/month=2025-04-01/more.json": "{}"})
+    for command, finding in ((["verify-search", hits], "more.json"), (["verify-log", files, proofs], "rows_added")):
+        with pytest.raises(SystemExit, match=finding):
+            main(command)
+
+
 def test_a_query_runs_at_the_given_time(spark, tmp_path):
     inputs = write_inputs(tmp_path / "inputs", subject_requests=[(1, "a@x.io", "export", NOW)])
     for now, state in (("2025-05-01", "in_time"), ("2025-05-01T00:00:01", "breached")):

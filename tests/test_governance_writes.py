@@ -13,22 +13,37 @@ from tests.support import bag, frame, reopened, rows_of, stop_before_publishing
 EARLIER = NOW - timedelta(days=10)
 
 
+def numbered(spark, records):
+    return frame(spark, "day int, name string, email string, id int", [(*each, at) for at, each in enumerate(records)])
+
+
 def test_the_gate_publishes_at_exactly_the_pass_rate_and_only_once(spark, warehouse):
     good, bad = ("A", "a@x.io"), (None, "a@x.io")
     records = [(1, *bad), *[(1, *good)] * 199, (2, *bad), *[(2, *good)] * 198]
-    rows = frame(spark, "day int, name string, email string", records)
+    rows = numbered(spark, records)
     names = ("governance.status", "published.customers")
     status, published = map(warehouse.table, names)
     with stop_before_publishing(published):
-        run_gate(rows, "day", customer_rules(), status, published)
+        run_gate(rows, "day", "id", customer_rules(), status, published)
     assert status.read().count() == 2
 
     for _ in range(2):
         status, published = map(reopened(warehouse).table, names)
-        report = run_gate(rows, "day", customer_rules(), status, published)
+        report = run_gate(rows, "day", "id", customer_rules(), status, published)
         verdicts = sorted(rows_of(report, "day", "status", "published_rows"))
         assert verdicts == [(1, "published", 199), (2, "DQ-failed", 0)]
-    assert bag(rows_of(published.read())) == {(1, *good): 199}
+    assert bag(rows_of(published.read().drop("id"))) == {(1, *good): 199}
+
+
+def test_late_records_are_published_once_and_can_turn_a_verdict_either_way(spark, warehouse):
+    good, bad = ("A", "a@x.io"), (None, "a@x.io")
+    early = [*[(1, *good)] * 10, (2, *good), (3, *bad)]
+    late = [*[(1, *good)] * 5, (2, *bad), *[(3, *good)] * 199]
+    for records in (early, early + late, early + late):
+        status, published = map(reopened(warehouse).table, ("governance.status", "published.customers"))
+        report = run_gate(numbered(spark, records), "day", "id", customer_rules(), status, published)
+    verdicts = sorted(rows_of(report, "day", "records", "status", "published_rows"))
+    assert verdicts == [(1, 15, "published", 15), (2, 2, "DQ-failed", 0), (3, 200, "published", 199)]
 
 
 def test_tagging_keeps_other_columns_and_notifies_once(spark, warehouse):

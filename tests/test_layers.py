@@ -9,6 +9,7 @@ from assayhouse.plans import expected_sql
 from assayhouse.plans.layers import queries
 from assayhouse.plans.layers.bronze import BRONZE_TABLE, SEED_CUSTOMERS, load_bronze, refresh_per_export
 from assayhouse.plans.layers.end_to_end import load_files, load_governed, replay_exports
+from assayhouse.plans.layers.profiles import PROFILE_TABLE, merge_profiles
 from assayhouse.plans.layers.silver import (
     FEED_QUARANTINE_TABLE,
     QUARANTINE_TABLE,
@@ -122,6 +123,30 @@ def test_a_restart_between_the_stages_does_not_reload_bronze(warehouse, silver,
     assert load_files(export("B,b@x.io\nC,c@x.io"), restarted, TUESDAY) == (2, 1)
 
 
+def test_a_finished_load_that_is_called_again_takes_the_files_landed_since(warehouse, silver, tmp_path):
+    folder = write_files(tmp_path / "landing", {"c_1.csv": "name,email\nA,a@x.io"})
+    assert load_files(folder, warehouse, MONDAY) == (1, 1)
+    write_files(folder, {"c_2.csv": "name,email\nB,b@x.io"})
+    assert load_files(folder, warehouse, MONDAY) == (2, 1)
+    assert customers(silver) == [(1, "a", "a@x.io"), (3, "b", "b@x.io")]
+
+
+def test_large_exports_are_published_before_the_next_is_written_and_then_freed(spark, bronze):
+    feed = feed_of(spark, [(1, "A", "a"), (2, "B", "b"), (1, "A", "a"), (3, "C", "c"), (3, "D", None)])
+    assert refresh_per_export(feed, bronze, records_per_pass=3) == {1: 1, 2: 1, 3: 2}
+    assert sorted(rows_of(bronze.read_all_written(), "id", "name")) == [(4, "C"), (5, "D")]
+
+
+def test_profiles_resume_and_take_in_late_records_and_new_customers(spark, warehouse, awkward_inputs):
+    feed, silver = (read_input(spark, awkward_inputs, name) for name in ("customer_feed", "customers_clean"))
+    with stop_before_publishing(warehouse.table(PROFILE_TABLE), after=3):
+        early = feed.where("load_id != 4 OR record_id % 2 = 0")
+        merge_profiles(silver.where("customer_key % 2 = 0"), early, warehouse.table(PROFILE_TABLE))
+    merge_profiles(silver, feed, gold := reopened(warehouse).table(PROFILE_TABLE))
+    columns, expected = run_sql(awkward_inputs, expected_sql(queries.gold_customer_profile))
+    assert bag(rows_of(gold.read(), *columns)) == bag(expected)
+
+
 def test_a_refresh_resumes_with_the_first_unfinished_export(spark, warehouse, bronze):
     feed = feed_of(spark, [(1, "A", "a"), (1, "A", "a"), (2, "B", "b"), (3, "C", None), (3, "D", None)])
     with stop_before_publishing(bronze, after=2):
@@ -179,3 +204,10 @@ def test_a_governed_load_records_verdicts_first_and_remembers_erased_subjects(sp
     assert sorted(rows_of(restarted.table(SILVER_TABLE).read(), "customer_name", "load_id")) == [("a", 1), ("c", 3)]
     assert rows_of(restarted.table(FEED_QUARANTINE_TABLE).read(), "record_id", "reason") == [(1, "invalid_name")]
     assert restarted.table(STATUS_TABLE).read().count() == 3
+
+
+def test_late_records_of_a_governed_load_wait_for_a_new_verdict(spark, warehouse, silver):
+    early, requests = [(1, "A", "a@x.io"), (2, "B", "b@x.io")], frame(spark, "subject_requests", [])
+    late = [(1, "C", "c@x.io"), (2, "D", "d@x.io"), (2, "E", "malformed")]
+    assert [load_governed(feed_of(spark, records), requests, warehouse) for records in (early, early + late)] == [2, 1]
+    assert [name for _, name, _ in customers(silver)] == ["a", "b", "c"]

@@ -1,9 +1,11 @@
 """Tokens, anonymization, exports and erasure. All people here are made up."""
 
+import bz2
 import gzip
 import hmac
 import json
 import os
+import zlib
 from datetime import datetime
 from pathlib import Path
 
@@ -13,7 +15,7 @@ from pyspark.sql import functions as F
 
 from assayhouse.plans import REPORT_TIME as NOW
 from assayhouse.plans.layers.silver import load_silver
-from assayhouse.plans.privacy import erasure, minimization, queries, subjects
+from assayhouse.plans.privacy import casework, erasure, minimization, queries, subjects
 from assayhouse.plans.privacy.personal_tables import BRONZE, PERSONAL_TABLES, SILVER
 from tests.support import bag, frame, input_rows, local_files, reopened, rows_of, stop_before_publishing, write_files
 
@@ -86,12 +88,13 @@ class Platform:
     def __init__(self, warehouse):
         self.spark, self.root = warehouse.spark, Path(warehouse.root)
         self.bronze, self.silver = warehouse.table("bronze.raw"), warehouse.table("silver.clean")
-        self.suppression, self.report = warehouse.table("governance.list"), warehouse.table("governance.report")
+        self.suppression, self.report = warehouse.suppression, warehouse.table("governance.report")
 
     def fill(self):
         raw = [(1, "A", "a@x.io"), (2, "G", "Gone@x.io "), (3, "G", "gone@x.io")]
-        self.bronze.replace(frame(self.spark, "customers_raw", raw))
-        self.silver.replace(frame(self.spark, "customers_clean", [(1, 1, "a", "a@x.io"), (2, 2, "g", "gone@x.io")]))
+        self.bronze.replace(frame(self.spark, "customers_raw", raw).coalesce(1))
+        clean = [(1, 1, "a", "a@x.io"), (2, 2, "g", "gone@x.io")]
+        self.silver.replace(frame(self.spark, "customers_clean", clean).coalesce(1))
         return self
 
     def erase(self):
@@ -111,10 +114,10 @@ def test_erasure_leaves_no_copy_and_the_subject_cannot_come_back_or_pass_on_a_ke
     platform = Platform(warehouse).fill()
     assert [platform.erase(), platform.erase()] == [[], []]
     assert platform.folders_that_mention("gone@") == set()
-    assert sorted(rows_of(platform.report.read())) == DELETED
+    assert sorted(rows_of(platform.report.read())) == [(*entry, "complete") for entry in DELETED]
 
     platform.bronze.replace(frame(spark, "customers_raw", [(4, "G", "gone@x.io"), (5, "N", "new@x.io")]))
-    load_silver(platform.bronze, platform.silver, NOW, suppression=platform.suppression)
+    load_silver(platform.bronze, platform.silver, NOW)
     assert dict(rows_of(platform.silver.read(), "customer_key", "customer_email")) == {1: "a@x.io", 3: "new@x.io"}
 
 
@@ -126,19 +129,46 @@ def test_a_restarted_erasure_finishes_and_names_the_copies_it_may_not_remove(war
     still_stored = {Path(folder.removeprefix("file:")) for folder in restarted.erase()}
     assert rows_of(restarted.bronze.read(), "email") == [("a@x.io",)]
     assert rows_of(restarted.silver.read(), "customer_email") == [("a@x.io",)]
-    assert sorted(rows_of(restarted.report.read())) == DELETED
+    assert sorted(rows_of(restarted.report.read().drop("state"))) == DELETED
+    states = set(rows_of(restarted.report.read(), "source_table", "state"))
+    assert states == {("customers_raw", "complete"), ("customers_clean", "incomplete")}
     [with_erased_rows] = restarted.folders_that_mention("gone@")
     [never_published] = still_stored - {with_erased_rows}
     assert with_erased_rows in still_stored
     assert never_published not in {file.parent for file in local_files(restarted.silver.read())}
 
 
-def test_a_compressed_file_is_read_and_rewritten_compressed(spark, tmp_path):
+def test_only_the_files_with_a_match_are_rewritten_and_adopted_ones_are_left_alone(spark, warehouse, tmp_path):
+    rows = spark.range(0, 40, 1, 4).selectExpr("id", "'N' AS name", "if(id = 15, 'gone', id || '') || '@x.io' AS email")
+    rows.withColumn("ingestion_timestamp", F.lit(None).cast("timestamp_ntz")).write.parquet(str(tmp_path / "an input"))
+    platform = Platform(warehouse)
+    before = set(local_files(platform.bronze.adopt(str(tmp_path / "an input")).read()))
+    platform.silver.replace(frame(spark, "customers_clean", []))
+    [reported] = platform.erase()
+    assert before - set(local_files(platform.bronze.read())) == {Path(reported.removeprefix("file:"))}
+    assert platform.bronze.read().count() == 39 and all(file.exists() for file in before)
+
+
+def test_a_stopped_run_of_requests_loses_no_export_and_a_later_export_is_empty(spark, warehouse):
+    for name in ("bronze.customers_raw", "quarantine.customers_raw"):
+        warehouse.table(name).replace(frame(spark, "customers_raw", [(1, "G", "gone@x.io"), (2, "K", "kept@x.io")]))
+    cases = [(1, "gone@x.io", "export", NOW), (2, "Gone@x.io", "erase", NOW)]
+    with stop_before_publishing(warehouse.table("quarantine.customers_raw")):
+        casework.work_off_requests(frame(spark, "subject_requests", cases), reopened(warehouse))
+    outcomes = casework.work_off_requests(frame(spark, "subject_requests", cases), reopened(warehouse))
+    assert bag(rows_of(outcomes.drop("source_table"))) == {(1, "export", 1, 1, 0): 2, (2, "erase", 1, 0, 0): 2}
+
+    later = frame(spark, "subject_requests", [(3, "gone@x.io", "export", NOW)])
+    assert rows_of(casework.export_open_requests(later, reopened(warehouse)), "rows_exported") == [(0,), (0,)]
+
+
+@pytest.mark.parametrize("name, codec", [("a.csv.gz", gzip), ("a.csv.bz2", bz2), ("a.csv.deflate", zlib)])
+def test_a_compressed_file_is_read_and_rewritten_compressed(spark, tmp_path, name, codec):
     (tmp_path / "landing").mkdir()
-    (tmp_path / "landing/a.csv.gz").write_bytes(gzip.compress(b"email\ngone@x.io\nk@x.io\n"))
+    (tmp_path / "landing" / name).write_bytes(codec.compress(b"email\ngone@x.io\nk@x.io\n"))
     requests = requests_for(spark, "erase", "gone@x.io")
     erasure.erase_from_files(requests, str(tmp_path / "landing"), str(tmp_path / "cleaned"))
-    assert gzip.decompress((tmp_path / "cleaned/a.csv.gz").read_bytes()) == b"email\r\nk@x.io\r\n"
+    assert codec.decompress((tmp_path / "cleaned" / name).read_bytes()) == b"email\r\nk@x.io\r\n"
 
 
 def test_erasing_from_files_copies_the_other_files_untouched(spark, tmp_path):

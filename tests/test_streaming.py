@@ -4,10 +4,12 @@ import os
 import random
 from datetime import timedelta
 from functools import partial
+from unittest.mock import patch
 
 import pyarrow.parquet as pq
 import pytest
 
+from assayhouse import Table
 from assayhouse.plans import REPORT_TIME as NOW
 from assayhouse.plans import expected_sql
 from assayhouse.sources.inputs import input_path, stream_input
@@ -144,3 +146,44 @@ def test_landed_files_are_ingested_once_across_restarts_however_old(warehouse, s
         (9, 2, "Short", None),
         (9, 3, "Empty", ""),
     ]
+
+
+@pytest.mark.parametrize("files_per_batch", [1, None])
+def test_the_file_that_landed_first_wins_in_whatever_order_files_are_seen(warehouse, settings, tmp_path, files_per_batch):
+    names = ["c_20250331T120000.000000_1.csv", "c_20250331T110000.000000_3.csv", "c_20250331T110000.000000_2.csv"]
+    folder = write_files(tmp_path / "landing", {name: f"name,email\nN,shared\nN,{name}" for name in names})
+    for seen, name in enumerate(names, start=1):
+        os.utime(f"{folder}/{name}", (seen, seen))
+    layers.ingest_landed_files(folder, bronze := warehouse.table("bronze.b"), settings, files_per_batch).awaitTermination()
+    assert sorted(rows_of(bronze.read(), "file_id", "position")) == [(1, 2), (2, 1), (2, 2), (3, 2)]
+
+
+@pytest.mark.parametrize("stream", ["bronze", "silver", "status"])
+def test_a_small_batch_reads_and_rewrites_a_small_part_of_a_large_table(spark, warehouse, deliver, tmp_path, stream):
+    table, settings = warehouse.table("large.table"), StreamSettings(str(tmp_path / "progress"), bucket_bytes=20_000)
+    key, time = "'k' || id", "timestamp_ntz'2999-01-01'"
+    columns = {
+        "bronze": f"'p' path; id file_id; id position; 'n' name; {key} email; {time} ingestion_timestamp",
+        "silver": f"id customer_key; id customer_id; 'n' customer_name; {key} customer_email; {time} created_at",
+        "status": f"{key} dataset; id last_run_id; {time} last_finished_at; 's' status; {time} last_good_at;"
+        "id checked_runs; id failing_runs",
+    }
+    table.replace(spark.range(40_000).selectExpr(*columns[stream].split(";")))
+
+    def run_batch(*keys):
+        if stream == "bronze":
+            folder = write_files(tmp_path / "landing", {f"{keys[0]}.csv": "\n".join(["email", *keys])})
+            return layers.ingest_landed_files(folder, table, settings)
+        if stream == "silver":
+            feed = deliver("customer_feed", [(at, 1, NOW, "web", "N", each) for at, each in enumerate(keys)])
+            return layers.insert_customers(feed, table, warehouse.table("quarantine.feed"), settings)
+        runs = deliver("dataset_runs", [(1, each, NOW, NOW, "succeeded", 1, 0) for each in keys])
+        return quality.track_dataset_status(runs, table, settings)
+
+    run_batch("first").awaitTermination()
+    before = set(table.read().inputFiles())
+    with patch.object(Table, "read_parts", autospec=True, side_effect=Table.read_parts) as read_parts:
+        run_batch("k7", "second").awaitTermination()
+    read = {part for call in read_parts.call_args_list if call.args[0] is table for part in call.args[1]}
+    assert len(before) > 16 and len(read) <= 6 and len(before - set(table.read().inputFiles())) <= 1
+    assert table.read().count() == 40_002
