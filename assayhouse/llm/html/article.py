@@ -1,16 +1,18 @@
 """Telling which slots of a wrapper hold the article.
 
-The wrapper knows, for each slot, how much text it has held over a host's pages, how much of that was links, and
-whether it ever changed. The article is the element in which varying prose gathers. Within it, whatever the template
-repeats word for word, lists of links, and elements that call themselves page furniture are left out.
+The wrapper knows, for each slot, how much text it has held over a host's pages, how much of that was links, and how
+often it changed. The article is the element in which varying prose gathers. Within it, what the template repeats,
+lists of links, boxes around the running text, and elements that call themselves page furniture are left out.
 """
 
 import re
 from collections.abc import Iterator
+from dataclasses import replace
 from functools import lru_cache
+from itertools import pairwise
 
-from assayhouse.llm.html.markup import HEADINGS, tag_of
-from assayhouse.llm.html.wrappers import GROUP, TEXT, Term
+from assayhouse.llm.html.markup import HEADINGS
+from assayhouse.llm.html.wrappers import BOXES, GROUP, Term
 
 # Tags, and words in ids, classes and roles, by which pages commonly mark what surrounds their content.
 _FURNITURE_TAGS = frozenset(
@@ -26,66 +28,92 @@ _FURNITURE_WORDS = frozenset(
 _DESCRIPTIVE_NAME = re.compile(r" (?:has|with|without|no|tag|category)[-_]\S*")
 # Elements that are part of running text, as opposed to those that lay out a page.
 _PROSE_TAGS = HEADINGS | frozenset("address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
-_RUNNING_TEXT = _PROSE_TAGS - {"li", "ol", "ul"} | {"section", TEXT}
 
 _MIN_TEMPLATE_PAGES = 5
-_TEMPLATE_SHARE, _LINK_SHARE, _MAIN_SHARE = 0.9, 0.8, 0.5
+_TEMPLATE_SHARE, _LINK_SHARE, _STOCK_TEXT_VARIETY = 0.9, 0.6, 0.3
+_SENTENCE_CHARS = 80
 
 
 def article_blocks(wrapper: Term) -> list[int]:
     """The numbers, in order, of the article's blocks in the page that has been aligned with the wrapper."""
     article = _find_article(wrapper)
+    slots = [slot for part in _body_parts(article) for slot in _slots(part)]
     # If no text ever changed, the pages are copies of each other and say nothing about the template.
-    can_tell_template = article.seen > _MIN_TEMPLATE_PAGES and any(slot.constant is None for slot in _slots(article))
-    template_seen = _TEMPLATE_SHARE * article.seen if can_tell_template else float("inf")
-    kept = (slot for slot in _slots(article) if slot.constant is None or slot.seen < template_seen)
-    return sorted(block for slot in kept for block in slot.blocks)
+    if any(slot.distinct_texts > 1 for slot in slots):
+        slots = [slot for slot in slots if _varies(slot) or slot.seen < _TEMPLATE_SHARE * article.seen]
+    return sorted(block for slot in slots for block in slot.blocks)
 
 
 def _find_article(region: Term) -> Term:
     """Descend from the page's root while one part of the layout is, or holds, the article."""
-    while tag_of(region.label) != "article":
-        parts = [part for part in _parts(region) if any(slot.blocks for slot in _slots(part))]
-        layout = [part for part in parts if part.label != TEXT and tag_of(part.label) not in _PROSE_TAGS]
+    while region.tag != "article":
+        parts = _parts_in_page(region)
+        layout = [part for part in parts if not part.is_slot and part.tag not in _PROSE_TAGS]
         declared = [part for part in layout if _declares_article(part)]
-        if declared:
-            region = max(declared, key=_prose_per_occurrence)
-            continue
-        if not layout or any(tag_of(part.label) == "h1" and _varies(part) for part in parts):
+        if not declared and (not layout or any(part.tag == "h1" and _varies(part) for part in parts)):
             break
-        best = max(layout, key=_prose_per_occurrence)
-        loose_prose = sum(_prose(part) for part in parts) - sum(_prose(part) for part in layout)
-        if best.repeated or _prose(best) <= _MAIN_SHARE * (_prose(best) + loose_prose):
+        best = max(declared or layout, key=lambda part: _weight(part, region))
+        loose_prose = sum(map(_prose, parts)) - sum(map(_prose, layout))
+        is_titled = any(part.tag in HEADINGS and _varies(part) and after is best for part, after in pairwise(parts))
+        if not declared and (best.repeated or is_titled or _prose(best) <= loose_prose):
             break
         region = best
     return region
 
 
+def _body_parts(article: Term) -> list[Term]:
+    """The parts from the first to the last of the running text, but for boxes that rotate a few stock texts."""
+    if not (parts := _parts_in_page(article)):
+        return []
+    main = max(parts, key=lambda part: _weight(part, article))
+
+    def is_box(part: Term) -> bool:
+        return part.key != main.key and part.tag in ("div", "section") and not _contains(part, "h1")
+
+    def is_aside(part: Term) -> bool:
+        return is_box(part) and (_lists_records(part) or article.tag != "article" and part.label != "section")
+
+    def is_stock(part: Term) -> bool:
+        return (is_box(part) or part.label != part.tag) and _variety(part) < _STOCK_TEXT_VARIETY * _variety(main)
+
+    body = [place for place, part in enumerate(parts) if not is_aside(part)]
+    return [part for part in parts[body[0] : body[-1] + 1] if not is_stock(part)]
+
+
 def _parts(element: Term) -> Iterator[Term]:
     """The texts and elements directly inside, but for furniture and lists of links."""
     for child in element.children:
         if child.label == GROUP:
-            yield from (_as_repeated(part) for part in _parts(child))
-        elif child.label == TEXT or not (_is_furniture(child, element) or _is_link_list(child)):
+            yield from (replace(part, repeated=True) for part in _parts(child))
+        elif child.is_slot or not (_is_furniture(child, element) or _is_link_list(child)):
             yield child
 
 
+def _parts_in_page(element: Term) -> list[Term]:
+    return [part for part in _parts(element) if any(slot.blocks for slot in _slots(part))]
+
+
 def _slots(term: Term) -> Iterator[Term]:
     pending = [term]
     while pending:
         part = pending.pop()
-        if part.label == TEXT:
+        if part.is_slot:
             yield part
         else:
             pending += _parts(part)
 
 
-def _as_repeated(term: Term) -> Term:
-    return term if term.label == TEXT else Term(term.label, term.children, term.optional, True, term.seen)
+def _contains(element: Term, *tags: str) -> bool:
+    return any(term.tag in tags for term in element.walk())
 
 
 def _varies(term: Term) -> bool:
-    return any(slot.constant is None or slot.seen <= _MIN_TEMPLATE_PAGES for slot in _slots(term))
+    return any(slot.distinct_texts > 1 or slot.seen <= _MIN_TEMPLATE_PAGES for slot in _slots(term))
+
+
+def _variety(term: Term) -> float:
+    """The share of different texts. The page at hand may have been seen twice, in learning and now."""
+    return max(slot.distinct_texts / max(slot.distinct_texts, slot.seen - 1) for slot in _slots(term))
 
 
 def _prose(term: Term) -> int:
@@ -93,40 +121,50 @@ def _prose(term: Term) -> int:
     return sum(slot.chars - slot.link_chars for slot in _slots(term) if _varies(slot))
 
 
-def _prose_per_occurrence(term: Term) -> float:
-    """A list of records, such as readers' comments, counts for one record here, however long it is."""
-    return sum(
-        _prose(part) / term.seen if tag_of(part.label) in _RUNNING_TEXT else _prose_per_occurrence(part)
-        for part in _parts(term)
-    )
+def _is_record(term: Term) -> bool:
+    """Whether this is one of several like elements with a structure of their own, as readers' comments are."""
+    return term.repeated and term.tag in ("article", "div", "li") and not all(child.is_slot for child in term.children)
+
+
+def _lists_records(element: Term) -> bool:
+    return any(map(_is_record, element.walk()))
+
+
+def _weight(part: Term, parent: Term) -> float:
+    """A part's prose per occurrence of its parent. A list of records counts for one, however long it is."""
+    if part.is_slot:
+        return _prose(part) / parent.seen
+    repeats = 1 if _is_record(part) or not part.repeated else max(1, part.seen / parent.seen)
+    return repeats * sum(_weight(inner, part) for inner in _parts(part))
 
 
 def _declares_article(term: Term) -> bool:
-    if tag_of(term.label) in ("article", "main"):
-        return any(slot.blocks for slot in _slots(term))
+    if term.tag in ("article", "main"):
+        return any(slot.blocks for slot in _slots(term)) and (not term.repeated or _contains(term, "h1"))
     return any(map(_declares_article, _parts(term)))
 
 
 def _is_link_list(element: Term) -> bool:
-    if tag_of(element.label) not in ("div", "section", "ul", "ol", "td"):
+    if element.tag not in BOXES and element.tag not in ("ul", "ol") and not element.label.startswith("p "):
         return False
-    slots = [term for term in element.walk() if term.label == TEXT]
-    return sum(slot.link_chars for slot in slots) > _LINK_SHARE * sum(slot.chars for slot in slots) and not any(
-        tag_of(term.label) in ("article", "main", "h1") for term in element.walk()
-    )
+    chars = link_chars = 0
+    for term in element.walk():
+        if term.tag in ("article", "main", "h1") or term.chars - term.link_chars > _SENTENCE_CHARS * term.seen:
+            return False
+        chars, link_chars = chars + term.chars, link_chars + term.link_chars
+    return link_chars > _LINK_SHARE * chars
 
 
 def _is_furniture(element: Term, parent: Term) -> bool:
-    if not _is_named_furniture(element.label):
+    if element.tag not in _FURNITURE_TAGS and not _is_named_furniture(element.label):
         return False
+    if not _contains(element, "h1"):
+        return not _contains(element, "main")
     # A form or a layout element may wrap the whole page, and the article's own header holds its title.
-    inside = {tag_of(term.label) for term in element.walk()}
-    if "main" in inside or "h1" in inside and ("article" in inside or tag_of(element.label) == "form"):
-        return False
-    return not ("h1" in inside and tag_of(parent.label) == "article")
+    return not (element.tag == "form" or parent.tag == "article" or _contains(element, "article", "main"))
 
 
 @lru_cache(maxsize=1024)
 def _is_named_furniture(label: str) -> bool:
-    words = re.findall("[A-Z]?[a-z]+|[A-Z]+", _DESCRIPTIVE_NAME.sub("", label))
-    return tag_of(label) in _FURNITURE_TAGS or not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+    words = re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", _DESCRIPTIVE_NAME.sub("", label))
+    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))

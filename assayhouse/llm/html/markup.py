@@ -1,11 +1,12 @@
 """Reading HTML, however broken, as a balanced stream of block tags and texts."""
 
 import re
-import zlib
 from functools import lru_cache
 from html import unescape
 
-from assayhouse.llm.html.wrappers import TEXT, Term, fold_repeats
+import xxhash
+
+from assayhouse.llm.html.wrappers import LINKS, TEXT, Term, fold_repeats
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
@@ -60,18 +61,14 @@ def read_page(html: str) -> tuple[Term, list[str]]:
     return page.finish(), page.blocks
 
 
-def tag_of(label: str) -> str:
-    """The tag in an element's label, which is followed by the words of its id, classes and role."""
-    return label.partition(" ")[0]
-
-
 @lru_cache(maxsize=1024)
 def _label(tag: str, attributes: str) -> str:
     names = []
     for name, value in _ATTRIBUTE.findall(attributes):
         if name.lower() in ("id", "class", "role"):
-            # Numbers in names tend to differ from page to page.
-            names += re.findall(r"[A-Za-z][A-Za-z_-]*", re.sub("[0-9]+", "", value))
+            # Serial numbers differ from page to page.
+            serial = "[0-9]+" if name.lower() == "id" else "[0-9]{3,}"
+            names += re.findall(r"[A-Za-z0-9_-]+", re.sub(serial, "", value))
         elif name.lower() == "hidden" or name.lower() == "style" and _HIDING_STYLE.search(value.lower()):
             names.insert(0, "hidden")
     return " ".join([tag, *names])[:_MAX_LABEL_CHARS]
@@ -125,8 +122,9 @@ class _PageBuilder:
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):
-            slot = Term(TEXT, chars=len(text), link_chars=min(self._link_chars, len(text)), blocks=(len(self.blocks),))
-            slot.constant = zlib.crc32(text.encode())
+            link_chars = min(self._link_chars, len(text))
+            slot = Term(LINKS if 2 * link_chars > len(text) else TEXT, chars=len(text), link_chars=link_chars)
+            slot.hashes, slot.blocks = (xxhash.xxh32_intdigest(text.encode()),), (len(self.blocks),)
             self._open[-1][1].append(slot)
             self.blocks.append(text)
         self._pieces, self._link_chars = [], 0

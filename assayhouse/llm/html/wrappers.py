@@ -12,9 +12,12 @@ from dataclasses import dataclass, replace
 from difflib import SequenceMatcher
 from html import escape
 
-TEXT, GROUP = "#text", "#group"
+TEXT, LINKS, GROUP = "#text", "#links", "#group"
+# Elements that pages are laid out with. Two of them can have the same label and nothing else in common.
+BOXES = frozenset("center div section table td tr".split())
 
 _MAX_GROUP_TERMS = 4
+_KEPT_HASHES = 16
 
 
 @dataclass(slots=True)
@@ -22,8 +25,8 @@ class Term:
     """A text, a group of terms, or an element: a start tag, the terms inside it and the end tag.
 
     ``seen`` counts its occurrences in the aligned pages. A text also has the total of their ``chars`` and
-    ``link_chars``, the ``constant`` hash that they all share, if any, and the numbers of its ``blocks`` in the one
-    page that is being extracted.
+    ``link_chars``, the smallest of their 32-bit ``hashes``, and the numbers of its ``blocks`` in the one page that is
+    being extracted.
     """
 
     label: str
@@ -33,13 +36,35 @@ class Term:
     seen: int = 1
     chars: int = 0
     link_chars: int = 0
-    constant: int | None = None
+    hashes: tuple[int, ...] = ()
     blocks: tuple[int, ...] = ()
 
+    @property
+    def tag(self) -> str:
+        """The first word of the label. The others are an element's id, classes and role."""
+        return self.label.partition(" ")[0]
+
+    @property
+    def is_slot(self) -> bool:
+        """Whether this is a text, be it mostly links or not."""
+        return self.label in (TEXT, LINKS)
+
     @property
     def key(self) -> str:
-        """Terms with equal keys can be aligned with each other."""
-        return f"({' '.join(child.key for child in self.children)})" if self.label == GROUP else self.label
+        """Terms with equal keys can be aligned. Boxes must agree in all tokens up to their first text."""
+        if self.label == GROUP:
+            return f"({' '.join(child.key for child in self.children)})"
+        key, inner = self.label, self.children if self.tag in BOXES else ()
+        while inner:
+            key, inner = key if inner[0].label == GROUP else f"{key}>{inner[0].label}", inner[0].children
+        return key
+
+    @property
+    def distinct_texts(self) -> float:
+        """How many different texts a slot has held; beyond a few, estimated from its smallest hashes."""
+        if len(self.hashes) < _KEPT_HASHES:
+            return len(self.hashes)
+        return min(self.seen, (_KEPT_HASHES - 1) * 2**32 / self.hashes[-1])
 
     def walk(self) -> Iterator["Term"]:
         """This term and all inside it."""
@@ -51,8 +76,8 @@ class Term:
     def expression(self, constants: bool = True) -> str:
         """The term in the usual notation, like ``<ul>(<li>#text</>)+</>``."""
         inner = "".join([child.expression(constants) for child in self.children])
-        if self.label == TEXT:
-            inner = "#constant" if constants and self.constant is not None else TEXT
+        if self.is_slot:
+            inner = "#constant" if constants and self.distinct_texts == 1 else self.label
         elif self.label != GROUP:
             inner = f"<{escape(self.label)}>{inner}</>"
         quantifier = ("", "?", "+", "*")[self.optional + 2 * self.repeated]
@@ -62,7 +87,7 @@ class Term:
         """The term without its ``blocks``, for ``from_json``."""
 
         def fields(term: Term) -> list:
-            counts = [term.seen, term.chars, term.link_chars, term.constant]
+            counts = [term.seen, term.chars, term.link_chars, term.hashes]
             return [term.label, [fields(child) for child in term.children], term.optional, term.repeated, *counts]
 
         return json.dumps(fields(self), separators=(",", ":"))
@@ -72,7 +97,7 @@ class Term:
         """The term that ``to_json`` wrote."""
 
         def build(label: str, children: list, *rest) -> Term:
-            return cls(label, tuple(build(*child) for child in children), *rest)
+            return cls(label, tuple(build(*child) for child in children), *rest[:-1], tuple(rest[-1]))
 
         return build(*json.loads(text))
 
@@ -81,13 +106,13 @@ def align(left: Term, right: Term) -> Term:
     """The term that matches all that either of two terms with the same key matches."""
     return Term(
         left.label,
-        _align_sequences(left.children, right.children) if left.label != TEXT else (),
+        _align_sequences(left.children, right.children) if not left.is_slot else (),
         left.optional or right.optional,
         left.repeated or right.repeated,
         left.seen + right.seen,
         left.chars + right.chars,
         left.link_chars + right.link_chars,
-        left.constant if left.constant == right.constant else None,
+        tuple(sorted({*left.hashes, *right.hashes})[:_KEPT_HASHES]),
         left.blocks + right.blocks,
     )
 

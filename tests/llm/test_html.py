@@ -31,7 +31,7 @@ def opaque_page(number):
     remarks = "".join(f'<div class="r"><b>{prose(rng, 1)}</b><p>{prose(rng, 30)}</div>' for _ in range(rng.randint(0, 20)))
     offer = f'<div class="o">{prose(rng, 20)}</div>' * (number % 2)
     page = (
-        f'<div class="w"><ul>{links}</ul>{offer}<div class="c"><div class="m{number}"><h2>{title}</h2>'
+        f'<div class="w"><ul>{links}</ul>{offer}<div class="c"><div class="m{1000 + number}"><h2>{title}</h2>'
         f'{"".join(f"<p>{each}</p>" for each in paragraphs)}<div class="s">Tell your friends about us</div>'
         f'<ul>{links}</ul></div><div class="k">{remarks}</div></div><div class="f">{"Small print. " * 200}</div></div>'
     )
@@ -99,6 +99,37 @@ def test_a_host_reveals_its_template_without_any_names(spark, monkeypatch, broad
     assert main_text(made[0][0]) != made[0][1]
 
 
+LAYOUTS = {
+    "bare boxes": "<div>{menu}</div>{notice}<div><h1>{title}</h1>{paragraphs}</div><div>{remarks}</div><div>{line}</div>",
+    "table": "<table><tr><td>{line}<tr><td>{menu}<td><h2>{title}</h2>{lines}<td><p>{line}<tr><td>{line}</table>",
+    "loose": "<div>{menu}</div>{notice}<h1>{title}</h1>{paragraphs}<div class=k>{remarks}</div><div>{line}</div>",
+    "box paragraphs": "<div class=c1>{line}</div><div class=c2><h1>{title}</h1>{boxes}</div><div class=c3>{remarks}</div>",
+    "title apart": "<div><h2>{title}</h2><div class=b>{paragraphs}</div><div class=k>{remarks}</div></div>",
+    "inserts": "<article><h1>{title}</h1><div class=x>{stock}</div>{paragraphs}<p class=y>{menu}<div>{remarks}</div>",
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS.values(), ids=LAYOUTS)
+def test_layouts_without_telling_names(layout):
+    rng, made = random.Random(11), []
+    for _ in range(60):
+        title, texts = prose(rng, 5), [prose(rng, rng.randint(3, 90)) for _ in range(rng.randint(1, 8))]
+        page = layout.format(
+            title=title,
+            paragraphs="".join(f"<p>{text}</p>" for text in texts),
+            boxes="".join(f"<div>{text}</div>" for text in texts),
+            lines="<br><br>".join(texts),
+            menu=" | ".join(f"<a href=/>{prose(rng, 2)}</a>" for _ in range(5)),
+            notice="<div><p>We use cookies</p></div>" * rng.randint(0, 1),
+            remarks="".join(f"<div><h4>{prose(rng, 1)}</h4><p>{prose(rng, 40)}</div>" for _ in range(rng.randint(0, 9))),
+            line=prose(rng, 12),
+            stock=prose(random.Random(rng.randrange(4)), 12),
+        )
+        made.append((page, " ".join([title, *texts])))
+    wrapper = Term.from_json(wrapper_of(*(page for page, _ in made)).to_json())
+    assert [main_text(page, wrapper) for page, _ in made] == [article for _, article in made]
+
+
 def test_wrappers_do_not_depend_on_partitioning(spark):
     pages = frame(spark, PAGES, [(number, "http://a.test/", opaque_page(number)[0]) for number in range(30)])
     assert rows_of(learn_wrappers(pages.coalesce(1))) == rows_of(learn_wrappers(pages.repartition(5)))
