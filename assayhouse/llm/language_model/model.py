@@ -82,9 +82,7 @@ class Sharding:
 
     def _locate(self, number: int) -> tuple[fs.FileSystem, str]:
         uri = f"{self.folder}/{number:07d}.trie"
-        if uri.startswith("file:"):
-            return fs.LocalFileSystem(use_mmap=True), uri.removeprefix("file:")
-        return fs.FileSystem.from_uri(uri)
+        return (fs.LocalFileSystem(use_mmap=True), uri) if uri.startswith("/") else fs.FileSystem.from_uri(uri)
 
 
 @dataclass(frozen=True)
@@ -108,7 +106,7 @@ class LanguageModel:
         """Open the model that ``train_language_model`` stored at ``path``."""
         described = json.loads(filesystem.read_text(spark, f"{path}/model.json"))
         vocabulary = Vocabulary(spark.read.parquet(f"{path}/vocabulary"), max_broadcast_words)
-        folder = filesystem.physical(spark, f"{path}/shards")
+        folder = filesystem.arrow_uri(spark, f"{path}/shards")
         sharding = Sharding(folder, described["order"], vocabulary.counts, described["ngrams_per_shard"])
         filled, backoffs = described["filled_shards"], described["split_backoffs"]
         return cls(vocabulary, sharding, np.array(filled, np.int64), np.array(backoffs, np.uint8))

@@ -47,7 +47,7 @@ def train_language_model(
             count_words(docs).write.parquet(f"{path}/vocabulary")
         vocabulary = Vocabulary(spark.read.parquet(f"{path}/vocabulary"), max_broadcast_words)
         filesystem.make_folder(spark, f"{path}/shards")
-        sharding = Sharding(filesystem.physical(spark, f"{path}/shards"), order, vocabulary.counts, ngrams_per_shard)
+        sharding = Sharding(filesystem.arrow_uri(spark, f"{path}/shards"), order, vocabulary.counts, ngrams_per_shard)
         # A shard reports only the split words that it has a piece of, which are about sixteen.
         built = _build_shards(docs, vocabulary, sharding).toArrow().sort_by("shard")
 
