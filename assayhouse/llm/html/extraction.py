@@ -133,12 +133,8 @@ def _align_layouts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
 
 def _align_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for hosts in _aligned_shares(batches):
-        yield pa.RecordBatch.from_pylist(
-            [
-                {"host": host, "n_pages": wrapper.seen, "wrapper": wrapper.to_json(), "expression": wrapper.expression()}
-                for host, _, wrapper in hosts
-            ]
-        )
+        rows = [(host, wrapper.seen, wrapper.to_json(), wrapper.expression()) for host, _, wrapper in hosts]
+        yield pa.record_batch(list(zip(*rows)), ["host", "n_pages", "wrapper", "expression"])
 
 
 def _partial_batch(rows: list[tuple]) -> pa.RecordBatch:

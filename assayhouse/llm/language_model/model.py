@@ -54,7 +54,8 @@ class Sharding:
         first, second = ngrams[0][examples], ngrams[1][examples]
         piece = second % self._pieces(self.counts.of(first))
         shard_count = max(1, ceil(self.counts.tokens / self.ngrams_per_shard))
-        shards = (((scramble(first) >> 2).astype(np.int64) + piece) % shard_count).astype(np.min_scalar_type(shard_count))
+        home = (scramble(first) >> 2).astype(np.int64)
+        shards = ((home + piece) % shard_count).astype(np.min_scalar_type(shard_count))
 
         order = np.argsort(shards, kind="stable")
         places = np.empty_like(order)

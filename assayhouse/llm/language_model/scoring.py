@@ -40,11 +40,11 @@ def score_documents(docs: DataFrame, model: LanguageModel) -> DataFrame:
     by_shard = requests.hint("rebalance", "shard").sortWithinPartitions("shard")
     answers = map_batches(by_shard, partial(_answer, sharding), "block bigint, shard bigint, codes binary")
     split_backoffs = model.split_backoffs
-    return (
-        blocks.groupBy("block")
-        .cogroup(answers.groupBy("block"))
-        .applyInArrow(lambda block, codes: _score(sharding, split_backoffs, block, codes), f"doc_id {id_type}, {_SCORES}")
-    )
+
+    def score(block: pa.Table, codes: pa.Table) -> pa.Table:
+        return _score(sharding, split_backoffs, block, codes)
+
+    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(score, f"doc_id {id_type}, {_SCORES}")
 
 
 def _store(block: Block) -> pa.RecordBatch:

@@ -6,7 +6,6 @@ from contextlib import contextmanager
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from assayhouse.llm.common.arrays import rank_rows
 from assayhouse.llm.language_model.model import LanguageModel, Sharding
@@ -72,7 +71,8 @@ def _build_shards(docs: DataFrame, vocabulary: Vocabulary, sharding: Sharding) -
         content, first_words, discounts = build_shard(ngrams, counts, sharding.counts.of)
         sharding.write_shard(key[0].as_py(), content)
         is_split = first_words < sharding.split_words
-        yield pa.record_batch({"shard": key, "split_words": [first_words[is_split]], "discounts": [discounts[is_split]]})
+        summary = {"shard": key, "split_words": [first_words[is_split]], "discounts": [discounts[is_split]]}
+        yield pa.record_batch(summary)
 
     counted = vocabulary.map_blocks(docs, count_ngrams, "shard bigint, counted binary")
     columns = "shard bigint, split_words array<bigint>, discounts array<double>"

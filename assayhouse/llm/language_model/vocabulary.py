@@ -97,7 +97,8 @@ class Vocabulary:
         ids, is_frequent = words.select("word_hash", "word_id"), F.col("word_id") <= max_broadcast_words
         self._rare = ids.where(~is_frequent) if self.counts.distinct > max_broadcast_words else None
         frequent = ids.where(is_frequent).withColumn("word_id", F.col("word_id").cast("int")).toArrow()
-        self._frequent = words.sparkSession.sparkContext.broadcast(_Ids(*(each.to_numpy() for each in frequent.columns)))
+        by_hash = _Ids(frequent["word_hash"].to_numpy(), frequent["word_id"].to_numpy())
+        self._frequent = words.sparkSession.sparkContext.broadcast(by_hash)
 
     def map_blocks(self, docs: DataFrame, compute: Callable[[Block], pa.RecordBatch], schema: str) -> DataFrame:
         """The rows that ``compute`` makes of each block of ``docs`` (doc_id, text)."""

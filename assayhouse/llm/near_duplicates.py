@@ -155,7 +155,8 @@ def drop_near_duplicates(
 
 def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """The columns of ``jaccard_classes``, each text's ``digest``, and whether the row ``leads`` its class."""
-    signature = map_texts(docs.sparkSession, similarity.signatures, "array<bigint>", "text", portion_bytes=_SIGNING_BYTES)
+    spark = docs.sparkSession
+    signature = map_texts(spark, similarity.signatures, "array<bigint>", "text", portion_bytes=_SIGNING_BYTES)
     signed = materialize(
         docs.select(
             "doc_id",
@@ -257,7 +258,8 @@ def _verify(docs: DataFrame, texts: DataFrame, candidates: DataFrame, similarity
     """For each ``text`` and tile in which it has links: its ``linked_rows`` and the ``root`` of its tree."""
     # Texts are ordered by their lowest id, nulls last, so that a class's least text has the id that names it.
     rank = F.struct(F.col("copy_of").isNull().alias("unnamed"), "copy_of", "node").alias("rank")
-    wanted = materialize(texts.join(candidates, "node", "left_semi").select("node", "digest", "signature", "copies", rank))
+    described = texts.select("node", "digest", "signature", "copies", rank)
+    wanted = materialize(described.join(candidates, "node", "left_semi"))
     contents = docs.select(text_digest("text").alias("digest"), text_or_empty("text").alias("content"))
     contents = contents.join(broadcast_if_fits(wanted.select("digest"), 48), "digest", "left_semi").distinct()
     tiles = _by_tile(candidates.join(wanted.join(contents, "digest"), "node").drop("digest", "node"))

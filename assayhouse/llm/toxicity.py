@@ -130,7 +130,7 @@ def train_toxicity(
     if not len(cues):
         return ToxicityModel(cues, priors, -np.inf)
     bag = map_texts(docs.sparkSession, lambda texts: _bags(texts, cues), _BAG, "text")
-    bags = examples.select("doc_id", "toxic", bag.alias("bag")).groupBy("doc_id", "toxic").agg(F.max("bag").alias("bag"))
+    bags = examples.withColumn("bag", bag).groupBy("doc_id", "toxic").agg(F.max("bag").alias("bag"))
     weights, bias = _fit(bags.select("doc_id", "toxic", "bag.*").toArrow().sort_by("doc_id"), priors)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
 

@@ -38,7 +38,7 @@ def test_the_end_of_a_turn_can_be_trained_too():
 
 
 def test_rows_are_ordered_by_turn_and_odd_ones_have_a_place(spark):
-    rows = [(1, 2, "user", "b"), (1, None, "user", "last"), (1, 2, "user", "a"), (1, 2, "user", "a"), (1, 0, None, None)]
+    rows = [(1, 2, "user", "b"), (1, None, "user", "last"), *[(1, 2, "user", "a")] * 2, (1, 0, None, None)]
     rows += [(None, turn, "assistant", text) for turn, text in enumerate(ODD_TEXTS)]
     result = dict(rows_of(format_conversations(with_clashing_columns(frame(spark, TURNS, rows))), "conv_id", "text"))
     parse = default_format().parse

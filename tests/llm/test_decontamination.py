@@ -38,7 +38,10 @@ def test_hits_equal_those_at_every_position(spark, max_index_bytes):
         words = (rng.choice(items)[1] or "").upper().split()
         return rng.choice([" ", ",\n", "_"]).join(words[rng.choice([0, 0, 5]) : rng.choice([12, 18, 99])])
 
-    texts = [" ".join(rng.choice([borrowed(), prose(rng, rng.randint(0, 300), 50)]) for _ in range(4)) for _ in range(200)]
+    def passage():
+        return rng.choice([borrowed(), prose(rng, rng.randint(0, 300), 50)])
+
+    texts = [" ".join(passage() for _ in range(4)) for _ in range(200)]
     halves = items[5][1].split()
     texts += [" ".join(halves[:6]), " ".join(halves[6:]), "only" + " x" * 19, "only" + " x" * 20, *ODD_TEXTS]
     marked = mark_contamination(documents(spark, texts), frame(spark, ITEMS, items), max_index_bytes=max_index_bytes)
@@ -53,9 +56,10 @@ def test_the_shift_table_rules_out_nearly_all_of_a_clean_text():
 
 
 def test_dropping_keeps_repeats_and_other_columns_without_a_shuffle(spark):
-    docs = with_clashing_columns(frame(spark, DOCS, [(1, "clean"), (1, "clean"), (None, None), (1, "The answer!")]))
+    clean = [(1, "clean"), (1, "clean"), (None, None)]
+    docs = with_clashing_columns(frame(spark, DOCS, [*clean, (1, "The answer!")]))
     kept = drop_contaminated(docs, frame(spark, ITEMS, [(1, "the answer")]))
-    assert bag(rows_of(kept)) == bag((*row, *["mine"] * len(CLASHING)) for row in [(1, "clean"), (1, "clean"), (None, None)])
+    assert bag(rows_of(kept)) == bag((*row, *["mine"] * len(CLASHING)) for row in clean)
     assert "Exchange" not in plan_of(kept)
 
 

@@ -28,7 +28,8 @@ def opaque_page(number):
     rng = random.Random(number)
     title, paragraphs = prose(rng, 5), [prose(rng, 40) for _ in range(rng.randint(1, 6))]
     links = "".join(f'<li><a href="/{at}">{prose(rng, 3)}</a>' for at in range(rng.randint(2, 6)))
-    remarks = "".join(f'<div class="r"><b>{prose(rng, 1)}</b><p>{prose(rng, 30)}</div>' for _ in range(rng.randint(0, 20)))
+    readers = range(rng.randint(0, 20))
+    remarks = "".join(f'<div class="r"><b>{prose(rng, 1)}</b><p>{prose(rng, 30)}</div>' for _ in readers)
     offer = f'<div class="o">{prose(rng, 20)}</div>' * (number % 2)
     page = (
         f'<div class="w"><ul>{links}</ul>{offer}<div class="c"><div class="m{1000 + number}"><h2>{title}</h2>'
@@ -77,8 +78,8 @@ def test_a_wrapper_is_a_regular_expression_that_matches_its_pages(pages):
         ("<nav>menu</nav><div class='ad'>buy</div><article></article><footer>bye</footer>", ""),
         ("<header><h1>Site</h1></header><article><header><h1>Title</h1></header><p>Text</article>", "Title Text"),
         ("<article><p>a<aside>b</aside><div id=userComments>c</div><form>d</form><p hidden>e<p>f</article>", "a f"),
-        ("<form><div class='page has-sidebar'><h1>Title</h1><p>Text</div><div role=banner>x</div></form>", "Title Text"),
-        ("<main><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e<tr><td>f</table></main><div>far longer</div>", "a b c d e f"),
+        ("<form><div class=has-sidebar><h1>Title</h1><p>Text</div><div role=banner>x</div></form>", "Title Text"),
+        ("<main><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e<tr><td>f</table></main><div>lengthy</div>", "a b c d e f"),
         ("<div><section><p>first part</section><section><p>second part</section></div>", "first part second part"),
         ("<p>cut <a href='x", "cut"),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
@@ -100,10 +101,10 @@ def test_a_host_reveals_its_template_without_any_names(spark, monkeypatch, broad
 
 
 LAYOUTS = {
-    "bare boxes": "<div>{menu}</div>{notice}<div><h1>{title}</h1>{paragraphs}</div><div>{remarks}</div><div>{line}</div>",
+    "bare": "<div>{menu}</div>{notice}<div><h1>{title}</h1>{paragraphs}</div><div>{remarks}</div><div>{line}</div>",
     "table": "<table><tr><td>{line}<tr><td>{menu}<td><h2>{title}</h2>{lines}<td><p>{line}<tr><td>{line}</table>",
     "loose": "<div>{menu}</div>{notice}<h1>{title}</h1>{paragraphs}<div class=k>{remarks}</div><div>{line}</div>",
-    "box paragraphs": "<div class=c1>{line}</div><div class=c2><h1>{title}</h1>{boxes}</div><div class=c3>{remarks}</div>",
+    "boxes": "<div class=c1>{line}</div><div class=c2><h1>{title}</h1>{boxes}</div><div class=c3>{remarks}</div>",
     "title apart": "<div><h2>{title}</h2><div class=b>{paragraphs}</div><div class=k>{remarks}</div></div>",
     "inserts": "<article><h1>{title}</h1><div class=x>{stock}</div>{paragraphs}<p class=y>{menu}<div>{remarks}</div>",
 }
@@ -114,6 +115,7 @@ def test_layouts_without_telling_names(layout):
     rng, made = random.Random(11), []
     for _ in range(60):
         title, texts = prose(rng, 5), [prose(rng, rng.randint(3, 90)) for _ in range(rng.randint(1, 8))]
+        readers = range(rng.randint(0, 9))
         page = layout.format(
             title=title,
             paragraphs="".join(f"<p>{text}</p>" for text in texts),
@@ -121,7 +123,7 @@ def test_layouts_without_telling_names(layout):
             lines="<br><br>".join(texts),
             menu=" | ".join(f"<a href=/>{prose(rng, 2)}</a>" for _ in range(5)),
             notice="<div><p>We use cookies</p></div>" * rng.randint(0, 1),
-            remarks="".join(f"<div><h4>{prose(rng, 1)}</h4><p>{prose(rng, 40)}</div>" for _ in range(rng.randint(0, 9))),
+            remarks="".join(f"<div><h4>{prose(rng, 1)}</h4><p>{prose(rng, 40)}</div>" for _ in readers),
             line=prose(rng, 12),
             stock=prose(random.Random(rng.randrange(4)), 12),
         )
@@ -136,7 +138,8 @@ def test_wrappers_do_not_depend_on_partitioning(spark):
 
 
 def test_copies_nulls_and_an_empty_table(spark):
-    rows = [(1, "http://a.test/", "<h1>Same</h1><p>text")] * 12 + [(None, None, "<p>no url"), (3, "http://b.test", None)]
+    rows = [(1, "http://a.test/", "<h1>Same</h1><p>text")] * 12
+    rows += [(None, None, "<p>no url"), (3, "http://b.test", None)]
     result = extract_main_text(with_clashing_columns(frame(spark, PAGES, rows)))
     assert bag(rows_of(result, "page_id", "text")) == {(1, "Same text"): 12, (None, "no url"): 1, (3, ""): 1}
     assert extract_main_text(frame(spark, PAGES, [])).count() == 0

@@ -70,7 +70,8 @@ rising = st.lists(st.integers(0, 40) | st.integers(0, 2**50), min_size=1, max_si
 def test_elias_fano_reads_and_finds_every_value(values):
     code = elias_fano.EliasFano(np.frombuffer(elias_fano.encode(np.array(values)), np.uint8))
     assert code[np.arange(len(values))].tolist() == values
-    targets, begin, end = np.array([*values, *(value + 1 for value in values), 0, 2**55]), len(values) // 3, len(values) - 1
+    targets = np.array([*values, *(value + 1 for value in values), 0, 2**55])
+    begin, end = len(values) // 3, len(values) - 1
     found = code.find(targets, np.full(len(targets), begin), np.full(len(targets), end))
     for target, index in zip(targets, found):
         assert begin <= index < end and values[index] == target if target in values[begin:end] else index == -1

@@ -13,8 +13,10 @@ from tests.support import bag, frame, input_rows, rows_of
 
 
 def by_all_pairs(rows, threshold=Fraction(4, 5), width=5):
-    split = {doc_id: spaced_words(text) for doc_id, text in rows}
-    sets = {doc: {tuple(each[at : at + width]) for at in range(max(1, len(each) - width + 1))} for doc, each in split.items()}
+    def shingles(words):
+        return {tuple(words[at : at + width]) for at in range(max(1, len(words) - width + 1))}
+
+    sets = {doc: set(map(hash, shingles(spaced_words(text)))) for doc, text in rows}
 
     def linked(left, right):
         shared = len(left & right)

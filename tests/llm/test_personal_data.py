@@ -36,8 +36,12 @@ PLAIN_RULES = {
 
 
 def plain_spans(text):
-    matches = ((kind, match, rule[1]) for kind, rule in PLAIN_RULES.items() for match in re.finditer(rule[0], text or ""))
-    return [(kind, *match.span()) for kind, match, is_valid in matches if is_valid(match[0])]
+    return [
+        (kind, *match.span())
+        for kind, (pattern, is_valid) in PLAIN_RULES.items()
+        for match in re.finditer(pattern, text or "")
+        if is_valid(match[0])
+    ]
 
 
 def teaching_texts():

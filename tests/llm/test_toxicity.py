@@ -27,7 +27,8 @@ def model(spark):
 
 
 def verdicts(spark, model, texts):
-    return [verdict for _, verdict in sorted(rows_of(score_toxicity(documents(spark, texts), model), "doc_id", "toxicity"))]
+    scored = score_toxicity(documents(spark, texts), model)
+    return [verdict for _, verdict in sorted(rows_of(scored, "doc_id", "toxicity"))]
 
 
 def test_document_labels_teach_which_sentence_offends(spark, model):
@@ -39,7 +40,8 @@ def test_document_labels_teach_which_sentence_offends(spark, model):
 
 def test_an_insult_is_found_at_the_end_of_a_long_text(spark, model):
     clean = ". ".join(prose(random.Random(number), 10) for number in range(1000))
-    assert [verdict["score"] >= 0.5 for verdict in verdicts(spark, model, [clean, clean + ". flarper"])] == [False, True]
+    without, with_insult = verdicts(spark, model, [clean, clean + ". flarper"])
+    assert without["score"] < 0.5 <= with_insult["score"]
 
 
 def test_sentence_scores_combine_by_noisy_or():
