@@ -83,7 +83,8 @@ def main(argv: Sequence[str] | None = None) -> None:
 def _check(options: argparse.Namespace) -> None:
     """Hold CSV files against the quality thresholds without loading them, and fail if they miss one."""
     spark = build_session()
-    if filesystem.exists(spark, options.source) and (refused := landing.unreadable_files(spark, options.source).take(100)):
+    refused = filesystem.exists(spark, options.source) and landing.unreadable_files(spark, options.source).take(100)
+    if refused:
         raise SystemExit("\n".join(f"cannot read {file.path or options.source}: {file.reason}" for file in refused))
     records = landing.read_csv(spark, options.source, bronze.CUSTOMER_FIELDS)
     if problems := gate.objections(records, gate.customer_rules(), bronze.CUSTOMER_FIELDS):

@@ -100,8 +100,8 @@ class _Budget:
 
 
 def _continued(paths: DataFrame, onward: DataFrame) -> DataFrame:
-    ends = paths.select("origin", F.col("node").alias("via"))
-    return salted_join(ends, onward.withColumnRenamed("origin", "via"), ["via"], spread_by=["origin"], salts=1).drop("via")
+    ends, starts = paths.select("origin", F.col("node").alias("via")), onward.withColumnRenamed("origin", "via")
+    return salted_join(ends, starts, ["via"], spread_by=["origin"], salts=1).drop("via")
 
 
 def _new_paths(known: list[DataFrame], length: int, strides: DataFrame) -> DataFrame:

@@ -40,7 +40,7 @@ def require_intact(spark: SparkSession, folder: str) -> None:
 
 
 def export_by_month(log: DataFrame, files_folder: str, proofs_folder: str) -> None:
-    """Write each request once to ``month=<first day>`` in one new folder, and that month's proof likewise in another."""
+    """Write each request once to ``month=<first day>`` in one new folder, and the proofs likewise in another."""
     requests = log.distinct().withColumn("month", month_of(F.col("ts")))
     requests.write.partitionBy("month").options(maxRecordsPerFile=_ROWS_PER_FILE, **JSON_OPTIONS).json(files_folder)
     _with_month(_describe_files(log.sparkSession, files_folder)).write.partitionBy("month").json(proofs_folder)

@@ -14,7 +14,6 @@ from assayhouse.functions.logic import any_null, or_zero
 from assayhouse.functions.times import moment
 from assayhouse.operators.csv_records import split_contents, with_fields
 from assayhouse.operators.dedup import keep_first
-from assayhouse.operators.joins import broadcast_if_small
 from assayhouse.operators.merge import last_key
 from assayhouse.operators.ordering import number_across_groups, number_among
 from assayhouse.sources.inputs import SCHEMAS

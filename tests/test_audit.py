@@ -10,7 +10,17 @@ import pytest
 
 from assayhouse.functions.times import EPOCH
 from assayhouse.plans import REPORT_TIME as NOW
-from assayhouse.plans.audit import activity, exports, integrity, migrations, parsing, queries, reports, retention, search
+from assayhouse.plans.audit import (
+    activity,
+    exports,
+    integrity,
+    migrations,
+    parsing,
+    queries,
+    reports,
+    retention,
+    search,
+)
 from assayhouse.sources.inputs import read_input
 from tests.support import bag, frame, input_rows, local_files, rows_of, run_sql, stop_before_publishing, write_inputs
 

@@ -32,7 +32,7 @@ def feed(columns, *records):
 
 def runs(*records):
     """Successful runs of 1,000 rows, numbered from 1, from their dataset, end and failed rows."""
-    return [(number, name, end, end, "succeeded", 1000, failed) for number, (name, end, failed) in enumerate(records, 1)]
+    return [(run, name, end, end, "succeeded", 1000, failed) for run, (name, end, failed) in enumerate(records, 1)]
 
 
 def requests(*records):
@@ -133,7 +133,10 @@ def test_an_incident_of_exactly_72_hours_is_in_time(expect):
 def test_a_month_at_exactly_the_quality_target_meets_it(expect):
     expect(
         "dq_sla_report",
-        [("a", date(2025, 3, 1), 9, 2, 1, 2000, 10, 0.995, True), ("a", date(2025, 4, 1), 9, 1, 1, 1000, 6, 0.994, False)],
+        [
+            ("a", date(2025, 3, 1), 9, 2, 1, 2000, 10, 0.995, True),
+            ("a", date(2025, 4, 1), 9, 1, 1, 1000, 6, 0.994, False),
+        ],
         dataset_catalog=[{"dataset": "a", "critical": True, "owner_id": 9}, {"dataset": "b"}],
         dataset_runs=runs(("a", START, 10), ("a", NOW - TICK, 0), ("a", NOW, 6), ("b", NOW, 999)),
     )

@@ -179,7 +179,7 @@ def test_customer_files_to_silver(spark, inputs):
     assert bag(rows_of(layers.customer_files_to_silver(spark, inputs))) == bag(expected)
 
 
-@pytest.mark.parametrize("inputs, files_per_batch", [("sample_inputs", 20), ("awkward_inputs", None)], indirect=["inputs"])
+@pytest.mark.parametrize("files_per_batch", [20, None])
 def test_stream_bronze_ingest(spark, inputs, files_per_batch):
     records = [
         (file["landed_at"], file["file_id"], position, *customer)

@@ -177,7 +177,8 @@ def test_strong_components_and_depths(spark):
     links = [(draw.randrange(30), draw.randrange(30)) for _ in range(40)] + [(41, 40), (40, 41)]
     links = [(origin, node) for origin, node in links if origin != node]
     reach = {node: breadth_first(links, node) for node in range(42)}
-    expected = {node: min(other for other in seen if node in reach[other]) for node, seen in reach.items() if node in seen}
+    on_cycles = [node for node in reach if node in reach[node]]
+    expected = {node: min(other for other in reach[node] if node in reach[other]) for node in on_cycles}
     assert dict(rows_of(strong_components(frame(spark, "origin int, node int", links)))) == expected
 
     ladder = [(node, node + step) for node in range(40) for step in (1, 3) if node + step <= 40]

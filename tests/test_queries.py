@@ -78,6 +78,6 @@ def test_empty_inputs_give_nothing_but_the_seed(results, name, folder):
 @pytest.mark.parametrize("name", [name for name in STORING if name not in ("bronze_load", "customer_files_to_silver")])
 @pytest.mark.parametrize("folder", ["awkward_inputs"])
 def test_a_second_run_changes_no_stored_table(stored_after_each_run, name, folder):
-    """The exceptions load files into bronze: every finished load is followed by a new load, whose records get new ids."""
+    """The exceptions load files into bronze: each run is a new load, whose records get new ids."""
     first, second = stored_after_each_run[name, folder].result()
     assert first == second

@@ -149,12 +149,13 @@ def test_landed_files_are_ingested_once_across_restarts_however_old(warehouse, s
 
 
 @pytest.mark.parametrize("files_per_batch", [1, None])
-def test_the_file_that_landed_first_wins_in_whatever_order_files_are_seen(warehouse, settings, tmp_path, files_per_batch):
+def test_the_file_that_landed_first_wins_whenever_it_is_seen(warehouse, settings, tmp_path, files_per_batch):
     names = ["c_20250331T120000.000000_1.csv", "c_20250331T110000.000000_3.csv", "c_20250331T110000.000000_2.csv"]
     folder = write_files(tmp_path / "landing", {name: f"name,email\nN,shared\nN,{name}" for name in names})
     for seen, name in enumerate(names, start=1):
         os.utime(f"{folder}/{name}", (seen, seen))
-    layers.ingest_landed_files(folder, bronze := warehouse.table("bronze.b"), settings, files_per_batch).awaitTermination()
+    bronze = warehouse.table("bronze.landed")
+    layers.ingest_landed_files(folder, bronze, settings, files_per_batch).awaitTermination()
     assert sorted(rows_of(bronze.read(), "file_id", "position")) == [(1, 2), (2, 1), (2, 2), (3, 2)]
 
 
