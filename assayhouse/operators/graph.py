@@ -12,20 +12,25 @@ _SHALLOW_HOPS = 3
 _SHORTCUTS_PER_LINK = 16
 
 
-def shortest_hops(links: DataFrame, origins: DataFrame) -> DataFrame:
+def shortest_hops(links: DataFrame, origins: DataFrame | None = None) -> DataFrame:
     """The fewest ``hops`` from each of the ``origins`` (origin) to every ``node`` it reaches over ``links``.
 
-    ``links`` has the columns origin and node. A node on a cycle reaches itself.
+    ``links`` has the columns origin and node. Without ``origins``, every node is one. A node on a cycle reaches itself.
 
     The search starts at the origins, and each pass stores only the pairs that are new. If it turns out to go deep,
     the links are joined to shortcuts of twice the length, but only while these stay in proportion to the links.
     """
     strides = materialize(links.select("origin", "node").distinct().withColumn("hops", F.lit(1)))
     budget = _Budget(strides)
-    found = [salted_join(strides, origins.select("origin"), ["origin"], "left_semi", spread_by=["node"], salts=1)]
-    found, covered, stride = [materialize(found[0])], 1, 1
+    found, covered, stride = [strides], 1, 1
+    if origins is not None:
+        found = [materialize(salted_join(strides, origins, ["origin"], "left_semi", spread_by=["node"], salts=1))]
     while True:
-        if covered >= _SHALLOW_HOPS and budget.allows(strides.where(F.col("hops") == stride), strides):
+        if origins is None:
+            # The paths found so far are the shortcuts.
+            if budget.allows(found[-1].where(F.col("hops") == covered), union_all(found)):
+                strides, stride = union_all(found), covered
+        elif covered >= _SHALLOW_HOPS and budget.allows(strides.where(F.col("hops") == stride), strides):
             strides, stride = strides.union(_new_paths([strides], stride, strides)), 2 * stride
         found.append(_new_paths(found, covered, strides))
         covered += stride
