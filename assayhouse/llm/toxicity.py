@@ -6,7 +6,7 @@ alone, yet afterwards the sentences' scores show where a document offends.
 """
 
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,7 @@ _FIT_STEPS, _LEARNING_RATE = 300, 0.3
 # Weights are drawn towards a part of their cue's log risk ratio, which is smoothed by some average documents.
 _PRIOR_SHARE, _SMOOTHING_DOCUMENTS = 0.8, 5
 _PRIOR_BIAS, _PRIOR_STRENGTH = -7.0, 1.0
+_TYPICAL_SENTENCES = 30
 _TRAINING_PORTION_BYTES = 4 << 20
 
 _ENDS_SENTENCE = np.isin(np.arange(256), list(b".!?\n"))
@@ -84,18 +85,24 @@ class Sentences:
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """A sentence's log-odds of being toxic are the ``bias`` plus the ``weights`` of the ``cues`` in it."""
+    """A sentence's log-odds of being toxic are the ``bias`` plus the ``weights`` of the ``cues`` in it.
+
+    A cue that also has innocent uses is bound to turn up in a long text, so its weight falls by its ``fading`` times
+    the log of the text's relative length. One that only toxic documents have does not fade.
+    """
 
     cues: pa.Array
     weights: np.ndarray
+    fading: np.ndarray
     bias: float
 
     def judge(self, texts: pa.Array) -> pa.StructArray:
         """Each text's score and its offending sentences."""
         batch = Sentences(texts)
         sentences, cues = batch.mentions(self.cues)
+        weights = self.weights[cues] - self.fading[cues] * _log_length(np.diff(batch.bounds)[batch.owners[sentences]])
         # With hazard = -log(1 - p), the noisy-or of probabilities is a sum.
-        hazards = np.logaddexp(0, self.bias + np.bincount(sentences, self.weights[cues], len(batch.owners)))
+        hazards = np.logaddexp(0, self.bias + np.bincount(sentences, weights, len(batch.owners)))
         scores = _probability(np.bincount(batch.owners, hazards, len(texts)))
 
         worst = np.zeros(len(texts))
@@ -126,13 +133,12 @@ def train_toxicity(
     sample = F.broadcast(one_each.orderBy(F.xxhash64("doc_id")).limit(max_labelled))
     examples = docs.select("doc_id", text_or_empty("text").alias("text")).join(sample, "doc_id")
 
-    cues, priors = _select_cues(examples, max_cues)
-    if not len(cues):
-        return ToxicityModel(cues, priors, -np.inf)
+    prior = _prior_model(examples, max_cues)
+    if not len(cues := prior.cues):
+        return replace(prior, bias=-np.inf)
     bag = map_texts(docs.sparkSession, lambda texts: _bags(texts, cues), _BAG, "text")
     bags = examples.withColumn("bag", bag).groupBy("doc_id", "toxic").agg(F.max("bag").alias("bag"))
-    weights, bias = _fit(bags.select("doc_id", "toxic", "bag.*").toArrow().sort_by("doc_id"), priors)
-    return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], bias)
+    return _fit(bags.select("doc_id", "toxic", "bag.*").toArrow().sort_by("doc_id"), prior)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel, name: str = "toxicity") -> DataFrame:
@@ -155,6 +161,10 @@ def _probability(hazard: np.ndarray) -> np.ndarray:
     return -np.expm1(-hazard.astype(np.float64))
 
 
+def _log_length(sentences: np.ndarray) -> np.ndarray:
+    return np.log(sentences / _TYPICAL_SENTENCES)
+
+
 def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """In how many toxic and clean documents each word and stem occurs."""
     for batch in in_portions(batches, "text", _TRAINING_PORTION_BYTES):
@@ -170,11 +180,11 @@ def _count_forms(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"cue": encoded.dictionary, "toxic": toxic, "clean": clean}).drop_null()
 
 
-def _select_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarray]:
-    """The cues and their prior weights."""
+def _prior_model(examples: DataFrame, max_cues: int) -> ToxicityModel:
+    """The cues, each weighted by its own counts alone."""
     toxic_share = examples.agg(F.avg(F.col("toxic").cast("int"))).first()[0]
     if toxic_share in (None, 0, 1):
-        return pa.array([], pa.string()), np.zeros(0)
+        return ToxicityModel(pa.array([], pa.string()), np.zeros(0), np.zeros(0), _PRIOR_BIAS)
     toxic, clean = F.col("toxic"), F.col("clean")
 
     def surprise(count: Column, share: float) -> Column:
@@ -185,8 +195,10 @@ def _select_cues(examples: DataFrame, max_cues: int) -> tuple[pa.Array, np.ndarr
     evidence = surprise(toxic, toxic_share) + surprise(clean, 1 - toxic_share)
     telling = (toxic / toxic_share >= _MIN_RISK_RATIO * clean / (1 - toxic_share)) & (evidence >= _MIN_EVIDENCE)
     risk_ratio = (toxic / toxic_share + _SMOOTHING_DOCUMENTS) / (clean / (1 - toxic_share) + _SMOOTHING_DOCUMENTS)
-    best = totals.where(telling).orderBy(evidence.desc(), "cue").limit(max_cues).select("cue", risk_ratio).collect()
-    return pa.array([cue for cue, _ in best], pa.string()), _PRIOR_SHARE * np.log([ratio for _, ratio in best])
+    best = totals.where(telling).orderBy(evidence.desc(), "cue").limit(max_cues)
+    described = best.select("cue", _PRIOR_SHARE * F.ln(risk_ratio), clean / (toxic + clean))
+    cues, weights, innocent_share = (column.combine_chunks() for column in described.toArrow().columns)
+    return ToxicityModel(cues, weights.to_numpy(), innocent_share.to_numpy(), _PRIOR_BIAS)
 
 
 def _bags(texts: pa.Array, cues: pa.Array) -> pa.StructArray:
@@ -198,8 +210,8 @@ def _bags(texts: pa.Array, cues: pa.Array) -> pa.StructArray:
     return pa.StructArray.from_arrays([np.diff(batch.bounds), mentions], ["sentences", "mentions"])
 
 
-def _fit(bags: pa.Table, priors: np.ndarray) -> tuple[np.ndarray, float]:
-    """Find the most probable weights and bias with Adam. No cue makes a sentence less toxic.
+def _fit(bags: pa.Table, prior: ToxicityModel) -> ToxicityModel:
+    """Find the most probable weights, rate of fading and bias with Adam. Only the bias may be negative.
 
     One insult explains a label, so the likelihood alone would leave those that keep it company without weight.
     """
@@ -210,22 +222,23 @@ def _fit(bags: pa.Table, priors: np.ndarray) -> tuple[np.ndarray, float]:
     sentences, owners = np.cumsum(begins) - 1, mention_owners[begins]
     # The sentences without a cue all score alike, so only their number matters.
     plain = bags["sentences"].to_numpy() - np.bincount(owners, minlength=len(bags))
+    faded = prior.fading[cues] * _log_length(bags["sentences"].to_numpy()[mention_owners])
 
-    def gradient(weights: np.ndarray, bias: float) -> np.ndarray:
-        hazards = np.logaddexp(0, bias + np.bincount(sentences, weights[cues]))
+    def gradient(weights: np.ndarray, rate: float, bias: float) -> np.ndarray:
+        hazards = np.logaddexp(0, bias + np.bincount(sentences, weights[cues] - rate * faded))
         plain_hazard = np.logaddexp(0, bias)
         totals = np.bincount(owners, hazards, len(bags)) + plain * plain_hazard
         by_total = np.where(is_toxic, -1 / np.expm1(totals.clip(1e-12, 50)), 1)
         by_logit = by_total[owners] * _probability(hazards)
-        by_weight = np.bincount(cues, by_logit[sentences], len(priors)) + _PRIOR_STRENGTH * (weights - priors)
         by_bias = by_logit.sum() + (by_total * plain).sum() * _probability(plain_hazard)
-        return np.append(by_weight, by_bias + _PRIOR_STRENGTH * (bias - _PRIOR_BIAS))
+        by_mention = by_logit[sentences]
+        return np.append(np.bincount(cues, by_mention, len(weights)), [-(by_mention * faded).sum(), by_bias])
 
-    parameters = np.append(priors, _PRIOR_BIAS)
-    mean, variance = np.zeros_like(parameters), np.zeros_like(parameters)
+    expected = np.append(prior.weights, [1, prior.bias])
+    parameters, mean, variance = expected.copy(), 0, 0
     for step in range(_FIT_STEPS):
-        slope = gradient(parameters[:-1], parameters[-1])
+        slope = gradient(parameters[:-2], *parameters[-2:]) + _PRIOR_STRENGTH * (parameters - expected)
         mean, variance = 0.8 * mean + 0.2 * slope, 0.95 * variance + 0.05 * slope**2
         parameters -= _LEARNING_RATE * (1 - step / _FIT_STEPS) * mean / (np.sqrt(variance) + 1e-9)
         parameters[:-1] = parameters[:-1].clip(0)
-    return parameters[:-1], float(parameters[-1])
+    return ToxicityModel(prior.cues, parameters[:-2], parameters[-2] * prior.fading, float(parameters[-1]))

@@ -45,7 +45,7 @@ def test_an_insult_is_found_at_the_end_of_a_long_text(spark, model):
 
 
 def test_sentence_scores_combine_by_noisy_or():
-    weak = ToxicityModel(pa.array(["meh"]), np.array([50 + np.log(0.3 / 0.7)]), -50.0)
+    weak = ToxicityModel(pa.array(["meh"]), np.array([50 + np.log(0.3 / 0.7)]), np.zeros(1), -50.0)
     once, twice = weak.judge(pa.array(["meh meh. fine", "meh. fine. meh"])).to_pylist()
     assert (once["score"], once["sentences"]) == (pytest.approx(0.3), [])
     assert twice["score"] == pytest.approx(1 - 0.7**2) and [span["start"] for span in twice["sentences"]] == [0, 11]
