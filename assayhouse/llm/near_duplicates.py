@@ -27,7 +27,7 @@ from assayhouse.llm.common.joins import broadcast_if_fits, join_group_results
 from assayhouse.llm.common.words import NON_SPACE, raw_bytes, split_words
 from assayhouse.llm.common.workers import PORTION_BYTES, group_bounds, map_batches, map_texts, whole_groups
 from assayhouse.operators.graph import connected_components
-from assayhouse.storage.scratch import materialize
+from assayhouse.storage.scratch import materialize, scratch_scope
 
 BLOCK_TEXTS = 1024
 BLOCK_BYTES = 4 << 20
@@ -153,18 +153,14 @@ def drop_near_duplicates(
     return kept.union(once)
 
 
+@scratch_scope()
 def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> DataFrame:
     """The columns of ``jaccard_classes``, each text's ``digest``, and whether the row ``leads`` its class."""
     spark = docs.sparkSession
     signature = map_texts(spark, similarity.signatures, "array<bigint>", "text", portion_bytes=_SIGNING_BYTES)
-    signed = materialize(
-        docs.select(
-            "doc_id",
-            text_digest("text").alias("digest"),
-            F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes"),
-            signature.alias("signature"),
-        )
-    )
+    size = F.coalesce(F.octet_length("text"), F.lit(0)).alias("bytes")
+    signed = docs.select("doc_id", text_digest("text").alias("digest"), size, signature.alias("signature"))
+    signed = materialize(signed, scoped=False)
     distinct = signed.groupBy("digest", "bytes", "signature").agg(
         F.min("doc_id").alias("copy_of"), F.count("*").alias("copies")
     )
@@ -191,7 +187,7 @@ def _classify(docs: DataFrame, similarity: Similarity, block_texts: int) -> Data
     )
     rows = join_group_results(
         signed.select("doc_id", "digest"),
-        materialize(by_text.where(F.col("n_links") > 0)),
+        materialize(by_text.where(F.col("n_links") > 0), scoped=False),
         "digest",
         group_rows="copies",
         row_bytes=96,

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from assayhouse.llm.common.columns import bind, row_key, running, text_or_empty, unused_name
 from assayhouse.llm.common.joins import broadcast_if_fits
 from assayhouse.operators.joins import salted_join, union_all
-from assayhouse.storage.scratch import materialize
+from assayhouse.storage.scratch import materialize, scratch_scope
 
 MIN_CONFIDENCE = 0.65
 
@@ -88,6 +88,7 @@ class Discoveries:
     identifiers: DataFrame
 
 
+@scratch_scope()
 def find_personal_data(
     docs: DataFrame, seeds: DataFrame | None = None, *, min_confidence: float = MIN_CONFIDENCE, name: str = "spans"
 ) -> DataFrame:
@@ -109,8 +110,9 @@ def find_personal_data(
     unvalidated = mentions.where(F.col("kind").isNull()).drop("kind", "patterns")
     found = salted_join(unvalidated, identifiers, ["value"], spread_by=["row"], salts=1)
     span = F.struct("kind", "start", "end", "confidence")
-    by_row = materialize(found.groupBy(F.col("row").alias(key)).agg(F.collect_set(span).alias(learned)))
-    by_row = broadcast_if_fits(by_row, 64 + 64 * F.size(learned))
+    by_row = found.groupBy(F.col("row").alias(key)).agg(F.collect_set(span).alias(learned))
+    # Only positions outlast this call in the scratch folder, and no identifier.
+    by_row = broadcast_if_fits(materialize(by_row, scoped=False), 64 + 64 * F.size(learned))
 
     spans = F.concat(seed_spans("text"), F.coalesce(learned, F.array().cast(_SPANS)))
     joined = docs.join(by_row, row_key("doc_id", "text") == F.col(key), "left")
