@@ -138,7 +138,8 @@ def test_learned_peer_groups_cover_every_used_or_granted_dataset(spark, inputs):
 
 def test_peer_groups_settle_however_many_passes_that_takes(spark):
     # In this row of accounts, each is drawn to the group of the next, so the last group spreads step by step.
+    # It reaches account 2 in the fifth pass. Account 0 shares a dataset only with account 1, and holds on to it.
     usage = [(account, f"d{account + step}", 9 ** (9 - account - 2 * step)) for account in range(8) for step in (0, 1)]
     with patch.object(peers, "materialize", side_effect=materialize) as passes:
         groups = rows_of(peers.peer_groups(frame(spark, "principal_id int, dataset string, days bigint", usage)))
-    assert {group for _, group in groups} == {"d7"} and passes.call_count > 1 + 4
+    assert [group for _, group in sorted(groups)] == ["d1"] * 2 + ["d7"] * 6 and passes.call_count > 1 + 4
