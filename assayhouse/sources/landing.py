@@ -4,7 +4,8 @@ A file is described by its ``path`` below the folder, its ``file_id`` (the numbe
 of its name, if any) and ``landed_at`` (a stamp such as ``20250331T133059.000000`` in its name, or else its
 modification time). A load may read a file more than once, so files must not change after they have landed.
 
-A file that is not UTF-8, or does not decompress completely, fails the job that reads it, whatever its size.
+A file that is not UTF-8, or does not decompress completely, fails the load that reads it, whatever its size. A
+stream leaves decompression to Hadoop's codecs, which are less strict.
 """
 
 import shutil

@@ -173,7 +173,7 @@ def test_a_compressed_file_is_read_and_rewritten_compressed(spark, tmp_path, nam
 
 def test_erasing_from_files_copies_the_other_files_untouched(spark, tmp_path):
     files = {
-        "web/a.csv": 'email,name\ngone@x.io,G\n"k@x.io","K\nK",surplus',
+        "é +%/a.csv": 'email,name\ngone@x.io,G\n"k@x.io","K\nK",surplus',
         "b.csv": "\ufeffname,email\n\nB,b@x.io",
         "empty.csv": "",
     }
@@ -184,4 +184,4 @@ def test_erasing_from_files_copies_the_other_files_untouched(spark, tmp_path):
         return {str(file.relative_to(folder)): file.read_bytes().decode() for file in folder.rglob("*.csv")}
 
     assert contents(tmp_path / "landing") == files
-    assert contents(tmp_path / "cleaned") == files | {"web/a.csv": 'email,name\r\n"k@x.io","K\nK",surplus\r\n'}
+    assert contents(tmp_path / "cleaned") == files | {"é +%/a.csv": 'email,name\r\n"k@x.io","K\nK",surplus\r\n'}
