@@ -51,7 +51,7 @@ def erase_subjects(
     for source, table in tables.items():
         if files := table.files_of(matches.where(F.col("source_table") == source.table)):
             remaining = _of_subjects(source, table.read_parts(files), cases, "left_anti").drop("subject")
-            table.replace_parts(remaining, files, last_key=last_key(table, source.key))
+            table.replace_parts(table.write(remaining, admitted=True), files, last_key=last_key(table, source.key))
         still_stored[source.table] = table.discard_superseded()
     _record_states(report, cases, still_stored)
     if paths := [path for of_table in still_stored.values() for path in of_table]:

@@ -181,13 +181,13 @@ class Table:
         if len(small) > 1:
             self.replace_parts(self.read_parts(sorted(small)).hint("rebalance"), small)
 
-    def write(self, rows: DataFrame, gather_days: bool = True) -> Files:
-        """Write rows that ``replace`` or ``append`` can then publish.
+    def write(self, rows: DataFrame, gather_days: bool = True, admitted: bool = False) -> Files:
+        """Write rows that ``replace`` or ``append`` can then publish. The table's own rows are ``admitted`` already.
 
         For a dated table, a shuffle gathers each day into few files and splits one that is too large for a task.
         Rows that have just been shuffled can do without ``gather_days``: each task then writes one file per month.
         """
-        folder, rows = self._new_folder(), self.admit(rows)
+        folder, rows = self._new_folder(), rows if admitted else self.admit(rows)
         if not self.dated_by:
             rows.write.parquet(folder)
             return Files(rows.schema, [folder])
