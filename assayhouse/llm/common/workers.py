@@ -32,6 +32,8 @@ def map_texts(
             columns = batch if others else (batch,)
             for rows in portions(raw_bytes(columns[0])[1], portion_bytes):
                 yield compute(*(column[rows] for column in columns))
+            # A worker lives on after its task, and would otherwise keep its peak memory.
+            pa.default_memory_pool().release_unused()
 
     return F.arrow_udf(apply, result_type)(text_or_empty(text), *others)
 
