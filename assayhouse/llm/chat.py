@@ -14,15 +14,15 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from tokenizers import AddedToken, Tokenizer
 
 from assayhouse.llm.common.columns import text_or_empty
 from assayhouse.llm.common.joins import broadcast_if_fits
+from assayhouse.llm.common.offset_tokenizers import load_tokenizer
 from assayhouse.llm.common.tokenizer_files import read_tokenizer
 from assayhouse.llm.common.workers import map_batches
 from assayhouse.storage.scratch import materialize
 
-DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+DEFAULT_TOKENIZER = "byte_bpe_50k.tiktoken"
 TURNS_PER_PART = 1024
 
 _CONVERSATIONS_AT_ONCE = 256
@@ -47,20 +47,14 @@ class ChatTemplate:
 
 
 class ChatFormat:
-    """A template together with a tokenizer, given as the content of its JSON file."""
+    """A template together with a tokenizer, given as the content of its rank file or JSON file."""
 
     def __init__(self, template: ChatTemplate, tokenizer_file: bytes):
         self._template = template
-        self._tokenizer = Tokenizer.from_buffer(tokenizer_file)
-        self._tokenizer.no_truncation()
-        self._tokenizer.no_padding()
-        # A post-processor may trim the white space off the offsets, which would leave blank tokens outside any turn.
-        self._tokenizer.post_processor = None
         markers = (template.turn_start, template.role_end, template.turn_end)
-        self._tokenizer.add_special_tokens([AddedToken(marker, normalized=False) for marker in markers])
+        self._tokenizer = load_tokenizer(tokenizer_file, markers)
 
-        special = (token.content for token in self._tokenizer.get_added_tokens_decoder().values() if token.special)
-        controls = sorted({*special, *template.other_controls})
+        controls = sorted({*self._tokenizer.special_tokens, *template.other_controls})
         if len(template.escape_mark) != 1 or any(len(each) < 2 or template.escape_mark in each for each in controls):
             raise ValueError("the escape mark must be one character, and control strings at least two others")
         mark = re.escape(template.escape_mark)
@@ -90,13 +84,12 @@ class ChatFormat:
 
     def encode(self, text: str, spans: Sequence[tuple[int, int]]) -> tuple[np.ndarray, np.ndarray]:
         """The token ids of a rendered text, and whether each token overlaps one of the spans."""
-        encoding = self._tokenizer.encode(text, add_special_tokens=False)
-        token_starts, token_ends = np.array(encoding.offsets, np.int64).reshape(-1, 2).T
+        ids, token_starts, token_ends = self._tokenizer.encode(text)
         starts, ends = np.array(spans, np.int64).reshape(-1, 2).T
-        mask = np.zeros(len(encoding), bool)
+        mask = np.zeros(len(ids), bool)
         for first, stop in zip(np.searchsorted(token_ends, starts, "right"), np.searchsorted(token_starts, ends)):
             mask[first:stop] = True
-        return np.array(encoding.ids, np.int32), mask
+        return ids, mask
 
     def parse(self, text: str) -> list[tuple[str, str]]:
         """The turns that a text was rendered from."""
@@ -104,7 +97,7 @@ class ChatFormat:
 
     def trained_text(self, input_ids: np.ndarray, loss_mask: np.ndarray) -> str:
         """The tokens under the mask, decoded and unescaped."""
-        return self.unescape(self._tokenizer.decode(input_ids[loss_mask].tolist(), skip_special_tokens=False))
+        return self.unescape(self._tokenizer.decode(input_ids[loss_mask]))
 
 
 @lru_cache(maxsize=2)
@@ -128,6 +121,8 @@ def format_conversations(
     Null roles and texts are empty, and the rows with a null conv_id are one conversation. Rows are ordered by turn,
     with nulls at the end of part 0, then by role and text. Repeated rows are repeated turns. Other columns are not
     read.
+
+    ``tokenizer_path`` names a ``.tiktoken`` rank file or a JSON tokenizer, which is several times slower.
     """
     tokenizer_file = turns.sparkSession.sparkContext.broadcast(read_tokenizer(tokenizer_path, DEFAULT_TOKENIZER))
 

@@ -3,6 +3,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from assayhouse.llm.chat import DEFAULT_TOKENIZER, ChatTemplate, chat_format, format_conversations
+from assayhouse.llm.common.offset_tokenizers import load_tokenizer
 from assayhouse.llm.common.tokenizer_files import FOLDER_VARIABLE, read_tokenizer
 from tests.llm.support import ODD_TEXTS, with_clashing_columns
 from tests.support import frame, rows_of
@@ -31,6 +32,38 @@ def test_turns_and_trained_text_can_be_read_back_and_no_marker_can_be_forged(tur
     assert "</s>" not in text and "[INST]" not in text
 
 
+@pytest.fixture(scope="module")
+def both_formats():
+    files = (read_tokenizer(None, f"byte_bpe_50k.{kind}") for kind in ("tiktoken", "json"))
+    return [load_tokenizer(content, FRAGMENTS[:3]) for content in files]
+
+
+@settings(deadline=None, database=None, max_examples=300)
+@given(text=texts | st.text(" \t\n\x00\x1c\x85\xa0'sdl1٣é\u0301漢😀."))
+def test_ranks_give_the_ids_and_offsets_of_the_json_tokenizer(both_formats, text):
+    from_ranks, from_json = ([part.tolist() for part in tokenizer.encode(text)] for tokenizer in both_formats)
+    assert from_ranks == from_json
+
+
+@pytest.mark.parametrize("length", [4095, 4096, 4097, 4098, 8193])
+def test_long_white_space_is_split_alike_in_both_formats(both_formats, length):
+    text = "\n" * length + "a" + "\n" * length
+    from_ranks, from_json = (tokenizer.encode(text)[0].tolist() for tokenizer in both_formats)
+    assert from_ranks == from_json
+
+
+@pytest.mark.parametrize("filler", [" ", "\n", "a", "7", "!"])
+def test_a_run_of_over_a_million_like_characters_is_encoded_whole(filler):
+    chat, said = default_format(), filler * 1_200_000 + "end"
+    assert chat.trained_text(*chat.encode(*chat.render([("user", "Hi"), ("assistant", said)]))) == said
+
+
+@pytest.mark.parametrize("name", ["byte_bpe_50k.json", "byte_bpe_multi_50k.tiktoken"])
+def test_other_tokenizers_mask_the_same_text(name):
+    chat, said = chat_format(ChatTemplate(), read_tokenizer(None, name)), " 漢字 😀" + "".join(FRAGMENTS) + " "
+    assert chat.trained_text(*chat.encode(*chat.render([("user", said), ("assistant", said)]))) == said
+
+
 def test_the_end_of_a_turn_can_be_trained_too():
     chat = default_format(train_turn_end=True)
     ids, mask = chat.encode(*chat.render([("user", "Hi"), ("assistant", "Hello")]))
