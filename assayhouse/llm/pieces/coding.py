@@ -20,8 +20,8 @@ from assayhouse.shipping import ship_library
 DEFAULT_MODEL = "piece_bpe_32k.model"
 
 # The more text is encoded at once, the more words and prefixes repeat in it, and the more memory it takes.
-_TRIE_BYTES = 4 << 20
-_IDS_AT_ONCE = 1 << 19
+_TRIE_BYTES = 2 << 20
+_IDS_AT_ONCE = 1 << 17
 
 
 class PieceCoder:

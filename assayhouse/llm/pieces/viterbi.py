@@ -10,13 +10,16 @@ infinity elsewhere, and the one path that remains is the model's own encoding.
 """
 
 from collections.abc import Iterable
-from functools import lru_cache
+from functools import cache, lru_cache
+from itertools import pairwise
 from math import inf
+from sys import intern
 
 from assayhouse.llm.pieces.model import PieceModel
 
 _UNKNOWN_PENALTY = 10.0
-_REMEMBERED = 1 << 17
+_NEVER = -inf
+_REMEMBERED = 1 << 16
 
 
 class SharedPrefixViterbi:
@@ -26,7 +29,10 @@ class SharedPrefixViterbi:
         self._model = model
         self._beginnings = {piece[:end] for piece in model.ids for end in range(1, len(piece) + 1)}
         self._unknown_score = min(model.scores.values()) - _UNKNOWN_PENALTY
+        # Many tails lead to one state, and many states to one piece. Sharing them keeps the caches small.
+        self._shared_state = cache(self._with_steps)
         self._advance = lru_cache(_REMEMBERED)(self._next_state)
+        self._history = cache(self._merge_history)
         self._step_score = lru_cache(_REMEMBERED)(self._merge_score) if model.is_bpe else self._log_probability
 
     def segment(self, sorted_words: Iterable[str]) -> tuple[list[int], list[int]]:
@@ -72,19 +78,49 @@ class SharedPrefixViterbi:
 
     def _next_state(self, tail: str) -> tuple[str, tuple[str, ...]]:
         """The longest end of the tail that a piece begins with, and the steps that end it, the longest first."""
-        ends = [tail[start:] for start in range(len(tail))]
-        state = next((end for end in ends if end in self._beginnings), "")
-        return state, tuple(end for end in ends if end in self._model.ids or len(end) == 1)
+        for start in range(len(tail)):
+            if tail[start:] in self._beginnings:
+                return self._shared_state(tail[start:])
+        return "", (tail[-1],)
+
+    def _with_steps(self, state: str) -> tuple[str, tuple[str, ...]]:
+        ends = (state[start:] for start in range(len(state)))
+        return state, tuple(intern(end) for end in ends if end in self._model.ids or len(end) == 1)
 
     def _log_probability(self, before: str, piece: str) -> float:
         return self._model.scores.get(piece, self._unknown_score)
 
     def _merge_score(self, before: str, piece: str) -> float:
-        symbols, score_of = list(before + piece), self._model.scores.get
-        while len(symbols) > 1:
-            scores = [score_of(left + right, -inf) for left, right in zip(symbols, symbols[1:])]
-            if max(scores) == -inf:
+        """Replay the merges of both pieces side by side, best first, and see whether one across them comes first."""
+        left, right = self._history(before), self._history(piece)
+        if not (left and right):
+            return _NEVER
+        left_step = right_step = 0
+        while before:
+            (left_score, _, last), (right_score, first, _) = left[left_step], right[right_step]
+            across = self._model.scores.get(last + first, _NEVER)
+            # Among equally good merges the leftmost is made.
+            if across > left_score and across >= right_score:
+                return _NEVER
+            if left_score < right_score:
+                right_step += 1
+            elif left_score > _NEVER:
+                left_step += 1
+            else:
                 break
-            at = scores.index(max(scores))
-            symbols[at : at + 2] = [symbols[at] + symbols[at + 1]]
-        return 0.0 if symbols == ([before, piece] if before else [piece]) else -inf
+        return 0.0
+
+    def _merge_history(self, piece: str) -> tuple[tuple[float, str, str], ...]:
+        """For each stage of merging a piece by itself: the next merge's score, and the first and last symbol.
+
+        It is empty if the merges do not lead to the piece.
+        """
+        symbols, stages = list(piece), []
+        while len(symbols) > 1:
+            scores = [self._model.scores.get(left + right, _NEVER) for left, right in pairwise(symbols)]
+            if (best := max(scores)) == _NEVER:
+                return ()
+            stages.append((best, symbols[0], symbols[-1]))
+            at = scores.index(best)
+            symbols[at : at + 2] = [intern(symbols[at] + symbols[at + 1])]
+        return (*stages, (_NEVER, piece, piece))
