@@ -4,8 +4,7 @@ A file is described by its ``path`` below the folder, its ``file_id`` (the numbe
 of its name, if any) and ``landed_at`` (a stamp such as ``20250331T133059.000000`` in its name, or else its
 modification time). A load may read a file more than once, so files must not change after they have landed.
 
-A file that is not UTF-8, or does not decompress completely, fails the load that reads it, whatever its size. A
-stream leaves decompression to Hadoop's codecs, which are less strict.
+A file that is not UTF-8, or does not decompress completely, fails any load or stream of it, whatever its size.
 """
 
 import shutil
@@ -42,6 +41,7 @@ _STAMP_PATTERN = r"(\d{8}T\d{6}\.\d{6})[^/]*\z"
 _FILE_ID_PATTERN = r"_(-?\d+)\.[^/_]*\z"
 _MAX_LISTED_PATHS = 10_000
 _NOT_UTF8 = "it is not UTF-8"
+_BINARY_FILES = "path string, modificationTime timestamp, length bigint, content binary"
 _NO_FILES = "path string, file_id bigint, landed_at timestamp_ntz, content string"
 
 
@@ -157,10 +157,16 @@ def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> Data
     return spark.readStream.options(maxFileAge="36500d", **bound)
 
 
-def stream_lines(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
-    """The lines of files as they land. A micro-batch holds whole files; pass it to ``records_of_lines``."""
-    text = file_stream(spark, files_per_batch).text(folder, lineSep="\n", recursiveFileLookup=True)
-    return _lines(text).withColumn("line", _checked("line"))
+def stream_paths(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The ``path`` of each file as it lands, at most 10,000 to a micro-batch. Pass each to ``read_arrived``."""
+    reader = file_stream(spark, min(files_per_batch or _MAX_LISTED_PATHS, _MAX_LISTED_PATHS))
+    files = reader.load(folder, "binaryFile", _BINARY_FILES, recursiveFileLookup=True)
+    return files.select(_path_below(spark, folder, "_metadata.file_path"))
+
+
+def read_arrived(paths: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:
+    """``read_csv`` for the files of one micro-batch of ``stream_paths``. No other file is opened."""
+    return data_records(read_records(paths.sparkSession, folder, columns, wanted=at_least(paths, folder)), columns)
 
 
 def records_of_lines(lines: DataFrame, folder: str, columns: Sequence[str]) -> DataFrame:

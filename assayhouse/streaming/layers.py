@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from assayhouse.operators.csv_records import data_records
 from assayhouse.operators.dedup import keep_first
 from assayhouse.operators.merge import stored_matches, upsert_clustered
 from assayhouse.plans.layers.bronze import CUSTOMER_FIELDS
@@ -32,7 +31,8 @@ def ingest_landed_files(
     """Append the records of CSV files as they land: the first per email, and all without an email.
 
     First means by landing time and file id. Spark may pick files up in another order, so a record from an earlier
-    file takes the place of a stored one from a later file.
+    file takes the place of a stored one from a later file. An unreadable file stops the stream before its batch is
+    stored, and a restart goes on once the file is mended.
     """
     bronze.create(LANDED_SCHEMA)
     columns = StructType.fromDDL(LANDED_SCHEMA).names
@@ -42,7 +42,7 @@ def ingest_landed_files(
     clustering = Clustering("identity", identity, settings.bucket_bytes)
 
     def ingest(batch: DataFrame) -> None:
-        records = data_records(landing.records_of_lines(batch, folder, CUSTOMER_FIELDS), CUSTOMER_FIELDS)
+        records = landing.read_arrived(batch, folder, CUSTOMER_FIELDS)
         stamped = records.withColumnRenamed("landed_at", "ingestion_timestamp").select(*columns)
         first = keep_first(stamped, "email", order)
         if bronze.has_files():
@@ -53,8 +53,8 @@ def ingest_landed_files(
             first = materialize(first.join(rivals, is_beaten, "left_anti"))
         upsert_clustered(bronze, first, clustering)
 
-    lines = landing.stream_lines(bronze.spark, folder, files_per_batch)
-    return for_each_batch(lines, ingest, [], settings, clustered={bronze: clustering})
+    paths = landing.stream_paths(bronze.spark, folder, files_per_batch)
+    return for_each_batch(paths, ingest, [], settings, clustered={bronze: clustering})
 
 
 def insert_customers(feed: DataFrame, silver: Table, quarantine: Table, settings: StreamSettings) -> StreamingQuery:

@@ -1,11 +1,13 @@
 """Every stream, cut into batches and killed in between, must end with the same tables as one clean pass."""
 
+import bz2
 import os
 import random
 from datetime import timedelta
 from functools import partial
 from unittest.mock import patch
 
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
@@ -188,3 +190,17 @@ def test_a_small_batch_reads_and_rewrites_a_small_part_of_a_large_table(spark, w
     read = {part for call in read_parts.call_args_list if call.args[0] is table for part in call.args[1]}
     assert len(before) > 16 and len(read) <= 6 and len(before - set(table.read().inputFiles())) <= 1
     assert table.read().count() == 40_002
+
+
+def test_a_damaged_file_stops_the_bronze_stream_until_it_is_mended(warehouse, tmp_path, settings):
+    bronze, folder = warehouse.table("bronze.landed"), write_files(tmp_path / "landing", {"a.csv": "name\nPlain"})
+    (tmp_path / "landing" / "b.csv.zst").write_bytes(pa.compress(b"name\nPacked", "zstd", asbytes=True))
+    # The damaged file is made up for the test.
+    (tmp_path / "landing" / "c.csv.bz2").write_bytes(b"name\nMended")
+    with pytest.raises(Exception, match="cannot read .*c.csv.bz2"):
+        layers.ingest_landed_files(folder, bronze, settings).awaitTermination()
+    assert rows_of(bronze.read()) == []
+
+    (tmp_path / "landing" / "c.csv.bz2").write_bytes(bz2.compress(b"name\nMended"))
+    layers.ingest_landed_files(folder, bronze, settings).awaitTermination()
+    assert sorted(rows_of(bronze.read(), "name")) == [("Mended",), ("Packed",), ("Plain",)]
