@@ -5,27 +5,25 @@ often it changed. The article is the element in which varying prose gathers. Wit
 lists of links, boxes around the running text, and elements that call themselves page furniture are left out.
 """
 
-import re
 from collections.abc import Iterator
 from dataclasses import replace
-from functools import lru_cache
 from itertools import pairwise
 
-from assayhouse.llm.html.markup import HEADINGS
-from assayhouse.llm.html.wrappers import BOXES, GROUP, Term
+from assayhouse.llm.html.markup import HEADINGS, UNWANTED_WORDS, name_words
+from assayhouse.llm.html.wrappers import BOXES, GROUP, LINKS, Term
 
 # Tags, and words in ids, classes and roles, by which pages commonly mark what surrounds their content.
 _FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form header menu nav object select svg template video".split()
 )
-_FURNITURE_WORDS = frozenset(
-    """ad ads advert adverts advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent
-    contentinfo cookie cookies footer header hidden masthead menu modal nav navbar navigation newsletter notice
-    pagination popup promo related replies reply share sidebar signup social sponsor sponsored subscribe toolbar
-    widget""".split()
+_FURNITURE_WORDS = UNWANTED_WORDS | frozenset(
+    """alert banner breadcrumb breadcrumbs comment commentlist comments complementary consent contentinfo cookie
+    cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination popup related
+    replies reply share sidebar signup social subscribe toolbar widget""".split()
 )
-# Names like ``has-sidebar`` or ``tag-cookies`` describe the content and not the element.
-_DESCRIPTIVE_NAME = re.compile(r" (?:has|with|without|no|tag|category)[-_]\S*")
+# Words by which they mark the article, and the frame that holds it together with a sidebar.
+_ARTICLE_WORDS = frozenset("article entry post story".split())
+_FRAME_WORDS = frozenset("content layout main page".split())
 # Elements that are part of running text, as opposed to those that lay out a page.
 _PROSE_TAGS = HEADINGS | frozenset("address blockquote dd dl dt figcaption figure hgroup li ol p pre ul".split())
 
@@ -36,16 +34,20 @@ _SENTENCE_CHARS = 80
 
 def article_blocks(wrapper: Term) -> list[int]:
     """The numbers, in order, of the article's blocks in the page that has been aligned with the wrapper."""
-    article = _find_article(wrapper)
-    slots = [slot for part in _body_parts(article) for slot in _slots(part)]
+    titles, article = _find_article(wrapper)
+    slots = [slot for part in titles + _body_parts(article) for slot in _slots(part)]
     # If no text ever changed, the pages are copies of each other and say nothing about the template.
     if any(slot.distinct_texts > 1 for slot in slots):
         slots = [slot for slot in slots if _varies(slot) or slot.seen < _TEMPLATE_SHARE * article.seen]
     return sorted(block for slot in slots for block in slot.blocks)
 
 
-def _find_article(region: Term) -> Term:
-    """Descend from the page's root while one part of the layout is, or holds, the article."""
+def _find_article(region: Term) -> tuple[list[Term], Term]:
+    """Descend from the page's root while one part of the layout is, or holds, the article.
+
+    Returns the title, if it stands just before an element that has none of its own, and the article's element.
+    """
+    titles = []
     while region.tag != "article":
         parts = _parts_in_page(region)
         layout = [part for part in parts if not part.is_slot and part.tag not in _PROSE_TAGS]
@@ -54,11 +56,15 @@ def _find_article(region: Term) -> Term:
             break
         best = max(declared or layout, key=lambda part: _weight(part, region))
         loose_prose = sum(map(_prose, parts)) - sum(map(_prose, layout))
-        is_titled = any(part.tag in HEADINGS and _varies(part) and after is best for part, after in pairwise(parts))
+        above = [part for part, after in pairwise(parts) if after is best]
+        is_titled = any(part.tag in HEADINGS and _varies(part) for part in above)
         if not declared and (best.repeated or is_titled or _prose(best) <= loose_prose):
             break
+        for heading in filter(None, map(_opening_heading, above)):
+            if heading.tag == "h1" and _varies(heading):
+                titles = [heading]
         region = best
-    return region
+    return [] if titles and (_opening_heading(region) or _contains(region, "h1")) else titles, region
 
 
 def _body_parts(article: Term) -> list[Term]:
@@ -140,10 +146,23 @@ def _weight(part: Term, parent: Term) -> float:
 
 def _declares_article(term: Term) -> bool:
     if term.tag in ("article", "main"):
-        return any(slot.blocks for slot in _slots(term)) and (not term.repeated or _contains(term, "h1"))
+        is_minor = (term.repeated or _is_teaser(term)) and not _contains(term, "h1")
+        return not is_minor and any(slot.blocks for slot in _slots(term))
     return any(map(_declares_article, _parts(term)))
 
 
+def _opening_heading(term: Term) -> Term | None:
+    while term.children and term.tag not in HEADINGS:
+        term = term.children[0]
+    return term if term.tag in HEADINGS else None
+
+
+def _is_teaser(element: Term) -> bool:
+    """Whether this is an article element whose title leads to another page."""
+    heading = _opening_heading(element) if element.tag == "article" else None
+    return heading is not None and all(child.label == LINKS for child in heading.children)
+
+
 def _is_link_list(element: Term) -> bool:
     if element.tag not in BOXES and element.tag not in ("ul", "ol") and not element.label.startswith("p "):
         return False
@@ -156,7 +175,10 @@ def _is_link_list(element: Term) -> bool:
 
 
 def _is_furniture(element: Term, parent: Term) -> bool:
-    if element.tag not in _FURNITURE_TAGS and not _is_named_furniture(element.label):
+    if element.tag == parent.tag == "article" and _is_reply(element, parent):
+        return True
+    marks = _furniture_marks(element)
+    if not marks or marks == {"header"} and _heads_article(element, parent) or _frames_article(element, marks):
         return False
     if not _contains(element, "h1"):
         return not _contains(element, "main")
@@ -164,7 +186,30 @@ def _is_furniture(element: Term, parent: Term) -> bool:
     return not (element.tag == "form" or parent.tag == "article" or _contains(element, "article", "main"))
 
 
-@lru_cache(maxsize=1024)
-def _is_named_furniture(label: str) -> bool:
-    words = re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", _DESCRIPTIVE_NAME.sub("", label))
-    return not _FURNITURE_WORDS.isdisjoint(map(str.lower, words))
+def _furniture_marks(element: Term) -> frozenset[str]:
+    marks = _FURNITURE_WORDS & name_words(element.label)
+    return marks | {element.tag} if element.tag in _FURNITURE_TAGS else marks
+
+
+def _is_reply(inner: Term, outer: Term) -> bool:
+    """In HTML, an article inside another that has paragraphs of its own is a comment on it."""
+    own = (child for child in outer.children if not _furniture_marks(child) and not _contains(child, "article"))
+    return not _contains(inner, "h1") and any(_contains(child, "p") for child in own)
+
+
+def _heads_article(header: Term, parent: Term) -> bool:
+    """Whether a header holds the title of the article or of a section, and not the name of the site."""
+    is_inside = parent.tag in ("article", "main", "section") or not _ARTICLE_WORDS.isdisjoint(name_words(header.label))
+    return is_inside and any(term.tag in HEADINGS and _varies(term) for term in header.walk())
+
+
+def _frames_article(element: Term, marks: frozenset[str]) -> bool:
+    """Whether this is a form around a page with its menu, or a layout that is named after the sidebar in it."""
+    if marks == {"form"}:
+        is_frame = any(child.tag == "nav" or _is_link_list(child) for child in element.children)
+    elif marks == {"sidebar"} and _FRAME_WORDS & name_words(element.label):
+        is_frame = any(_furniture_marks(child) & {"aside", "sidebar"} for child in element.children)
+    else:
+        return False
+    content = (child for child in element.children if not _furniture_marks(child))
+    return is_frame and any(_contains(child, *HEADINGS) and _contains(child, "p") for child in content)

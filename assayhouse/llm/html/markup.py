@@ -9,6 +9,8 @@ import xxhash
 from assayhouse.llm.html.wrappers import LINKS, TEXT, Term, fold_repeats
 
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
+# Words in ids and classes that mark adverts and hidden text, even in the middle of a sentence.
+UNWANTED_WORDS = frozenset("ad ads adsbygoogle advert adverts advertisement hidden promo sponsor sponsored".split())
 
 # HTML's elements that stand apart from the text around them, and those that merely interrupt it.
 _BLOCKS = HEADINGS | frozenset(
@@ -17,6 +19,7 @@ _BLOCKS = HEADINGS | frozenset(
     table td template th tr ul video""".split()
 )
 _BREAKS = frozenset(("br", "hr"))
+_PHRASES = frozenset("a b em font i ins small span strong".split())
 _FIT_IN_PARAGRAPHS = frozenset("audio button canvas object select svg template video".split())
 # A start tag ends these open elements, whose end tags may be left out.
 _IMPLIED_ENDS = {
@@ -40,12 +43,17 @@ _MARKUP = re.compile(
 _ATTRIBUTE = re.compile(r"""([^\s=/]++)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
 _OVERLONG_REFERENCE = re.compile(r"&#0*([0-9]{1,8})[0-9]*")
+# A heading's id of several words is an anchor made from its text, unless it is a name like ``comments-title``.
+_ANCHOR = re.compile(r"[-_](?!title|head)")
+# Names like ``has-sidebar``, ``tag-cookies`` or ``overflow-hidden`` describe the content and not the element.
+_DESCRIPTIVE_NAME = re.compile(r" (?:has|with|without|no|tag|category|overflow)[-_]\S*")
 
 
 def read_page(html: str) -> tuple[Term, list[str]]:
     """The expression that matches just this page, with its repeats folded, and the page's blocks of text.
 
-    Inline markup dissolves into the text. Scripts, styles, comments and the title are left out.
+    Inline markup dissolves into the text. Scripts, styles, comments, the title, and phrases that are hidden or
+    marked as adverts are left out.
     """
     page, position = _PageBuilder(), 0
     for markup in _MARKUP.finditer(html):
@@ -61,10 +69,18 @@ def read_page(html: str) -> tuple[Term, list[str]]:
     return page.finish(), page.blocks
 
 
+@lru_cache(maxsize=1024)
+def name_words(label: str) -> frozenset[str]:
+    """The lower-cased words by which an element's tag, id, classes and role say what it is."""
+    return frozenset(map(str.lower, re.findall("[A-Z]?[a-z0-9]+|[A-Z]+", _DESCRIPTIVE_NAME.sub("", label))))
+
+
 @lru_cache(maxsize=1024)
 def _label(tag: str, attributes: str) -> str:
     names = []
     for name, value in _ATTRIBUTE.findall(attributes):
+        if name.lower() == "id" and tag in HEADINGS and _ANCHOR.search(value):
+            continue
         if name.lower() in ("id", "class", "role"):
             # Serial numbers differ from page to page.
             serial = "[0-9]+" if name.lower() == "id" else "[0-9]{3,}"
@@ -80,8 +96,12 @@ class _PageBuilder:
         self._tags, self._open = ["body"], [("body", [])]
         self._pieces: list[str] = []
         self._link_chars, self._in_link = 0, False
+        # The tag of an open phrase that is left out, once more for each like tag that is open inside it.
+        self._muting: list[str] = []
 
     def add_text(self, text: str) -> None:
+        if self._muting:
+            return
         if "&" in text:
             text = unescape(_OVERLONG_REFERENCE.sub(r"&#\1", text))
         self._pieces.append(text)
@@ -98,11 +118,17 @@ class _PageBuilder:
                 self._open.append((_label(tag, attributes) if attributes else tag, []))
         elif tag in _BREAKS:
             self._pieces.append(" ")
+        elif self._muting:
+            self._muting += [tag] * (tag == self._muting[0])
+        elif attributes and tag in _PHRASES and UNWANTED_WORDS & name_words(_label(tag, attributes)):
+            self._muting = [] if attributes.endswith("/") else [tag]
         elif tag == "a":
             self._in_link = "href" in attributes.lower()
 
     def end(self, tag: str) -> None:
-        if tag == "a":
+        if self._muting and tag == self._muting[0]:
+            self._muting.pop()
+        elif tag == "a":
             self._in_link = False
         elif tag != "body" and tag in self._tags:
             self._end_block()
@@ -119,6 +145,7 @@ class _PageBuilder:
         return Term("body", fold_repeats(self._open[0][1]))
 
     def _end_block(self) -> None:
+        self._muting.clear()
         if not self._pieces:
             return
         if text := " ".join("".join(self._pieces).split()):

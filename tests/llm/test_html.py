@@ -82,6 +82,13 @@ def test_a_wrapper_is_a_regular_expression_that_matches_its_pages(pages):
         ("<main><p>a<ul><li>b<li>c</ul><table><tr><td>d<td>e<tr><td>f</table></main><div>lengthy</div>", "a b c d e f"),
         ("<div><section><p>first part</section><section><p>second part</section></div>", "first part second part"),
         ("<p>cut <a href='x", "cut"),
+        ("<p>a <span class=ad>b <span>c</span> d</span>e <b hidden>f</b><span class=comment>g</span>", "a e g"),
+        ("<p>a <span class=ad>never closed<p>b <span class='ad'/>c <img class=ad>d", "a b c d"),
+        ("<article><h2 id=social-life>Life</h2><p>a<h2 id=comments-title>Replies</h2></article>", "Life a"),
+        ("<div class=overflow-hidden><p>Text</div>", "Text"),
+        ("<h1>Site</h1><article><h2>Title</h2><p>Text</article>", "Title Text"),
+        ("<article><h1>Title</h1><article><p>Text</article></article>", "Title Text"),
+        ("<form><h2>Sign in</h2><p>Name</form><div class=sidebar-content><div><h3>About</h3><p>Us</div></div>", ""),
         pytest.param("<div>" * 5000 + "deep", "deep", id="deep"),
         pytest.param("<p>&#" + "9" * 5000 + ";", "\ufffd", id="overlong reference"),
         pytest.param("<p>word" * 20_000, " ".join(["word"] * 20_000), id="long"),
@@ -132,6 +139,30 @@ def test_layouts_without_telling_names(layout):
     assert [main_text(page, wrapper) for page, _ in made] == [article for _, article in made]
 
 
+MISLEADING_LAYOUTS = {
+    "teaser": "<div><h1>{title}</h1>{paragraphs}</div><div><article><h3><a href=/>{line}</a></h3><p>{line}</article>",
+    "article header": "<article><header><h2>{title}</h2></header>{paragraphs}</article>",
+    "named header": "<div><div class=entry-header><h1>{title}</h1></div><div class=entry-content>{paragraphs}</div>",
+    "main header": "<header><h2>Site</h2></header><main><header><h1>{title}</h1></header>{paragraphs}</main>",
+    "title above": "<main><h1>{title}</h1><article>{paragraphs}</article><p>{line}</main>",
+    "sidebar frame": "<div class='layout sidebar-right'><div><h2>{title}</h2>{paragraphs}</div><aside>{line}</aside>",
+    "form frame": "<form><div><a href=/>{line}</a></div><div><h2>{title}</h2>{paragraphs}</div></form>",
+    "nested reply": "<article><h1>{title}</h1>{paragraphs}<article><h4>{line}</h4><p>{line}</article></article>",
+}
+
+
+@pytest.mark.parametrize("host_pages", [1, 3, 40])
+@pytest.mark.parametrize("layout", MISLEADING_LAYOUTS.values(), ids=MISLEADING_LAYOUTS)
+def test_layouts_with_misleading_names(layout, host_pages):
+    rng, made = random.Random(12), []
+    for _ in range(host_pages):
+        title, texts = prose(rng, 5), [prose(rng, rng.randint(20, 90)) for _ in range(rng.randint(1, 8))]
+        page = layout.format(title=title, paragraphs="".join(f"<p>{text}</p>" for text in texts), line=prose(rng, 12))
+        made.append((page, " ".join([title, *texts])))
+    wrapper = Term.from_json(wrapper_of(*(page for page, _ in made)).to_json())
+    assert [main_text(page, wrapper) for page, _ in made] == [article for _, article in made]
+
+
 def test_wrappers_do_not_depend_on_partitioning(spark):
     pages = frame(spark, PAGES, [(number, "http://a.test/", opaque_page(number)[0]) for number in range(30)])
     assert rows_of(learn_wrappers(pages.coalesce(1))) == rows_of(learn_wrappers(pages.repartition(5)))
