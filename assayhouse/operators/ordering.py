@@ -25,12 +25,8 @@ def number_rows(rows: DataFrame, order: Sequence[Column | str], name: str, after
     placed = materialize(in_order.withColumn("_place", F.monotonically_increasing_id()))
     slice_number = F.shiftright("_place", _INDEX_BITS).cast("int")
     index = F.col("_place").bitwiseAND((1 << _INDEX_BITS) - 1)
-
-    # One count per shuffle partition.
-    sizes = dict(placed.groupBy(slice_number).count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=after + 1)
-    start = F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[slice_number]
-    return placed.withColumn(name, start + index).drop("_place")
+    earlier, _ = _sum_of_earlier_slices(placed, slice_number, F.lit(1))
+    return placed.withColumn(name, earlier + index + (after + 1)).drop("_place")
 
 
 def number_across_groups(
@@ -41,11 +37,12 @@ def number_across_groups(
     The groups follow each other by ``order``, which must be the same for all rows of one, and then by name. Only
     their sizes are sorted, never the rows. Returns the numbered rows and how many there are.
     """
-    sizes = rows.groupBy(F.lit(0).alias("_all"), *order, group).agg(F.count("*").alias("_size"))
-    ends = running(sizes, ["_all"], [*order, group], F.sum, F.col("_size"), "_end")
-    offsets = materialize(ends.select(group, "_end", (F.col("_end") - F.col("_size") + after).alias("_offset")))
-    numbered = salted_join(rows, offsets.drop("_end"), [group], spread_by=[position])
-    total = offsets.agg(F.max("_end")).first()[0] or 0
+    sizes = rows.groupBy(*order, group).agg(F.count("*").alias("_size"))
+    sliced = materialize(sizes.repartitionByRange(*order, group).withColumn("_slice", F.spark_partition_id()))
+    earlier, total = _sum_of_earlier_slices(sliced, F.col("_slice"), F.col("_size"))
+    in_slice = F.sum("_size").over(Window.partitionBy("_slice").orderBy(*order, group)) - F.col("_size")
+    offsets = sliced.select(group, (earlier + in_slice + after).alias("_offset"))
+    numbered = salted_join(rows, offsets, [group], spread_by=[position])
     return numbered.withColumn(name, F.col("_offset") + F.col(position)).drop("_offset"), total
 
 
@@ -136,3 +133,10 @@ def asof_join(
     timeline = marked(events, True).unionByName(marked(changes, False), allowMissingColumns=True)
     matched = running(timeline, keys, [at, "_is_event", "_spread"], F.max, F.col(name), name)
     return matched.where("_is_event").drop("_is_event", "_spread")
+
+
+def _sum_of_earlier_slices(stored: DataFrame, slice_number: Column, size: Column) -> tuple[Column, int]:
+    """The total ``size`` of the slices before each row's, and of all. One number per shuffle partition is fetched."""
+    sizes = dict(stored.groupBy(slice_number).agg(F.sum(size)).collect())
+    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=0)
+    return F.from_json(F.lit(json.dumps(list(starts))), "array<bigint>")[slice_number], sum(sizes.values())
