@@ -2,10 +2,12 @@
 
 import logging
 from collections.abc import Iterable, Mapping
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayhouse.concurrency import side_by_side
 from assayhouse.functions.logic import or_zero
 from assayhouse.operators.csv_records import with_fields
 from assayhouse.operators.joins import salted_join, skew_join, union_all
@@ -32,7 +34,7 @@ def erase_subjects(
     """Delete the requests' subjects from the stored tables. A restart finishes the tables still to do.
 
     First the subjects go on the suppression list, and the rows to be deleted per request and table into
-    ``report``. Then the files that hold any are written again without them, table by table.
+    ``report``. Then the files that hold any are written again without them, in several tables at once.
 
     Superseded files of this run are removed, and any others are returned. While a table has such files, its entries
     in the report have the ``state`` "incomplete". Once the storage's owner has disposed of them, the next erasure
@@ -47,12 +49,13 @@ def erase_subjects(
     entries = _per_case(cases, tables, matches, "deleted_rows").withColumn("state", F.lit(STARTED))
     append_absent(report, entries, ["case_id", "source_table"])
 
-    still_stored = {}
-    for source, table in tables.items():
+    def erase_from(source: PersonalTable, table: Table) -> tuple[str, list[str]]:
         if files := table.files_of(matches.where(F.col("source_table") == source.table)):
             remaining = _of_subjects(source, table.read_parts(files), cases, "left_anti").drop("subject")
             table.replace_parts(table.write(remaining, admitted=True), files, last_key=last_key(table, source.key))
-        still_stored[source.table] = table.discard_superseded()
+        return source.table, table.discard_superseded()
+
+    still_stored = dict(side_by_side(report.spark, (partial(erase_from, *each) for each in tables.items())))
     _record_states(report, cases, still_stored)
     if paths := [path for of_table in still_stored.values() for path in of_table]:
         logger.warning("the erasure is incomplete until these, which this run did not write, are gone: %s", paths)
