@@ -7,6 +7,7 @@
    probability that it reaches the threshold falls below the tolerance (Satuluri and Parthasarathy, "Bayesian
    Locality Sensitive Hashing for Fast Similarity Search", 2012).
 4. Only the texts of surviving pairs are read again, and these pairs are verified on their whole shingle sets.
+   In a crowd of near copies, the shingles that most texts have are counted once and not for every pair.
 
 Pairs never become rows: a tile reports how many links each of its texts has, and a forest that spans them.
 """
@@ -38,6 +39,8 @@ _TOP_BITS = sum(1 << (place + 1) * _VALUE_BITS - 1 for place in range(_BAND_VALU
 _OTHER_BITS = (1 << _BAND_VALUES * _VALUE_BITS) - 1 - _TOP_BITS
 _BANDS_PER_LOOK = 4
 _PAIRS_AT_ONCE = 1 << 17
+# Among fewer texts, finding what they have in common takes longer than comparing them whole.
+_CROWD_TEXTS = 32
 _SIGNING_BYTES = 1 << 19
 _TILE = ["band", "bucket", "low_block", "high_block"]
 
@@ -285,14 +288,36 @@ def _similar_partners(similarity: Similarity, tiles: pa.RecordBatch) -> Iterator
     numbered = pa.array(hashes).dictionary_encode()
     owners, shingles = distinct_pairs(owners_of(bounds), numbered.indices.to_numpy())
     sizes = np.bincount(owners)
-    sets = np.fromiter(np.split(shingles, np.cumsum(sizes)[:-1]), object, len(sizes))
+    owners, shingles = _deviations(owners, shingles, group_bounds(tiles, _TILE))
+    counts = np.bincount(owners, minlength=len(tiles))
+    deviations = np.fromiter(np.split(shingles, np.cumsum(counts)[:-1]), object, len(counts))
 
     is_own = np.zeros(len(numbered.dictionary), bool)
     for left, right in _likely_pairs(similarity, tiles):
         firsts = np.flatnonzero(changes(left))
         for row, partners in zip(left[firsts], np.split(right, firsts[1:])):
-            is_own[sets[row]] = True
-            found = is_own[np.concatenate(sets[partners])]
-            is_own[sets[row]] = False
-            shared = np.add.reduceat(found, bounds_of(sizes[partners])[:-1], dtype=np.int32)
-            yield row, partners[shared / (sizes[row] + sizes[partners] - shared) >= similarity.threshold]
+            is_own[deviations[row]] = True
+            found = np.flatnonzero(is_own[np.concatenate(deviations[partners])])
+            is_own[deviations[row]] = False
+            alike = np.diff(np.searchsorted(found, bounds_of(counts[partners])))
+            different = counts[row] + counts[partners] - 2 * alike
+            shared = (sizes[row] + sizes[partners] - different) // 2
+            yield row, partners[shared / (shared + different) >= similarity.threshold]
+
+
+def _deviations(owners: np.ndarray, shingles: np.ndarray, tile_bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Restate each text of a crowded tile as the shingles that it adds to, or lacks from, those that most have.
+
+    Two texts differ in just the shingles in which their deviations differ. Comparing near copies is thus exact, and
+    costs as much as their edits however long they are. The pairs of owner and shingle come and go in order.
+    """
+    pairs, pieces, done = owners << 32 | shingles, [], 0
+    for tile in np.flatnonzero(np.diff(tile_bounds) >= _CROWD_TEXTS):
+        rows = np.arange(*tile_bounds[tile : tile + 2])
+        start, end = np.searchsorted(owners, tile_bounds[tile : tile + 2])
+        distinct, texts = np.unique(shingles[start:end], return_counts=True)
+        usual = rows[:, None] << 32 | distinct[2 * texts > len(rows)]
+        pieces += pairs[done:start], np.setxor1d(pairs[start:end], usual.ravel(), assume_unique=True)
+        done = end
+    pairs = np.concatenate([*pieces, pairs[done:]])
+    return pairs >> 32, pairs & 0xFFFFFFFF

@@ -1,11 +1,15 @@
 import random
 from fractions import Fraction
+from itertools import combinations
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
-from assayhouse.llm import queries
+from assayhouse.llm import near_duplicates, queries
 from assayhouse.llm.common import joins
 from assayhouse.llm.near_duplicates import Similarity, drop_near_duplicates, jaccard_classes
 from tests.llm.support import CLASHING, DOCS, ODD_TEXTS, documents, prose, spaced_words, with_clashing_columns
@@ -85,6 +89,19 @@ def test_pruning_drops_distant_pairs_and_keeps_close_ones():
     assert similarity.prune(bands, np.zeros(100, int), np.arange(1, 101))[1].tolist() == list(range(1, 51))
 
 
+@settings(deadline=None, database=None, derandomize=True)
+@given(st.lists(st.lists(st.sets(st.integers(0, 5), min_size=1), min_size=1, max_size=7), min_size=1, max_size=4))
+def test_texts_of_a_tile_differ_as_their_deviations_do(tiles):
+    sets, bounds = [each for tile in tiles for each in tile], np.cumsum([0, *map(len, tiles)])
+    owners, shingles = np.array([(row, shingle) for row, each in enumerate(sets) for shingle in sorted(each)]).T
+    with patch.object(near_duplicates, "_CROWD_TEXTS", 3):
+        rows, deviating = near_duplicates._deviations(owners, shingles, bounds)
+    assert len(rows) <= len(owners) and rows.tolist() == sorted(rows)
+    for start, end in zip(bounds, bounds[1:]):
+        for left, right in combinations(range(start, end), 2):
+            assert set(deviating[rows == left]) ^ set(deviating[rows == right]) == sets[left] ^ sets[right]
+
+
 def test_one_row_of_each_class_stays_whatever_the_ids(spark):
     one, two, three, four = (prose(random.Random(seed), 100) for seed in range(4))
     rows = [(5, one), (3, one + " more"), (None, one), (7, two), (7, two), (7, three), (None, four), (None, four)]
