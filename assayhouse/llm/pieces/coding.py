@@ -1,6 +1,8 @@
 """Encoding and decoding tables of texts. Each task works on its own rows, and nothing is shuffled."""
 
+import re
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -31,10 +33,13 @@ class PieceCoder:
         self._model = PieceModel(model_file)
         self._viterbi = SharedPrefixViterbi(self._model)
         self._surfaces = pa.array(self._model.surfaces, pa.binary())
+        longest_first = sorted(map(str.encode, self._model.symbols), key=len, reverse=True)
+        self._symbols = re.compile(b"|".join(map(re.escape, longest_first))) if longest_first else None
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         """The piece ids of each text. Only the distinct words are segmented."""
-        words, word_bounds = _marked_words(pa.array(map(self._model.mark, texts.to_pylist()), pa.string()))
+        marked = pa.array(map(self._model.mark, texts.to_pylist()), pa.string())
+        words, word_bounds = _marked_words(marked, self._symbols)
         order = pc.sort_indices(words.dictionary).to_numpy()
         ids, bounds = self._viterbi.segment(words.dictionary.take(order).to_numpy(zero_copy_only=False))
         by_distinct_word = pa.ListArray.from_arrays(bounds, pa.array(ids, pa.int32())).take(np.argsort(order))
@@ -107,12 +112,16 @@ def _broadcast_model(rows: DataFrame, model_path: str | None) -> Broadcast:
     return rows.sparkSession.sparkContext.broadcast(read_tokenizer(model_path, DEFAULT_MODEL))
 
 
-def _marked_words(texts: pa.Array) -> tuple[pa.DictionaryArray, np.ndarray]:
-    """The words, each with all the spaces before it, and the bounds of each text among them."""
+def _marked_words(texts: pa.Array, symbols: re.Pattern[bytes] | None) -> tuple[pa.DictionaryArray, np.ndarray]:
+    """The words, each with all the spaces before it, and the bounds of each text among them. A symbol is one word."""
     data, text_bounds = raw_bytes(texts)
     is_space = data == ord(" ")
     is_cut = np.zeros(len(data) + 1, bool)
     is_cut[1:-1] = is_space[1:] & ~is_space[:-1]
     is_cut[text_bounds] = True
+    if symbols:
+        for start, end in (found.span() for text in pairwise(text_bounds) for found in symbols.finditer(data, *text)):
+            is_cut[start:end] = False
+            is_cut[start] = is_cut[end] = True
     cuts = np.flatnonzero(is_cut)
     return cut_strings(data, cuts).dictionary_encode(), np.searchsorted(cuts, text_bounds)

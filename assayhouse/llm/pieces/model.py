@@ -26,7 +26,10 @@ class _Kind(IntEnum):
 
 
 class PieceModel:
-    """The pieces of a unigram or BPE model, with a plain space in place of the word mark."""
+    """The pieces of a unigram or BPE model, with a plain space in place of the word mark.
+
+    ``symbols`` are a BPE model's user-defined pieces, which are never split and never merged with a neighbour.
+    """
 
     def __init__(self, content: bytes):
         sections = dict(_fields(content))
@@ -40,6 +43,7 @@ class PieceModel:
 
         self.ids: dict[str, int] = {}
         self.scores: dict[str, float] = {}
+        self.symbols: dict[str, int] = {}
         self.byte_ids: dict[int, int] = {}
         self.surfaces: list[bytes] = []
         self.unknown_id = 0
@@ -60,8 +64,11 @@ class PieceModel:
     def _register(self, piece_id: int, fields: dict) -> bytes:
         """Note one piece, and return what it decodes to."""
         piece, kind = fields[_TEXT].decode().replace(WORD_MARK, " "), fields.get(_KIND, _Kind.NORMAL)
+        if kind == _Kind.USER_DEFINED and self.is_bpe:
+            self.symbols[piece] = piece_id
+            return piece.encode()
         if kind in (_Kind.USER_DEFINED, _Kind.UNUSED) or kind == _Kind.NORMAL and re.search("[^ ] ", piece):
-            raise ValueError(f"the piece {piece!r} is user-defined, unused or spans words, which is not supported")
+            raise ValueError(f"the piece {piece!r} is unused, spans words, or is user-defined in a unigram model")
         if kind == _Kind.NORMAL:
             self.ids[piece], self.scores[piece] = piece_id, struct.unpack("<f", fields.get(_SCORE, bytes(4)))[0]
             return piece.encode()

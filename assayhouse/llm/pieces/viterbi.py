@@ -38,11 +38,15 @@ class SharedPrefixViterbi:
     def segment(self, sorted_words: Iterable[str]) -> tuple[list[int], list[int]]:
         """The ids of all the words' pieces, and the bounds of each word among them."""
         advance, step_score = self._advance, self._step_score
-        piece_ids, spell = self._model.ids, self._model.spell
+        piece_ids, symbols, spell = self._model.ids, self._model.symbols, self._model.spell
         ids, bounds, previous = [], [0], ""
         # For each prefix of the current word: the forward score, the last piece of the best path, and the state.
         path = [(0.0, "", "")]
         for word in sorted_words:
+            if word in symbols:
+                ids.append(symbols[word])
+                bounds.append(len(ids))
+                continue
             shared = 0
             for own, other in zip(word, previous):
                 if own != other:

@@ -15,6 +15,11 @@ from tests.llm.support import ODD_TEXTS, documents, with_clashing_columns
 from tests.support import frame, input_rows, plan_of, rows_of
 
 
+def piece(text, score, kind=1):
+    fields = b"\n" + bytes([len(text.encode())]) + text.encode() + b"\x15" + struct.pack("<f", score)
+    return b"\n" + bytes([len(fields) + 2]) + fields + bytes([0x18, kind])
+
+
 @pytest.fixture(scope="module")
 def bpe():
     content = read_tokenizer(None, DEFAULT_MODEL)
@@ -22,13 +27,16 @@ def bpe():
 
 
 @pytest.fixture(scope="module")
-def unigram():
-    """A model file with made-up pieces and scores, no byte pieces, and the default squeezing of spaces."""
+def bpe_with_symbols():
+    """The default model with made-up user-defined pieces, some of which overlap or hold a space."""
+    symbols = ["<tool>", "<tool>梦", "▁<sep>", "a▁=", "梦😀"]
+    content = read_tokenizer(None, DEFAULT_MODEL) + b"".join(piece(symbol, 0, kind=4) for symbol in symbols)
+    return PieceCoder(content), SentencePieceProcessor(model_proto=content)
 
-    def piece(text, score, kind=1):
-        fields = b"\n" + bytes([len(text.encode())]) + text.encode() + b"\x15" + struct.pack("<f", score)
-        return b"\n" + bytes([len(fields) + 2]) + fields + bytes([0x18, kind])
 
+@pytest.fixture(scope="module")
+def unigram():
+    """A model file with made-up pieces and scores, no byte pieces, and the default squeezing of spaces."""
     rng = random.Random(6)
     texts = ["▁", "a", "b", "c", "▁a", "ab", "bc", "abc", "▁ab", "ca", "cab", "▁cab", "xa"]
     content = piece("<unk>", 0, kind=2) + b"".join(piece(text, -rng.uniform(1, 8)) for text in texts)
@@ -48,6 +56,18 @@ def test_bpe_ids_equal_the_librarys_and_decode_exactly(bpe, texts):
     assert coder.decode(ids).to_pylist() == texts
 
 
+symbol_fragments = fragments | st.sampled_from(["<tool>", "<to", "ol>", " <sep>", "<sep>", "a =", "梦"])
+
+
+@settings(deadline=None, database=None, max_examples=300, derandomize=True)
+@given(st.lists(st.lists(symbol_fragments, max_size=14).map("".join), min_size=1, max_size=8))
+def test_user_defined_pieces_stay_whole_as_in_the_library(bpe_with_symbols, texts):
+    coder, library = bpe_with_symbols
+    ids = coder.encode(pa.array(texts))
+    assert ids.to_pylist() == library.encode(texts, num_threads=1)
+    assert coder.decode(ids).to_pylist() == texts
+
+
 @settings(deadline=None, database=None, max_examples=200, derandomize=True)
 @given(st.lists(st.text("abc xy", max_size=12), min_size=1, max_size=8))
 def test_unigram_ids_equal_the_librarys(unigram, texts):
