@@ -5,9 +5,11 @@ often it changed. The article is the element in which varying prose gathers. Wit
 lists of links, boxes around the running text, and elements that call themselves page furniture are left out.
 """
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from dataclasses import replace
-from itertools import pairwise
+from functools import wraps
+from itertools import chain, pairwise
+from typing import TypeVar
 
 from assayhouse.llm.html.markup import HEADINGS, UNWANTED_WORDS, name_words
 from assayhouse.llm.html.wrappers import BOXES, GROUP, LINKS, Term
@@ -31,6 +33,8 @@ _MIN_TEMPLATE_PAGES = 5
 _TEMPLATE_SHARE, _LINK_SHARE, _STOCK_TEXT_VARIETY = 0.9, 0.6, 0.3
 _SENTENCE_CHARS = 80
 
+_Fact = TypeVar("_Fact")
+
 
 def article_blocks(wrapper: Term) -> list[int]:
     """The numbers, in order, of the article's blocks in the page that has been aligned with the wrapper."""
@@ -42,6 +46,20 @@ def article_blocks(wrapper: Term) -> list[int]:
     return sorted(block for slot in slots for block in slot.blocks)
 
 
+def _once_per_term(compute: Callable[[Term], _Fact]) -> Callable[[Term], _Fact]:
+    """A host's pages share the terms of the wrapper that they lack, so these need not be examined for each page."""
+
+    @wraps(compute)
+    def recall(term: Term) -> _Fact:
+        if term.facts is None:
+            term.facts = {}
+        if compute not in term.facts:
+            term.facts[compute] = compute(term)
+        return term.facts[compute]
+
+    return recall
+
+
 def _find_article(region: Term) -> tuple[list[Term], Term]:
     """Descend from the page's root while one part of the layout is, or holds, the article.
 
@@ -86,31 +104,43 @@ def _body_parts(article: Term) -> list[Term]:
     return [part for part in parts[body[0] : body[-1] + 1] if not is_stock(part)]
 
 
-def _parts(element: Term) -> Iterator[Term]:
+@_once_per_term
+def _parts(element: Term) -> tuple[Term, ...]:
     """The texts and elements directly inside, but for furniture and lists of links."""
+    parts = []
     for child in element.children:
         if child.label == GROUP:
-            yield from (replace(part, repeated=True) for part in _parts(child))
+            parts += [replace(part, repeated=True) for part in _parts(child)]
         elif child.is_slot or not (_is_furniture(child, element) or _is_link_list(child)):
-            yield child
+            parts.append(child)
+    return tuple(parts)
 
 
 def _parts_in_page(element: Term) -> list[Term]:
-    return [part for part in _parts(element) if any(slot.blocks for slot in _slots(part))]
+    return [part for part in _parts(element) if _is_in_page(part)]
+
+
+@_once_per_term
+def _is_in_page(term: Term) -> bool:
+    return any(slot.blocks for slot in _slots(term))
+
 
+def _slots(term: Term) -> tuple[Term, ...]:
+    return (term,) if term.is_slot else _inner_slots(term)
 
-def _slots(term: Term) -> Iterator[Term]:
-    pending = [term]
-    while pending:
-        part = pending.pop()
-        if part.is_slot:
-            yield part
-        else:
-            pending += _parts(part)
+
+@_once_per_term
+def _inner_slots(element: Term) -> tuple[Term, ...]:
+    return tuple(chain.from_iterable(map(_slots, _parts(element))))
+
+
+@_once_per_term
+def _tags(term: Term) -> tuple[str, ...]:
+    return tuple({term.tag}.union(*map(_tags, term.children)))
 
 
 def _contains(element: Term, *tags: str) -> bool:
-    return any(term.tag in tags for term in element.walk())
+    return any(tag in _tags(element) for tag in tags)
 
 
 def _varies(term: Term) -> bool:
@@ -122,6 +152,7 @@ def _variety(term: Term) -> float:
     return max(slot.distinct_texts / max(slot.distinct_texts, slot.seen - 1) for slot in _slots(term))
 
 
+@_once_per_term
 def _prose(term: Term) -> int:
     """The characters outside links in the slots that are not known to be constant."""
     return sum(slot.chars - slot.link_chars for slot in _slots(term) if _varies(slot))
@@ -132,8 +163,9 @@ def _is_record(term: Term) -> bool:
     return term.repeated and term.tag in ("article", "div", "li") and not all(child.is_slot for child in term.children)
 
 
+@_once_per_term
 def _lists_records(element: Term) -> bool:
-    return any(map(_is_record, element.walk()))
+    return _is_record(element) or any(map(_lists_records, element.children))
 
 
 def _weight(part: Term, parent: Term) -> float:
@@ -141,13 +173,24 @@ def _weight(part: Term, parent: Term) -> float:
     if part.is_slot:
         return _prose(part) / parent.seen
     repeats = 1 if _is_record(part) or not part.repeated else max(1, part.seen / parent.seen)
-    return repeats * sum(_weight(inner, part) for inner in _parts(part))
+    return repeats * _inner_weight(part)
+
 
+@_once_per_term
+def _inner_weight(element: Term) -> float:
+    """A part that the page lacks counts as often as it occurs, or the boxes of many layouts would outweigh any text."""
+    total = 0.0
+    for part in _parts(element):
+        presence = 1 if part.is_slot or _is_in_page(part) else min(1, part.seen / element.seen)
+        total += presence * _weight(part, element)
+    return total
 
+
+@_once_per_term
 def _declares_article(term: Term) -> bool:
     if term.tag in ("article", "main"):
         is_minor = (term.repeated or _is_teaser(term)) and not _contains(term, "h1")
-        return not is_minor and any(slot.blocks for slot in _slots(term))
+        return not is_minor and _is_in_page(term)
     return any(map(_declares_article, _parts(term)))
 
 
@@ -163,15 +206,19 @@ def _is_teaser(element: Term) -> bool:
     return heading is not None and all(child.label == LINKS for child in heading.children)
 
 
+@_once_per_term
 def _is_link_list(element: Term) -> bool:
     if element.tag not in BOXES and element.tag not in ("ul", "ol") and not element.label.startswith("p "):
         return False
-    chars = link_chars = 0
-    for term in element.walk():
-        if term.tag in ("article", "main", "h1") or term.chars - term.link_chars > _SENTENCE_CHARS * term.seen:
-            return False
-        chars, link_chars = chars + term.chars, link_chars + term.link_chars
-    return link_chars > _LINK_SHARE * chars
+    chars, link_chars, sentences = _text_totals(element)
+    return not sentences and link_chars > _LINK_SHARE * chars and not _contains(element, "article", "main", "h1")
+
+
+@_once_per_term
+def _text_totals(term: Term) -> tuple[int, ...]:
+    """The characters in a term, those in links, and the number of slots that hold whole sentences."""
+    own = term.chars, term.link_chars, term.chars - term.link_chars > _SENTENCE_CHARS * term.seen
+    return tuple(map(sum, zip(own, *map(_text_totals, term.children)))) if term.children else own
 
 
 def _is_furniture(element: Term, parent: Term) -> bool:
@@ -186,6 +233,7 @@ def _is_furniture(element: Term, parent: Term) -> bool:
     return not (element.tag == "form" or parent.tag == "article" or _contains(element, "article", "main"))
 
 
+@_once_per_term
 def _furniture_marks(element: Term) -> frozenset[str]:
     marks = _FURNITURE_WORDS & name_words(element.label)
     return marks | {element.tag} if element.tag in _FURNITURE_TAGS else marks

@@ -19,9 +19,6 @@ from assayhouse.llm.html.wrappers import Term, align
 from assayhouse.llm.url_rules import url_host
 from assayhouse.storage.scratch import materialize
 
-# A wrapper stops taking in new layouts at this size. Their pages are still aligned with it, one by one, when read.
-MAX_WRAPPER_TERMS = 2000
-
 _SHARES_PER_HOST = 1024
 _LAYOUTS_IN_MEMORY = 2000
 _PARTIAL = pa.schema([("host", pa.string()), ("share", pa.int64()), ("layout", pa.int64()), ("wrapper", pa.string())])
@@ -34,6 +31,8 @@ def learn_wrappers(pages: DataFrame) -> DataFrame:
     Alignment runs in three steps, so that no task holds a large host. Each task aligns its own pages of equal
     layout, then a host's layouts are aligned in up to 1,024 shares, and then the shares. The order is fixed by
     hashes, so the result does not depend on partitioning. Pages without a host belong to the empty one.
+
+    Every page counts in its host's wrapper, which therefore grows with the number of different layouts.
     """
     sources = pages.select(url_host("url").alias("host"), text_or_empty("html").alias("html"))
     layouts = map_batches(sources, _align_equal_layouts, _PARTIAL_COLUMNS)
@@ -102,13 +101,6 @@ def _in_share_order(partial: DataFrame) -> DataFrame:
     return partial.repartition("host", "share").sortWithinPartitions("host", "share", "layout")
 
 
-def _generalize(wrapper: Term, layout: Term) -> Term:
-    if sum(1 for _ in wrapper.walk()) < MAX_WRAPPER_TERMS:
-        return align(wrapper, layout)
-    wrapper.seen += layout.seen
-    return wrapper
-
-
 def _aligned_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[str, int, Term]]]:
     """The host, number and wrapper of each share, a few at a time."""
     rows = (row for batch in in_portions(batches, "wrapper", PORTION_BYTES) for row in batch.to_pylist())
@@ -118,7 +110,7 @@ def _aligned_shares(batches: Iterator[pa.RecordBatch]) -> Iterator[list[tuple[st
             reduce(align, (Term.from_json(row["wrapper"]) for row in of_layout))
             for _, of_layout in groupby(of_share, itemgetter("layout"))
         )
-        finished.append((host, share, reduce(_generalize, layouts)))
+        finished.append((host, share, reduce(align, layouts)))
         if len(finished) == 100:
             yield finished
             finished = []

@@ -8,9 +8,11 @@ Mecca and Merialdo, "RoadRunner: Towards Automatic Data Extraction from Large We
 
 import json
 from collections.abc import Iterator
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 from difflib import SequenceMatcher
+from heapq import merge
 from html import escape
+from operator import attrgetter
 
 TEXT, LINKS, GROUP = "#text", "#links", "#group"
 # Elements that pages are laid out with. Two of them can have the same label and nothing else in common.
@@ -26,7 +28,7 @@ class Term:
 
     ``seen`` counts its occurrences in the aligned pages. A text also has the total of their ``chars`` and
     ``link_chars``, the smallest of their 32-bit ``hashes``, and the numbers of its ``blocks`` in the one page that is
-    being extracted.
+    being extracted. ``facts`` keeps what has been worked out about a finished term; a copy starts without them.
     """
 
     label: str
@@ -38,6 +40,7 @@ class Term:
     link_chars: int = 0
     hashes: tuple[int, ...] = ()
     blocks: tuple[int, ...] = ()
+    facts: dict | None = field(default=None, init=False, repr=False, compare=False)
 
     @property
     def tag(self) -> str:
@@ -158,7 +161,9 @@ def _align_sequences(left: tuple[Term, ...], right: tuple[Term, ...]) -> tuple[T
         if outcome == "equal":
             aligned += map(align, ours, theirs)
         else:
-            aligned += (term if term.optional else replace(term, optional=True) for term in ours + theirs)
+            # Wrappers that listed the same alternatives in opposite orders could not be aligned without doubling some.
+            unmatched = merge(ours, theirs, key=attrgetter("key"))
+            aligned += (term if term.optional else replace(term, optional=True) for term in unmatched)
     return tuple(aligned)
 
 

@@ -168,6 +168,40 @@ def test_wrappers_do_not_depend_on_partitioning(spark):
     assert rows_of(learn_wrappers(pages.coalesce(1))) == rows_of(learn_wrappers(pages.repartition(5)))
 
 
+def test_every_page_counts_on_a_host_of_many_layouts(spark):
+    # The pages are made up. Forty have a menu of their own, and twenty share one layout.
+    rng, made = random.Random(13), []
+    for number in range(60):
+        title, texts = prose(rng, 5), [prose(rng, 40) for _ in range(3)]
+        menu = "".join(f"<li class=m{min(number, 40)}-{at}><a href=/>{prose(rng, 2)}</a>" for at in range(80))
+        paragraphs, notice = "".join(f"<p>{text}</p>" for text in texts), "Tell your friends about us"
+        article = f"<div class=c{min(number, 40) // 8}><h1>{title}</h1>{paragraphs}<p class=n>{notice}</div>"
+        made.append((f"<ul>{menu}</ul>{article}<div class=f>{'Small print. ' * 200}</div>", " ".join([title, *texts])))
+    pages = frame(spark, PAGES, [(number, "http://a.test/", page) for number, (page, _) in enumerate(made)])
+    wrappers, whole = learn_wrappers(pages), wrapper_of(*(page for page, _ in made))
+
+    [(n_pages, stored)] = rows_of(wrappers, "n_pages", "wrapper")
+    terms = list(Term.from_json(stored).walk())
+    assert n_pages == 60 and len(terms) > 2000
+    texts = [text for _, text in sorted(rows_of(extract_main_text(pages, wrappers), "page_id", "text"))]
+    assert [number for number, (_, article) in enumerate(made) if texts[number] != article] == []
+    assert sum(term.chars for term in terms) == sum(term.chars for term in whole.walk())
+    in_one_pass = Term.from_json(whole.to_json())
+    assert texts == [main_text(page, in_one_pass) for page, _ in made]
+
+
+def test_the_boxes_of_other_layouts_do_not_outweigh_the_article():
+    # The pages are made up. Each has small boxes under names of its own.
+    rng, made = random.Random(14), []
+    for number in range(250):
+        title, text = prose(rng, 5), prose(rng, 120)
+        boxes = "".join(f"<div class=b{number}-{at}>{prose(rng, 3)}</div>" for at in range(5))
+        page = f"<div class=c><h1>{title}</h1><p>{text}</div><div class=s><h3>More</h3>{boxes}</div>"
+        made.append((page, f"{title} {text}"))
+    wrapper = Term.from_json(wrapper_of(*(page for page, _ in made)).to_json())
+    assert [main_text(page, wrapper) for page, _ in made[::25]] == [article for _, article in made[::25]]
+
+
 def test_copies_nulls_and_an_empty_table(spark):
     rows = [(1, "http://a.test/", "<h1>Same</h1><p>text")] * 12
     rows += [(None, None, "<p>no url"), (3, "http://b.test", None)]
