@@ -154,7 +154,7 @@ def _align_sequences(left: tuple[Term, ...], right: tuple[Term, ...]) -> tuple[T
     if [term.key for term in left] == [term.key for term in right]:
         return tuple(map(align, left, right))
     left, right = _with_groups_of(right, left), _with_groups_of(left, right)
-    matcher = SequenceMatcher(None, [term.key for term in left], [term.key for term in right])
+    matcher = SequenceMatcher(None, [term.key for term in left], [term.key for term in right], autojunk=False)
     aligned: list[Term] = []
     for outcome, left_start, left_end, right_start, right_end in matcher.get_opcodes():
         ours, theirs = left[left_start:left_end], right[right_start:right_end]

@@ -202,6 +202,22 @@ def test_the_boxes_of_other_layouts_do_not_outweigh_the_article():
     assert [main_text(page, wrapper) for page, _ in made[::25]] == [article for _, article in made[::25]]
 
 
+@pytest.mark.parametrize("blocks", [150, 300])
+def test_long_runs_of_irregular_blocks_are_aligned_like_short_ones(blocks):
+    # The pages are made up. The differences of the Thue-Morse sequence never repeat a run, so no blocks are folded.
+    tags = [("p", "h2", "pre")[(at + 1).bit_count() % 2 - at.bit_count() % 2] for at in range(blocks)]
+    rng, made = random.Random(15), []
+    for number in range(8):
+        title, texts = prose(rng, 5), [prose(rng, 12) for _ in tags]
+        with_notice = [*texts[:100], "Tell your friends about us", *texts[101:]]
+        body = "".join(f"<{tag}>{text}</{tag}>" for tag, text in zip(tags, with_notice))
+        page = f"<article><h1 class=t{number}>{title}</h1>{body}</article>"
+        made.append((page, " ".join([title, *texts[:100], *texts[101:]])))
+    wrapper = Term.from_json(wrapper_of(*(page for page, _ in made)).to_json())
+    assert [number for number, (page, article) in enumerate(made) if main_text(page, wrapper) != article] == []
+    assert len(wrapper.children[0].children) == len(made) + blocks
+
+
 def test_copies_nulls_and_an_empty_table(spark):
     rows = [(1, "http://a.test/", "<h1>Same</h1><p>text")] * 12
     rows += [(None, None, "<p>no url"), (3, "http://b.test", None)]
