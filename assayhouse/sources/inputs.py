@@ -74,8 +74,10 @@ def landing_folder(warehouse: Warehouse, folder: str) -> str:
     return target
 
 
-def stream_input(spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """An input table as a stream under its declared schema, oldest files first."""
-    reader = landing.file_stream(spark, files_per_batch).schema(SCHEMAS[table])
+def stream_input(
+    spark: SparkSession, folder: str, table: str, files_per_batch: int | None = None, all_arrived: bool = False
+) -> DataFrame:
+    """An input table as a stream under its declared schema: oldest files first, or ``all_arrived`` ones at once."""
+    reader = landing.file_stream(spark, files_per_batch, all_arrived).schema(SCHEMAS[table])
     # A file stream refuses the plain path of a single file, but takes a pattern that matches it.
     return reader.parquet(input_path(folder, "{" + table + "}"))

@@ -148,13 +148,14 @@ def list_paths(spark: SparkSession, folder: str) -> DataFrame:
     return entries.where(F.col("is_file") & ~F.col("path").rlike("(^|/)[._]")).select("path")
 
 
-def file_stream(spark: SparkSession, files_per_batch: int | None = None) -> DataStreamReader:
+def file_stream(spark: SparkSession, files_per_batch: int | None = None, all_arrived: bool = False) -> DataStreamReader:
     """A reader of arriving files, in batches of so many or else of ``MAX_BATCH_BYTES``.
 
+    With ``all_arrived``, a batch holds every new file, for a job that cuts it by something other than the files' age.
     By default Spark would pass over a file that is a week older than the newest.
     """
     bound = {"maxFilesPerTrigger": files_per_batch} if files_per_batch else {"maxBytesPerTrigger": MAX_BATCH_BYTES}
-    return spark.readStream.options(maxFileAge="36500d", **bound)
+    return spark.readStream.options(maxFileAge="36500d", **({} if all_arrived else bound))
 
 
 def stream_paths(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:

@@ -1,14 +1,16 @@
 """Running a function on each micro-batch of a stream."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
+from assayhouse.sources import landing
+from assayhouse.storage import filesystem
 from assayhouse.storage.clustering import BUCKET_BYTES, Clustering
-from assayhouse.storage.scratch import scratch_scope
+from assayhouse.storage.scratch import new_folder, scratch_scope
 from assayhouse.storage.tables import Table
 
 
@@ -39,22 +41,30 @@ def for_each_batch(
     settings: StreamSettings,
     output_mode: str = "append",
     clustered: Mapping[Table, Clustering] | None = None,
+    ordered_by: str | None = None,
 ) -> StreamingQuery:
     """Start a stream that writes the ``tables`` and the ``clustered`` ones.
 
     Each batch sees their current state, and leaves no scratch data behind. Files that the stream has replaced are
     removed a whole ``compact_every`` period later, which gives their readers time to finish.
+
+    A batch that is ``ordered_by`` a column is handled in ranges of it, lowest first, each like a batch of its own.
     """
     outdated: dict[Table, set[str]] = {}
 
-    def run(batch: DataFrame, batch_id: int) -> None:
+    def apply(rows: DataFrame) -> None:
         for table in tables:
             table.refresh()
         for table, clustering in (clustered or {}).items():
             table.refresh()
             clustering.maintain(table)
         with scratch_scope():
-            handle(batch)
+            handle(rows)
+
+    def run(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope():
+            for rows in _ranges(batch, ordered_by) if ordered_by else [batch]:
+                apply(rows)
         if (batch_id + 1) % settings.compact_every == 0:
             for table in tables:
                 table.compact()
@@ -67,3 +77,24 @@ def for_each_batch(
     if settings.interval is None:
         return writer.trigger(availableNow=True).start()
     return writer.trigger(processingTime=f"{settings.interval.total_seconds()} seconds").start()
+
+
+def _ranges(batch: DataFrame, column: str) -> Iterator[DataFrame]:
+    """The batch in rising ranges of a column, each of as many partitions as fit in ``MAX_BATCH_BYTES``, or of one."""
+    spark = batch.sparkSession
+    folder = new_folder(spark, "ranges")
+    batch.repartitionByRange(column).write.parquet(folder)
+    partitions: dict[int, list[str]] = {}
+    for name in filesystem.list_names(spark, folder):
+        # Spark names a file ``part-<partition>-...``.
+        partitions.setdefault(int(name.split("-")[1]), []).append(f"{folder}/{name}")
+
+    paths, held = [], 0
+    for _, files in sorted(partitions.items()):
+        size = sum(filesystem.size(spark, file) for file in files)
+        if paths and held + size > landing.MAX_BATCH_BYTES:
+            yield spark.read.schema(batch.schema).parquet(*paths)
+            paths, held = [], 0
+        paths += files
+        held += size
+    yield spark.read.schema(batch.schema).parquet(*paths)

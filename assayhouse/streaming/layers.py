@@ -58,7 +58,11 @@ def ingest_landed_files(
 
 
 def insert_customers(feed: DataFrame, silver: Table, quarantine: Table, settings: StreamSettings) -> StreamingQuery:
-    """Insert new customers as their records arrive. A record with a null name or email is quarantined."""
+    """Insert new customers as their records arrive. A record with a null name or email is quarantined.
+
+    A batch is worked off in order of ``record_id``, so the lowest usable one wins. Stored rows never change: unless
+    the feed's files come in that order, read it with ``all_arrived``.
+    """
     silver.create(SILVER_SCHEMA)
     by_email, by_id = (Clustering(key, F.col(key), settings.bucket_bytes) for key in ("customer_email", "record_id"))
 
@@ -67,4 +71,5 @@ def insert_customers(feed: DataFrame, silver: Table, quarantine: Table, settings
         insert_if_absent(first_per_email(as_customers(usable, "record_id", F.col("received_at"))), silver, by_email)
 
     records = feed.select("record_id", "load_id", "received_at", *CUSTOMER_FIELDS)
-    return for_each_batch(records, insert, [], settings, clustered={silver: by_email, quarantine: by_id})
+    clustered = {silver: by_email, quarantine: by_id}
+    return for_each_batch(records, insert, [], settings, clustered=clustered, ordered_by="record_id")

@@ -29,7 +29,7 @@ def stream_silver_insert(spark: SparkSession, folder: str, warehouse: Warehouse
     warehouse = warehouse or Warehouse.temporary(spark)
     silver = warehouse.table(SILVER_TABLE).adopt(input_path(folder, "customers_clean"))
     quarantine = warehouse.table(FEED_QUARANTINE_TABLE)
-    feed = stream_input(spark, folder, "customer_feed")
+    feed = stream_input(spark, folder, "customer_feed", all_arrived=True)
     layers.insert_customers(feed, silver, quarantine, progress_of(silver)).awaitTermination()
     return silver.read()
 

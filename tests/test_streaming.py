@@ -14,6 +14,8 @@ import pytest
 from assayhouse import Table
 from assayhouse.plans import REPORT_TIME as NOW
 from assayhouse.plans import expected_sql
+from assayhouse.plans.layers.silver import FEED_QUARANTINE_TABLE, SILVER_TABLE
+from assayhouse.sources import landing
 from assayhouse.sources.inputs import input_path, stream_input
 from assayhouse.streaming import layers, quality, queries, security
 from assayhouse.streaming.batches import StreamSettings
@@ -21,8 +23,10 @@ from tests.support import (
     arrow_table,
     bag,
     input_rows,
+    reopened,
     rows_of,
     run_sql,
+    spark_settings,
     stop_after_publishing,
     stop_before_publishing,
     write_files,
@@ -85,6 +89,28 @@ def test_silver_insert(warehouse, settings, in_three_batches, assert_survives_st
     assert bag(rows_of(quarantine.read(), "record_id")) == bag(incomplete)
 
 
+def test_the_lowest_record_wins_however_old_its_file_is(spark, warehouse, deliver, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "MAX_BATCH_BYTES", 1)
+    pq.write_table(arrow_table("customers_clean", []), input_path(tmp_path, "customers_clean"))
+    # The customers are made up for the test.
+    for file in (
+        [(5, "Late", "A@x.io"), (2, "Bo", "b@x.io")],
+        [(4, "Late", "b@x.io"), (0, None, "c@x.io"), (6, "Late", "c@x.io")],
+        [(3, "Cy", "c@x.io"), (1, "Al", "a@x.io")],
+    ):
+        deliver("customer_feed", [(at, 1, NOW + timedelta(at), "web", name, email) for at, name, email in file])
+    expected = [(at, at, name, f"{name[0]}@x.io", NOW + timedelta(at)) for at, name in enumerate(["al", "bo", "cy"], 1)]
+
+    small_ranges = {"spark.sql.shuffle.partitions": "3", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    with spark_settings(spark, small_ranges):
+        with stop_before_publishing(warehouse.table(FEED_QUARANTINE_TABLE), after=1):
+            queries.stream_silver_insert(spark, str(tmp_path), warehouse)
+        when_stopped = set(rows_of(reopened(warehouse).table(SILVER_TABLE).read()))
+        assert sorted(rows_of(queries.stream_silver_insert(spark, str(tmp_path), reopened(warehouse)))) == expected
+    assert set() < when_stopped < set(expected)
+    assert rows_of(reopened(warehouse).table(FEED_QUARANTINE_TABLE).read(), "record_id") == [(0,)]
+
+
 def test_null_alerts(warehouse, settings, in_three_batches, assert_survives_stops):
     feed, alerts = in_three_batches("customer_feed"), warehouse.table("alerts.nulls", dated_by="hour_start")
     start = partial(quality.alert_on_nulls, feed, ["name", "email", "phone"], alerts, settings)
