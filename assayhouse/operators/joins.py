@@ -13,6 +13,30 @@ SMALL_LOOKUP_BYTES = 16 * 1024 * 1024
 
 _SAMPLED_SHARE = 0.01
 _MIN_SAMPLED_ROWS = 20
+_KEYS_PER_WORD = 4
+_MAX_SCREEN_WORDS = 1 << 20
+
+
+class KeyScreen:
+    """A Bloom filter of a lookup's keys, which tells without a shuffle which rows of a large table cannot match.
+
+    The tasks build it as rows of 64-bit words, and only these are broadcast. Their number is bounded: millions of
+    keys let more other rows through, but a matching row is never ruled out. Both sides' keys must have equal types.
+    """
+
+    def __init__(self, lookup: DataFrame, on: Sequence[str]):
+        key_hash = F.xxhash64(*on)
+        self.estimated_keys = lookup.agg(F.approx_count_distinct(key_hash)).first()[0]
+        word = F.pmod(key_hash, F.lit(min(self.estimated_keys // _KEYS_PER_WORD + 1, _MAX_SCREEN_WORDS)))
+        places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
+        bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
+        mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
+        self._words = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+        self._passes = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
+
+    def candidates(self, rows: DataFrame) -> DataFrame:
+        """All rows whose keys the lookup has, and about one in a hundred of the others."""
+        return rows.join(self._words, self._passes, "left_semi")
 
 
 def salted_join(
@@ -79,11 +103,10 @@ def broadcast_if_small(summary: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -
 def narrow_to(table: DataFrame, batch: DataFrame, keys: Sequence[str], max_keys: int = MAX_BATCH_KEYS) -> DataFrame:
     """Cut a large table down, without a shuffle, to the rows whose keys may occur in a small batch.
 
-    Only hashes of the keys are broadcast, so other rows may remain. If the batch proves large, all of them do.
+    Only a ``KeyScreen`` is broadcast, so other rows may remain. If the batch proves large, all of them do.
     """
-    key_hash = F.xxhash64(*keys)
-    hashes = _as_broadcast(batch.select(key_hash.alias("_key_hash")).distinct(), max_keys)
-    return table if hashes is None else table.join(hashes, key_hash == F.col("_key_hash"), "left_semi")
+    screen = KeyScreen(batch, keys)
+    return screen.candidates(table) if screen.estimated_keys <= max_keys else table
 
 
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:

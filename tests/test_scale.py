@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from assayhouse.operators.dedup import top_per_key
-from assayhouse.operators.joins import salted_join, skew_join
+from assayhouse.operators.joins import narrow_to, salted_join, skew_join
 from assayhouse.operators.ordering import number_rows, preceding, running
 from assayhouse.plans.audit import queries, search
 from assayhouse.sources.inputs import read_input
@@ -80,5 +80,12 @@ def test_a_join_between_two_aggregations_on_its_key_can_still_be_split(skewed, h
     assert "skew=true" in plan_of(result)
 
 
+def test_a_table_is_narrowed_without_collecting_the_keys_of_the_batch(spark):
+    narrowed = narrow_to(spark.range(100_000), spark.range(0, 100_000, 10), ["id"])
+    assert not re.search("LocalTableScan|ExistingRDD", plan_of(narrowed))
+    kept = {key for (key,) in rows_of(narrowed)}
+    assert kept >= set(range(0, 100_000, 10)) and len(kept) < 12_000
+
+
 def test_a_top_list_is_cut_before_the_shuffle(skewed):
     assert re.search(r"row_number\(\), 10, Partial", plan_of(top_per_key(skewed, ["key"], ["id"], 10, "place")))

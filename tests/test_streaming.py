@@ -22,6 +22,7 @@ from assayhouse.streaming.batches import StreamSettings
 from tests.support import (
     arrow_table,
     bag,
+    frame,
     input_rows,
     reopened,
     rows_of,
@@ -187,6 +188,46 @@ def test_the_file_that_landed_first_wins_whenever_it_is_seen(warehouse, settings
     assert sorted(rows_of(bronze.read(), "file_id", "position")) == [(1, 2), (2, 1), (2, 2), (3, 2)]
 
 
+def test_a_backlog_of_small_files_takes_far_fewer_tasks_than_files(spark, warehouse, settings, tmp_path):
+    files = 50 * spark.sparkContext.defaultParallelism
+    folder = write_files(tmp_path / "landing", {f"c_{number}.csv": f"email\n{number}" for number in range(files)})
+    bronze, before = warehouse.table("bronze.landed"), spark.conf.getAll
+    query = layers.ingest_landed_files(folder, bronze, settings)
+    assert query.id in [active.id for active in spark.streams.active]
+    query.awaitTermination()
+    tracker = spark.sparkContext.statusTracker()
+    stages = {stage for job in tracker.getJobIdsForGroup(query.runId) for stage in tracker.getJobInfo(job).stageIds}
+    assert 0 < sum(stage.numCompletedTasks for stage in map(tracker.getStageInfo, stages) if stage) < files / 2
+    assert bronze.read().count() == files and spark.conf.getAll == before
+
+
+def test_a_backlog_too_long_to_list_is_stored_in_one_pass(warehouse, settings, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "_MAX_LISTED_PATHS", 2)
+    files = {f"c_20250331T12000{9 - number}.000000_{number}.csv": f"email\nshared\n{number}" for number in range(5)}
+    bronze = warehouse.table("bronze.landed")
+    query = layers.ingest_landed_files(write_files(tmp_path / "landing", files), bronze, settings)
+    query.awaitTermination()
+    assert sorted(rows_of(bronze.read(), "file_id", "position")) == [(0, 2), (1, 2), (2, 2), (3, 2), (4, 1), (4, 2)]
+    assert query.lastProgress["batchId"] == 0
+
+
+def test_a_batch_too_long_to_list_gives_its_own_records_only(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(landing, "_MAX_LISTED_PATHS", 1)
+    # The two damaged files are made up for the test.
+    files = {
+        "older.csv": b"\xff",
+        "é +%.csv": b"name\nFirst",
+        "between.csv": b"name\nOther",
+        "last.csv.bz2": bz2.compress(b"name\nLast"),
+        "newer.csv": b"\xff",
+    }
+    for modified, (name, content) in enumerate(files.items(), start=1):
+        (tmp_path / name).write_bytes(content)
+        os.utime(tmp_path / name, (modified, modified))
+    paths = frame(spark, "path string", zip(["é +%.csv", "last.csv.bz2"]))
+    assert sorted(rows_of(landing.read_arrived(paths, str(tmp_path), ["name"]), "name")) == [("First",), ("Last",)]
+
+
 @pytest.mark.parametrize("stream", ["bronze", "silver", "status"])
 def test_a_small_batch_reads_and_rewrites_a_small_part_of_a_large_table(spark, warehouse, deliver, tmp_path, stream):
     table, settings = warehouse.table("large.table"), StreamSettings(str(tmp_path / "progress"), bucket_bytes=20_000)
