@@ -38,6 +38,10 @@ class KeyScreen:
         """All rows whose keys the lookup has, and about one in a hundred of the others."""
         return rows.join(self._words, self._passes, "left_semi")
 
+    def ruled_out(self, rows: DataFrame) -> DataFrame:
+        """The rows that are not ``candidates``."""
+        return rows.join(self._words, self._passes, "left_anti")
+
 
 def salted_join(
     rows: DataFrame,

@@ -10,11 +10,11 @@ from pyspark.sql import functions as F
 from assayhouse.concurrency import side_by_side
 from assayhouse.functions.logic import or_zero
 from assayhouse.operators.csv_records import with_fields
-from assayhouse.operators.joins import salted_join, skew_join, union_all
+from assayhouse.operators.joins import KeyScreen, salted_join, skew_join, union_all
 from assayhouse.operators.merge import append_absent, last_key
 from assayhouse.operators.ordering import running
 from assayhouse.plans.privacy.personal_tables import PersonalTable
-from assayhouse.plans.privacy.subjects import with_subject
+from assayhouse.plans.privacy.subjects import subject_screen, with_subject
 from assayhouse.sources import landing
 from assayhouse.storage import filesystem
 from assayhouse.storage.scratch import materialize, scratch_scope
@@ -44,14 +44,17 @@ def erase_subjects(
     if not tables:
         return []
     cases = with_subject(requests).select("case_id", "subject")
-    found = _find_rows(cases, {source: with_file(table.read()) for source, table in tables.items()}, FILE)
+    screen = subject_screen(cases)
+    found = _find_rows(cases, screen, {source: with_file(table.read()) for source, table in tables.items()}, FILE)
     matches = materialize(found.groupBy("subject", "source_table", FILE).count())
     entries = _per_case(cases, tables, matches, "deleted_rows").withColumn("state", F.lit(STARTED))
     append_absent(report, entries, ["case_id", "source_table"])
 
     def erase_from(source: PersonalTable, table: Table) -> tuple[str, list[str]]:
         if files := table.files_of(matches.where(F.col("source_table") == source.table)):
-            remaining = _of_subjects(source, table.read_parts(files), cases, "left_anti").drop("subject")
+            rows = with_subject(table.read_parts(files), source.email)
+            cleared = _of_subjects(source, screen.candidates(rows), cases, "left_anti")
+            remaining = screen.ruled_out(rows).unionByName(cleared).drop("subject")
             table.replace_parts(table.write(remaining, admitted=True), files, last_key=last_key(table, source.key))
         return source.table, table.discard_superseded()
 
@@ -65,7 +68,8 @@ def erase_subjects(
 def count_rows(requests: DataFrame, tables: Mapping[PersonalTable, DataFrame], name: str) -> DataFrame:
     """Per ``case_id`` and ``source_table``, the number of rows about the request's subject, as ``name``."""
     cases = with_subject(requests).select("case_id", "subject")
-    return _per_case(cases, tables, _find_rows(cases, tables).groupBy("subject", "source_table").count(), name)
+    found = _find_rows(cases, subject_screen(cases), tables)
+    return _per_case(cases, tables, found.groupBy("subject", "source_table").count(), name)
 
 
 @scratch_scope()
@@ -102,7 +106,7 @@ def verify_erasures(requests: DataFrame, tables: Mapping[PersonalTable, DataFram
     closed = requests.where((F.col("kind") == "erase") & F.col("closed_at").isNotNull())
     cases = with_subject(closed).select("subject", "case_id", F.col("closed_at").alias("time"))
     keys = ["subject", "source_table"]
-    arrivals = materialize(_find_rows(cases, tables).groupBy(*keys, "time").count())
+    arrivals = materialize(_find_rows(cases, subject_screen(cases), tables).groupBy(*keys, "time").count())
     totals = arrivals.groupBy(*keys).agg(F.sum("count").alias("total"), F.max("time").alias("latest_at"))
     closings = salted_join(cases, totals, ["subject"], spread_by=["case_id"], salts=1)
 
@@ -118,15 +122,17 @@ def verify_erasures(requests: DataFrame, tables: Mapping[PersonalTable, DataFram
 
 def _of_subjects(source: PersonalTable, rows: DataFrame, cases: DataFrame, how: str) -> DataFrame:
     subjects = cases.select("subject").distinct()
-    return skew_join(with_subject(rows, source.email), subjects, ["subject"], how, spread_by=[source.key])
+    return skew_join(rows, subjects, ["subject"], how, spread_by=[source.key])
 
 
-def _find_rows(cases: DataFrame, tables: Mapping[PersonalTable, DataFrame], *extra: str) -> DataFrame:
+def _find_rows(
+    cases: DataFrame, screen: KeyScreen, tables: Mapping[PersonalTable, DataFrame], *extra: str
+) -> DataFrame:
     """The ``subject``, ``source_table`` and arrival ``time`` of every row that the cases concern."""
 
     def search(source: PersonalTable, rows: DataFrame) -> DataFrame:
         time = F.col(source.loaded_at) if source.loaded_at else F.lit(None).cast("timestamp_ntz")
-        matches = _of_subjects(source, rows, cases, "left_semi")
+        matches = _of_subjects(source, screen.candidates(with_subject(rows, source.email)), cases, "left_semi")
         return matches.select("subject", F.lit(source.table).alias("source_table"), time.alias("time"), *extra)
 
     return union_all(search(*table) for table in tables.items())

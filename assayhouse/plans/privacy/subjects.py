@@ -10,7 +10,7 @@ from assayhouse import policy
 from assayhouse.functions.text import JSON_OPTIONS, empty_to_null, match_key, quoted_literals
 from assayhouse.functions.times import moment, not_ended, whole_seconds
 from assayhouse.operators.graph import connected_components
-from assayhouse.operators.joins import salted_join, skew_join, union_all
+from assayhouse.operators.joins import KeyScreen, salted_join, skew_join, union_all
 from assayhouse.plans.audit.requests import each_once
 from assayhouse.plans.privacy.personal_tables import PersonalTable
 from assayhouse.storage.scratch import materialize
@@ -26,6 +26,11 @@ def with_subject(rows: DataFrame, email: str = "email") -> DataFrame:
     return rows.withColumn("subject", match_key(F.col(email)))
 
 
+def subject_screen(cases: DataFrame) -> KeyScreen:
+    """A screen for the cases' subjects. Requests concern few of a table's rows, and only those need be shuffled."""
+    return KeyScreen(cases.select("subject").dropna(), ["subject"])
+
+
 def identifying_columns(source: PersonalTable) -> list[Column]:
     """A personal table's rows in the form that all such tables share."""
     return [
@@ -54,10 +59,11 @@ def request_deadlines(requests: DataFrame, now: datetime) -> DataFrame:
 def locate_records(requests: DataFrame, tables: Mapping[PersonalTable, DataFrame]) -> DataFrame:
     """Per request, every row about its subject, with all of the row's columns as ``record_json``."""
     cases = with_subject(requests).select("subject", "case_id")
+    screen = subject_screen(cases)
 
     def search(source: PersonalTable, rows: DataFrame) -> DataFrame:
         records = with_subject(rows.select(*identifying_columns(source), F.struct(*rows.columns).alias("record")))
-        matches = skew_join(records, cases, ["subject"], spread_by=["row_key"])
+        matches = skew_join(screen.candidates(records), cases, ["subject"], spread_by=["row_key"])
         record_json = F.to_json("record", JSON_OPTIONS).alias("record_json")
         return matches.select("case_id", "source_table", "row_key", "name", "email", record_json)
 

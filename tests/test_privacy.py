@@ -8,11 +8,13 @@ import os
 import zlib
 from datetime import datetime
 from pathlib import Path
+from unittest.mock import Mock
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from assayhouse.operators import joins
 from assayhouse.plans import REPORT_TIME as NOW
 from assayhouse.plans.layers.silver import load_silver
 from assayhouse.plans.privacy import casework, erasure, minimization, queries, subjects
@@ -162,6 +164,26 @@ def test_a_stopped_run_of_requests_loses_no_export_and_a_later_export_is_empty(s
     assert rows_of(casework.export_open_requests(later, reopened(warehouse)), "rows_exported") == [(0,), (0,)]
 
 
+@pytest.mark.parametrize("overfull", [False, True])
+def test_only_likely_matches_are_joined_and_an_overfull_screen_loses_no_row(spark, warehouse, monkeypatch, overfull):
+    if overfull:
+        monkeypatch.setattr(joins, "_MAX_SCREEN_WORDS", 1)
+    join = Mock(wraps=joins.skew_join)
+    for module in (subjects, erasure):
+        monkeypatch.setattr(module, "skew_join", join)
+    people = [(-2, "N", None), (-1, "N", ""), *((key, "N", f" P{key}@x.io") for key in range(4000))]
+    warehouse.table("bronze.customers_raw").replace(frame(spark, "customers_raw", people))
+    kinds = {key: "erase" if key % 200 else "export" for key in range(0, 4000, 100)}
+    cases = [(-1, None, "erase", NOW), *((key, f"p{key}@x.io", kind, NOW) for key, kind in kinds.items())]
+
+    outcomes = casework.work_off_requests(frame(spark, "subject_requests", cases), reopened(warehouse))
+    counts = bag(rows_of(outcomes.drop("case_id", "source_table")))
+    assert counts == {("export", 1, 1, 1): 20, ("erase", 1, 0, 0): 20, ("erase", 0, 0, 0): 1}
+    left = rows_of(reopened(warehouse).table("bronze.customers_raw").read(), "id", "name", "email")
+    assert bag(left) == bag(person for person in people if kinds.get(person[0]) != "erase")
+    assert (max(call.args[0].count() for call in join.call_args_list) > 200) == overfull
+
+
 @pytest.mark.parametrize("name, codec", [("a.csv.gz", gzip), ("a.csv.bz2", bz2), ("a.csv.deflate", zlib)])
 def test_a_compressed_file_is_read_and_rewritten_compressed(spark, tmp_path, name, codec):
     (tmp_path / "landing").mkdir()
