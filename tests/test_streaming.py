@@ -201,6 +201,18 @@ def test_a_backlog_of_small_files_takes_far_fewer_tasks_than_files(spark, wareho
     assert bronze.read().count() == files and spark.conf.getAll == before
 
 
+def test_files_are_ingested_in_a_session_joined_with_other_start_up_settings(spark, warehouse, settings, tmp_path):
+    folder = write_files(tmp_path / "landing", {"c_1.csv": "email\nfirst\nsecond"})
+    bronze, key = warehouse.table("bronze.landed"), "spark.driver.memory"
+    at_start = spark.conf.get(key)
+    spark.builder.config(key, "1234m").getOrCreate()
+    try:
+        layers.ingest_landed_files(folder, bronze, settings).awaitTermination()
+    finally:
+        spark.builder.config(key, at_start).getOrCreate()
+    assert sorted(rows_of(bronze.read(), "file_id", "position")) == [(1, 1), (1, 2)]
+
+
 def test_a_backlog_too_long_to_list_is_stored_in_one_pass(warehouse, settings, tmp_path, monkeypatch):
     monkeypatch.setattr(landing, "_MAX_LISTED_PATHS", 2)
     files = {f"c_20250331T12000{9 - number}.000000_{number}.csv": f"email\nshared\n{number}" for number in range(5)}
