@@ -6,6 +6,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from assayhouse.storage.scratch import materialize
+
 DEFAULT_SALTS = 8
 MAX_BROADCAST_ROWS = 100_000
 MAX_BATCH_KEYS = 1_000_000
@@ -22,25 +24,36 @@ class KeyScreen:
 
     The tasks build it as rows of 64-bit words, and only these are broadcast. Their number is bounded: millions of
     keys let more other rows through, but a matching row is never ruled out. Both sides' keys must have equal types.
+
+    A screen ``within`` another takes over that one's size, and holds only keys that pass it. So it sets no further
+    bits, and its candidates are all among the other's.
     """
 
-    def __init__(self, lookup: DataFrame, on: Sequence[str]):
+    def __init__(self, lookup: DataFrame, on: Sequence[str], within: "KeyScreen | None" = None):
         key_hash = F.xxhash64(*on)
-        self.estimated_keys = lookup.agg(F.approx_count_distinct(key_hash)).first()[0]
+        if within:
+            self.estimated_keys, lookup = within.estimated_keys, within.candidates(lookup)
+        else:
+            self.estimated_keys = lookup.agg(F.approx_count_distinct(key_hash)).first()[0]
         word = F.pmod(key_hash, F.lit(min(self.estimated_keys // _KEYS_PER_WORD + 1, _MAX_SCREEN_WORDS)))
         places = (F.shiftright(key_hash, shift).bitwiseAND(63).cast("int") for shift in (46, 52, 58))
         bits = (F.call_function("shiftleft", F.lit(1).cast("bigint"), place) for place in places)
         mask = reduce(lambda some, bit: some.bitwiseOR(bit), bits)
-        self._words = F.broadcast(lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits")))
+        self._words = lookup.groupBy(word.alias("_word")).agg(F.bit_or(mask).alias("_bits"))
         self._passes = (word == F.col("_word")) & (mask.bitwiseAND(F.bitwise_not("_bits")) == 0)
 
+    def store(self) -> "KeyScreen":
+        """Build the words now, for a screen that several jobs use. Otherwise each job builds them again."""
+        self._words = materialize(self._words, scoped=False)
+        return self
+
     def candidates(self, rows: DataFrame) -> DataFrame:
         """All rows whose keys the lookup has, and about one in a hundred of the others."""
-        return rows.join(self._words, self._passes, "left_semi")
+        return rows.join(F.broadcast(self._words), self._passes, "left_semi")
 
     def ruled_out(self, rows: DataFrame) -> DataFrame:
         """The rows that are not ``candidates``."""
-        return rows.join(self._words, self._passes, "left_anti")
+        return rows.join(F.broadcast(self._words), self._passes, "left_anti")
 
 
 def salted_join(

@@ -7,7 +7,9 @@ from assayhouse.operators.joins import union_all
 from assayhouse.operators.merge import absent_from
 from assayhouse.plans.privacy import erasure, subjects
 from assayhouse.plans.privacy.personal_tables import PersonalTable, personal_tables_in
-from assayhouse.storage.tables import TableNotFound
+from assayhouse.plans.privacy.subjects import Shortlist
+from assayhouse.storage.scratch import cached_on_disk
+from assayhouse.storage.tables import FILE, TableNotFound
 from assayhouse.storage.warehouse import Warehouse
 
 EXPORT_REPORT_TABLE = "governance.export_report"
@@ -15,14 +17,16 @@ EXPORT_REPORT_TABLE = "governance.export_report"
 _ENTRY = ["case_id", "source_table"]
 
 
-def export_open_requests(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
+def export_open_requests(requests: DataFrame, warehouse: Warehouse, shortlist: Shortlist | None = None) -> DataFrame:
     """Write the records of each open export request for handover, unless an earlier run has done so.
 
     Returns per request and table the ``rows_found``, the ``rows_exported`` as read back, and the ``folder``.
+    A ``shortlist`` that covers the requests is searched in place of the tables.
     """
     report, tables = warehouse.table(EXPORT_REPORT_TABLE), _contents(warehouse)
-    cases = subjects.open_requests(requests, "export")
-    waiting = absent_from(report, cases, ["case_id"])
+    if shortlist:
+        tables = {source: shortlist.rows[source].drop(FILE) for source in tables}
+    cases, waiting = subjects.open_requests(requests, "export"), _waiting_exports(requests, warehouse)
     if not report.exists() or not waiting.isEmpty():
         folder = warehouse.new_folder("exports.subjects")
         found = subjects.export_records(waiting, tables, folder)
@@ -35,29 +39,40 @@ def export_open_requests(requests: DataFrame, warehouse: Warehouse) -> DataFrame
     return report.read().join(cases, "case_id", "left_semi")
 
 
-def erase_open_requests(requests: DataFrame, warehouse: Warehouse) -> list[str]:
+def erase_open_requests(requests: DataFrame, warehouse: Warehouse, shortlist: Shortlist | None = None) -> list[str]:
     """Erase the subjects of the open erasure requests. Returns the superseded files still to be disposed of."""
     cases, report = subjects.open_requests(requests, "erase"), warehouse.table(erasure.ERASURE_REPORT_TABLE)
-    return erasure.erase_subjects(cases, personal_tables_in(warehouse), warehouse.suppression, report)
+    return erasure.erase_subjects(cases, personal_tables_in(warehouse), warehouse.suppression, report, shortlist)
 
 
 def work_off_requests(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Export, then erase, and return per open request and table the rows found, exported and left.
 
     Whoever asks for both gets a full export, also if the run is stopped and repeated.
+
+    An export reads all columns of every table, and the same scan finds the rows for the erasure. An erasure alone
+    searches only the emails. What is left is counted from the tables as they are stored afterwards.
     """
-    exported = export_open_requests(requests, warehouse).drop("folder")
-    erase_open_requests(requests, warehouse)
-    erased = warehouse.table(erasure.ERASURE_REPORT_TABLE).read().select(*_ENTRY, "deleted_rows", F.lit(0))
     cases = requests.where(F.col("closed_at").isNull())
+    screen = subjects.subject_screen(subjects.with_subject(cases)).store()
+    exporting = not _waiting_exports(requests, warehouse).isEmpty()
+    shortlist = subjects.shortlist_rows(screen, personal_tables_in(warehouse)) if exporting else None
+    with cached_on_disk(shortlist.rows.values() if shortlist else []):
+        exported = export_open_requests(requests, warehouse, shortlist).drop("folder")
+        erase_open_requests(requests, warehouse, shortlist)
+    erased = warehouse.table(erasure.ERASURE_REPORT_TABLE).read().select(*_ENTRY, "deleted_rows", F.lit(0))
     return (
         exported.union(erased)
-        .join(erasure.count_rows(cases, _contents(warehouse), "rows_left"), _ENTRY)
+        .join(erasure.count_rows(cases, _contents(warehouse), "rows_left", screen), _ENTRY)
         .join(cases.select("case_id", "kind"), "case_id")
         .select(*_ENTRY, "kind", "rows_found", "rows_exported", "rows_left")
     )
 
 
+def _waiting_exports(requests: DataFrame, warehouse: Warehouse) -> DataFrame:
+    return absent_from(warehouse.table(EXPORT_REPORT_TABLE), subjects.open_requests(requests, "export"), ["case_id"])
+
+
 def _contents(warehouse: Warehouse) -> dict[PersonalTable, DataFrame]:
     if not (tables := personal_tables_in(warehouse)):
         raise TableNotFound(f"{warehouse.root} has no table of personal data")

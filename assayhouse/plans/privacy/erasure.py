@@ -14,7 +14,7 @@ from assayhouse.operators.joins import KeyScreen, salted_join, skew_join, union_
 from assayhouse.operators.merge import append_absent, last_key
 from assayhouse.operators.ordering import running
 from assayhouse.plans.privacy.personal_tables import PersonalTable
-from assayhouse.plans.privacy.subjects import subject_screen, with_subject
+from assayhouse.plans.privacy.subjects import Shortlist, subject_screen, with_subject
 from assayhouse.sources import landing
 from assayhouse.storage import filesystem
 from assayhouse.storage.scratch import materialize, scratch_scope
@@ -29,7 +29,11 @@ STARTED, INCOMPLETE, COMPLETE = "started", "incomplete", "complete"
 
 @scratch_scope()
 def erase_subjects(
-    requests: DataFrame, tables: Mapping[PersonalTable, Table], suppression: Table, report: Table
+    requests: DataFrame,
+    tables: Mapping[PersonalTable, Table],
+    suppression: Table,
+    report: Table,
+    shortlist: Shortlist | None = None,
 ) -> list[str]:
     """Delete the requests' subjects from the stored tables. A restart finishes the tables still to do.
 
@@ -39,23 +43,33 @@ def erase_subjects(
     Superseded files of this run are removed, and any others are returned. While a table has such files, its entries
     in the report have the ``state`` "incomplete". Once the storage's owner has disposed of them, the next erasure
     records "complete".
+
+    With a ``shortlist``, a table is read only to rewrite its files. The shortlist must be of the tables as they
+    stand, and its screen must have been built for these requests among others.
     """
     suppress(requests, suppression)
     if not tables:
         return []
     cases = with_subject(requests).select("case_id", "subject")
-    screen = subject_screen(cases)
-    found = _find_rows(cases, screen, {source: with_file(table.read()) for source, table in tables.items()}, FILE)
+    subjects = materialize(cases.select("subject").distinct())
+    screen = subject_screen(subjects, within=shortlist.screen if shortlist else None).store()
+    searched = shortlist.rows if shortlist else {source: with_file(table.read()) for source, table in tables.items()}
+    found = _find_rows(subjects, screen, searched, FILE)
     matches = materialize(found.groupBy("subject", "source_table", FILE).count())
     entries = _per_case(cases, tables, matches, "deleted_rows").withColumn("state", F.lit(STARTED))
     append_absent(report, entries, ["case_id", "source_table"])
+    affected = matches.select("source_table", FILE).distinct().collect()
 
     def erase_from(source: PersonalTable, table: Table) -> tuple[str, list[str]]:
-        if files := table.files_of(matches.where(F.col("source_table") == source.table)):
-            rows = with_subject(table.read_parts(files), source.email)
-            cleared = _of_subjects(source, screen.candidates(rows), cases, "left_anti")
-            remaining = screen.ruled_out(rows).unionByName(cleared).drop("subject")
-            table.replace_parts(table.write(remaining, admitted=True), files, last_key=last_key(table, source.key))
+        names = [row[FILE] for row in affected if row.source_table == source.table]
+        if files := table.files_of(names):
+            rows = table.read_parts(files)
+            doubtful = shortlist.rows[source].where(F.col(FILE).isin(names)).drop(FILE) if shortlist else rows
+            candidates = screen.candidates(with_subject(doubtful, source.email))
+            cleared = _of_subjects(source, candidates, subjects, "left_anti")
+            remaining = screen.ruled_out(with_subject(rows, source.email)).unionByName(cleared).drop("subject")
+            notes = {"last_key": last_key(table, source.key)} if source.issues_keys else {}
+            table.replace_parts(table.write(remaining, admitted=True), files, **notes)
         return source.table, table.discard_superseded()
 
     still_stored = dict(side_by_side(report.spark, (partial(erase_from, *each) for each in tables.items())))
@@ -65,10 +79,15 @@ def erase_subjects(
     return paths
 
 
-def count_rows(requests: DataFrame, tables: Mapping[PersonalTable, DataFrame], name: str) -> DataFrame:
-    """Per ``case_id`` and ``source_table``, the number of rows about the request's subject, as ``name``."""
+def count_rows(
+    requests: DataFrame, tables: Mapping[PersonalTable, DataFrame], name: str, screen: KeyScreen | None = None
+) -> DataFrame:
+    """Per ``case_id`` and ``source_table``, the number of rows about the request's subject, as ``name``.
+
+    A ``screen`` for these subjects is built unless one is given.
+    """
     cases = with_subject(requests).select("case_id", "subject")
-    found = _find_rows(cases, subject_screen(cases), tables)
+    found = _find_rows(cases.select("subject").distinct(), screen or subject_screen(cases), tables)
     return _per_case(cases, tables, found.groupBy("subject", "source_table").count(), name)
 
 
@@ -106,7 +125,8 @@ def verify_erasures(requests: DataFrame, tables: Mapping[PersonalTable, DataFram
     closed = requests.where((F.col("kind") == "erase") & F.col("closed_at").isNotNull())
     cases = with_subject(closed).select("subject", "case_id", F.col("closed_at").alias("time"))
     keys = ["subject", "source_table"]
-    arrivals = materialize(_find_rows(cases, subject_screen(cases), tables).groupBy(*keys, "time").count())
+    found = _find_rows(cases.select("subject").distinct(), subject_screen(cases), tables)
+    arrivals = materialize(found.groupBy(*keys, "time").count())
     totals = arrivals.groupBy(*keys).agg(F.sum("count").alias("total"), F.max("time").alias("latest_at"))
     closings = salted_join(cases, totals, ["subject"], spread_by=["case_id"], salts=1)
 
@@ -120,19 +140,18 @@ def verify_erasures(requests: DataFrame, tables: Mapping[PersonalTable, DataFram
     )
 
 
-def _of_subjects(source: PersonalTable, rows: DataFrame, cases: DataFrame, how: str) -> DataFrame:
-    subjects = cases.select("subject").distinct()
+def _of_subjects(source: PersonalTable, rows: DataFrame, subjects: DataFrame, how: str) -> DataFrame:
     return skew_join(rows, subjects, ["subject"], how, spread_by=[source.key])
 
 
 def _find_rows(
-    cases: DataFrame, screen: KeyScreen, tables: Mapping[PersonalTable, DataFrame], *extra: str
+    subjects: DataFrame, screen: KeyScreen, tables: Mapping[PersonalTable, DataFrame], *extra: str
 ) -> DataFrame:
-    """The ``subject``, ``source_table`` and arrival ``time`` of every row that the cases concern."""
+    """The ``subject``, ``source_table`` and arrival ``time`` of every row about one of the subjects."""
 
     def search(source: PersonalTable, rows: DataFrame) -> DataFrame:
         time = F.col(source.loaded_at) if source.loaded_at else F.lit(None).cast("timestamp_ntz")
-        matches = _of_subjects(source, screen.candidates(with_subject(rows, source.email)), cases, "left_semi")
+        matches = _of_subjects(source, screen.candidates(with_subject(rows, source.email)), subjects, "left_semi")
         return matches.select("subject", F.lit(source.table).alias("source_table"), time.alias("time"), *extra)
 
     return union_all(search(*table) for table in tables.items())

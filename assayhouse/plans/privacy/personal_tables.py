@@ -9,16 +9,20 @@ from assayhouse.storage.warehouse import Warehouse
 
 
 class PersonalTable(NamedTuple):
-    """A table of people, and its columns for the row's key, the name, the email and when the row arrived."""
+    """A table of people, and its columns for the row's key, the name, the email and when the row arrived.
+
+    ``issues_keys`` is false where the keys come with the records, so that no load continues from the highest one.
+    """
 
     table: str
     key: str
     name: str
     email: str
     loaded_at: str | None = None
+    issues_keys: bool = True
 
 
-FEED = PersonalTable("customer_feed", "record_id", "name", "email", "received_at")
+FEED = PersonalTable("customer_feed", "record_id", "name", "email", "received_at", issues_keys=False)
 BRONZE = PersonalTable("customers_raw", "id", "name", "email", "ingestion_timestamp")
 SILVER = PersonalTable("customers_clean", "customer_key", "customer_name", "customer_email", "created_at")
 PERSONAL_TABLES = (FEED, BRONZE, SILVER)

@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -14,6 +15,14 @@ from assayhouse.operators.joins import KeyScreen, salted_join, skew_join, union_
 from assayhouse.plans.audit.requests import each_once
 from assayhouse.plans.privacy.personal_tables import PersonalTable
 from assayhouse.storage.scratch import materialize
+from assayhouse.storage.tables import Table, with_file
+
+
+class Shortlist(NamedTuple):
+    """The ``rows`` of stored tables, ``with_file``, that a ``screen`` of subjects lets through."""
+
+    screen: KeyScreen
+    rows: Mapping[PersonalTable, DataFrame]
 
 
 def open_requests(requests: DataFrame, kind: str) -> DataFrame:
@@ -26,9 +35,19 @@ def with_subject(rows: DataFrame, email: str = "email") -> DataFrame:
     return rows.withColumn("subject", match_key(F.col(email)))
 
 
-def subject_screen(cases: DataFrame) -> KeyScreen:
+def subject_screen(cases: DataFrame, within: KeyScreen | None = None) -> KeyScreen:
     """A screen for the cases' subjects. Requests concern few of a table's rows, and only those need be shuffled."""
-    return KeyScreen(cases.select("subject").dropna(), ["subject"])
+    return KeyScreen(cases.select("subject").dropna(), ["subject"], within)
+
+
+def shortlist_rows(screen: KeyScreen, tables: Mapping[PersonalTable, Table]) -> Shortlist:
+    """The few rows of each table that may be about the screen's subjects, with their columns as stored."""
+
+    def candidates(source: PersonalTable, table: Table) -> DataFrame:
+        records = with_file(table.read()).select(source.email, F.struct("*").alias("record"))
+        return screen.candidates(with_subject(records, source.email)).select("record.*")
+
+    return Shortlist(screen, {source: candidates(source, table) for source, table in tables.items()})
 
 
 def identifying_columns(source: PersonalTable) -> list[Column]:

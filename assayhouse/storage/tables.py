@@ -100,9 +100,13 @@ class Table:
             raise TableNotFound(self.path)
         return self.spark.read.schema(self._files.schema).parquet(*parts)
 
-    def files_of(self, rows: DataFrame) -> list[str]:
-        """The files named in rows that were read from the table ``with_file``. The table's own listing bounds them."""
-        return [filesystem.qualified(self.spark, unquote(row[0])) for row in rows.select(FILE).distinct().collect()]
+    def files_of(self, rows: DataFrame | Collection[str]) -> list[str]:
+        """The files named in rows that were read from the table ``with_file``, or by their distinct ``FILE`` values.
+
+        The table's own listing bounds them.
+        """
+        names = [row[0] for row in rows.select(FILE).distinct().collect()] if isinstance(rows, DataFrame) else rows
+        return [filesystem.qualified(self.spark, unquote(name)) for name in names]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes do not change what the returned DataFrame holds."""

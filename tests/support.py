@@ -2,6 +2,7 @@
 
 import csv
 import io
+import json
 from collections import Counter
 from contextlib import contextmanager
 from itertools import count, zip_longest
@@ -134,6 +135,29 @@ def local_files(result):
     return [Path(unquote(urlparse(uri).path)) for uri in result.inputFiles()]
 
 
+@contextmanager
+def measured(spark, folder):
+    """A counter that gets the ``rows_read`` and ``rows_shuffled`` of the block's jobs, from an event log of them."""
+    context, jvm, totals = spark.sparkContext._jsc.sc(), spark._jvm, Counter()
+    settings = context.getConf().set("spark.eventLog.compress", "false").set("spark.eventLog.rolling.enabled", "false")
+    log = jvm.org.apache.spark.scheduler.EventLoggingListener(
+        "events", jvm.scala.Option.empty(), jvm.java.net.URI(folder.as_uri()), settings
+    )
+    log.start()
+    context.listenerBus().waitUntilEmpty()
+    context.addSparkListener(log)
+    try:
+        yield totals
+    finally:
+        context.listenerBus().waitUntilEmpty()
+        context.removeSparkListener(log)
+        log.stop()
+    for line in (folder / "events").read_text().splitlines():
+        if task := json.loads(line).get("Task Metrics"):
+            totals["rows_read"] += task["Input Metrics"]["Records Read"]
+            totals["rows_shuffled"] += task["Shuffle Write Metrics"]["Shuffle Records Written"]
+
+
 def plan_of(result):
     """The physical plan; for a result that has been collected, the one that really ran."""
     return result.sparkSession._jvm.PythonSQLUtils.explainString(result._jdf.queryExecution(), "formatted")

@@ -14,12 +14,24 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 
+from assayhouse import Warehouse
 from assayhouse.operators import joins
+from assayhouse.operators.merge import last_key
 from assayhouse.plans import REPORT_TIME as NOW
 from assayhouse.plans.layers.silver import load_silver
 from assayhouse.plans.privacy import casework, erasure, minimization, queries, subjects
 from assayhouse.plans.privacy.personal_tables import BRONZE, PERSONAL_TABLES, SILVER
-from tests.support import bag, frame, input_rows, local_files, reopened, rows_of, stop_before_publishing, write_files
+from tests.support import (
+    bag,
+    frame,
+    input_rows,
+    local_files,
+    measured,
+    reopened,
+    rows_of,
+    stop_before_publishing,
+    write_files,
+)
 
 
 def requests_for(spark, kind, *emails):
@@ -184,6 +196,37 @@ def test_only_likely_matches_are_joined_and_an_overfull_screen_loses_no_row(spar
     assert (max(call.args[0].count() for call in join.call_args_list) > 200) == overfull
 
 
+def test_a_run_of_requests_reads_a_table_once_each_to_search_rewrite_and_count_it(spark, warehouse, tmp_path):
+    people = [{"record_id": key, "name": "N", "email": f"p{key}@x.io"} for key in range(5000)]
+    warehouse.table("bronze.customer_feed").replace(frame(spark, "customer_feed", people).coalesce(1))
+    cases = frame(spark, "subject_requests", [(1, "p1@x.io", "export", NOW), (2, "p2@x.io", "erase", NOW)])
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    with measured(spark, tmp_path) as cost:
+        outcomes = rows_of(casework.work_off_requests(cases, warehouse).drop("source_table"))
+    assert sorted(outcomes) == [(1, "export", 1, 1, 1), (2, "erase", 1, 0, 0)]
+    assert cost["rows_read"] // len(people) == 3
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+
+
+@pytest.mark.parametrize("other_kind", ["export", None])
+def test_a_run_of_requests_keeps_repeated_rows_nulls_and_the_files_without_a_match(spark, tmp_path, other_kind):
+    warehouse = Warehouse(spark, str(tmp_path / "a ware+house"))
+    bronze = warehouse.table("bronze.customers_raw")
+    untouched = [(key, "N", f"p{key}@x.io") for key in range(1000, 3000)]
+    mixed = [(None, None, None), (1, "", " "), *((key + 3000, None, f"P{key}@x.io ") for key in range(1000))] * 2
+    [kept_file] = local_files(bronze.replace(frame(spark, "customers_raw", untouched).coalesce(1)))
+    bronze.append(frame(spark, "customers_raw", mixed))
+    cases = [(1, "p1000@x.io", other_kind, NOW), (2, None, "erase", NOW), (3, "", "erase", NOW)]
+    cases += [(key, f"p{key}@x.io", "erase", NOW) for key in range(800, 1000)]
+
+    outcomes = casework.work_off_requests(frame(spark, "subject_requests", cases), warehouse)
+    expected = {("erase", 2, 0, 0): 200, ("erase", 0, 0, 0): 2} | ({("export", 1, 1, 1): 1} if other_kind else {})
+    assert bag(rows_of(outcomes.drop("case_id", "source_table"))) == expected
+    remaining = untouched + [person for person in mixed if (person[0] or 0) < 3800]
+    assert bag(rows_of(bronze.read(), "id", "name", "email")) == bag(remaining)
+    assert kept_file in local_files(bronze.read()) and last_key(bronze, "id") == 3999
+
+
 @pytest.mark.parametrize("name, codec", [("a.csv.gz", gzip), ("a.csv.bz2", bz2), ("a.csv.deflate", zlib)])
 def test_a_compressed_file_is_read_and_rewritten_compressed(spark, tmp_path, name, codec):
     (tmp_path / "landing").mkdir()
