audit_sessions: shuffle each request once

Symptom: Building sessions shuffled more than five times the size of the audit log.
Evidence: On 0.04 GB it wrote and read 237 MB of shuffle: the requests moved to drop copies, again to join their session, and twice more to count distinct datasets and addresses.
Fix: One shuffle by user and day now drops copies and sums up sessions. Very busy days are spread over tasks, and only the summaries of sessions that may continue elsewhere are shuffled again.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 293 -> 426 s, shuffle 2.53 -> 0.54 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.59 GB, longest task 5 -> 6 s, peak JVM execution memory of a task 445 -> 72 MB; at 6 GB of input CPU 1061 -> 721 s, shuffle 15.86 -> 3.26 GB, spill 0.00 -> 0.00 GB, read 2.41 -> 3.45 GB, longest task 11 -> 7 s, peak JVM execution memory of a task 503 -> 120 MB; with hot keys, at 1 GB of input CPU 360 -> 278 s, shuffle 2.52 -> 0.66 GB, spill 0.00 -> 0.00 GB, read 0.40 -> 0.62 GB, longest task 10 -> 4 s, peak JVM execution memory of a task 512 -> 118 MB.

@@ -1,10 +1,14 @@
 """The terms that all jobs on the audit log share."""
 
-from pyspark.sql import Column, DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from assayhouse.functions.logic import all_of
+
 
-def each_once(log: DataFrame, *columns: Column | str) -> DataFrame:
+def each_once(log: DataFrame, *columns: Column | str, timeline: Sequence[str] = ()) -> DataFrame:
     """One row per ``request_id`` with the given columns.
 
     A request can be delivered any number of times, always equal in all columns. So only the columns asked
@@ -12,8 +16,18 @@ def each_once(log: DataFrame, *columns: Column | str) -> DataFrame:
 
     Call this before a join, because no salt can tell copies apart. Nothing is lost by that: when a semi join
     can be broadcast, Spark moves it back in front of the shuffle.
+
+    A caller that goes on to order groups of requests by ``ts`` can name the groups' columns as the ``timeline``.
+    Copies are neighbours in that order, and are then dropped there, without a shuffle of their own.
     """
-    return log.select("request_id", *columns).distinct()
+    deliveries = log.select("request_id", *columns)
+    if not timeline:
+        return deliveries.distinct()
+    order = ["ts", *deliveries.drop("ts", *timeline).columns]
+    in_order = Window.partitionBy(*timeline).orderBy(*order)
+    is_copy = all_of(F.lag(name).over(in_order).eqNullSafe(F.col(name)) for name in order)
+    is_first = F.row_number().over(in_order) == 1
+    return deliveries.withColumn("_kept", is_first | ~is_copy).where("_kept").drop("_kept")
 
 
 def allowed() -> Column:

@@ -22,7 +22,17 @@ from assayhouse.plans.audit import (
     search,
 )
 from assayhouse.sources.inputs import read_input
-from tests.support import bag, frame, input_rows, local_files, rows_of, run_sql, stop_before_publishing, write_inputs
+from tests.support import (
+    bag,
+    frame,
+    input_rows,
+    local_files,
+    measured,
+    rows_of,
+    run_sql,
+    stop_before_publishing,
+    write_inputs,
+)
 
 
 def parse_by_hand(source, line):
@@ -258,3 +268,35 @@ def test_monthly_exports_are_verified_one_by_one(spark, tmp_path):
         (1, 0, "rows_missing"),
         (1, 1, "intact"),
     ]
+
+
+def test_sessions_shuffle_each_request_once(spark, tmp_path):
+    times = [datetime(2024, 5, 1) + timedelta(minutes=number) for number in range(5000)]
+    log = [(number, ts, ts, number // 50, "", "d") for number, ts in enumerate(times)]
+    folder = write_inputs(tmp_path / "inputs", audit_log=log)
+    with measured(spark, tmp_path) as cost:
+        found = rows_of(queries.audit_sessions(spark, folder), "requests", "datasets", "addresses")
+    assert found == [(50, 1, 0)] * 100
+    assert cost["rows_shuffled"] // len(times) == 1
+
+
+@pytest.mark.parametrize("requests_per_share", [3, 1000])
+def test_sessions_span_days_and_shares_despite_copies_and_nulls(spark, monkeypatch, requests_per_share):
+    monkeypatch.setattr(activity, "_REQUESTS_PER_SHARE", requests_per_share)
+    midnight, gap, tick = datetime(1970, 1, 1), timedelta(minutes=30), timedelta(microseconds=1)
+    export = {"user_id": 1, "action": "export", "outcome": "allowed", "row_count": 2}
+    log = [
+        export | {"request_id": n, "ts": midnight + n * gap, "dataset": f"d{n % 7}", "source_ip": f"a{n % 3}"}
+        for n in range(-60, 60)
+    ]
+    log += [{"user_id": 2, "ts": midnight - tick + pause, "outcome": "denied"} for pause in (0 * gap, gap)]
+    log += [{"user_id": 3, "ts": midnight - pause} for pause in (gap + tick, 0 * gap)]
+    log += [{"request_id": 99, "user_id": 4, "ts": midnight + 9 * gap, "dataset": name} for name in ("", "d", None)]
+    log += [{"request_id": 100, "user_id": 4}, {"request_id": 101, "ts": midnight}]
+    assert sorted(rows_of(activity.sessions(frame(spark, "audit_log", log * 2)))) == [
+        (1, midnight - 60 * gap, midnight + 59 * gap, 120, 0, 7, 3, 240),
+        (2, midnight - tick, midnight - tick + gap, 2, 2, 0, 0, 0),
+        (3, midnight - gap - tick, midnight - gap - tick, 1, 0, 0, 0, 0),
+        (3, midnight, midnight, 1, 0, 0, 0, 0),
+        (4, midnight + 9 * gap, midnight + 9 * gap, 3, 0, 2, 0, 0),
+    ]
