@@ -30,6 +30,7 @@ from tests.support import (
     measured,
     rows_of,
     run_sql,
+    spark_settings,
     stop_before_publishing,
     write_inputs,
 )
@@ -274,7 +275,8 @@ def test_sessions_shuffle_each_request_once(spark, tmp_path):
     times = [datetime(2024, 5, 1) + timedelta(minutes=number) for number in range(5000)]
     log = [(number, ts, ts, number // 50, "", "d") for number, ts in enumerate(times)]
     folder = write_inputs(tmp_path / "inputs", audit_log=log)
-    with measured(spark, tmp_path) as cost:
+    # In a large log, nothing that grows with it is small enough for Spark to broadcast.
+    with spark_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}), measured(spark, tmp_path) as cost:
         found = rows_of(queries.audit_sessions(spark, folder), "requests", "datasets", "addresses")
     assert found == [(50, 1, 0)] * 100
     assert cost["rows_shuffled"] // len(times) == 1
